@@ -1,0 +1,13 @@
+"""Shapes of link tables that the graph algorithms share."""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+
+def both_ways(pairs: DataFrame, first: str, second: str, weight: str) -> DataFrame:
+    """Undirected pairs as links ``(src, dst, weight)`` in both directions, in one pass."""
+    directions = F.array(
+        F.struct(F.col(first).alias("src"), F.col(second).alias("dst")),
+        F.struct(F.col(second).alias("src"), F.col(first).alias("dst")),
+    )
+    return pairs.select(F.inline(directions), F.col(weight).alias("weight"))
