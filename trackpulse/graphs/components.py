@@ -15,7 +15,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trackpulse.operators.joins import lookup_join
-from trackpulse.session import materialize
+from trackpulse.session import materialize, ship_with_tasks
+
+ship_with_tasks(__name__)
 
 # How many Arrow batches of links a task holds in memory at once.
 BATCHES_PER_STEP = 100

@@ -16,7 +16,9 @@ from trackpulse.learning.sound import sound_points
 from trackpulse.operators.joins import lookup_join
 from trackpulse.operators.ranking import top_per_group
 from trackpulse.schemas import UNIT_MEASURES
-from trackpulse.session import materialize
+from trackpulse.session import materialize, ship_with_tasks
+
+ship_with_tasks(__name__)
 
 TRACKS_PER_CELL = 2_000
 SAMPLES_PER_CELL = 16

@@ -1,9 +1,11 @@
 """Session settings, and the shared folder in which jobs keep intermediate results."""
 
+import sys
 import tempfile
 import uuid
 from collections.abc import Mapping
 
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 
 # What results and plans rely on: dates are UTC, and adaptive execution splits hot join keys.
@@ -67,3 +69,8 @@ def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once, into the shared folder, where they outlive any executor."""
     shared_folder(rows.sparkSession)
     return rows.checkpoint()
+
+
+def ship_with_tasks(module_name: str) -> None:
+    """Send a module's functions along with the tasks, so executors need not have it installed."""
+    cloudpickle.register_pickle_by_value(sys.modules[module_name])
