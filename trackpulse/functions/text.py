@@ -1,4 +1,7 @@
-"""Cleaning and tokenising text."""
+"""Cleaning and tokenising text.
+
+Java's Alnum class means ASCII letters and digits, and is several times faster than their ranges.
+"""
 
 import string
 
@@ -26,12 +29,12 @@ def remove_spans(text: Column | str, spans: Column) -> Column:
 
 def ascii_only(text: Column | str) -> Column:
     """Delete every character outside ASCII; its neighbours close up."""
-    return F.regexp_replace(text, r"[^\x00-\x7F]+", "")
+    return F.regexp_replace(text, r"\P{ASCII}+", "")
 
 
 def collapse_symbols(text: Column | str) -> Column:
     """Turn each run of characters other than ASCII letters and digits into one space."""
-    return F.regexp_replace(text, "[^A-Za-z0-9]+", " ")
+    return F.regexp_replace(text, r"\P{Alnum}+", " ")
 
 
 def ascii_lower(text: Column | str) -> Column:
@@ -41,7 +44,7 @@ def ascii_lower(text: Column | str) -> Column:
 
 def has_words(text: Column) -> Column:
     """Whether the text holds an ASCII letter or digit."""
-    return text.rlike("[A-Za-z0-9]")
+    return text.rlike(r"\p{Alnum}")
 
 
 def has_non_latin_letter(text: Column) -> Column:
@@ -52,7 +55,7 @@ def has_non_latin_letter(text: Column) -> Column:
 def words_of(text: Column | str) -> Column:
     """The distinct lower-case runs of ASCII letters and digits; null text has none."""
     folded = F.lower(ascii_only(F.coalesce(text, F.lit(""))))
-    return F.array_distinct(F.regexp_extract_all(folded, F.lit("[a-z0-9]+"), 0))
+    return F.array_distinct(F.regexp_extract_all(folded, F.lit(r"\p{Alnum}+"), 0))
 
 
 def count_shared(words: Column | str, others: Column | str) -> Column:

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from trackpulse.operators.joins import lookup_join
 from trackpulse.operators.ranking import first_per_group
-from trackpulse.session import materialize
+from trackpulse.session import save_step
 
 
 def _wishes(links: DataFrame, members: DataFrame, total: float, resolution: float) -> DataFrame:
@@ -36,14 +36,14 @@ def find_communities(links: DataFrame, resolution: float = 1.0, max_steps: int =
     gives smaller communities. The result does not depend on how the rows are partitioned.
     """
     members = links.groupBy(F.col("src").alias("node")).agg(F.sum("weight").alias("strength"))
-    members = materialize(members.withColumn("community", F.col("node")))
+    members = save_step(members.withColumn("community", F.col("node")))
     total = members.agg(F.sum("strength")).first()[0] or 1
     links = links.select("src", "dst", "weight").union(members.selectExpr("node", "node", "0"))
 
     wish, community = F.col("wish"), F.col("community")
     for step in range(max_steps):
         may_move = wish > community if step % 2 else wish < community
-        members = materialize(
+        members = save_step(
             _wishes(links, members, total, resolution).select(
                 "node",
                 "strength",

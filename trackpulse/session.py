@@ -71,6 +71,17 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def save_step(rows: DataFrame) -> DataFrame:
+    """Like ``materialize``, but as a Parquet table, for the state of an iteration.
+
+    A checkpoint inherits its plan's size estimate, which each join multiplies: after a dozen
+    steps, working out that number takes longer than the job. A table has its true size.
+    """
+    location = scratch_location(rows.sparkSession, "step")
+    rows.write.parquet(location)
+    return rows.sparkSession.read.schema(rows.schema).parquet(location)
+
+
 def ship_with_tasks(module_name: str) -> None:
     """Send a module's functions along with the tasks, so executors need not have it installed."""
     cloudpickle.register_pickle_by_value(sys.modules[module_name])
