@@ -1,5 +1,7 @@
 """Every query whose result SQL can state gives exactly that result."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pyarrow as pa
 import pytest
 
@@ -13,20 +15,6 @@ from trackpulse.schemas import TABLES
 QUERIES = named_queries()
 EXACT = sorted(filter(has_expected_sql, QUERIES))
 
-# Those that look at their input before they plan, or that give rows even without any.
-SENSITIVE_TO_EMPTINESS = [
-    "archive_batches",
-    "artist_components",
-    "ingest_posts_to_plays",
-    "match_error_rate",
-    "metric_correlations",
-    "metric_range_shares",
-    "poll_gaps",
-    "sort_plays",
-    "stream_top_chart",
-    "top_by_every_metric",
-]
-
 
 @pytest.fixture(scope="module")
 def awkward_dir(spark, tmp_path_factory):
@@ -39,21 +27,20 @@ def empty_dir(spark, tmp_path_factory):
 
 
 @pytest.mark.parametrize("name", EXACT)
-def test_on_sample_and_awkward_tables(spark, data_root, awkward_dir, name):
-    for data_dir in (str(data_root / "sf0.01"), awkward_dir):
+def test_on_sample_awkward_and_empty_tables(spark, data_root, awkward_dir, empty_dir, name):
+    def check(data_dir: str) -> None:
         assert_matches_sql(QUERIES[name](spark, data_dir), name, data_dir)
 
+    # Small jobs spend most of their time waiting, so the three run side by side.
+    with ThreadPoolExecutor() as pool:
+        list(pool.map(check, [str(data_root / "sf0.01"), awkward_dir, empty_dir]))
+
 
 @pytest.mark.parametrize("name", ["compare_artists", "popularity_history", "sort_plays"])
 def test_groups_that_span_sorted_ranges(spark, awkward_dir, many_partitions, name):
     assert_matches_sql(QUERIES[name](spark, awkward_dir), name, awkward_dir)
 
 
-@pytest.mark.parametrize("name", SENSITIVE_TO_EMPTINESS)
-def test_on_empty_tables(spark, empty_dir, name):
-    assert_matches_sql(QUERIES[name](spark, empty_dir), name, empty_dir)
-
-
 def test_dates_are_utc_whatever_zone_the_session_came_with(spark, awkward_dir, settings):
     settings({"spark.sql.session.timeZone": "Asia/Kathmandu"})
     name = "listening_mood_rollup"

@@ -38,8 +38,15 @@ def duration_seconds(milliseconds: Column) -> Column:
 
 
 def plain_number(value: Column) -> Column:
-    """A shown number as text, without exponent, grouping or trailing zeros."""
-    return F.call_function("format_number", value, F.lit("0.###"))
+    """A shown number as text, without exponent, grouping or trailing zeros.
+
+    A cast is far cheaper than ``format_number``, but gives an exponent from ten million on.
+    """
+    return (
+        F.when(F.abs(value) >= 1e7, F.call_function("format_number", value, F.lit("0.###")))
+        .when(value == F.rint(value), value.cast("bigint").cast("string"))
+        .otherwise(value.cast("string"))
+    )
 
 
 def short_label(name: Column | str) -> Column:

@@ -12,6 +12,7 @@ POST_URL_PREFIX = "https://posts.example/author/status/"
 
 # The highest offset to which two can be added within a 32-bit integer.
 _LAST_OFFSET = 2**31 - 3
+_REPLACEMENT = "\N{REPLACEMENT CHARACTER}"
 
 
 def remove_spans(text: Column | str, spans: Column) -> Column:
@@ -87,8 +88,8 @@ def url_parameter(url: Column, name: str) -> Column:
     encoded = F.get(F.regexp_extract_all(url, F.lit(pattern), 1), 0)
     broken_escape = encoded.rlike("%(?![0-9A-Fa-f]{2})")
     # The decoder writes U+FFFD for bytes that are not UTF-8, so real ones are masked to tell.
-    masked = F.regexp_replace(encoded, r"(?i)%EF%BF%BD|�", "_")
-    broken_bytes = F.try_url_decode(masked).contains("�")
+    masked = F.regexp_replace(encoded, f"(?i)%EF%BF%BD|{_REPLACEMENT}", "_")
+    broken_bytes = F.try_url_decode(masked).contains(_REPLACEMENT)
     return F.when(~broken_escape & ~broken_bytes, F.try_url_decode(encoded))
 
 

@@ -1,11 +1,11 @@
 """Communities by label propagation that raises modularity (Barber and Clark, 2009)."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trackpulse.operators.joins import lookup_join
 from trackpulse.operators.ranking import first_per_group
-from trackpulse.session import save_step
+from trackpulse.session import materialize_table
 
 
 def _wishes(links: DataFrame, members: DataFrame, total: float, resolution: float) -> DataFrame:
@@ -28,29 +28,41 @@ def _wishes(links: DataFrame, members: DataFrame, total: float, resolution: floa
     return first_per_group(options, ["node"], [gain.desc(), stays.desc(), "wish"])
 
 
-def find_communities(links: DataFrame, resolution: float = 1.0, max_steps: int = 30) -> DataFrame:
+def _may_move(step: int) -> Column:
+    """All nodes choose at once, so two could swap places for ever unless some hold still."""
+    if step == 0:
+        return F.expr("volume > strength or (volume = strength and wish < community)")
+    return F.pmod(F.xxhash64("node", F.lit(step)), F.lit(4)) > 0
+
+
+def find_communities(
+    links: DataFrame, resolution: float = 1.0, tolerance: float = 0.01, max_steps: int = 20
+) -> DataFrame:
     """``node`` and ``community`` for each node of ``(src, dst, weight)`` links in both directions.
 
-    All nodes choose at once, so two could swap places for ever. Hence moves may only lead to a
-    lower community name in one step and to a higher one in the next. A higher ``resolution``
-    gives smaller communities. The result does not depend on how the rows are partitioned.
+    The search ends once the nodes that still want to move hold no more than the share
+    ``tolerance`` of all weight. A higher ``resolution`` gives smaller communities. The result
+    does not depend on how the rows are partitioned.
     """
     members = links.groupBy(F.col("src").alias("node")).agg(F.sum("weight").alias("strength"))
-    members = save_step(members.withColumn("community", F.col("node")))
-    total = members.agg(F.sum("strength")).first()[0] or 1
+    members = materialize_table(members.withColumn("community", F.col("node")))
+    total = _strength_of(members)
     links = links.select("src", "dst", "weight").union(members.selectExpr("node", "node", "0"))
 
     wish, community = F.col("wish"), F.col("community")
     for step in range(max_steps):
-        may_move = wish > community if step % 2 else wish < community
-        members = save_step(
-            _wishes(links, members, total, resolution).select(
+        members = materialize_table(
+            _wishes(links, members, total or 1, resolution).select(
                 "node",
                 "strength",
-                F.when(may_move, wish).otherwise(community).alias("community"),
+                F.when(_may_move(step), wish).otherwise(community).alias("community"),
                 (wish != community).alias("restless"),
             )
         )
-        if members.where("restless").isEmpty():
+        if _strength_of(members.where("restless")) <= tolerance * total:
             break
     return members.select("node", "community")
+
+
+def _strength_of(members: DataFrame) -> float:
+    return members.agg(F.sum("strength")).first()[0] or 0

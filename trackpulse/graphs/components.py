@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trackpulse.operators.joins import lookup_join
-from trackpulse.session import materialize, save_step, ship_with_tasks
+from trackpulse.session import materialize, materialize_table, ship_with_tasks
 
 ship_with_tasks(__name__)
 
@@ -77,7 +77,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     links = materialize(_distinct_links(links))
     passes = []
     while not passes or not links.isEmpty():
-        passes.append(save_step(_choose_leaders(links, seed=len(passes))))
+        passes.append(materialize_table(_choose_leaders(links, seed=len(passes))))
         links = materialize(_contract(links, passes[-1]))
 
     # From the smallest graph back to the largest, each node takes its leader's component.

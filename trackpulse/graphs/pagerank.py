@@ -6,7 +6,7 @@ from itertools import islice
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from trackpulse.session import materialize, save_step
+from trackpulse.session import materialize, materialize_table
 
 # A node with more links than this has them dealt out over several join keys.
 LINKS_PER_KEY = 50_000
@@ -72,7 +72,7 @@ def pagerank(links: DataFrame, damping: float = 0.85, tolerance: float = 1e-9) -
         F.sum("weight").alias("strength"), F.ceil(F.count("*") / LINKS_PER_KEY).alias("n_keys")
     )
     nodes = materialize(nodes)
-    routes = save_step(_routes(links, nodes))
+    routes = materialize_table(_routes(links, nodes))
     state = nodes.selectExpr("src", "n_keys", "1D as score", "1D as previous")
     momenta = _momenta(damping)
     for _ in range(MAX_CHECKPOINTS):

@@ -86,5 +86,5 @@ def ingest_from_catalog(
     """Match a feed of raw posts to the catalog, with no remote search, and store the plays."""
     inputs = [read_table(spark, input_dir, name) for name in ("posts", "tracks", "track_features")]
     plays = create_plays(spark, table)
-    plays.upsert(build_plays(*inputs, hashtag, url_prefix))
+    plays.load(build_plays(*inputs, hashtag, url_prefix))
     return plays

@@ -78,7 +78,7 @@ def reload_history(
     Returns where each loaded post came from: id_tweet, batch_id and its n_writes among them.
     """
     writes = history.where(picked)
-    create_plays(history.sparkSession, table).upsert(dedupe_by_key(writes, "id_tweet", version))
+    create_plays(history.sparkSession, table).load(dedupe_by_key(writes, "id_tweet", version))
     return writes.groupBy("id_tweet").agg(
         F.max_by("batch_id", version).alias("batch_id"), F.count("*").alias("n_writes")
     )

@@ -28,7 +28,7 @@ def refresh_catalog(tracks: DataFrame, hits: DataFrame, location: str) -> DataFr
     sighted = latest_sightings(hits).select(
         "id_track", "seen_at", F.struct("name", "popularity", "artists").alias("seen")
     )
-    listed = tracks.withColumn("listed", F.lit(True))
+    listed = tracks.drop("seen_at").withColumn("listed", F.lit(True))
     was_seen = F.col("seen").isNotNull()
     replaced = {
         name: F.when(was_seen, F.col("seen")[name]).otherwise(F.col(name))

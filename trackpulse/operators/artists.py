@@ -1,12 +1,12 @@
 """Plays and tracks by artist."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from trackpulse.functions.artists import credited_artist_ids, played_artist_ids, split_artists
 from trackpulse.functions.text import null_if_empty
 from trackpulse.operators.plays import current_features
-from trackpulse.operators.ranking import top_per_group, with_running_total
+from trackpulse.operators.ranking import first_per_group, top_per_group, with_running_total
 from trackpulse.schemas import CHART_METRICS, UNIT_MEASURES
 
 COMPARED_METRICS = ("popularity", "danceability", "energy", "valence")
@@ -36,28 +36,36 @@ def split_play_artists(plays: DataFrame) -> DataFrame:
     )
 
 
+def _by_artist(line_ups: DataFrame) -> GroupedData:
+    return line_ups.withColumn("artist_id", F.explode(played_artist_ids("artists_id"))).groupBy(
+        "artist_id"
+    )
+
+
+def _latest_names(plays: DataFrame) -> DataFrame:
+    line_ups = plays.groupBy("artists_id", "artists_name").agg(
+        F.max("id_tweet").alias("id_tweet"), F.lit(None).alias("id_track")
+    )
+    named = split_play_artists(line_ups).dropna(subset=["artist_id", "artist_name"])
+    latest = first_per_group(named, ["artist_id"], [F.desc("id_tweet"), "artist_no"])
+    return latest.select("artist_id", "artist_name")
+
+
 def artist_metrics(plays: DataFrame) -> DataFrame:
-    """Each artist's plays, tracks, first and last play, latest name and mean of every metric.
+    """Each artist's latest name, plays, tracks, first and last play and mean of every metric.
 
-    Plays are summed per track and line-up first, so artist lists are split once per track
-    rather than once per play.
+    Plays are summed per line-up first, so artist lists are split once each, not once per play.
+    Names, tracks and sums each read their own few columns, which keeps all three hash aggregates.
     """
-    per_track = plays.groupBy("id_track", "artists_id", "artists_name").agg(
+    line_ups = plays.groupBy("artists_id").agg(
         F.count("*").alias("n_plays"),
-        F.max("id_tweet").alias("newest_id"),
         F.min("created_at").alias("first_play"),
         F.max("created_at").alias("last_play"),
         *[F.expr(f"sum(double({metric})) as sum_{metric}") for metric in CHART_METRICS],
         *[F.expr(f"count({metric}) as n_{metric}") for metric in CHART_METRICS],
     )
-    credited = per_track.withColumn("artist_id", F.explode(played_artist_ids("artists_id")))
-    own = F.filter(_credits(), lambda each: (each["id"] == credited.artist_id) & (each["name"] != ""))
-    named = credited.withColumn("name", F.get(own, 0)["name"])
-    newest_with_name = F.when(F.col("name").isNotNull(), F.col("newest_id"))
-    return named.groupBy("artist_id").agg(
-        F.max_by("name", newest_with_name).alias("artist_name"),
+    totals = _by_artist(line_ups).agg(
         F.sum("n_plays").alias("n_plays"),
-        F.count_distinct("id_track").alias("n_tracks"),
         F.min("first_play").alias("first_play"),
         F.max("last_play").alias("last_play"),
         *[
@@ -65,6 +73,13 @@ def artist_metrics(plays: DataFrame) -> DataFrame:
             for metric in CHART_METRICS
         ],
     )
+    repertoire = plays.select("artists_id", "id_track").distinct()
+    tracks = _by_artist(repertoire).agg(F.count_distinct("id_track").alias("n_tracks"))
+    return (
+        totals.join(tracks, "artist_id")
+        .join(_latest_names(plays), "artist_id", "left")
+        .select("artist_id", "artist_name", "n_plays", "n_tracks", *totals.columns[2:])
+    )
 
 
 def compare_artists(tracks: DataFrame, track_features: DataFrame) -> DataFrame:

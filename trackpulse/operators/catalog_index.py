@@ -11,7 +11,8 @@ are everywhere. Three things keep the join small without losing a best match:
    same title and tail are *alike* to every post that meets them there, so just the best of
    them is indexed. A million covers of "Love" become one entry under "love", while each stays
    within reach under the name of its artist.
-3. A 64-bit signature of the words rejects most pairs before any array is compared.
+3. A Bloom filter of fixed size drops a post's words that anchor nothing before they are shuffled,
+   and a 64-bit signature rejects most of the remaining pairs before any array is compared.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -20,8 +21,12 @@ from pyspark.sql import functions as F
 from trackpulse.functions.text import words_of
 from trackpulse.operators.joins import lookup_join
 from trackpulse.operators.ranking import top_per_group
+from trackpulse.session import materialize_table
 
-ALIKE = ("title", "tail")
+ALIKE = ("anchor", "title", "tail")
+
+# The Bloom filter of anchors has at most 2**20 rows of 64 bits, whatever the catalog's size.
+_SIEVE_BITS = 20
 
 
 def by_popularity() -> list[Column]:
@@ -80,7 +85,8 @@ def build_index(tracks: DataFrame, k: int = 1) -> DataFrame:
     """The index from which the best ``k`` tracks by shared words and popularity can be found."""
     words = track_words(tracks)
     entries = index_entries(words, word_frequencies(words))
-    return top_per_group(entries, ALIKE, by_popularity(), k, "_place").drop("_place")
+    best = top_per_group(entries, ALIKE, by_popularity(), k, "_place")
+    return materialize_table(best.drop("_place"))
 
 
 def find_candidates(posts: DataFrame, index: DataFrame, offered: str = "words") -> DataFrame:
@@ -91,22 +97,34 @@ def find_candidates(posts: DataFrame, index: DataFrame, offered: str = "words")
     """
     signed = posts.withColumn("signature", _signature(offered))
     # The outer form keeps Spark from adding a filter that would tokenise each text twice more.
-    probes = signed.withColumn("anchor", F.explode_outer(offered))
-    may_hold = F.col("signature").bitwiseAND(F.col("title_signature")) == F.col("title_signature")
+    probes = _sift(signed.withColumn("anchor", F.explode_outer(offered)), index)
+    may_hold = _covers(F.col("signature"), F.col("title_signature"))
     holds = F.size(F.array_except("title", offered)) == 0
     rarest = ~F.arrays_overlap("head", "words")
     pairs = probes.join(index, "anchor").where(may_hold & holds & rarest)
     return pairs.drop("anchor", "signature", "title_signature")
 
 
+def _word_bits(word: Column | str) -> Column:
+    """Two of 64 bits that stand for a word. A shift uses only the low six bits of its distance."""
+    one, hashed = F.lit(1).cast("bigint"), F.hash(word)
+    first = F.call_function("shiftleft", one, hashed)
+    return first.bitwiseOR(F.call_function("shiftleft", one, F.shiftright(hashed, 6)))
+
+
 def _signature(words: str) -> Column:
-    """Two bits of 64 for each word, so that a subset's bits are a subset too."""
+    """The bits of all the words, so that a subset's bits are a subset too."""
+    empty = F.lit(0).cast("bigint")
+    return F.aggregate(words, empty, lambda bits, word: bits.bitwiseOR(_word_bits(word)))
+
+
+def _covers(bits: Column, wanted: Column) -> Column:
+    return bits.bitwiseAND(wanted) == wanted
 
-    def mark(bits: Column, word: Column) -> Column:
-        one = F.lit(1).cast("bigint")
-        # A shift uses only the low six bits of its distance.
-        first = F.call_function("shiftleft", one, F.hash(word))
-        second = F.call_function("shiftleft", one, F.shiftright(F.hash(word), 6))
-        return bits.bitwiseOR(first).bitwiseOR(second)
 
-    return F.aggregate(words, F.lit(0).cast("bigint"), mark)
+def _sift(probes: DataFrame, index: DataFrame) -> DataFrame:
+    """All probes whose anchor is in the index, and few others."""
+    slot = F.shiftrightunsigned(F.hash("anchor"), 32 - _SIEVE_BITS)
+    sieve = index.groupBy(slot.alias("slot")).agg(F.bit_or(_word_bits("anchor")).alias("bits"))
+    passes = (slot == F.col("slot")) & _covers(F.col("bits"), _word_bits("anchor"))
+    return probes.join(F.broadcast(sieve), passes).drop("slot", "bits")

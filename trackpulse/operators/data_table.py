@@ -90,15 +90,22 @@ def search_terms(search: str) -> list[str]:
 
 def _holds_term(term: str) -> Column:
     """Times and numbers are only turned into text for terms that could occur in them."""
-    # Without the Unicode flag, Java patterns ignore the case of ASCII letters only.
-    literal = "(?i)" + "".join(rf"\x{{{ord(character):x}}}" for character in term)
-    found = [F.col(name).rlike(literal) for name in _TEXT_COLUMNS]
+    if re.search("[A-Za-z]", term):
+        # Without the Unicode flag, Java patterns ignore the case of ASCII letters only.
+        literal = "(?i)" + "".join(rf"\x{{{ord(character):x}}}" for character in term)
+        return any_of(F.col(name).rlike(literal) for name in _TEXT_COLUMNS)
+
+    found = [F.col(name).contains(term) for name in _TEXT_COLUMNS]
     if re.fullmatch("[0-9/: ]+", term):
         found.append(F.col("created_at").contains(term))
+    numbers = {}
     if re.fullmatch("-?[0-9]*", term):
-        found += [F.col(name).cast("string").contains(term) for name in _INTEGER_COLUMNS]
+        numbers |= {name: F.col(name).cast("string") for name in _INTEGER_COLUMNS}
     if re.fullmatch(r"-?[0-9]*\.?[0-9]*", term):
-        found += [plain_number(F.col(name)).contains(term) for name in _DECIMAL_COLUMNS]
+        numbers |= {name: plain_number(F.col(name)) for name in _DECIMAL_COLUMNS}
+    for name, text in numbers.items():
+        has_sign = F.col(name) < 0 if term.startswith("-") else F.lit(True)
+        found.append(has_sign & text.contains(term))
     return any_of(found)
 
 

@@ -48,8 +48,8 @@ def match_catalog_fuzzy(cleaned: DataFrame, tracks: DataFrame) -> DataFrame:
     Typos are found between the two vocabularies, and each post then searches the catalog index
     with its corrections added to its words.
     """
-    index = materialize(build_index(tracks))
-    posts = cleaned.select("id_tweet", words_of("text_tweet").alias("words"))
+    index = build_index(tracks)
+    posts = materialize(cleaned.select("id_tweet", words_of("text_tweet").alias("words")))
     matched = find_candidates(posts, index).select("id_tweet")
     unmatched = materialize(posts.join(matched, "id_tweet", "left_anti"))
 

@@ -10,7 +10,7 @@ from trackpulse.graphs.links import both_ways
 from trackpulse.operators.joins import listed_pairs, lookup_join
 from trackpulse.operators.posts import latest_deliveries
 from trackpulse.operators.ranking import top_per_group
-from trackpulse.session import materialize
+from trackpulse.session import materialize, materialize_table
 
 
 def top_entities(posts: DataFrame, n: int = 20) -> DataFrame:
@@ -84,7 +84,8 @@ def hashtag_communities(posts: DataFrame, min_posts: int = 2, resolution: float
     A tag that shares ``min_posts`` posts with no other is a community by itself.
     """
     tag_sets = _tag_sets(posts)
-    links = materialize(both_ways(_frequent_pairs(tag_sets, min_posts), "tag_a", "tag_b", "n_posts"))
+    pairs = _frequent_pairs(tag_sets, min_posts)
+    links = materialize_table(both_ways(pairs, "tag_a", "tag_b", "n_posts"))
     found = find_communities(links, resolution).toDF("tag", "label")
     tags = _tag_counts(tag_sets).join(found, "tag", "left")
     tags = tags.withColumn("label", F.coalesce("label", "tag"))

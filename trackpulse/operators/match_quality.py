@@ -6,7 +6,9 @@ from pyspark.sql import functions as F
 from trackpulse.functions.text import count_shared, words_of
 from trackpulse.operators.catalog_index import build_index
 from trackpulse.operators.matching import best_tracks
+from trackpulse.operators.posts import clean_feed
 from trackpulse.operators.ranking import dedupe_by_key, top_per_group
+from trackpulse.session import materialize
 
 
 def current_labels(reviews: DataFrame) -> DataFrame:
@@ -15,9 +17,11 @@ def current_labels(reviews: DataFrame) -> DataFrame:
     return latest.select("id_tweet", F.col("id_track").alias("true_track"))
 
 
-def match_error_rate(cleaned: DataFrame, tracks: DataFrame, reviews: DataFrame) -> DataFrame:
-    """One row that counts the reviewed posts by how the catalog match and the label agree."""
-    reviewed = cleaned.select("id_tweet", "text_tweet").join(current_labels(reviews), "id_tweet")
+def match_error_rate(posts: DataFrame, tracks: DataFrame, reviews: DataFrame) -> DataFrame:
+    """One row that counts a feed's reviewed posts by how the catalog match and label agree."""
+    labels = materialize(current_labels(reviews))
+    cleaned = clean_feed(posts.join(labels, "id_tweet", "left_semi")).drop("created_at")
+    reviewed = materialize(cleaned.join(labels, "id_tweet"))
     matched = best_tracks(reviewed.drop("true_track"), build_index(tracks))
     judged = reviewed.join(matched.select("id_tweet", "id_track"), "id_tweet", "left")
 

@@ -1,5 +1,7 @@
 """Assembling plays from matched posts, and comparing them with stored ones."""
 
+from dataclasses import dataclass
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -30,17 +32,26 @@ def with_post_url(posts: DataFrame, url_prefix: str = POST_URL_PREFIX) -> DataFr
     return posts.withColumn("url_tweet", post_url(F.col("id_tweet"), url_prefix))
 
 
-def track_details(tracks: DataFrame, track_features: DataFrame) -> DataFrame:
-    """All that a play says about its track, so that posts are joined to the catalog once."""
+@dataclass(frozen=True)
+class Catalog:
+    """The catalog ready for matching: its index, and all that a play says about each track."""
+
+    index: DataFrame
+    details: DataFrame
+
+
+def prepare_catalog(tracks: DataFrame, track_features: DataFrame, reused: bool = False) -> Catalog:
+    """Index the catalog and attach its measures. If it will be ``reused``, compute both now."""
     described = tracks.select("id_track", "name", "popularity", *encode_artists(tracks.artists))
-    return join_features(described, current_features(track_features))
+    details = join_features(described, current_features(track_features))
+    return Catalog(build_index(tracks), materialize_table(details) if reused else details)
 
 
 def assemble_plays(
-    matched: DataFrame, details: DataFrame, url_prefix: str = POST_URL_PREFIX
+    matched: DataFrame, catalog: Catalog, url_prefix: str = POST_URL_PREFIX
 ) -> DataFrame:
-    """Plays from cleaned posts that have an id_track, and ``track_details``."""
-    described = lookup_join(matched, details, "id_track")
+    """Plays from cleaned posts that have an id_track."""
+    described = lookup_join(matched, catalog.details, "id_track")
     return with_post_url(described, url_prefix).select(*PLAY_COLUMNS)
 
 
@@ -52,9 +63,9 @@ def build_plays(
     url_prefix: str = POST_URL_PREFIX,
 ) -> DataFrame:
     """One play for each raw post that has the hashtag and names a catalog track."""
+    catalog = prepare_catalog(tracks, track_features)
     tagged = clean_feed(posts, keep=has_hashtag(posts.entities, hashtag))
-    matched = best_tracks(tagged, build_index(tracks))
-    return assemble_plays(matched, track_details(tracks, track_features), url_prefix)
+    return assemble_plays(best_tracks(tagged, catalog.index), catalog, url_prefix)
 
 
 def last_seen_id(plays: DataFrame) -> int | None:

@@ -15,7 +15,7 @@ from trackpulse.operators.catalog_index import (
 )
 from trackpulse.operators.joins import lookup_join
 from trackpulse.operators.ranking import top_per_group
-from trackpulse.session import materialize
+from trackpulse.session import materialize, materialize_table
 
 # Similarities that agree to this many decimals count as equal.
 DECIMALS = 9
@@ -52,7 +52,7 @@ def _contenders(entries: DataFrame, k: int, longest_post: float) -> DataFrame:
     cutoffs = shortest.groupBy(*ALIKE).agg(F.max("norm").alias("cutoff"))
     least_gap = (1 / F.col("cutoff") - 1 / F.col("norm")) / longest_post
     close = lookup_join(distinct, cutoffs, ALIKE).where(least_gap <= 2 * 10.0**-DECIMALS)
-    return close.drop("_place", "cutoff")
+    return materialize_table(close.drop("_place", "cutoff"))
 
 
 def match_catalog_tfidf(cleaned: DataFrame, tracks: DataFrame, k: int = 3) -> DataFrame:
@@ -63,7 +63,7 @@ def match_catalog_tfidf(cleaned: DataFrame, tracks: DataFrame, k: int = 3) -> Da
     """
     n_tracks = tracks.count()
     words = track_words(tracks)
-    frequencies = materialize(word_frequencies(words))
+    frequencies = materialize_table(word_frequencies(words))
     posts = materialize(_post_vectors(cleaned, frequencies, n_tracks))
     longest_post = posts.agg(F.max("post_norm")).first()[0] or 1.0
 

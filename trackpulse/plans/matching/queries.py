@@ -41,8 +41,8 @@ def match_annotated_artists(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def match_error_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often the catalog match disagrees with the hand labels."""
-    reviews = read_table(spark, data_dir, "match_reviews")
-    return match_quality.match_error_rate(*_posts_and_tracks(spark, data_dir), reviews)
+    inputs = [read_table(spark, data_dir, name) for name in ("posts", "tracks", "match_reviews")]
+    return match_quality.match_error_rate(*inputs)
 
 
 def sample_plays_for_review(spark: SparkSession, data_dir: str) -> DataFrame:

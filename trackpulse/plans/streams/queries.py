@@ -7,9 +7,11 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from trackpulse.operators.plays import prepare_catalog
 from trackpulse.plans.scratch import working_table
 from trackpulse.session import scratch_location
 from trackpulse.sources.plays_table import scan_plays
+from trackpulse.sources.tables import read_table
 from trackpulse.streaming import current_plays, ingest, windows
 from trackpulse.streaming.runner import replay
 
@@ -17,9 +19,10 @@ from trackpulse.streaming.runner import replay
 def stream_ingest_plays(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored table after the feed of posts has been matched and upserted as a stream."""
     table = working_table(spark, data_dir)
+    inputs = [read_table(spark, data_dir, name) for name in ("tracks", "track_features")]
     start = partial(
         ingest.stream_plays,
-        catalog_dir=data_dir,
+        catalog=prepare_catalog(*inputs, reused=True),
         table=table,
         history=scratch_location(spark, "history"),
         progress=scratch_location(spark, "progress"),

@@ -8,13 +8,15 @@ from collections.abc import Mapping
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 
-# What results and plans rely on: dates are UTC, and adaptive execution splits hot join keys.
+# What results and plans rely on: dates are UTC, adaptive execution splits hot join keys, and no
+# generated method is longer than the JVM is willing to compile.
 REQUIRED_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    "spark.sql.codegen.hugeMethodLimit": "8000",
 }
 
 # What can only be chosen before a session starts.
@@ -71,13 +73,13 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def save_step(rows: DataFrame) -> DataFrame:
-    """Like ``materialize``, but as a Parquet table, for the state of an iteration.
+def materialize_table(rows: DataFrame) -> DataFrame:
+    """Like ``materialize``, but as a Parquet table, whose true size Spark then plans with.
 
-    A checkpoint inherits its plan's size estimate, which each join multiplies: after a dozen
-    steps, working out that number takes longer than the job. A table has its true size.
+    A checkpoint only inherits its plan's size estimate, which every join multiplies. That hides
+    a small result from broadcasting, and in a loop the estimate soon has millions of digits.
     """
-    location = scratch_location(rows.sparkSession, "step")
+    location = scratch_location(rows.sparkSession, "table")
     rows.write.parquet(location)
     return rows.sparkSession.read.schema(rows.schema).parquet(location)
 

@@ -32,6 +32,11 @@ class Layout:
     shard_by: str = "0"
 
 
+def _shards_in(folder: Folder) -> list[int]:
+    prefix = f"{SHARD}="
+    return [int(name.removeprefix(prefix)) for name in folder.names() if name.startswith(prefix)]
+
+
 class KeyedTable:
     """One row per key in ``<location>/rows``, which any Parquet reader can scan.
 
@@ -75,10 +80,8 @@ class KeyedTable:
         """Scan the table, or only the given shards."""
         rows = self._scan(self._rows)
         for journal in self._unfinished_journals():
-            prefix = f"{SHARD}="
-            names = [name for name in journal.names() if name.startswith(prefix)]
-            replaced = [int(name.removeprefix(prefix)) for name in names]
-            rows = rows.where(~F.col(SHARD).isin(replaced)).union(self._scan(journal.location))
+            settled = rows.where(~F.col(SHARD).isin(_shards_in(journal)))
+            rows = settled.union(self._scan(journal.location))
         if shards is not None:
             rows = rows.where(F.col(SHARD).isin(list(shards)))
         return rows.drop(SHARD)
@@ -118,6 +121,17 @@ class KeyedTable:
                 self._copy_into_place(journal)
         return shards
 
+    def load(self, rows: DataFrame) -> None:
+        """Upsert rows with distinct keys, but write them just once if the table is still new.
+
+        A first load that stops may leave part of the rows behind; running it again completes it.
+        """
+        self._finish_journals()
+        if _shards_in(Folder(self.spark, self._rows)):
+            self.upsert(rows)
+        else:
+            self.append(rows)
+
     def clear(self) -> None:
         """Empty the table. Its layout stays."""
         self._finish_journals()

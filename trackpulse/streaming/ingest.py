@@ -7,10 +7,9 @@ from pyspark.sql.streaming import StreamingQuery
 from trackpulse.functions.entities import COLLECTED_TAG
 from trackpulse.functions.text import POST_URL_PREFIX
 from trackpulse.functions.times import HALF_HOUR, format_batch_id
-from trackpulse.operators.catalog_index import build_index
 from trackpulse.operators.joins import union_batches
 from trackpulse.operators.matching import best_tracks
-from trackpulse.operators.plays import assemble_plays, track_details
+from trackpulse.operators.plays import Catalog, assemble_plays
 from trackpulse.operators.posts import clean_posts, filter_hashtag
 from trackpulse.operators.ranking import first_per_group
 from trackpulse.operators.searches import first_hits, join_timely_hits
@@ -20,7 +19,7 @@ from trackpulse.sources.history import archive_batch
 from trackpulse.sources.keyed_table import KeyedTable, Layout
 from trackpulse.sources.plays_table import WIDEST_SHARD_BITS, create_plays, post_layout
 from trackpulse.sources.responses import read_posts, read_tracks
-from trackpulse.sources.tables import read_table, stream_table
+from trackpulse.sources.tables import stream_table
 from trackpulse.streaming.runner import start_stream
 
 _SHARD_SECONDS = 6 * 60 * 60
@@ -42,7 +41,7 @@ ANSWERS = Layout(
 def stream_plays(
     spark: SparkSession,
     input_dir: str,
-    catalog_dir: str,
+    catalog: Catalog,
     table: str,
     history: str,
     progress: str,
@@ -52,17 +51,14 @@ def stream_plays(
 ) -> StreamingQuery:
     """Match arriving posts to the catalog, upsert the plays, and then archive each batch.
 
-    The catalog is indexed once per start. A batch is archived under the time of its last
-    arrival and its number in the stream, both of which a replay keeps.
+    A batch is archived under the time of its last arrival and its number in the stream, both
+    of which a replay keeps.
     """
     plays = create_plays(spark, table)
-    tracks = read_table(spark, catalog_dir, "tracks")
-    index = materialize(build_index(tracks))
-    details = materialize(track_details(tracks, read_table(spark, catalog_dir, "track_features")))
 
     def load(cleaned: DataFrame, batch_no: int) -> None:
-        matched = materialize(best_tracks(cleaned, index, version="fetched_at"))
-        batch = assemble_plays(matched, details, url_prefix)
+        matched = materialize(best_tracks(cleaned, catalog.index, version="fetched_at"))
+        batch = assemble_plays(matched, catalog, url_prefix)
         if plays.upsert(batch):
             run_time = matched.agg(format_batch_id(F.max("fetched_at"))).first()[0]
             archive_batch(batch, history, f"{run_time}-{batch_no:08d}")
