@@ -4,6 +4,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 SHOWN_TIME_FORMAT = "MM/dd/yyyy HH:mm:ss"
+SHOWN_DECIMALS = 3
 LABEL_LENGTH = 10
 
 
@@ -29,7 +30,7 @@ def round_measure(value: Column, places: int) -> Column:
 
 def scale_percent(share: Column) -> Column:
     """A measure from 0 to 1 as a percentage with three decimals."""
-    return round_measure(share.cast("float").cast("double") * 100, 3)
+    return round_measure(share.cast("float").cast("double") * 100, SHOWN_DECIMALS)
 
 
 def duration_seconds(milliseconds: Column) -> Column:

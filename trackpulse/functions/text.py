@@ -79,18 +79,22 @@ def post_url(post_id: Column, prefix: str = POST_URL_PREFIX) -> Column:
     return F.concat(F.lit(prefix), post_id.cast("string"))
 
 
+def _url_decode(encoded: Column) -> Column:
+    broken_escape = encoded.rlike(r"%(?!\p{XDigit}{2})")
+    # The decoder writes U+FFFD for bytes that are not UTF-8, so real ones are masked to tell.
+    masked = F.regexp_replace(encoded, f"(?i)%EF%BF%BD|{_REPLACEMENT}", "_")
+    broken_bytes = F.try_url_decode(masked).contains(_REPLACEMENT)
+    sound = ~encoded.contains("%") | ~(broken_escape | broken_bytes)
+    return F.when(sound, F.try_url_decode(encoded))
+
+
 def url_parameter(url: Column, name: str) -> Column:
     """The decoded value of a query parameter; null if it is absent or not encoded UTF-8.
 
     Unlike ``parse_url``, this does not mind stray characters elsewhere in the address.
     """
-    pattern = rf"\A[^?#]*\?(?:[^#]*?&)??\Q{name}\E=([^&#]*)"
-    encoded = F.get(F.regexp_extract_all(url, F.lit(pattern), 1), 0)
-    broken_escape = encoded.rlike("%(?![0-9A-Fa-f]{2})")
-    # The decoder writes U+FFFD for bytes that are not UTF-8, so real ones are masked to tell.
-    masked = F.regexp_replace(encoded, f"(?i)%EF%BF%BD|{_REPLACEMENT}", "_")
-    broken_bytes = F.try_url_decode(masked).contains(_REPLACEMENT)
-    return F.when(~broken_escape & ~broken_bytes, F.try_url_decode(encoded))
+    pattern = rf"\A[^?#]*\?(?:[^#]*?&)??\Q{name}\E=([^&#]*)(?s:.*)"
+    return F.get(F.transform(F.regexp_extract_all(url, F.lit(pattern), 1), _url_decode), 0)
 
 
 def url_host(url: Column) -> Column:

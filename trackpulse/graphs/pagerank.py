@@ -6,6 +6,7 @@ from itertools import islice
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from trackpulse.operators.joins import lookup_join
 from trackpulse.session import materialize, materialize_table
 
 # A node with more links than this has them dealt out over several join keys.
@@ -26,34 +27,35 @@ def _momenta(damping: float) -> Iterator[float]:
 
 
 def _routes(links: DataFrame, nodes: DataFrame) -> DataFrame:
-    """The share of its score that a node sends along each link, by join key.
+    """The share of its score that a node sends along each link, by node number and join key.
 
     A route from each node to itself carries its own state along, which saves a join per step.
     """
-    outward = links.join(nodes, "src").select(
-        "src",
-        F.pmod(F.xxhash64("dst"), "n_keys").alias("key_no"),
-        "dst",
-        (F.col("weight") / F.col("strength")).alias("share"),
+    senders = nodes.withColumnRenamed("node", "src")
+    takers = nodes.selectExpr("node as dst", "no as taker")
+    outward = lookup_join(lookup_join(links, senders, "src"), takers, "dst").selectExpr(
+        "no", "pmod(xxhash64(taker), n_keys) as key_no", "taker", "weight / strength as share"
     )
-    return outward.union(nodes.selectExpr("src", "0L", "src", "0D"))
+    return outward.union(nodes.selectExpr("no", "0L", "no", "0D"))
 
 
-def _step(state: DataFrame, routes: DataFrame, damping: float, momentum: float) -> DataFrame:
-    keyed = state.selectExpr("*", "explode(sequence(0L, n_keys - 1)) as key_no")
+def _step(
+    state: DataFrame, routes: DataFrame, has_hubs: bool, damping: float, momentum: float
+) -> DataFrame:
+    """Without hubs the state stays partitioned as the last step left it, which saves a shuffle."""
+    if has_hubs:
+        state = state.selectExpr("*", "explode(sequence(0L, n_keys - 1)) as key_no")
+    own = [
+        F.expr(f"max(if(no = taker, {name}, null)) as {name}")
+        for name in ("n_keys", "score", "previous")
+    ]
     gathered = (
-        keyed.join(routes, ["src", "key_no"])
-        .groupBy("dst")
-        .agg(
-            F.expr(f"1 - {damping}D + {damping}D * sum(score * share) as target"),
-            *[
-                F.expr(f"max(if(src = dst, {name}, null)) as {name}")
-                for name in ("n_keys", "score", "previous")
-            ],
-        )
+        routes.join(state.hint("shuffle_hash"), ["no", "key_no"] if has_hubs else "no")
+        .groupBy("taker")
+        .agg(F.expr(f"1 - {damping}D + {damping}D * sum(score * share) as target"), *own)
     )
     return gathered.selectExpr(
-        "dst as src",
+        "taker as no",
         "n_keys",
         f"previous + {momentum}D * (target - previous) as score",
         "score as previous",
@@ -68,17 +70,19 @@ def pagerank(links: DataFrame, damping: float = 0.85, tolerance: float = 1e-9) -
     graph has a real spectrum, which allows Chebyshev acceleration: at the usual damping, the
     error falls by 0.56 per step rather than by 0.85.
     """
-    nodes = links.groupBy("src").agg(
+    nodes = links.groupBy(F.col("src").alias("node")).agg(
         F.sum("weight").alias("strength"), F.ceil(F.count("*") / LINKS_PER_KEY).alias("n_keys")
     )
-    nodes = materialize(nodes)
+    nodes = materialize_table(nodes.withColumn("no", F.monotonically_increasing_id()))
     routes = materialize_table(_routes(links, nodes))
-    state = nodes.selectExpr("src", "n_keys", "1D as score", "1D as previous")
+    has_hubs = not nodes.where("n_keys > 1").isEmpty()
+
+    state = nodes.selectExpr("no", "n_keys", "1D as score", "1D as previous")
     momenta = _momenta(damping)
     for _ in range(MAX_CHECKPOINTS):
         for momentum in islice(momenta, STEPS_PER_CHECKPOINT):
-            state = _step(state, routes, damping, momentum)
+            state = _step(state, routes, has_hubs, damping, momentum)
         state = materialize(state)
         if state.where(F.col("residual") > tolerance).isEmpty():
-            return state.selectExpr("src as node", "score")
+            return nodes.join(state, "no").select("node", "score")
     raise RuntimeError(f"PageRank did not settle to within {tolerance}")

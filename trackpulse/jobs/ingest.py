@@ -11,7 +11,7 @@ from trackpulse.operators.plays import build_plays, join_features, last_seen_id,
 from trackpulse.operators.posts import clean_page_posts, filter_since_id
 from trackpulse.operators.searches import join_search_hits
 from trackpulse.schemas import PLAY_COLUMNS
-from trackpulse.session import scratch_location
+from trackpulse.session import materialize, scratch_location
 from trackpulse.sources.batch_csv import read_batch_csv, write_batch_csv
 from trackpulse.sources.history import archive_batch
 from trackpulse.sources.keyed_table import KeyedTable
@@ -49,8 +49,9 @@ def run_ingest(
     Every step replaces its own output, so a run that stopped anywhere can simply be repeated.
     An empty batch changes nothing. A ``run_at`` without a time zone is taken as UTC.
     """
-    batch = extract_batch(spark, input_dir, staging or scratch_location(spark, "staging"))
-    if create_plays(spark, table).upsert(batch):
+    staging = staging or scratch_location(spark, "staging")
+    batch = materialize(extract_batch(spark, input_dir, staging))
+    if create_plays(spark, table).upsert(batch, materialized=True):
         in_utc = run_at.astimezone(UTC) if run_at.tzinfo else run_at
         archive_batch(batch, history, f"{in_utc:%Y%m%d%H%M%S}")
 

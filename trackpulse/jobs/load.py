@@ -60,7 +60,7 @@ def merge_writes(writes: DataFrame, table: str, version: str = "row_id") -> Data
     plays = create_plays(writes.sparkSession, table)
     stored = plays.read(plays.shards_of(writes))
     compared = materialize(with_outcome(dedupe_by_key(writes, "id_tweet", version), stored))
-    plays.upsert(compared.where("outcome != 'unchanged'"))
+    plays.upsert(compared.where("outcome != 'unchanged'"), materialized=True)
     return compared.select("id_tweet", "outcome")
 
 

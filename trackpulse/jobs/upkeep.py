@@ -14,7 +14,7 @@ def backfill_measures(track_features: DataFrame, table: str) -> DataFrame:
     """Fill in the measures of stored plays that have none; returns the id_tweet of each."""
     plays = KeyedTable(track_features.sparkSession, table)
     repaired = materialize(repair_measures(plays.read(), track_features))
-    plays.upsert(repaired)
+    plays.upsert(repaired, materialized=True)
     return repaired.select("id_tweet")
 
 

@@ -19,15 +19,15 @@ N_FEATURES = 1 << 14
 def _terms(text: Column, entities: Column) -> Column:
     """A post's words, its punctuation, and rough counts of capitalised words and entities."""
     counts = {
-        "words": F.regexp_count(text, F.lit(r"\p{L}+")),
-        "capitalised": F.regexp_count(text, F.lit(r"\p{Lu}\p{L}*")),
+        "words": F.regexp_count(text, F.lit(r"\S+")),
+        "capitalised": F.regexp_count(text, F.lit(r"\p{Upper}\S*")),
         **{kind: F.array_size(entities[kind]) for kind in (*STRIPPED_KINDS, "annotations")},
     }
     magnitudes = [
         F.concat_ws("=", F.lit(name), F.floor(2 * F.log2(count + 1)).cast("string"))
         for name, count in counts.items()
     ]
-    marks = F.array_distinct(F.regexp_extract_all(text, F.lit(r"[^\p{L}\p{N}\s]"), 0))
+    marks = F.array_distinct(F.regexp_extract_all(text, F.lit(r"\p{Punct}"), 0))
     return F.concat(words_of(text), marks, F.array(*magnitudes))
 
 

@@ -115,7 +115,9 @@ def _word_bits(word: Column | str) -> Column:
 def _signature(words: str) -> Column:
     """The bits of all the words, so that a subset's bits are a subset too."""
     empty = F.lit(0).cast("bigint")
-    return F.aggregate(words, empty, lambda bits, word: bits.bitwiseOR(_word_bits(word)))
+    united = F.aggregate(words, empty, lambda bits, word: bits.bitwiseOR(_word_bits(word)))
+    # If it could be null, the join would have it computed once more, just to check that.
+    return F.coalesce(united, empty)
 
 
 def _covers(bits: Column, wanted: Column) -> Column:

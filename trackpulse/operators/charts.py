@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from trackpulse.functions.arrays import any_of
 from trackpulse.functions.display import short_label
-from trackpulse.operators.data_table import SortKey, require_known, sort_order
-from trackpulse.operators.ranking import rank_rows, top_per_group
+from trackpulse.operators.data_table import SortKey, number_rows, require_known
+from trackpulse.operators.ranking import top_per_group
 from trackpulse.schemas import CHART_METRICS
 
 SORT_KEYS = ("id_tweet", *CHART_METRICS)
@@ -20,7 +20,7 @@ _BUCKETS_PER_ROW = 8
 def top_by_metric(view: DataFrame, by: str, n: int = 10, ascending: bool = False) -> DataFrame:
     """The first ``n`` rows of the view by the post id or a chart metric, with their chart_rank."""
     require_known([by], SORT_KEYS, "sort key")
-    return rank_rows(view, sort_order([SortKey(by, ascending)]), n, "chart_rank")
+    return number_rows(view, [SortKey(by, ascending)], "chart_rank", last=n)
 
 
 def latest_plays(view: DataFrame, n: int = 10) -> DataFrame:

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from trackpulse.functions.arrays import all_of, any_of
 from trackpulse.functions.artists import strip_braces
 from trackpulse.functions.display import (
+    SHOWN_DECIMALS,
     duration_seconds,
     format_created_at,
     parse_shown_time,
@@ -27,7 +28,6 @@ VIEW_COLUMNS = (*ALWAYS_SHOWN, *OPTIONAL_COLUMNS)
 
 _TEXT_COLUMNS = ("name", "artists_name", "url_tweet")
 _INTEGER_COLUMNS = ("id_tweet", "popularity", "key", "time_signature")
-_DECIMAL_COLUMNS = tuple(name for name in MEASURES if name not in _INTEGER_COLUMNS)
 
 # Up to this row a page is found with a heap per task; deeper pages need a distributed sort.
 MAX_HEAP_ROWS = 1_000
@@ -60,7 +60,7 @@ def shown_value(name: str) -> Column:
         case "artists_name":
             return strip_braces(stored)
         case "loudness" | "tempo":
-            return round_measure(stored, 3)
+            return round_measure(stored, SHOWN_DECIMALS)
         case "mode":
             return round_measure(stored, 0)
         case "duration_ms":
@@ -98,17 +98,24 @@ def _holds_term(term: str) -> Column:
     found = [F.col(name).contains(term) for name in _TEXT_COLUMNS]
     if re.fullmatch("[0-9/: ]+", term):
         found.append(F.col("created_at").contains(term))
-    numbers = {}
-    if re.fullmatch("-?[0-9]*", term):
-        numbers |= {name: F.col(name).cast("string") for name in _INTEGER_COLUMNS}
     if re.fullmatch(r"-?[0-9]*\.?[0-9]*", term):
-        numbers |= {name: plain_number(F.col(name)) for name in _DECIMAL_COLUMNS}
-    for name, text in numbers.items():
-        has_sign = F.col(name) < 0 if term.startswith("-") else F.lit(True)
-        found.append(has_sign & text.contains(term))
+        found += [_number_holds(name, term) for name in ("id_tweet", *OPTIONAL_COLUMNS)]
     return any_of(found)
 
 
+def _number_holds(name: str, term: str) -> Column:
+    """A number's sign and size rule out most terms without spelling it out."""
+    number = F.col(name)
+    text = number.cast("string") if name in _INTEGER_COLUMNS else plain_number(number)
+    digits, point, _ = term.removeprefix("-").partition(".")
+    size = float(digits or 0)
+    if term.startswith("-"):
+        return (number <= -size) & text.contains(term)
+    if point or len(digits) > SHOWN_DECIMALS:
+        return (F.abs(number.cast("double")) >= size) & text.contains(term)
+    return text.contains(term)
+
+
 def matches_search(search: str) -> Column:
     """Whether each term is part of one of a row's 19 values, ignoring ASCII case."""
     return all_of(_holds_term(term) for term in search_terms(search))
@@ -126,17 +133,25 @@ def search_many(view: DataFrame, searches: Sequence[str]) -> DataFrame:
     return tried.where(F.col("search_no").isNotNull())
 
 
-def sort_order(keys: Sequence[SortKey]) -> list[Column]:
-    """A total order: nulls come last, and ties go by post id in the first key's direction."""
+def number_rows(
+    view: DataFrame, keys: Sequence[SortKey], name: str, last: int | None = None
+) -> DataFrame:
+    """The rows up to ``last``, or all, with their position from 1 in a first column ``name``.
+
+    Nulls come last, and ties go by post id in the direction of the first key.
+    """
     keys = [SortKey(*key) for key in keys or NEWEST_FIRST]
     require_known([key.column for key in keys], VIEW_COLUMNS, "sort column")
-    if all(key.column != "id_tweet" for key in keys):
-        keys.append(SortKey("id_tweet", keys[0].ascending))
-    order = []
-    for name, ascending in keys:
-        value = parse_shown_time(name) if name == "created_at" else F.col(name)
-        order.append(value.asc_nulls_last() if ascending else value.desc_nulls_last())
-    return order
+    sortable, order = view, []
+    for column, ascending in [*keys, SortKey("id_tweet", keys[0].ascending)]:
+        if column == "created_at":
+            sortable, column = view.withColumn("_time", parse_shown_time(column)), "_time"
+        order.append(F.asc_nulls_last(column) if ascending else F.desc_nulls_last(column))
+
+    if last is not None and last <= MAX_HEAP_ROWS:
+        return rank_rows(sortable, order, last, name).drop("_time")
+    numbered = with_position(sortable, order, name).select(name, *view.columns)
+    return numbered if last is None else numbered.where(F.col(name) <= last)
 
 
 def _require_positive(**numbers: int) -> None:
@@ -148,7 +163,7 @@ def _require_positive(**numbers: int) -> None:
 def sort_rows(view: DataFrame, keys: Sequence[SortKey] = NEWEST_FIRST, size: int = 10) -> DataFrame:
     """The whole view with each row's row_no and page_no in the given order."""
     _require_positive(size=size)
-    numbered = with_position(view, sort_order(keys), "row_no")
+    numbered = number_rows(view, keys, "row_no")
     return numbered.withColumn("page_no", F.expr(f"(row_no - 1) div {size} + 1"))
 
 
@@ -157,13 +172,9 @@ def paginate(
 ) -> DataFrame:
     """One page of the sorted view, with each row's row_no first."""
     _require_positive(page=page, size=size)
-    last = page * size
-    if last <= MAX_HEAP_ROWS:
-        numbered = rank_rows(view, sort_order(keys), last, "row_no")
-    else:
-        numbered = with_position(view, sort_order(keys), "row_no")
-    on_page = numbered.where(F.col("row_no").between(last - size + 1, last))
-    return on_page.select(F.col("row_no").cast("bigint"), *view.columns)
+    numbered = number_rows(view, keys, "row_no", last=page * size)
+    row_no = F.col("row_no").cast("bigint")
+    return numbered.withColumn("row_no", row_no).where(row_no > (page - 1) * size)
 
 
 def page_summary(view: DataFrame, search: str = "", page: int = 1, size: int = 10) -> DataFrame:

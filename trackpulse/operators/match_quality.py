@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from trackpulse.functions.text import count_shared, words_of
 from trackpulse.operators.catalog_index import build_index
+from trackpulse.operators.joins import lookup_join
 from trackpulse.operators.matching import best_tracks
 from trackpulse.operators.posts import clean_feed
 from trackpulse.operators.ranking import dedupe_by_key, top_per_group
@@ -39,15 +40,20 @@ def match_error_rate(posts: DataFrame, tracks: DataFrame, reviews: DataFrame) ->
     )
 
 
-def suspect_matches(plays: DataFrame) -> DataFrame:
-    """The plays whose post has fewer than half of the words of its track's title."""
+def _suspects(plays: DataFrame) -> DataFrame:
     worded = plays.withColumns({"said": words_of("text_tweet"), "title": words_of("name")})
     counts = F.struct(
-        F.size("title").alias("n_title_tokens"), count_shared("title", "said").alias("n_title_found")
+        F.size("title").alias("n_title_tokens"),
+        count_shared("title", "said").alias("n_title_found"),
     )
     # The generator keeps the filter from being pushed down, where it would tokenise again.
     counted = worded.select("*", F.inline(F.array(counts)))
-    return counted.where("2 * n_title_found < n_title_tokens").select(
+    return counted.where("2 * n_title_found < n_title_tokens")
+
+
+def suspect_matches(plays: DataFrame) -> DataFrame:
+    """The plays whose post has fewer than half of the words of its track's title."""
+    return _suspects(plays).select(
         "id_tweet",
         "id_track",
         "n_title_tokens",
@@ -56,6 +62,19 @@ def suspect_matches(plays: DataFrame) -> DataFrame:
     )
 
 
+def rematch_suspects(plays: DataFrame, tracks: DataFrame) -> DataFrame:
+    """The suspect plays whose text names another catalog track, with that track as a proposal.
+
+    Returns id_tweet, stored_track, proposed_track, proposed_name and the proposal's score.
+    """
+    stored = ["id_tweet", "text_tweet", F.col("id_track").alias("stored_track")]
+    matched = best_tracks(_suspects(plays).select(*stored), build_index(tracks))
+    changed = matched.where("id_track is distinct from stored_track")
+    return lookup_join(changed, tracks.select("id_track", "name"), "id_track").selectExpr(
+        "id_tweet", "stored_track", "id_track as proposed_track", "name as proposed_name", "score"
+    )
+
+
 def sample_for_review(plays: DataFrame, per_day: int = 10, seed: int = 0) -> DataFrame:
     """A uniform sample of each day's plays that depends only on the post ids and the seed."""
     dated = plays.where(F.col("created_at").isNotNull()).select(

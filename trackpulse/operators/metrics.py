@@ -84,26 +84,61 @@ def track_character_cube(plays: DataFrame) -> DataFrame:
     return cube.fillna("all", list(classes))
 
 
+def _moments_by_pattern(plays: DataFrame, pairs: list[tuple[str, str]]) -> DataFrame:
+    """Each pair's means and covariances among plays that lack the same metrics.
+
+    Within such a pattern every pair covers the same plays, so pairs share their sums.
+    """
+    pattern = " + ".join(f"if({name} is null, {1 << no}, 0)" for no, name in enumerate(CHART_METRICS))
+
+    def summary(name: str) -> str:
+        return (
+            f"struct(avg({name}) as mean, var_pop({name}) as variance, "
+            f"min({name}) as low, max({name}) as high)"
+        )
+
+    moments = [
+        f"struct('{a}' as metric_a, '{b}' as metric_b, count(*) as n, "
+        f"covar_pop({a}, {b}) as covariance, {summary(a)} as a, {summary(b)} as b)"
+        for a, b in pairs
+    ]
+    return (
+        plays.selectExpr(*[f"double({name}) as {name}" for name in CHART_METRICS])
+        .groupBy(F.expr(pattern))
+        .agg(F.expr(f"array({', '.join(moments)}) as moments"))
+        .select(F.inline_outer("moments"))
+        .where("covariance is not null")
+    )
+
+
 def metric_correlations(plays: DataFrame) -> DataFrame:
     """Pearson's coefficient of every two chart metrics, over the plays that have both.
 
-    One scan serves all pairs, and each task hands on only one row of sums per pair.
+    One scan serves all pairs. The moments of the patterns of missing values are then pooled
+    around each pair's overall means (Chan, Golub and LeVeque, 1979).
     """
     pairs = list(combinations(sorted(CHART_METRICS), 2))
-    firsts = ", ".join(f"if({b} is null, null, double({a}))" for a, b in pairs)
-    seconds = ", ".join(f"if({a} is null, null, double({b}))" for a, b in pairs)
-    listed = plays.selectExpr(f"array({firsts}) as xs", f"array({seconds}) as ys")
-    points = listed.select("ys", F.posexplode("xs").alias("pair_no", "x"))
-    points = points.withColumn("y", F.get("ys", "pair_no"))
+    key = ["metric_a", "metric_b"]
+    n, of_pair = F.col("n"), Window.partitionBy(*key)
+
+    def offset(mean: Column) -> Column:
+        return mean - F.sum(n * mean).over(of_pair) / F.sum(n).over(of_pair)
+
     # Rounding can leave a constant with a tiny variance, so the extremes decide what is constant.
-    varies = (F.min("x") < F.max("x")) & (F.min("y") < F.max("y"))
-    pearson = F.try_divide(F.covar_pop("x", "y"), F.stddev_pop("x") * F.stddev_pop("y"))
-    coefficients = points.groupBy("pair_no").agg(
-        F.count("x").alias("n_plays"), F.when(varies, pearson).alias("correlation")
+    varies = F.expr("min(a.low) < max(a.high) and min(b.low) < max(b.high)")
+    pearson = F.try_divide(
+        F.expr("sum(n * (covariance + da * db))"),
+        F.expr("sqrt(sum(n * (a.variance + da * da)) * sum(n * (b.variance + db * db)))"),
+    )
+    coefficients = (
+        _moments_by_pattern(plays, pairs)
+        .withColumns({"da": offset(F.col("a.mean")), "db": offset(F.col("b.mean"))})
+        .groupBy(*key)
+        .agg(F.sum(n).alias("n_plays"), F.when(varies, pearson).alias("correlation"))
     )
-    names = ", ".join(f"({no}, '{a}', '{b}')" for no, (a, b) in enumerate(pairs))
-    named = plays.sparkSession.sql(f"values {names} as pairs(pair_no, metric_a, metric_b)")
-    return named.join(coefficients, "pair_no", "left").drop("pair_no").fillna(0, ["n_plays"])
+    listed = ", ".join(map(str, pairs))
+    every_pair = plays.sparkSession.sql(f"values {listed} as pairs(metric_a, metric_b)")
+    return every_pair.join(coefficients, key, "left").fillna(0, ["n_plays"])
 
 
 def listening_mood_rollup(plays: DataFrame) -> DataFrame:

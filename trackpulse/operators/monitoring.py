@@ -5,9 +5,10 @@ from pyspark.sql import functions as F
 
 from trackpulse.functions.arrays import count_below
 from trackpulse.functions.text import has_words, parse_post_id
-from trackpulse.functions.times import HALF_HOUR, interval_start
+from trackpulse.functions.times import HALF_HOUR, interval_start, parse_created_at
 from trackpulse.operators.joins import lookup_join, union_batches
 from trackpulse.operators.posts import clean_posts, last_on_pages
+from trackpulse.operators.ranking import first_per_group
 from trackpulse.operators.searches import join_search_hits
 from trackpulse.session import materialize
 from trackpulse.sources.responses import (
@@ -93,6 +94,30 @@ def ingest_funnel(
     return stages.groupBy("run_start").agg(*totals)
 
 
+def collection_lag(posts: DataFrame) -> DataFrame:
+    """For each half-hourly run of a feed: its deliveries, its repeats and how late posts came.
+
+    A post's lag runs from its created_at to its first delivery, and is late if it exceeds one
+    polling interval. The longest lags tell how long a horizon the streaming counts need.
+    """
+    run = interval_start("fetched_at").alias("run_start")
+    lag = F.unix_millis("fetched_at") - F.unix_millis(parse_created_at(F.col("created_at")))
+    deliveries = posts.select("id_tweet", "fetched_at", run, (lag / 1000).alias("lag"))
+    new = (
+        first_per_group(deliveries, ["id_tweet"], ["fetched_at"])
+        .groupBy("run_start")
+        .agg(
+            F.count("*").alias("n_new"),
+            F.count_if(F.col("lag") > HALF_HOUR).alias("n_late"),
+            F.avg("lag").alias("avg_lag_seconds"),
+            F.max("lag").alias("max_lag_seconds"),
+        )
+    )
+    runs = deliveries.groupBy("run_start").agg(F.count("*").alias("n_delivered"))
+    counted = runs.join(new, "run_start", "left").fillna(0, ["n_new", "n_late"])
+    return counted.withColumn("n_repeats", F.col("n_delivered") - F.col("n_new"))
+
+
 def _uncovered_stretches(pages: DataFrame) -> DataFrame:
     """The windows here run over one row per half hour, whatever the number of pages."""
     runs = pages.groupBy("run").agg(

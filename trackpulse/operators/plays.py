@@ -14,6 +14,7 @@ from trackpulse.operators.matching import best_tracks
 from trackpulse.operators.posts import clean_feed
 from trackpulse.operators.ranking import dedupe_by_key
 from trackpulse.schemas import MEASURE_TYPES, MEASURES, PLAY_COLUMNS
+from trackpulse.session import materialize_table
 
 
 def current_features(track_features: DataFrame) -> DataFrame:
@@ -48,11 +49,11 @@ def prepare_catalog(tracks: DataFrame, track_features: DataFrame, reused: bool =
 
 
 def assemble_plays(
-    matched: DataFrame, catalog: Catalog, url_prefix: str = POST_URL_PREFIX
+    matched: DataFrame, catalog: Catalog, url_prefix: str, *carried: str
 ) -> DataFrame:
-    """Plays from cleaned posts that have an id_track."""
+    """Plays from cleaned posts that have an id_track, followed by any columns to carry along."""
     described = lookup_join(matched, catalog.details, "id_track")
-    return with_post_url(described, url_prefix).select(*PLAY_COLUMNS)
+    return with_post_url(described, url_prefix).select(*PLAY_COLUMNS, *carried)
 
 
 def build_plays(

@@ -25,17 +25,10 @@ def top_per_group(
     Spark applies the limit before the shuffle as well, so a group sends at most ``k`` rows per
     input task, however large it is.
     """
-    _allow_early_limit(rows, k)
     place = F.row_number().over(Window.partitionBy(*groups).orderBy(*order))
     return rows.withColumn(rank, place).where(F.col(rank) <= k)
 
 
-def _allow_early_limit(rows: DataFrame, k: int) -> None:
-    setting = "spark.sql.optimizer.windowGroupLimitThreshold"
-    if k > int(rows.sparkSession.conf.get(setting)):
-        rows.sparkSession.conf.set(setting, k)
-
-
 def first_per_group(rows: DataFrame, groups: Sequence[str], order: Order) -> DataFrame:
     """The first row of each group."""
     return top_per_group(rows, groups, order, 1, "_place").drop("_place")

@@ -1,4 +1,4 @@
-"""Checking the stored table against its domains and its history."""
+"""Checking the stored table against its domains, its history and the catalog."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -75,6 +75,19 @@ def reconcile_history(history: DataFrame, plays: DataFrame, version: str = "row_
     )
 
 
+def catalog_gaps(plays: DataFrame, tracks: DataFrame, track_features: DataFrame) -> DataFrame:
+    """The played tracks that the catalog or the measures lack, with how much each is played."""
+    played = (
+        plays.where(F.col("id_track") != "")
+        .groupBy("id_track")
+        .agg(F.count("*").alias("n_plays"), F.max("created_at").alias("last_play"))
+    )
+    listed = tracks.selectExpr("id_track", "true as in_catalog")
+    measured = track_features.select("id_track").distinct().withColumn("has_measures", F.lit(True))
+    known = played.join(listed, "id_track", "left").join(measured, "id_track", "left")
+    return known.fillna(False).where("not (in_catalog and has_measures)")
+
+
 def table_summary(plays: DataFrame) -> DataFrame:
     """One row: the rows, columns and distinct tracks of a table, and its resume cursor."""
     return plays.agg(

@@ -18,8 +18,8 @@ def learn_match_ranker(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def classify_track_posts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The learned chance that each post names a track at all."""
-    reviews = read_table(spark, data_dir, "match_reviews")
-    return post_classifier.classify_track_posts(read_table(spark, data_dir, "posts"), reviews)
+    posts = read_table(spark, data_dir, "posts", costly=True)
+    return post_classifier.classify_track_posts(posts, read_table(spark, data_dir, "match_reviews"))
 
 
 def predict_popularity(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -36,3 +36,14 @@ def reconcile_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which archived batches hold writes that the stored table lacks or contradicts."""
     history = read_table(spark, data_dir, "play_history")
     return validation.reconcile_history(history, read_table(spark, data_dir, "plays"))
+
+
+def collection_lag(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many of each run's deliveries were repeats, and how late its new posts came."""
+    return monitoring.collection_lag(read_table(spark, data_dir, "posts"))
+
+
+def catalog_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The played tracks that still need a catalog entry or audio measures."""
+    inputs = [read_table(spark, data_dir, name) for name in ("plays", "tracks", "track_features")]
+    return validation.catalog_gaps(*inputs)

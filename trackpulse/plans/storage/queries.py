@@ -60,7 +60,7 @@ def archive_batches(spark: SparkSession, data_dir: str) -> DataFrame:
 def export_plays_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """All plays as read back from a CSV export."""
     location = scratch_location(spark, "export")
-    batch_csv.write_batch_csv(read_table(spark, data_dir, "plays"), location)
+    batch_csv.write_batch_csv(read_table(spark, data_dir, "plays", costly=True), location)
     return batch_csv.read_batch_csv(spark, location)
 
 

@@ -53,7 +53,7 @@ def approx_distinct_reach(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_metric_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated percentiles of every chart metric, for setting axes and ranges."""
-    return estimates.metric_quantiles(read_table(spark, data_dir, "plays"))
+    return estimates.metric_quantiles(read_table(spark, data_dir, "plays", costly=True))
 
 
 def approx_heavy_tracks(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,16 +8,23 @@ from collections.abc import Mapping
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 
-# What results and plans rely on: dates are UTC, adaptive execution splits hot join keys, and no
-# generated method is longer than the JVM is willing to compile.
-REQUIRED_SETTINGS = {
-    "spark.sql.session.timeZone": "UTC",
-    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.skewJoin.enabled": "true",
+# What the plans are designed for. A session's own choice for any of these prevails.
+TUNED_SETTINGS = {
+    # Split the partitions of hot join keys, even if a later step must then shuffle again.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    "spark.sql.codegen.hugeMethodLimit": "8000",
+    # Cut each group to its first k rows before the shuffle, for large k too.
+    "spark.sql.optimizer.windowGroupLimitThreshold": "1000000",
+    # Text costs much work per byte, so even a small shuffle is worth several cores.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
+    # Write times in the form that Parquet can filter on.
+    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # Keep the state of streams on disk, and save only each batch's changes.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
+_TUNED = "spark.trackpulse.tuned"
 
 # What can only be chosen before a session starts.
 STARTUP_SETTINGS = {
@@ -42,9 +49,12 @@ def build_session(
 
 
 def configure(spark: SparkSession) -> SparkSession:
-    """Prepare a session that was started elsewhere."""
-    for key, value in REQUIRED_SETTINGS.items():
-        spark.conf.set(key, value)
+    """Prepare a session that was started elsewhere. Its time zone becomes UTC."""
+    spark.conf.set("spark.sql.session.timeZone", "UTC")
+    if spark.conf.get(_TUNED, None) is None:
+        for key, value in TUNED_SETTINGS.items():
+            spark.conf.set(key, spark.conf.get(key, value))
+        spark.conf.set(_TUNED, "true")
     return spark
 
 

@@ -38,6 +38,10 @@ class Folder:
             return []
         return sorted(entry.getPath().getName() for entry in self._files.listStatus(own))
 
+    def size(self) -> int:
+        """The bytes stored at this location, which may also be a single file."""
+        return self._files.getContentSummary(self._new_path(self.location)).getLength()
+
     def read_text(self, name: str) -> str:
         """The content of a small file."""
         stream = self._files.open(self._path(name))

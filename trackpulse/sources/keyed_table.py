@@ -98,13 +98,16 @@ class KeyedTable:
             self._finish_journals()
             self.append(rows.join(self.read(shards), self._key, "left_anti"))
 
-    def upsert(self, rows: DataFrame, version: str | None = None) -> list[int]:
+    def upsert(
+        self, rows: DataFrame, version: str | None = None, materialized: bool = False
+    ) -> list[int]:
         """Insert new keys and replace known ones in all columns. Returns the shards touched.
 
         With a ``version`` column, the highest version of a key wins, stored or incoming.
-        Without one, ``rows`` must hold each key once, and always win.
+        Without one, ``rows`` must hold each key once, and always win. The rows are read several
+        times, so they are computed up front unless they are ``materialized`` already.
         """
-        rows = materialize(rows)
+        rows = rows if materialized else materialize(rows)
         shards = self.shards_of(rows)
         if not shards:
             return shards

@@ -1,9 +1,18 @@
 """The input tables: one Parquet file or folder per table, side by side in a data folder."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from trackpulse.schemas import TABLES
 from trackpulse.session import configure
+from trackpulse.sources.files import Folder
+
+# Tables whose rows cost far more to parse or tokenise than to move. Each starts with its key.
+_COSTLY_ROWS = {"post_pages", "search_pages", "feature_pages", "batch_lines", "tracks"}
+
+# Less is not worth spreading, and more than this for each core keeps them all busy anyway.
+MIN_BYTES_TO_SPREAD = 2 << 20
+_BYTES_PER_CORE = 128 << 20
 
 
 def table_location(data_dir: str, name: str) -> str:
@@ -11,9 +20,21 @@ def table_location(data_dir: str, name: str) -> str:
     return f"{data_dir}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Scan an input table with its declared schema."""
-    return configure(spark).read.schema(TABLES[name]).parquet(table_location(data_dir, name))
+def read_table(spark: SparkSession, data_dir: str, name: str, costly: bool = False) -> DataFrame:
+    """Scan an input table with its declared schema.
+
+    A Parquet row group is read by a single task. If a table of costly rows has so few that most
+    cores would idle, its rows are dealt out first. Pass ``costly`` to have that for any table.
+    """
+    location = table_location(data_dir, name)
+    rows = configure(spark).read.schema(TABLES[name]).parquet(location)
+    if not (costly or name in _COSTLY_ROWS):
+        return rows
+    cores = spark.sparkContext.defaultParallelism
+    if not MIN_BYTES_TO_SPREAD <= Folder(spark, location).size() < cores * _BYTES_PER_CORE:
+        return rows
+    busy_tasks = len(rows.select(F.spark_partition_id()).distinct().collect())
+    return rows.repartition(cores, rows.columns[0]) if 2 * busy_tasks < cores else rows
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:

@@ -57,11 +57,11 @@ def stream_plays(
     plays = create_plays(spark, table)
 
     def load(cleaned: DataFrame, batch_no: int) -> None:
-        matched = materialize(best_tracks(cleaned, catalog.index, version="fetched_at"))
-        batch = assemble_plays(matched, catalog, url_prefix)
-        if plays.upsert(batch):
-            run_time = matched.agg(format_batch_id(F.max("fetched_at"))).first()[0]
-            archive_batch(batch, history, f"{run_time}-{batch_no:08d}")
+        matched = best_tracks(cleaned, catalog.index, version="fetched_at")
+        batch = materialize(assemble_plays(matched, catalog, url_prefix, "fetched_at"))
+        if plays.upsert(batch, materialized=True):
+            run_time = batch.agg(format_batch_id(F.max("fetched_at"))).first()[0]
+            archive_batch(batch.drop("fetched_at"), history, f"{run_time}-{batch_no:08d}")
 
     tagged = filter_hashtag(stream_table(spark, input_dir, "posts"), hashtag)
     return start_stream(clean_posts(tagged, "fetched_at"), load, progress, every)

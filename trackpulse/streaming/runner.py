@@ -9,14 +9,6 @@ from pyspark.sql.streaming import StreamingQuery
 from trackpulse.session import scratch_location
 from trackpulse.sources.tables import read_table, table_location
 
-# State lives on disk, and each batch saves only its changes. A session's own choice prevails.
-_STATE_SETTINGS = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-}
-
 
 def start_stream(
     stream: DataFrame,
@@ -31,9 +23,6 @@ def start_stream(
     drains what has arrived and ends. After a stop the last batch may be handed over again, so
     ``handle`` must be idempotent.
     """
-    settings = stream.sparkSession.conf
-    for key, value in _STATE_SETTINGS.items():
-        settings.set(key, settings.get(key, value))
     trigger = {"processingTime": every} if every else {"availableNow": True}
     writer = stream.writeStream.foreachBatch(handle).outputMode(mode).trigger(**trigger)
     return writer.option("checkpointLocation", progress).start()
