@@ -21,6 +21,8 @@ TYPOS = "nigt hearts shadov rver stome nights".split()
 NAMES = ["Ann", "ann ", "The Bo", "DJ Cy", "Dee, The Night", "E {Love}", "Fée", "", None]
 TAGS = "NowPlaying nowplaying NOWPLAYING NowPlayingLive rock Rock música jazz 音楽".split()
 EXTRAS = ["@dj", "@DJ", "$ABC", "https://a.example/x?y", "http://B.example:80", "🎵", "привет"]
+SHARES = [0, 0.2, 0.33, 0.5, 0.66, 0.8, 1, 1.25, 1 / 64]
+STORED_IDS = ["A0", "A0", "A1", "a1", " A2", "{A3}", ""]
 SYMBOLS = ["", " ", '"', ",", "\\", "\n", "\r\n", "&amp;", "_"]
 
 
@@ -31,6 +33,9 @@ class _Maker(random.Random):
     def some(self, options, most: int) -> list:
         return self.choices(options, k=self.randint(0, most))
 
+    def phrase(self, words, most: int) -> str:
+        return " ".join(self.some(words, most))
+
     def holed(self, row: dict, *kept: str, share: float = 0.06) -> dict:
         return {k: v if k in kept or self.random() > share else None for k, v in row.items()}
 
@@ -43,7 +48,7 @@ class _Maker(random.Random):
 
     def sound(self) -> dict:
         values = {
-            **{name: self.pick(0, 0.2, 0.33, 0.5, 0.66, 0.8, 1, 1.25, 1 / 64) for name in UNIT_MEASURES},
+            **{name: self.choice(SHARES) for name in UNIT_MEASURES},
             "valence": round(self.random(), 6),
             "key": self.randint(-2, 12),
             "loudness": self.pick(-7.5, -7.5625, -60, -61, 0, 2.5),
@@ -60,11 +65,13 @@ class _Maker(random.Random):
             self.holed({"id": f"A{self.randrange(70)}", "name": self.choice(NAMES)})
             for _ in range(self.pick(0, 1, 1, 1, 2, 4))
         ]
+        versions = (f" {title} (Live)", f"{title} - Edit")
+        star = {"id": "A0", "name": "Ann"}
         row = {
             "id_track": id_track,
-            "name": self.pick(title, title, "Love Night", f" {title} (Live)", f"{title} - Edit", ""),
+            "name": self.pick(title, title, "Love Night", *versions, ""),
             "popularity": self.pick(0, 50, 50, 80, -1),
-            "artists": self.pick([{"id": "A0", "name": "Ann"}], [], []) + credits + self.some([None], 1),
+            "artists": self.pick([star], [], []) + credits + self.some([None], 1),
             "isrc": self.pick("", None, f"X{self.randrange(15)}"),
             "release_date": self.pick("0000", "1999", "2010-05", "2020-01-31"),
             "explicit": self.random() < 0.5,
@@ -75,12 +82,12 @@ class _Maker(random.Random):
         sound = dict.fromkeys(MEASURES) if self.random() < 0.15 else self.sound()
         row = builders.play(
             id_tweet,
-            text_tweet=" ".join(self.some(TITLE_WORDS + SYMBOLS + ["ann"], 5)),
+            text_tweet=self.phrase(TITLE_WORDS + SYMBOLS + ["ann"], 5),
             created_at=self.time(days=18),
             id_track=self.track_id() if self.random() < 0.97 else "",
-            name=self.pick("", "Night in the ", "100% ") + " ".join(self.some(TITLE_WORDS + SYMBOLS, 3)),
+            name=self.pick("", "Night in the ", "100% ") + self.phrase(TITLE_WORDS + SYMBOLS, 3),
             popularity=self.pick(0, 20, 50, 50, 50, 100, 255, -(2**31)),
-            artists_id="{" + ",".join(self.some(["A0", "A0", "A1", "a1", " A2", "{A3}", ""], 3)) + "}",
+            artists_id="{" + ",".join(self.some(STORED_IDS, 3)) + "}",
             artists_name="{" + ",".join(self.some(NAMES[:-1], 3)) + "}",
             **sound,
         )
@@ -93,24 +100,24 @@ class _Maker(random.Random):
         text = " ".join(words)
         entities = builders.entities_of(text)
         stray = {"start": self.randint(-1, 9), "end": self.pick(0, 3, 12, None, 2**31 - 1)}
-        entities[self.choice(list(entities))] += self.pick([], [], [], [stray], [stray, None, stray])
+        kind = self.choice(list(entities))
+        entities[kind] += self.pick([], [], [], [stray], [stray, None, stray])
         person = {"type": "Person", "probability": self.pick(0.4, 0.5, 0.9), "start": 0, "end": 2}
-        entities["annotations"] = [
-            self.holed({**person, "normalized_text": name}) for name in self.some([*NAMES, "FÉE"], 2)
-        ]
+        named = self.some([*NAMES, "FÉE"], 2)
+        entities["annotations"] = [self.holed(person | {"normalized_text": each}) for each in named]
         stamp = self.time(days=2).isoformat(timespec="milliseconds")[:-6]
         odd_times = (f"{stamp[:-4]}Z", stamp, "2023-02-30T00:00:00Z", "unknown", f"{stamp}Z\n")
         created_at = f"{stamp}Z" if self.random() < 0.8 else self.choice(odd_times)
-        row = builders.post(
-            id_tweet, text, created_at=created_at, entities=self.holed(entities), fetched_at=fetched_at
-        )
+        row = builders.post(id_tweet, text, created_at=created_at, fetched_at=fetched_at)
+        row["entities"] = self.holed(entities)
         return self.holed(row, "id_tweet", "text", "fetched_at")
 
     def landed(self, response: dict) -> dict:
         body = response["body"]
         if self.random() < 0.25:
             cut = body[: self.randrange(len(body))]
-            body = self.pick(cut, body[:-1], body * 2, f"{body}}}", f"[{body}]", "{}", "null", "", None)
+            overlong = (body * 2, f"{body}}}", f"[{body}]")
+            body = self.pick(cut, body[:-1], *overlong, "{}", "null", "", None)
         minutes = self.pick(0, 10, 30, 40, 150, 180, 600, 1440 * 30) + self.pick(0, 0, 0, 60)
         return response | {
             "body": body,
@@ -148,6 +155,7 @@ def awkward_tables(seed: int = 0) -> dict[str, list[dict]]:
     ]
 
     texts = ["Hot Song", "Hot Song", "hot song", " Hot Song", "Other ", "", " ", "Never searched"]
+    searched = texts[:-1] + TITLE_WORDS
 
     def paged_post() -> dict | None:
         id_tweet = FIRST_ID + make.randrange(250, 350)
@@ -191,7 +199,7 @@ def awkward_tables(seed: int = 0) -> dict[str, list[dict]]:
             make.landed(builders.post_page(no, *several(paged_post, 12))) for no in range(60)
         ],
         "search_pages": [
-            make.landed(builders.search_page(no, make.choice(texts[:-1] + TITLE_WORDS), *several(hit, 4)))
+            make.landed(builders.search_page(no, make.choice(searched), *several(hit, 4)))
             for no in range(250)
         ],
         "feature_pages": [
@@ -209,6 +217,7 @@ def awkward_tables(seed: int = 0) -> dict[str, list[dict]]:
             for no in range(200)
         ],
         "stop_words": [
-            {"word": word, "lang": lang} for word, lang in (("the", "en"), ("in", "en"), ("in", "de"))
+            {"word": word, "lang": lang}
+            for word, lang in (("the", "en"), ("in", "en"), ("in", "de"))
         ],
     }

@@ -15,6 +15,7 @@ from pyspark.sql.types import StructType
 from trackpulse.schemas import TABLES
 
 START = datetime(2023, 1, 9, tzinfo=UTC)
+ANSWERED = {"fetched_at": START, "status_code": 200}
 
 SOUND = {
     "danceability": 0.5,
@@ -96,20 +97,20 @@ def post_page(page_id: int, *posts: dict | None, **changes) -> dict:
         return {"id": str(each["id_tweet"]), **fields}
 
     body = json.dumps({"data": [each and sent(each) for each in posts], "meta": {}})
-    return {"page_id": page_id, "fetched_at": START, "status_code": 200, "body": body, **changes}
+    return {"page_id": page_id, **ANSWERED, "body": body, **changes}
 
 
 def search_page(search_id: int, text: str, *tracks: dict | None, **changes) -> dict:
     href = f"https://music.example/search?type=track&query={quote_plus(text)}&limit=5"
     items = [each and {"id": each["id_track"], **each} for each in tracks]
     body = json.dumps({"tracks": {"href": href, "items": items}})
-    return {"search_id": search_id, "fetched_at": START, "status_code": 200, "body": body, **changes}
+    return {"search_id": search_id, **ANSWERED, "body": body, **changes}
 
 
 def feature_page(lookup_id: int, *elements: dict | None, **changes) -> dict:
     listed = [each and {"id": each["id_track"], **each, "fetched_at": None} for each in elements]
     body = json.dumps({"audio_features": listed})
-    return {"lookup_id": lookup_id, "fetched_at": START, "status_code": 200, "body": body, **changes}
+    return {"lookup_id": lookup_id, **ANSWERED, "body": body, **changes}
 
 
 def _arrow(table: str, rows: list[dict]) -> pa.Table:

@@ -35,7 +35,8 @@ def _same(got, wanted) -> bool:
 
 
 def _plain_types(table: pa.Table) -> list[str]:
-    return ["timestamp" if pa.types.is_timestamp(kind) else str(kind) for kind in table.schema.types]
+    kinds = table.schema.types
+    return ["timestamp" if pa.types.is_timestamp(kind) else str(kind) for kind in kinds]
 
 
 def assert_same_rows(got: pa.Table, wanted: pa.Table) -> None:

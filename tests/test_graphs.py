@@ -57,7 +57,7 @@ def test_influence_without_any_shared_track(spark):
 
 def test_planted_families_of_hashtags_are_recovered(spark):
     chance = random.Random(0)
-    families = [[f"{station}{role}" for role in ("fm", "live", "mix", "show")] for station in "abcde"]
+    families = [[station + role for role in ("fm", "live", "mix", "show")] for station in "abcde"]
     texts = ["#NowPlaying #loner"]
     for family in families * 40:
         stray = chance.choices(chance.choice(families), k=chance.random() < 0.3)

@@ -65,6 +65,12 @@ def test_an_empty_batch_changes_and_archives_nothing(spark, table, tmp_path):
     assert not (tmp_path / "history").exists()
 
 
+def test_a_run_can_skip_the_pages_of_earlier_runs(spark, landed, tmp_path):
+    land(tmp_path / "input", post_pages=[post_page(2, post(40, "Red Sky"), fetched_at=at(30))])
+    batch = ingest.extract_batch(spark, landed, str(tmp_path / "staging"), landed_after=at())
+    assert rows_of(batch, "id_tweet") == [(40,)]
+
+
 def test_resuming_after_a_stop_misses_no_post(spark, landed, table):
     with patch(COPY, side_effect=OSError), pytest.raises(OSError):
         ingest.resume_ingest(spark, landed, table)
@@ -89,7 +95,7 @@ def test_loading_csv_files_twice(spark, table, tmp_path):
 
 def test_archiving_again_replaces_only_that_batch(spark, tmp_path):
     def lines(text: str):
-        rows = [{"file_name": name, "line_no": 2, "csv_text": text} for name in ("01.csv", "02.csv")]
+        rows = [{"file_name": f"0{no}.csv", "line_no": 2, "csv_text": text} for no in (1, 2)]
         return frame(spark, "batch_lines", rows)
 
     load.archive_staged(lines("first"), str(tmp_path))

@@ -6,6 +6,7 @@ from unittest.mock import patch
 import pytest
 
 from tests.builders import at, frame, play, rows_of
+from trackpulse.sources.files import Folder
 from trackpulse.sources.keyed_table import KeyedTable
 from trackpulse.sources.plays_table import create_plays, import_plays, scan_plays, shard_bits_for
 
@@ -42,7 +43,7 @@ def test_an_upsert_rewrites_only_its_own_shards_and_can_be_repeated(spark, table
 
 def test_a_stop_before_the_journal_is_complete_changes_nothing(table, batch):
     before = names(table)
-    with patch("trackpulse.sources.files.Folder.add_file", side_effect=OSError), pytest.raises(OSError):
+    with patch.object(Folder, "add_file", side_effect=OSError), pytest.raises(OSError):
         table.upsert(batch)
     assert names(table) == before
     table.upsert(batch)

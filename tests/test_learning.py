@@ -44,7 +44,9 @@ def as_features(spark, points):
     return frame(spark, "track_features", rows)
 
 
-@pytest.mark.parametrize("n_points, tracks_per_cell", [(3, 2_000), (900, 16), (900, 100)])
+@pytest.mark.parametrize(
+    "n_points, tracks_per_cell", [(3, 2_000), (900, 16), (900, 100), (3_000, 1_200)]
+)
 def test_neighbours_equal_brute_force(spark, n_points, tracks_per_cell):
     points = np.random.default_rng(0).random((n_points, 7)).round(1) ** 3
     points[::3] = points[0]
@@ -102,7 +104,8 @@ def test_the_ranker_makes_fewer_wrong_matches_than_the_plain_rule(spark, sample)
     learned = queries.learn_match_ranker(spark, sample).toPandas()
     assert (learned["id_track"].isna() == learned["confidence"].isna()).all()
     candidates = expected("delivery_candidates", sample).query("is_latest")
-    assert len(learned.merge(candidates, on=["id_tweet", "id_track"])) == learned["id_track"].count()
+    among_candidates = learned.merge(candidates, on=["id_tweet", "id_track"])
+    assert len(among_candidates) == learned["id_track"].count()
 
     test = learned.query("split_name == 'test'").merge(run_sql(LABELS, sample).to_pandas())
     by_rule = test[["id_tweet"]].merge(expected("match_catalog", sample), how="left")

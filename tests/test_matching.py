@@ -59,7 +59,8 @@ def test_a_post_meets_few_of_many_covers(spark):
 
 def test_a_title_at_the_end_of_a_long_text_is_found(spark):
     text = " ".join(f"word{no}" for no in range(3_000)) + " blue moon"
-    matched = match_catalog(cleaned(spark, [text]), frame(spark, "tracks", [track("T", "Blue Moon")]))
+    tracks = frame(spark, "tracks", [track("T", "Blue Moon")])
+    matched = match_catalog(cleaned(spark, [text]), tracks)
     assert rows_of(matched, "id_track", "score") == [("T", 2)]
 
 

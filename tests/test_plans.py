@@ -19,13 +19,20 @@ def plan_of(result, capsys) -> str:
 
 @pytest.fixture
 def plan(spark, data_root, capsys, settings):
-    settings({"spark.sql.maxMetadataStringLength": "10000", "spark.sql.debug.maxToStringFields": "999"})
+    settings({"spark.sql.maxMetadataStringLength": "10000"})
+    settings({"spark.sql.debug.maxToStringFields": "999"})
     return lambda name: plan_of(named_queries()[name](spark, str(data_root / "sf0.001")), capsys)
 
 
 @pytest.mark.parametrize(
     "name",
-    ["top_energy_posts", "match_catalog_tfidf", "data_table_page", "daily_track_chart", "poll_gaps"],
+    [
+        "top_energy_posts",
+        "match_catalog_tfidf",
+        "data_table_page",
+        "daily_track_chart",
+        "poll_gaps",
+    ],
 )
 def test_joins_have_keys_and_rows_stay_in_the_jvm(plan, name):
     assert not re.search("Cartesian|NestedLoop|Python|Pandas", plan(name))
@@ -55,7 +62,8 @@ def test_scans_read_only_what_is_needed(plan):
 
 
 def test_repeats_of_a_key_are_dropped_before_the_shuffle(plan):
-    assert re.search(r"Exchange hashpartitioning.*\n.*WindowGroupLimit.*Partial", plan("clean_posts"))
+    limit_below_shuffle = r"Exchange hashpartitioning.*\n.*WindowGroupLimit.*Partial"
+    assert re.search(limit_below_shuffle, plan("clean_posts"))
 
 
 def test_a_hot_key_is_split_in_a_lookup(spark, settings, capsys):

@@ -31,7 +31,8 @@ def test_responses_that_landed_as_files(spark, tmp_path):
     (tmp_path / "a.json").write_text(third)
     for name, time in (("b.json", at()), ("a.json", at(30))):
         os.utime(tmp_path / name, (time.timestamp(),) * 2)
-    posts = responses.read_posts(responses.read_response_files(spark, str(tmp_path), responses.POSTS))
+    pages = responses.read_response_files(spark, str(tmp_path), responses.POSTS)
+    posts = responses.read_posts(pages)
     assert rows_of(posts, "page_id", "fetched_at", "id_tweet") == [(1, at(), 1), (3, at(30), 3)]
 
 

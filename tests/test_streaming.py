@@ -60,8 +60,9 @@ def test_ingest_survives_replays_and_empty_batches(spark, feed, output):
     )
     feed(start, posts=[post(no, "#NowPlaying Blue Moon", created_at=None) for no in (1, 2)])
     feed(start, posts=[post(3, "#NowPlaying lunch")])
-    later = [post(1, "#NowPlaying Red Sky", fetched_at=at(30)), post(2, "Red Sky", fetched_at=at(31))]
-    feed(start, replayed=True, posts=later)
+    edited = post(1, "#NowPlaying Red Sky", fetched_at=at(30))
+    untagged = post(2, "Red Sky", fetched_at=at(31))
+    feed(start, replayed=True, posts=[edited, untagged])
 
     stored = scan_plays(spark, f"{output}/table")
     assert rows_of(stored, "id_tweet", "id_track") == [(1, "T2"), (2, "T1")]
@@ -132,7 +133,8 @@ def test_an_overwrite_is_withdrawn_from_artists(spark, feed, output):
 
 
 def test_a_play_that_was_pushed_out_of_the_chart_comes_back(spark, feed, output):
-    start = partial(current_plays.stream_standing, output=output, standing=current_plays.top_chart(1))
+    standing = current_plays.top_chart(1)
+    start = partial(current_plays.stream_standing, output=output, standing=standing)
     feed(start, play_history=[write(1, 1, popularity=60), write(2, 2, popularity=70)])
     assert rows_of(current_plays.read_standing(spark, output), "id_tweet") == [(2,)]
     feed(start, play_history=[write(3, 2, popularity=None)])

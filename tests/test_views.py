@@ -44,14 +44,17 @@ def test_column_choice(plays):
 
 
 @pytest.mark.parametrize(
-    "choice", [{"show": ["colour"]}, {"hide": ["name"]}, {"keys": [("id_track", True)]}, {"page": 0}]
+    "choice",
+    [{"show": ["colour"]}, {"hide": ["name"]}, {"keys": [("id_track", True)]}, {"page": 0}],
 )
 def test_impossible_pages_are_refused(plays, choice):
     with pytest.raises(ValueError):
         data_table.table_page(plays, **choice)
 
 
-@pytest.mark.parametrize("choice", [{"by": "name"}, {"bars": ["key"]}, {"line": "mode"}, {"bars": []}])
+@pytest.mark.parametrize(
+    "choice", [{"by": "name"}, {"bars": ["key"]}, {"line": "mode"}, {"bars": []}]
+)
 def test_impossible_charts_are_refused(view, choice):
     with pytest.raises(ValueError):
         charts.metric_chart(view, **choice)

@@ -93,7 +93,7 @@ def _archive(spark: SparkSession, args: Arguments) -> None:
 def _ingest(spark: SparkSession, args: Arguments) -> None:
     """Do a whole scheduled run: extract, stage, upsert and archive."""
     run_at = args.run_at or ingest.last_arrival(spark, args.input)
-    ingest.run_ingest(spark, args.input, args.table, args.history, run_at)
+    ingest.run_ingest(spark, args.input, args.table, args.history, run_at, landed_after=args.after)
 
 
 def _resume(spark: SparkSession, args: Arguments) -> None:
@@ -186,6 +186,7 @@ def _add_job_commands(add: Callable[..., argparse.ArgumentParser]) -> None:
     add(_archive, "staging", "history")
     run = add(_ingest, "input", "table", "history")
     run.add_argument("--run-at", type=datetime.fromisoformat, help="default: the last arrival")
+    run.add_argument("--after", type=datetime.fromisoformat, help="skip posts landed until then")
     add(_resume, "input", "table")
 
     match = add(_match, "input", "table")

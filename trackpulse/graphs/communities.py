@@ -19,7 +19,7 @@ def _wishes(links: DataFrame, members: DataFrame, total: float, resolution: floa
         .groupBy(F.col("src").alias("node"), "wish")
         .agg(F.sum("weight").alias("pull"))
     )
-    volumes = members.groupBy(F.col("community").alias("wish")).agg(F.sum("strength").alias("volume"))
+    volumes = members.groupBy("community").sum("strength").toDF("wish", "volume")
     options = lookup_join(lookup_join(pulls, volumes, "wish"), members, "node")
 
     stays = F.col("wish") == F.col("community")

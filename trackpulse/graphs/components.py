@@ -52,7 +52,8 @@ def _offer_leaders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
 
 
 def _choose_leaders(links: DataFrame, seed: int) -> DataFrame:
-    ranked = links.withColumns({f"{end}_rank": F.xxhash64(F.lit(seed), end) for end in links.columns})
+    ranks = [F.xxhash64(F.lit(seed), end).alias(f"{end}_rank") for end in ("src", "dst")]
+    ranked = links.select("src", "dst", *ranks)
     offers = ranked.mapInArrow(_offer_leaders, "node string, leader string, rank bigint")
     return offers.groupBy("node").agg(F.min_by("leader", "rank").alias("leader"))
 

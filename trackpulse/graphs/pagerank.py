@@ -1,8 +1,5 @@
 """Weighted PageRank on undirected graphs."""
 
-from collections.abc import Iterator
-from itertools import islice
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -17,15 +14,6 @@ STEPS_PER_CHECKPOINT = 8
 MAX_CHECKPOINTS = 100
 
 
-def _momenta(damping: float) -> Iterator[float]:
-    """The step weights of Chebyshev's semi-iterative method (Golub and Varga, 1961)."""
-    yield 1.0
-    momentum = 2.0
-    while True:
-        momentum = 1 / (1 - momentum * damping**2 / 4)
-        yield momentum
-
-
 def _routes(links: DataFrame, nodes: DataFrame) -> DataFrame:
     """The share of its score that a node sends along each link, by node number and join key.
 
@@ -39,15 +27,17 @@ def _routes(links: DataFrame, nodes: DataFrame) -> DataFrame:
     return outward.union(nodes.selectExpr("no", "0L", "no", "0D"))
 
 
-def _step(
-    state: DataFrame, routes: DataFrame, has_hubs: bool, damping: float, momentum: float
-) -> DataFrame:
-    """Without hubs the state stays partitioned as the last step left it, which saves a shuffle."""
+def _step(state: DataFrame, routes: DataFrame, has_hubs: bool, damping: float) -> DataFrame:
+    """One step of Chebyshev's semi-iterative method (Golub and Varga, 1961).
+
+    Its momentum is a column rather than a constant, so that all steps share their compiled code.
+    Without hubs the state stays partitioned as the last step left it, which saves a shuffle.
+    """
     if has_hubs:
         state = state.selectExpr("*", "explode(sequence(0L, n_keys - 1)) as key_no")
     own = [
-        F.expr(f"max(if(no = taker, {name}, null)) as {name}")
-        for name in ("n_keys", "score", "previous")
+        F.expr(f"max({name}) filter (where no = taker) as {name}")
+        for name in ("n_keys", "score", "previous", "momentum")
     ]
     gathered = (
         routes.join(state.hint("shuffle_hash"), ["no", "key_no"] if has_hubs else "no")
@@ -57,8 +47,9 @@ def _step(
     return gathered.selectExpr(
         "taker as no",
         "n_keys",
-        f"previous + {momentum}D * (target - previous) as score",
+        "previous + coalesce(momentum, 1) * (target - previous) as score",
         "score as previous",
+        f"1 / (1 - coalesce(momentum, 2) * {damping**2 / 4}D) as momentum",
         "abs(target - score) / greatest(abs(target), 1) as residual",
     )
 
@@ -77,11 +68,10 @@ def pagerank(links: DataFrame, damping: float = 0.85, tolerance: float = 1e-9) -
     routes = materialize_table(_routes(links, nodes))
     has_hubs = not nodes.where("n_keys > 1").isEmpty()
 
-    state = nodes.selectExpr("no", "n_keys", "1D as score", "1D as previous")
-    momenta = _momenta(damping)
+    state = nodes.selectExpr("no", "n_keys", "1D score", "1D previous", "double(null) momentum")
     for _ in range(MAX_CHECKPOINTS):
-        for momentum in islice(momenta, STEPS_PER_CHECKPOINT):
-            state = _step(state, routes, has_hubs, damping, momentum)
+        for _ in range(STEPS_PER_CHECKPOINT):
+            state = _step(state, routes, has_hubs, damping)
         state = materialize(state)
         if state.where(F.col("residual") > tolerance).isEmpty():
             return nodes.join(state, "no").select("node", "score")

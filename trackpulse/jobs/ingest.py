@@ -20,15 +20,26 @@ from trackpulse.sources.responses import read_features, read_posts, read_tracks
 from trackpulse.sources.tables import read_table
 
 
+def _in_utc(time: datetime) -> datetime:
+    return time.astimezone(UTC) if time.tzinfo else time.replace(tzinfo=UTC)
+
+
 def extract_batch(
     spark: SparkSession,
     input_dir: str,
     staging: str,
     since_id: int | None = None,
+    landed_after: datetime | None = None,
     url_prefix: str = POST_URL_PREFIX,
 ) -> DataFrame:
-    """Stage the landed posts that have a search hit as CSV plays, and return them as staged."""
-    posts = filter_since_id(read_posts(read_table(spark, input_dir, "post_pages")), since_id)
+    """Stage the landed posts that have a search hit as CSV plays, and return them as staged.
+
+    ``since_id`` leaves out older posts, and ``landed_after`` older pages, which stay unread.
+    """
+    pages = read_table(spark, input_dir, "post_pages")
+    if landed_after:
+        pages = pages.where(F.col("fetched_at") > _in_utc(landed_after))
+    posts = filter_since_id(read_posts(pages), since_id)
     hits = read_tracks(read_table(spark, input_dir, "search_pages"))
     features = read_features(read_table(spark, input_dir, "feature_pages"))
     plays = join_features(join_search_hits(clean_page_posts(posts), hits), features)
@@ -43,23 +54,24 @@ def run_ingest(
     history: str,
     run_at: datetime,
     staging: str | None = None,
+    landed_after: datetime | None = None,
 ) -> None:
     """Extract the landed responses, upsert the batch, and then archive it under ``run_at``.
 
     Every step replaces its own output, so a run that stopped anywhere can simply be repeated.
-    An empty batch changes nothing. A ``run_at`` without a time zone is taken as UTC.
+    An empty batch changes nothing. Times without a zone are taken as UTC.
     """
     staging = staging or scratch_location(spark, "staging")
-    batch = materialize(extract_batch(spark, input_dir, staging))
+    batch = materialize(extract_batch(spark, input_dir, staging, landed_after=landed_after))
     if create_plays(spark, table).upsert(batch, materialized=True):
-        in_utc = run_at.astimezone(UTC) if run_at.tzinfo else run_at
-        archive_batch(batch, history, f"{in_utc:%Y%m%d%H%M%S}")
+        archive_batch(batch, history, f"{_in_utc(run_at):%Y%m%d%H%M%S}")
 
 
 def last_arrival(spark: SparkSession, input_dir: str) -> datetime:
     """When the newest page of posts landed: a run time that a repeated run finds again."""
     pages = read_table(spark, input_dir, "post_pages")
-    return datetime.fromtimestamp(pages.agg(F.max(F.unix_seconds("fetched_at"))).first()[0] or 0, UTC)
+    (seconds,) = pages.agg(F.max(F.unix_seconds("fetched_at"))).first()
+    return datetime.fromtimestamp(seconds or 0, UTC)
 
 
 def resume_ingest(
@@ -71,7 +83,7 @@ def resume_ingest(
     a batch would move the cursor past posts that were never stored.
     """
     plays = create_plays(spark, table)
-    since_id = last_seen_id(plays.read())
+    since_id = last_seen_id(plays.read(plays.shards()[-1:]))
     staging = staging or scratch_location(spark, "staging")
     plays.upsert(extract_batch(spark, input_dir, staging, since_id))
     return since_id

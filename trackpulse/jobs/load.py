@@ -41,10 +41,10 @@ def load_staged(spark: SparkSession, staging: str, table: str, rejects: str) ->
 
 def archive_staged(lines: DataFrame, history: str, batch_id: str | None = None) -> None:
     """Keep the records of all staged files, or of one batch, verbatim in the history."""
-    records = lines.where("line_no > 1").select("file_name", "line_no", "csv_text", _batch_of_file())
+    records = lines.select("file_name", "line_no", "csv_text", _batch_of_file())
     if batch_id is not None:
         records = records.where(F.col("batch_id") == batch_id)
-    archive_batches(records, history)
+    archive_batches(records.where("line_no > 1"), history)
 
 
 def latest_staged_batch(lines: DataFrame) -> str | None:

@@ -11,10 +11,11 @@ HOLD_OUT_EVERY = 5
 
 def split_labels(reviews: DataFrame) -> DataFrame:
     """Each reviewed post's true_track and its split_name, 'train' or 'test'."""
-    held_out = F.col("id_tweet") % HOLD_OUT_EVERY == 0
-    return current_labels(reviews).withColumn("split_name", F.when(held_out, "test").otherwise("train"))
+    split_name = F.when(F.col("id_tweet") % HOLD_OUT_EVERY == 0, "test").otherwise("train")
+    return current_labels(reviews).withColumn("split_name", split_name)
 
 
 def with_labels(posts: DataFrame, reviews: DataFrame) -> DataFrame:
     """Add true_track and split_name to posts; those without a review are 'unlabelled'."""
-    return posts.join(split_labels(reviews), "id_tweet", "left").fillna("unlabelled", ["split_name"])
+    labelled = posts.join(split_labels(reviews), "id_tweet", "left")
+    return labelled.fillna("unlabelled", ["split_name"])

@@ -66,9 +66,9 @@ def learn_match_ranker(
         )
     )
     training = candidates.join(split_labels(reviews).where("split_name = 'train'"), "id_tweet")
-    confidence = _fit(materialize(training.selectExpr("evidence", "id_track <=> true_track as right")))
+    examples = materialize(training.selectExpr("evidence", "id_track <=> true_track as right"))
 
-    judged = candidates.withColumn("confidence", confidence)
+    judged = candidates.withColumn("confidence", _fit(examples))
     likely = judged.where(F.col("confidence") >= min_confidence)
     chosen = first_per_group(likely, ["id_tweet"], [F.desc("confidence"), *by_score()])
     return (

@@ -20,12 +20,12 @@ from trackpulse.session import materialize, ship_with_tasks
 
 ship_with_tasks(__name__)
 
-TRACKS_PER_CELL = 2_000
+TRACKS_PER_CELL = 10_000
 SAMPLES_PER_CELL = 16
-# The cuts come from a sample of at most about this size. Beyond 250 million tracks, cells grow.
+# The cuts come from a sample of at most about this size. Beyond a billion tracks, cells grow.
 MAX_SAMPLE = 2_000_000
-# The most distances that a task holds in memory at once.
-DISTANCES_PER_BLOCK = 500_000
+# Inside a task a cell is cut again in the same way, into leaves that are compared in full.
+TRACKS_PER_LEAF = 256
 
 _AXES = list(UNIT_MEASURES)
 _PAIRS = "id_track string, neighbour_id string, distance double"
@@ -55,7 +55,7 @@ class Cells:
         return cls(*map(np.array, zip(*nodes)))
 
     def near(self, points: np.ndarray, radii: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Pairs of a point's index and a cell: its own, and all others nearer than its radius."""
+        """Point indices and cells: first each point's own, then all others within its radius."""
         index, node = np.arange(len(points)), np.zeros(len(points), int)
         gaps = np.zeros(points.shape)
         while (inner := self.child[node] >= 0).any():
@@ -72,17 +72,33 @@ class Cells:
         return index, node
 
 
-def _nearest_pairs(seekers: pd.DataFrame, residents: pd.DataFrame, k: int) -> pd.DataFrame:
-    """Each seeker's ``k`` nearest residents, nearest first, as its row number and the pair."""
+def _by_cell(index: np.ndarray, cell: np.ndarray) -> dict[int, np.ndarray]:
+    return {no: index[at] for no, at in pd.Series(index).groupby(cell).indices.items()}
+
+
+def _nearest_pairs(
+    seekers: pd.DataFrame, residents: pd.DataFrame, k: int, radii: np.ndarray
+) -> pd.DataFrame:
+    """``k`` rows per seeker, indexed by its row number: its nearest in the leaves within reach.
+
+    Where those hold fewer than ``k`` residents, the spare rows have an infinite distance.
+    """
     residents = residents.sort_values("id_track")
     here, there = seekers[_AXES].to_numpy(), residents[_AXES].to_numpy()
-    k = min(k, len(there))
-    half_norms = (there**2).sum(axis=1) / 2
-    blocks = np.array_split(here, len(here) * len(there) // DISTANCES_PER_BLOCK + 1)
-    chosen = np.concatenate(
-        [np.argpartition(half_norms - block @ there.T, k - 1)[:, :k].copy() for block in blocks]
-    )
-    distances = np.linalg.norm(here[:, None] - there[chosen], axis=2)
+    leaves = Cells.from_sample(there, TRACKS_PER_LEAF)
+    members = _by_cell(*leaves.near(there, np.zeros(len(there))))
+
+    chosen, distances = np.zeros((len(here), k), int), np.full((len(here), k), np.inf)
+    for leaf, rows in _by_cell(*leaves.near(here, radii)).items():
+        offered = there[members[leaf]]
+        remoteness = (offered**2).sum(axis=1) / 2 - here[rows] @ offered.T
+        closest = members[leaf][np.argpartition(remoteness, min(k, len(offered)) - 1)[:, :k]]
+        exact = np.linalg.norm(here[rows, None] - there[closest], axis=2)
+        gaps = np.hstack([distances[rows], exact])
+        best = np.argsort(gaps, kind="stable")[:, :k]
+        chosen[rows] = np.take_along_axis(np.hstack([chosen[rows], closest]), best, axis=1)
+        distances[rows] = np.take_along_axis(gaps, best, axis=1)
+
     row = np.repeat(np.arange(len(here)), k)
     pairs = {
         "id_track": seekers["id_track"].to_numpy()[row],
@@ -104,18 +120,21 @@ def _search(points: DataFrame, k: int, tracks_per_cell: int) -> DataFrame:
         return pd.Series(cells.near(place.to_numpy(), np.zeros(len(place)))[1])
 
     def search_home(residents: pd.DataFrame) -> pd.DataFrame:
-        pairs = _nearest_pairs(residents, residents, k)
-        radii = pairs["distance"].to_numpy().reshape(len(residents), -1).max(axis=1)
-        radii = radii if len(residents) >= k else np.full(len(residents), np.inf)
+        # The first search sees each track's own leaf, and gives the radius for the second.
+        radii = np.zeros(len(residents))
+        for _ in range(2):
+            pairs = _nearest_pairs(residents, residents, k, radii)
+            radii = pairs["distance"].to_numpy()[k - 1 :: k]
         row, cell = cells.near(residents[_AXES].to_numpy(), radii)
         visits = residents.iloc[row].assign(cell=cell, radius=radii[row]).iloc[len(residents) :]
-        return pd.concat([pairs.assign(cell=-1), visits])
+        return pd.concat([pairs[pairs["distance"] < np.inf].assign(cell=-1), visits])
 
     def search_away(visitors: pd.DataFrame, residents: pd.DataFrame) -> pd.DataFrame:
         if visitors.empty or residents.empty:
             return pd.DataFrame()
-        pairs = _nearest_pairs(visitors, residents, k)
-        return pairs[pairs["distance"].to_numpy() < visitors["radius"].to_numpy()[pairs.index]]
+        radii = visitors["radius"].to_numpy()
+        pairs = _nearest_pairs(visitors, residents, k, radii)
+        return pairs[pairs["distance"].to_numpy() < radii[pairs.index]]
 
     housed = points.withColumn("cell", home_cell(F.struct(*_AXES)))
     outcome = f"{_PAIRS}, cell bigint, radius double, {', '.join(f'{a} double' for a in _AXES)}"
@@ -137,7 +156,7 @@ def similar_tracks(
     searched = materialize(top_per_group(points, _AXES, ["id_track"], k + 1, "copy_no"))
     found = _search(searched.drop("copy_no"), k + 1, tracks_per_cell)
 
-    crowded = searched.where(F.col("copy_no") > k).select(*_AXES, F.col("id_track").alias("last_id"))
+    crowded = searched.where(F.col("copy_no") > k).selectExpr(*_AXES, "id_track as last_id")
     twins = searched.withColumnRenamed("id_track", "neighbour_id").join(crowded, _AXES)
     copies = lookup_join(points, twins, _AXES).where("id_track > last_id")
     pairs = found.union(copies.select("id_track", "neighbour_id", F.lit(0.0)))

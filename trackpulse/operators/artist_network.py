@@ -55,7 +55,7 @@ def artist_components(tracks: DataFrame) -> DataFrame:
     """Each artist's circle, named after its lowest id, with its size and the artist's partners."""
     line_ups = _line_ups(tracks)
     # Linking everyone to a line-up's first artist connects as much as linking all pairs.
-    stars = line_ups.select(F.get("artist_ids", 0).alias("src"), F.explode("artist_ids").alias("dst"))
+    stars = line_ups.selectExpr("get(artist_ids, 0) as src", "explode(artist_ids) as dst")
     found = connected_components(stars).withColumnRenamed("node", "artist_id")
     artists = materialize(
         _partner_counts(line_ups, _partnerships(line_ups))

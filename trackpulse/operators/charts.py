@@ -71,13 +71,14 @@ def _within_reach(view: DataFrame, n: int) -> dict[SortKey, Column]:
     as good as some bound, no row that falls short of that bound can be among the first ``n``.
     """
     orderings = [SortKey(name, ascending) for name in SORT_KEYS for ascending in (True, False)]
-    extremes = [F.min(name) if ascending else F.max(name) for name, ascending in orderings]
+    aggregates = [F.min(name) if ascending else F.max(name) for name, ascending in orderings]
     bucket = F.pmod(F.xxhash64("id_tweet"), F.lit(n * _BUCKETS_PER_ROW))
-    buckets = view.groupBy(bucket).agg(*extremes).collect()
+    buckets = view.groupBy(bucket).agg(*aggregates).collect()
 
     conditions = {}
     for at, key in enumerate(orderings, start=1):
-        best = sorted((row[at] for row in buckets if row[at] is not None), reverse=not key.ascending)
+        extremes = [row[at] for row in buckets if row[at] is not None]
+        best = sorted(extremes, reverse=not key.ascending)
         value = F.col(key.column)
         if len(best) < n:
             conditions[key] = F.lit(True)
@@ -89,11 +90,12 @@ def _within_reach(view: DataFrame, n: int) -> dict[SortKey, Column]:
 def top_by_every_metric(view: DataFrame, n: int = 20) -> DataFrame:
     """The first ``n`` plays for every sort key in both directions, from two scans in all."""
     within_reach = _within_reach(view, n)
+    values = {name: F.col(name) for name in CHART_METRICS}
     entries = [
         F.struct(
             F.lit(name).alias("sort_key"),
             F.lit("asc" if ascending else "desc").alias("direction"),
-            (F.lit(None) if name == "id_tweet" else F.col(name)).cast("double").alias("metric_value"),
+            values.get(name, F.lit(None)).cast("double").alias("metric_value"),
             condition.alias("within_reach"),
         )
         for (name, ascending), condition in within_reach.items()

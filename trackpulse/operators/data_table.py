@@ -99,14 +99,15 @@ def _holds_term(term: str) -> Column:
     if re.fullmatch("[0-9/: ]+", term):
         found.append(F.col("created_at").contains(term))
     if re.fullmatch(r"-?[0-9]*\.?[0-9]*", term):
-        found += [_number_holds(name, term) for name in ("id_tweet", *OPTIONAL_COLUMNS)]
+        integers = F.array(*_INTEGER_COLUMNS)
+        decimals = F.array(*[name for name in MEASURES if name not in _INTEGER_COLUMNS])
+        found.append(F.exists(integers, lambda each: _spells(each, each.cast("string"), term)))
+        found.append(F.exists(decimals, lambda each: _spells(each, plain_number(each), term)))
     return any_of(found)
 
 
-def _number_holds(name: str, term: str) -> Column:
-    """A number's sign and size rule out most terms without spelling it out."""
-    number = F.col(name)
-    text = number.cast("string") if name in _INTEGER_COLUMNS else plain_number(number)
+def _spells(number: Column, text: Column, term: str) -> Column:
+    """Whether a number's text holds the term. Mostly its sign and size rule that out first."""
     digits, point, _ = term.removeprefix("-").partition(".")
     size = float(digits or 0)
     if term.startswith("-"):

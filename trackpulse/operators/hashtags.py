@@ -37,7 +37,9 @@ def _tag_sets(posts: DataFrame) -> DataFrame:
     """Each distinct set of tags, the empty one included, with its number of posts."""
     tags = F.sort_array(other_hashtags(F.col("entities"))).alias("tags")
     latest = latest_deliveries(posts.select("id_tweet", "fetched_at", tags))
-    sets = latest.groupBy("tags").agg(F.min("id_tweet").alias("set_id"), F.count("*").alias("n_posts"))
+    sets = latest.groupBy("tags").agg(
+        F.min("id_tweet").alias("set_id"), F.count("*").alias("n_posts")
+    )
     return materialize(sets)
 
 

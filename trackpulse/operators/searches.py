@@ -28,7 +28,9 @@ def join_search_hits(cleaned: DataFrame, hits: DataFrame, how: str = "inner") ->
     return lookup_join(cleaned, latest, "text_tweet", how)
 
 
-def join_timely_hits(deliveries: DataFrame, top_hits: DataFrame, wait: int = HALF_HOUR) -> DataFrame:
+def join_timely_hits(
+    deliveries: DataFrame, top_hits: DataFrame, wait: int = HALF_HOUR
+) -> DataFrame:
     """Give each delivery the lowest search for its text that landed within ``wait`` seconds.
 
     Adds search_id, id_track, popularity and wait_ms, all null if no search answers in time.
@@ -98,7 +100,8 @@ def rerank_hits(hits: DataFrame) -> DataFrame:
             "offered": words_of(F.concat_ws(" ", "name", "artists.name")),
         }
     )
-    share = F.try_divide(count_shared("asked", "offered"), F.size(F.array_union("asked", "offered")))
+    in_either = F.size(F.array_union("asked", "offered"))
+    share = F.try_divide(count_shared("asked", "offered"), in_either)
     scored = worded.withColumn("similarity", F.coalesce(share, F.lit(0.0)))
     best = F.max_by(
         F.struct("id_track", "hit_rank", "similarity"), F.struct("similarity", -F.col("hit_rank"))
@@ -123,7 +126,8 @@ def track_id_batches(matched: DataFrame, size: int = IDS_PER_REQUEST) -> DataFra
     ids = matched.select(null_if_empty("id_track").alias("id_track")).dropna()
     counted = ids.groupBy("id_track").agg(F.count("*").alias("n_plays"))
     numbered = with_position(counted, ["id_track"], "position")
-    return numbered.selectExpr("id_track", "n_plays", f"(position - 1) div {size} + 1 as request_no")
+    request_no = F.expr(f"(position - 1) div {size} + 1")
+    return numbered.select("id_track", "n_plays", request_no.alias("request_no"))
 
 
 def request_lists(batches: DataFrame) -> DataFrame:

@@ -36,7 +36,7 @@ def daily_track_chart(plays: DataFrame, n: int = 10) -> DataFrame:
 
     # All that is broadcast below has at most n rows per calendar day.
     entry = ["chart_date", "id_track"]
-    day_before = counts.select(F.date_add("chart_date", 1).alias("chart_date"), "id_track", "n_plays")
+    day_before = counts.selectExpr("date_add(chart_date, 1) as chart_date", "id_track", "n_plays")
     returning = day_before.join(F.broadcast(chart.select(*entry)), entry)
     previous = (
         day_before.toDF("chart_date", "rival", "rival_plays")

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from trackpulse.operators.plays import prepare_catalog
 from trackpulse.plans.scratch import working_table
 from trackpulse.session import scratch_location
-from trackpulse.sources.plays_table import scan_plays
+from trackpulse.sources.plays_table import scan_plays, shard_bits_for
 from trackpulse.sources.tables import read_table
 from trackpulse.streaming import current_plays, ingest, windows
 from trackpulse.streaming.runner import replay
@@ -34,7 +34,8 @@ def stream_ingest_plays(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_dedupe_posts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each post of the stream once, as it was first delivered."""
     output = scratch_location(spark, "first-deliveries")
-    start = partial(ingest.stream_first_deliveries, output=output)
+    shard_bits = shard_bits_for(read_table(spark, data_dir, "posts"))
+    start = partial(ingest.stream_first_deliveries, output=output, shard_bits=shard_bits)
     replay(spark, data_dir, ["posts"], "fetched_at", start)
     return ingest.read_first_deliveries(spark, output).select("id_tweet", "text", "created_at")
 
@@ -83,7 +84,12 @@ def _final_standing(
     spark: SparkSession, data_dir: str, standing: current_plays.Standing
 ) -> DataFrame:
     output = scratch_location(spark, "standing")
-    start = partial(current_plays.stream_standing, output=output, standing=standing)
+    start = partial(
+        current_plays.stream_standing,
+        output=output,
+        standing=standing,
+        shard_bits=shard_bits_for(read_table(spark, data_dir, "play_history")),
+    )
     replay(spark, data_dir, ["play_history"], "row_id", start)
     return current_plays.read_standing(spark, output)
 

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from trackpulse.operators import estimates, metrics, tracks
+from trackpulse.operators import correlations, estimates, metrics, tracks
 from trackpulse.session import scratch_location
 from trackpulse.sources.tables import read_table
 
@@ -35,7 +35,7 @@ def track_character_cube(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def metric_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which chart metrics rise and fall together."""
-    return metrics.metric_correlations(read_table(spark, data_dir, "plays"))
+    return correlations.metric_correlations(read_table(spark, data_dir, "plays"))
 
 
 def listening_mood_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -53,7 +53,7 @@ def approx_distinct_reach(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_metric_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated percentiles of every chart metric, for setting axes and ranges."""
-    return estimates.metric_quantiles(read_table(spark, data_dir, "plays", costly=True))
+    return estimates.metric_quantiles(read_table(spark, data_dir, "plays"))
 
 
 def approx_heavy_tracks(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -92,9 +92,10 @@ def parse_batch_lines(lines: DataFrame) -> DataFrame:
     pieces = F.regexp_extract_all(F.concat("csv_text", F.lit(",")), F.lit(_FIELD), 1)
     split = lines.where("line_no > 1").select(*origin, F.explode(F.array(pieces)).alias("pieces"))
     complete = F.array_join("pieces", ",") == F.col("csv_text")
+    n_lacking = len(PLAY_COLUMNS) - F.size("pieces")
     fields = split.select(
         *origin,
-        (complete & F.size("pieces").between(len(PLAY_COLUMNS) - 1, len(PLAY_COLUMNS))).alias("fits"),
+        (complete & n_lacking.between(0, 1)).alias("fits"),
         F.explode(F.array(F.transform("pieces", _unquote))).alias("fields"),
     )
 

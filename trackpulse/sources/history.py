@@ -4,20 +4,25 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trackpulse.schemas import PLAYS
+from trackpulse.sources.tables import cluster_by
 
 # The columns of a history of staged records, which are kept verbatim.
 RECORDS = "file_name string, line_no int, csv_text string"
 
 
+def _replace_batches(rows: DataFrame, history: str) -> None:
+    writer = rows.write.partitionBy("batch_id").mode("overwrite")
+    writer.option("partitionOverwriteMode", "dynamic").parquet(history)
+
+
 def archive_batches(rows: DataFrame, history: str) -> None:
     """Keep rows under their ``batch_id``. A batch replaces its own earlier copy and no other."""
-    writer = rows.hint("rebalance", "batch_id").write.partitionBy("batch_id").mode("overwrite")
-    writer.option("partitionOverwriteMode", "dynamic").parquet(history)
+    _replace_batches(cluster_by(rows, "batch_id", rows.columns), history)
 
 
 def archive_batch(batch: DataFrame, history: str, batch_id: str) -> None:
-    """Keep one batch under the given id."""
-    archive_batches(batch.withColumn("batch_id", F.lit(batch_id)), history)
+    """Keep one batch under the given id, in place of an earlier copy."""
+    _replace_batches(batch.withColumn("batch_id", F.lit(batch_id)), history)
 
 
 def read_history(spark: SparkSession, history: str, schema: str = PLAYS) -> DataFrame:

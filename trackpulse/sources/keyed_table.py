@@ -11,6 +11,7 @@ from pyspark.sql.types import StructType
 from trackpulse.operators.ranking import first_per_group
 from trackpulse.session import configure, materialize
 from trackpulse.sources.files import Folder
+from trackpulse.sources.tables import cluster_by
 
 SHARD = "shard"
 
@@ -37,6 +38,10 @@ def _shards_in(folder: Folder) -> list[int]:
     return [int(name.removeprefix(prefix)) for name in folder.names() if name.startswith(prefix)]
 
 
+def _among(shards: Sequence[int]) -> Column:
+    return F.expr(f"{SHARD} in ({', '.join(map(str, shards))})" if shards else "false")
+
+
 class KeyedTable:
     """One row per key in ``<location>/rows``, which any Parquet reader can scan.
 
@@ -72,6 +77,11 @@ class KeyedTable:
         """The shard that a row belongs in."""
         return F.expr(self.layout.shard_by).cast("bigint")
 
+    def shards(self) -> list[int]:
+        """The shards that hold rows, lowest first."""
+        folders = [Folder(self.spark, self._rows), *self._unfinished_journals()]
+        return sorted({shard for folder in folders for shard in _shards_in(folder)})
+
     def shards_of(self, rows: DataFrame) -> list[int]:
         """The shards that the rows fall in."""
         return sorted(shard for (shard,) in rows.select(self.shard).distinct().collect())
@@ -80,10 +90,10 @@ class KeyedTable:
         """Scan the table, or only the given shards."""
         rows = self._scan(self._rows)
         for journal in self._unfinished_journals():
-            settled = rows.where(~F.col(SHARD).isin(_shards_in(journal)))
+            settled = rows.where(~_among(_shards_in(journal)))
             rows = settled.union(self._scan(journal.location))
         if shards is not None:
-            rows = rows.where(F.col(SHARD).isin(list(shards)))
+            rows = rows.where(_among(shards))
         return rows.drop(SHARD)
 
     def append(self, rows: DataFrame) -> None:
@@ -129,8 +139,7 @@ class KeyedTable:
 
         A first load that stops may leave part of the rows behind; running it again completes it.
         """
-        self._finish_journals()
-        if _shards_in(Folder(self.spark, self._rows)):
+        if self.shards():
             self.upsert(rows)
         else:
             self.append(rows)
@@ -145,9 +154,8 @@ class KeyedTable:
         return self.spark.read.schema(f"{self.layout.schema}, {SHARD} bigint").parquet(location)
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
-        """Rebalancing splits a large shard over many tasks and gives a small one a single file."""
-        declared = StructType.fromDDL(self.layout.schema)
-        sharded = rows.to(declared).withColumn(SHARD, self.shard).hint("rebalance", SHARD)
+        declared = rows.to(StructType.fromDDL(self.layout.schema))
+        sharded = cluster_by(declared.withColumn(SHARD, self.shard), SHARD, self._key)
         return sharded.sortWithinPartitions(SHARD, *self._key).write.partitionBy(SHARD)
 
     def _copy_into_place(self, journal: Folder) -> None:

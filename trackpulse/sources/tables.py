@@ -1,5 +1,7 @@
 """The input tables: one Parquet file or folder per table, side by side in a data folder."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,6 +16,8 @@ _COSTLY_ROWS = {"post_pages", "search_pages", "feature_pages", "batch_lines", "t
 MIN_BYTES_TO_SPREAD = 2 << 20
 _BYTES_PER_CORE = 128 << 20
 
+_WRITERS_PER_PARTITION = 4
+
 
 def table_location(data_dir: str, name: str) -> str:
     """Where the named table lies in a data folder."""
@@ -40,3 +44,13 @@ def read_table(spark: SparkSession, data_dir: str, name: str, costly: bool = Fal
 def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Follow an input table's folder as a stream of the files that land in it."""
     return configure(spark).readStream.schema(TABLES[name]).parquet(table_location(data_dir, name))
+
+
+def cluster_by(rows: DataFrame, partition: str, salt: Sequence[str]) -> DataFrame:
+    """Gather the rows of each value of a partition column into few files of a sound size.
+
+    The ``salt`` columns give every partition several writers, and rebalancing adds more for
+    one that is large.
+    """
+    writer_no = F.pmod(F.xxhash64(*salt), F.lit(_WRITERS_PER_PARTITION))
+    return rows.withColumn("_salt", writer_no).hint("rebalance", partition, "_salt").drop("_salt")

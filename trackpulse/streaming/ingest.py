@@ -107,7 +107,11 @@ def _fetched_between(table: KeyedTable, first: int, last: int) -> DataFrame:
 
 
 def stream_search_answers(
-    spark: SparkSession, input_dir: str, output: str, every: str | None = None, wait: int = HALF_HOUR
+    spark: SparkSession,
+    input_dir: str,
+    output: str,
+    every: str | None = None,
+    wait: int = HALF_HOUR,
 ) -> StreamingQuery:
     """Keep each delivered post beside the search that answered it within ``wait`` seconds.
 
