@@ -2,15 +2,16 @@
 
 import random
 from collections import defaultdict
-from itertools import permutations
+from itertools import combinations, permutations
 
 import numpy as np
 import pytest
 
 from tests.builders import frame, post, rows_of, track
 from trackpulse.graphs.components import connected_components
-from trackpulse.operators.artist_network import artist_influence
+from trackpulse.operators.artist_network import artist_components, artist_influence
 from trackpulse.operators.hashtags import hashtag_communities
+from trackpulse.operators.joins import listed_pairs
 
 
 def groups_of(members: list[tuple]) -> list[list]:
@@ -29,7 +30,7 @@ def test_long_chains_and_stars_scattered_over_tasks(spark, many_partitions):
 
 
 def test_influence_solves_the_pagerank_equations(spark, monkeypatch):
-    monkeypatch.setattr("trackpulse.graphs.pagerank.LINKS_PER_KEY", 4)
+    monkeypatch.setattr("trackpulse.graphs.pagerank.GROUPS_PER_KEY", 4)
     chance = random.Random(0)
     line_ups = [chance.choices(range(30), k=chance.randint(1, 4)) for _ in range(40)]
     line_ups += [[30, leaf] for leaf in range(31, 55)] + [[alone] for alone in range(60)] + [[]]
@@ -55,6 +56,20 @@ def test_influence_without_any_shared_track(spark):
     assert rows_of(artist_influence(tracks)) == [("A", 0, 1.0), ("B", 0, 1.0)]
 
 
+def test_a_huge_ensemble_is_not_paired_up(spark):
+    ensemble = track("T1", "Anthem", *[f"A{no}" for no in range(50_000)])
+    tracks = frame(spark, "tracks", [ensemble, track("T2", "Trio", "A0", "A1", "B")])
+    circles = artist_components(tracks).groupBy("component_id", "n_artists", "n_partners").count()
+    wanted = [(2, 1), (49_999, 49_998), (50_000, 2)]
+    assert rows_of(circles) == [("A0", 50_001, *each) for each in wanted]
+
+
+def test_every_pair_of_a_long_list_comes_once(spark):
+    lists = [(list(range(201)),), ([7],), ([],), (None,)]
+    pairs = listed_pairs(spark.createDataFrame(lists, "ids array<int>"), "ids", "a", "b")
+    assert rows_of(pairs) == list(combinations(range(201), 2))
+
+
 def test_planted_families_of_hashtags_are_recovered(spark):
     chance = random.Random(0)
     families = [[station + role for role in ("fm", "live", "mix", "show")] for station in "abcde"]

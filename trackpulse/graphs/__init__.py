@@ -1 +1 @@
-"""Graph algorithms over DataFrames of links with the columns ``src`` and ``dst``."""
+"""Iterative graph algorithms over DataFrames."""

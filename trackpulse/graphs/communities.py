@@ -8,6 +8,11 @@ from trackpulse.operators.ranking import first_per_group
 from trackpulse.session import materialize_table
 
 
+def _both_ways(pairs: DataFrame) -> DataFrame:
+    directions = "array(struct(src, dst), struct(dst as src, src as dst))"
+    return pairs.selectExpr(f"inline({directions})", "weight")
+
+
 def _wishes(links: DataFrame, members: DataFrame, total: float, resolution: float) -> DataFrame:
     """For each node, the community in which it adds most to modularity. Ties keep it in place.
 
@@ -36,18 +41,19 @@ def _may_move(step: int) -> Column:
 
 
 def find_communities(
-    links: DataFrame, resolution: float = 1.0, tolerance: float = 0.01, max_steps: int = 20
+    pairs: DataFrame, resolution: float = 1.0, tolerance: float = 0.01, max_steps: int = 20
 ) -> DataFrame:
-    """``node`` and ``community`` for each node of ``(src, dst, weight)`` links in both directions.
+    """``node`` and ``community`` for each node of the undirected pairs ``(src, dst, weight)``.
 
     The search ends once the nodes that still want to move hold no more than the share
     ``tolerance`` of all weight. A higher ``resolution`` gives smaller communities. The result
     does not depend on how the rows are partitioned.
     """
+    links = materialize_table(_both_ways(pairs))
     members = links.groupBy(F.col("src").alias("node")).agg(F.sum("weight").alias("strength"))
     members = materialize_table(members.withColumn("community", F.col("node")))
     total = _strength_of(members)
-    links = links.select("src", "dst", "weight").union(members.selectExpr("node", "node", "0"))
+    links = links.union(members.selectExpr("node", "node", "0"))
 
     wish, community = F.col("wish"), F.col("community")
     for step in range(max_steps):

@@ -1,4 +1,8 @@
-"""Weighted PageRank on undirected graphs."""
+"""Weighted PageRank on a graph given as groups, each of which links all of its members.
+
+The links themselves are never listed. In a step, every member puts its share into its groups
+and takes out what the others put in, so the work is linear in the number of memberships.
+"""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -6,28 +10,15 @@ from pyspark.sql import functions as F
 from trackpulse.operators.joins import lookup_join
 from trackpulse.session import materialize, materialize_table
 
-# A node with more links than this has them dealt out over several join keys.
-LINKS_PER_KEY = 50_000
+# A node in more groups than this has them dealt out over several join keys.
+GROUPS_PER_KEY = 50_000
 
 # How many steps make one Spark plan before the scores are saved and checked.
-STEPS_PER_CHECKPOINT = 8
-MAX_CHECKPOINTS = 100
-
+STEPS_PER_CHECKPOINT = 5
+MAX_CHECKPOINTS = 200
 
-def _routes(links: DataFrame, nodes: DataFrame) -> DataFrame:
-    """The share of its score that a node sends along each link, by node number and join key.
 
-    A route from each node to itself carries its own state along, which saves a join per step.
-    """
-    senders = nodes.withColumnRenamed("node", "src")
-    takers = nodes.selectExpr("node as dst", "no as taker")
-    outward = lookup_join(lookup_join(links, senders, "src"), takers, "dst").selectExpr(
-        "no", "pmod(xxhash64(taker), n_keys) as key_no", "taker", "weight / strength as share"
-    )
-    return outward.union(nodes.selectExpr("no", "0L", "no", "0D"))
-
-
-def _step(state: DataFrame, routes: DataFrame, has_hubs: bool, damping: float) -> DataFrame:
+def _step(state: DataFrame, seats: DataFrame, has_hubs: bool, damping: float) -> DataFrame:
     """One step of Chebyshev's semi-iterative method (Golub and Varga, 1961).
 
     Its momentum is a column rather than a constant, so that all steps share their compiled code.
@@ -35,17 +26,15 @@ def _step(state: DataFrame, routes: DataFrame, has_hubs: bool, damping: float) -
     """
     if has_hubs:
         state = state.selectExpr("*", "explode(sequence(0L, n_keys - 1)) as key_no")
-    own = [
-        F.expr(f"max({name}) filter (where no = taker) as {name}")
-        for name in ("n_keys", "score", "previous", "momentum")
-    ]
-    gathered = (
-        routes.join(state.hint("shuffle_hash"), ["no", "key_no"] if has_hubs else "no")
-        .groupBy("taker")
-        .agg(F.expr(f"1 - {damping}D + {damping}D * sum(score * share) as target"), *own)
+    seated = seats.join(state.hint("shuffle_hash"), ["no", "key_no"] if has_hubs else "no")
+    pooled = seated.selectExpr("*", "sum(score * share) over (partition by group_id) as pool")
+    carried = ("n_keys", "score", "previous", "momentum")
+    gathered = pooled.groupBy("no").agg(
+        F.expr(f"1 - {damping}D + {damping}D * sum(pool - score * share) as target"),
+        *[F.expr(f"max({name}) as {name}") for name in carried],
     )
     return gathered.selectExpr(
-        "taker as no",
+        "no",
         "n_keys",
         "previous + coalesce(momentum, 1) * (target - previous) as score",
         "score as previous",
@@ -54,24 +43,33 @@ def _step(state: DataFrame, routes: DataFrame, has_hubs: bool, damping: float) -
     )
 
 
-def pagerank(links: DataFrame, damping: float = 0.85, tolerance: float = 1e-9) -> DataFrame:
-    """``node`` and ``score`` for each linked node, scaled so that the scores have mean 1.
+def pagerank(members: DataFrame, damping: float = 0.85, tolerance: float = 1e-9) -> DataFrame:
+    """``node`` and ``score`` for each node of ``(node, group_id, weight)``; scores have mean 1.
 
-    ``links`` holds ``(src, dst, weight)`` in both directions, without loops. An undirected
-    graph has a real spectrum, which allows Chebyshev acceleration: at the usual damping, the
+    Every group needs two members or more, and few enough for one task. Links are undirected,
+    so the spectrum is real, which allows Chebyshev acceleration: at the usual damping, the
     error falls by 0.56 per step rather than by 0.85.
     """
-    nodes = links.groupBy(F.col("src").alias("node")).agg(
-        F.sum("weight").alias("strength"), F.ceil(F.count("*") / LINKS_PER_KEY).alias("n_keys")
+    sized = members.selectExpr("*", "count(*) over (partition by group_id) as n_members")
+    nodes = sized.groupBy("node").agg(
+        F.expr("sum(weight * (n_members - 1)) as strength"),
+        F.ceil(F.count("*") / GROUPS_PER_KEY).alias("n_keys"),
     )
     nodes = materialize_table(nodes.withColumn("no", F.monotonically_increasing_id()))
-    routes = materialize_table(_routes(links, nodes))
+    seats = materialize_table(
+        lookup_join(members, nodes, "node").selectExpr(
+            "no",
+            "pmod(xxhash64(group_id), n_keys) as key_no",
+            "group_id",
+            "weight / strength as share",
+        )
+    )
     has_hubs = not nodes.where("n_keys > 1").isEmpty()
 
     state = nodes.selectExpr("no", "n_keys", "1D score", "1D previous", "double(null) momentum")
     for _ in range(MAX_CHECKPOINTS):
         for _ in range(STEPS_PER_CHECKPOINT):
-            state = _step(state, routes, has_hubs, damping)
+            state = _step(state, seats, has_hubs, damping)
         state = materialize(state)
         if state.where(F.col("residual") > tolerance).isEmpty():
             return nodes.join(state, "no").select("node", "score")

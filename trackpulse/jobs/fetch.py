@@ -55,9 +55,15 @@ def poll_posts(
     _land(request, client, input_dir, POSTS)
 
 
-def fetch_track_lookups(spark: SparkSession, input_dir: str, client: Client) -> None:
-    """Search once for each unanswered text, then look up the measures that first hits lack."""
-    posts = clean_page_posts(responses.read_posts(_landed(spark, input_dir, POSTS)))
+def fetch_track_lookups(
+    spark: SparkSession, input_dir: str, client: Client, posts: DataFrame | None = None
+) -> None:
+    """Search once for each unanswered text, then look up the measures that first hits lack.
+
+    The texts are those of the landed pages, unless other cleaned ``posts`` are given.
+    """
+    if posts is None:
+        posts = clean_page_posts(responses.read_posts(_landed(spark, input_dir, POSTS)))
     searched = responses.read_searched_texts(_landed(spark, input_dir, SEARCH))
     search = F.concat(F.lit("/search?type=track&limit=1&query="), F.url_encode("text_tweet"))
     _land(pending_searches(posts, searched).withColumn("path", search), client, input_dir, SEARCH)

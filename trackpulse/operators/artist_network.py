@@ -5,33 +5,52 @@ from pyspark.sql import functions as F
 
 from trackpulse.functions.artists import credited_artist_ids
 from trackpulse.graphs.components import connected_components
-from trackpulse.graphs.links import both_ways
 from trackpulse.graphs.pagerank import pagerank
 from trackpulse.operators.joins import listed_pairs, lookup_join
 from trackpulse.operators.tracks import with_play_counts
-from trackpulse.session import materialize
+from trackpulse.session import materialize, materialize_table
 
 
-def _line_ups(tracks: DataFrame) -> DataFrame:
-    """Each distinct set of credited artists, with its number of tracks."""
-    artist_ids = credited_artist_ids(tracks.artists).alias("artist_ids")
-    return materialize(tracks.groupBy(artist_ids).agg(F.count("*").alias("n_tracks")))
-
-
-def _partnerships(line_ups: DataFrame) -> DataFrame:
-    """Links in both directions between artists, weighted by the tracks that they share."""
-    pairs = (
-        listed_pairs(line_ups, "artist_ids", "a", "b")
-        .groupBy("a", "b")
-        .agg(F.sum("n_tracks").alias("n_tracks"))
+def _credits(tracks: DataFrame) -> DataFrame:
+    """One row per artist and distinct line-up, with its size, first artist and number of tracks."""
+    line_ups = (
+        tracks.groupBy(credited_artist_ids(tracks.artists).alias("artist_ids"))
+        .agg(F.count("*").alias("n_tracks"))
+        .withColumn("line_up", F.monotonically_increasing_id())
+    )
+    credits = line_ups.selectExpr(
+        "line_up",
+        "n_tracks",
+        "size(artist_ids) as n_credited",
+        "get(artist_ids, 0) as first_id",
+        "explode(artist_ids) as artist_id",
     )
-    return both_ways(pairs, "a", "b", "n_tracks")
+    return materialize_table(credits)
 
 
-def _partner_counts(line_ups: DataFrame, partnerships: DataFrame) -> DataFrame:
-    everyone = line_ups.select(F.explode("artist_ids").alias("artist_id"), F.lit(0).alias("n"))
-    counted = everyone.union(partnerships.select("src", F.lit(1)))
-    return counted.groupBy("artist_id").agg(F.sum("n").alias("n_partners"))
+def _partner_counts(credits: DataFrame) -> DataFrame:
+    """Each artist's number of distinct partners.
+
+    An artist's largest line-up counts by its size. Only the other line-ups are searched for
+    further partners, so the members of a huge ensemble are not paired with each other.
+    """
+    largest = credits.groupBy("artist_id").agg(
+        F.max("n_credited").alias("n_in_largest"),
+        F.max_by("line_up", F.struct("n_credited", "line_up")).alias("largest"),
+    )
+    elsewhere = lookup_join(credits, largest, "artist_id").where("line_up != largest")
+    seats = credits.selectExpr("line_up", "artist_id as partner")
+    further = (
+        elsewhere.join(seats, "line_up")
+        .selectExpr("artist_id", "largest as line_up", "partner")
+        .distinct()
+        .join(seats, ["line_up", "partner"], "left_anti")
+        .groupBy("artist_id")
+        .agg(F.count("*").alias("n_further"))
+    )
+    return largest.join(further, "artist_id", "left").selectExpr(
+        "artist_id", "n_in_largest - 1 + coalesce(n_further, 0) as n_partners"
+    )
 
 
 def artist_collaborations(tracks: DataFrame, plays: DataFrame) -> DataFrame:
@@ -53,12 +72,12 @@ def artist_collaborations(tracks: DataFrame, plays: DataFrame) -> DataFrame:
 
 def artist_components(tracks: DataFrame) -> DataFrame:
     """Each artist's circle, named after its lowest id, with its size and the artist's partners."""
-    line_ups = _line_ups(tracks)
+    credits = _credits(tracks)
     # Linking everyone to a line-up's first artist connects as much as linking all pairs.
-    stars = line_ups.selectExpr("get(artist_ids, 0) as src", "explode(artist_ids) as dst")
+    stars = credits.selectExpr("first_id as src", "artist_id as dst")
     found = connected_components(stars).withColumnRenamed("node", "artist_id")
     artists = materialize(
-        _partner_counts(line_ups, _partnerships(line_ups))
+        _partner_counts(credits)
         .join(found, "artist_id", "left")
         .withColumn("component", F.coalesce("component", "artist_id"))
     )
@@ -76,13 +95,13 @@ def artist_influence(tracks: DataFrame, damping: float = 0.85) -> DataFrame:
     What artists without partners hand to everyone raises all scores by the same factor, so
     they stay out of the iteration and the scores are rescaled afterwards.
     """
-    line_ups = _line_ups(tracks)
-    partnerships = materialize(_partnerships(line_ups))
-    scores = pagerank(partnerships, damping).withColumnRenamed("node", "artist_id")
-    artists = (
-        _partner_counts(line_ups, partnerships)
-        .join(scores, "artist_id", "left")
-        .fillna(1 - damping, ["score"])
+    credits = _credits(tracks)
+    members = credits.where("n_credited > 1").selectExpr(
+        "artist_id as node", "line_up as group_id", "n_tracks as weight"
+    )
+    scores = pagerank(members, damping).withColumnRenamed("node", "artist_id")
+    artists = materialize(
+        _partner_counts(credits).join(scores, "artist_id", "left").fillna(1 - damping, ["score"])
     )
     influence = F.col("score") / artists.agg(F.avg("score")).scalar()
     return artists.select("artist_id", "n_partners", influence.alias("influence"))

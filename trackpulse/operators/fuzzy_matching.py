@@ -56,7 +56,9 @@ def match_catalog_fuzzy(cleaned: DataFrame, tracks: DataFrame) -> DataFrame:
     typed = unmatched.select("id_tweet", F.explode("words").alias("post_token"))
     title_words = index.select(F.explode("title").alias("title_token"))
     long_words = title_words.where(F.length("title_token") >= MIN_WORD_LENGTH)
-    typos = one_edit_pairs(long_words, typed.select("post_token"))
+    longest = long_words.agg(F.max(F.length("title_token"))).scalar()
+    in_reach = F.length("post_token").between(MIN_WORD_LENGTH - 1, longest + 1)
+    typos = one_edit_pairs(long_words, typed.select("post_token").where(in_reach))
     corrections = (
         lookup_join(typed, typos, "post_token")
         .groupBy("id_tweet")

@@ -6,11 +6,10 @@ from pyspark.sql import functions as F
 from trackpulse.functions.entities import distinct_lowered, other_hashtags
 from trackpulse.functions.text import url_host
 from trackpulse.graphs.communities import find_communities
-from trackpulse.graphs.links import both_ways
 from trackpulse.operators.joins import listed_pairs, lookup_join
 from trackpulse.operators.posts import latest_deliveries
 from trackpulse.operators.ranking import top_per_group
-from trackpulse.session import materialize, materialize_table
+from trackpulse.session import materialize
 
 
 def top_entities(posts: DataFrame, n: int = 20) -> DataFrame:
@@ -87,8 +86,8 @@ def hashtag_communities(posts: DataFrame, min_posts: int = 2, resolution: float
     """
     tag_sets = _tag_sets(posts)
     pairs = _frequent_pairs(tag_sets, min_posts)
-    links = materialize_table(both_ways(pairs, "tag_a", "tag_b", "n_posts"))
-    found = find_communities(links, resolution).toDF("tag", "label")
+    weighted = pairs.selectExpr("tag_a as src", "tag_b as dst", "n_posts as weight")
+    found = find_communities(weighted, resolution).toDF("tag", "label")
     tags = _tag_counts(tag_sets).join(found, "tag", "left")
     tags = tags.withColumn("label", F.coalesce("label", "tag"))
     communities = tags.groupBy("label").agg(

@@ -6,6 +6,8 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+_LEADS_PER_SHARE = 100
+
 
 def lookup_join(
     rows: DataFrame, lookup: DataFrame, on: str | Sequence[str], how: str = "inner"
@@ -31,9 +33,13 @@ def listed_pairs(rows: DataFrame, members: str, first: str, second: str) -> Data
     """One row for every two elements of the array ``members``, in the array's order.
 
     This is for the lists inside one record, such as a track's credits, where the pairs are
-    the result asked for. Rows are never paired with other rows.
+    the result asked for. Rows are never paired with other rows. A long list is shared out, so
+    that no task forms all of its pairs.
     """
     others = [name for name in rows.columns if name != members]
-    leads = rows.select("*", F.posexplode(members).alias("_at", first))
-    later = F.slice(members, F.col("_at") + 2, F.size(members))
+    starts = F.sequence(F.lit(1), F.greatest(F.size(members), F.lit(1)), F.lit(_LEADS_PER_SHARE))
+    shares = rows.withColumn("_start", F.explode(starts)).repartition(members, "_start")
+    own = F.slice(members, F.col("_start"), _LEADS_PER_SHARE)
+    leads = shares.select("*", F.posexplode(own).alias("_at", first))
+    later = F.slice(members, F.col("_start") + F.col("_at") + 1, F.size(members))
     return leads.select(*others, first, F.explode(later).alias(second))

@@ -1,4 +1,4 @@
-"""Every schema and column list, declared once. Nothing in the library infers a schema."""
+"""Every schema and column list, declared once. No schema is inferred from input."""
 
 from collections.abc import Mapping
 

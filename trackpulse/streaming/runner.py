@@ -1,15 +1,31 @@
 """Starting streams, and feeding stored tables to them as if they were arriving."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from trackpulse.session import scratch_location
+from trackpulse.session import is_local, scratch_location
 from trackpulse.sources.tables import read_table, table_location
 
 
+@contextmanager
+def _state_partitions_fitted(spark: SparkSession) -> Iterator[None]:
+    """A stream keeps one state store per shuffle partition, and Spark never merges those.
+
+    On a single machine, more stores than cores only add a fixed cost to every batch.
+    """
+    setting, cores = "spark.sql.shuffle.partitions", spark.sparkContext.defaultParallelism
+    configured = int(spark.conf.get(setting))
+    spark.conf.set(setting, min(configured, cores) if is_local(spark) else configured)
+    try:
+        yield
+    finally:
+        spark.conf.set(setting, configured)
+
+
 def start_stream(
     stream: DataFrame,
     handle: Callable[[DataFrame, int], object],
@@ -25,7 +41,8 @@ def start_stream(
     """
     trigger = {"processingTime": every} if every else {"availableNow": True}
     writer = stream.writeStream.foreachBatch(handle).outputMode(mode).trigger(**trigger)
-    return writer.option("checkpointLocation", progress).start()
+    with _state_partitions_fitted(stream.sparkSession):
+        return writer.option("checkpointLocation", progress).start()
 
 
 def replay(

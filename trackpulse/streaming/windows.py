@@ -9,13 +9,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from trackpulse.functions.entities import other_hashtags
-from trackpulse.functions.times import DAY, HALF_HOUR, interval_start, parse_created_at
+from trackpulse.functions.times import DAY, HALF_HOUR, parse_created_at
 from trackpulse.operators.monitoring import MONTHLY_QUOTA, daily_usage, with_quota
 from trackpulse.operators.ranking import top_per_group
 from trackpulse.sources.keyed_table import KeyedTable, Layout
 from trackpulse.sources.tables import stream_table
 from trackpulse.streaming.runner import start_stream
 
+_HALF_HOUR = f"{HALF_HOUR} seconds"
 _BY_DAY = f"floor(unix_seconds(window_start) / {DAY})"
 
 TRACK_COUNTS = Layout(
@@ -37,9 +38,10 @@ USAGE = Layout(
 )
 
 
-def _in_half_hours(rows: DataFrame, horizon: str | None) -> DataFrame:
-    timed = rows.withColumn("window_start", interval_start("created_at"))
-    timed = timed.where(F.col("window_start").isNotNull())
+def _in_windows(rows: DataFrame, horizon: str | None, length: str = _HALF_HOUR) -> DataFrame:
+    """Each row once per window of its created_at, with window_start. One starts every half hour."""
+    windowed = rows.withColumn("window", F.window("created_at", length, _HALF_HOUR))
+    timed = windowed.withColumn("window_start", F.col("window.start")).drop("window")
     return timed.withWatermark("window_start", horizon) if horizon else timed
 
 
@@ -64,7 +66,7 @@ def stream_track_counts(
 ) -> StreamingQuery:
     """Count each track's distinct posts, and keep its highest popularity, per half hour."""
     history = stream_table(spark, input_dir, "play_history").where("id_track is not null")
-    writes = _in_half_hours(history, horizon)
+    writes = _in_windows(history, horizon)
     key = list(TRACK_COUNTS.key)
     # Only a post's first write adds to the count, but every write may raise the popularity.
     posts = writes.select(*key, "id_tweet").distinct()
@@ -82,20 +84,16 @@ def stream_hashtag_counts(
     output: str,
     every: str | None = None,
     horizon: str | None = None,
-    n_half_hours: int = 4,
+    length: str = "2 hours",
 ) -> StreamingQuery:
-    """Count each hashtag's distinct posts in windows of ``n_half_hours`` that slide by one."""
+    """Count each hashtag's distinct posts in windows of ``length`` that slide by half an hour."""
     posts = stream_table(spark, input_dir, "posts").select(
         "id_tweet",
-        parse_created_at(F.col("created_at")).alias("posted_at"),
+        parse_created_at(F.col("created_at")).alias("created_at"),
         F.explode(other_hashtags(F.col("entities"))).alias("tag"),
     )
-    lags = F.explode(F.lit([no * HALF_HOUR for no in range(n_half_hours)]))
-    shifted = posts.withColumn("lag", lags).withColumn(
-        "created_at", F.timestamp_seconds(F.unix_seconds("posted_at") - F.col("lag"))
-    )
     counts = (
-        _in_half_hours(shifted, horizon)
+        _in_windows(posts, horizon, length)
         .select("window_start", "tag", "id_tweet")
         .distinct()
         .groupBy("window_start", "tag")
@@ -126,7 +124,7 @@ def stream_track_spans(
     """
     plays = stream_table(spark, input_dir, "plays").where("id_track is not null")
     spans = (
-        _in_half_hours(plays, horizon)
+        _in_windows(plays, horizon)
         .groupBy(*TRACK_SPANS.key)
         .agg(
             F.min("created_at").alias("first_play"),
