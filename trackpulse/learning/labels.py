@@ -1,4 +1,4 @@
-"""Hand labels, split into those to learn from and those to judge by."""
+"""Hand labels, split into those to learn from and those to test on."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F

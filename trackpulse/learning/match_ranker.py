@@ -55,9 +55,9 @@ def learn_match_ranker(
 ) -> DataFrame:
     """Each post's split_name, and its likeliest track with the confidence, or two nulls.
 
-    A logistic regression judges each pairing of a post and a candidate, learning from training
+    A logistic regression scores each pairing of a post and a candidate, learning from training
     labels alone. Candidates that the post's words cannot tell apart, such as reissues, are
-    judged once, and the most popular stands for them.
+    scored once, and the most popular stands for them.
     """
     posts = materialize(cleaned.select("id_tweet", "text_tweet"))
     candidates = materialize(
@@ -68,8 +68,8 @@ def learn_match_ranker(
     training = candidates.join(split_labels(reviews).where("split_name = 'train'"), "id_tweet")
     examples = materialize(training.selectExpr("evidence", "id_track <=> true_track as right"))
 
-    judged = candidates.withColumn("confidence", _fit(examples))
-    likely = judged.where(F.col("confidence") >= min_confidence)
+    scored = candidates.withColumn("confidence", _fit(examples))
+    likely = scored.where(F.col("confidence") >= min_confidence)
     chosen = first_per_group(likely, ["id_tweet"], [F.desc("confidence"), *by_score()])
     return (
         with_labels(posts, reviews)

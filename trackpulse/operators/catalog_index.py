@@ -15,6 +15,8 @@ are everywhere. Three things keep the join small without losing a best match:
    and a 64-bit signature rejects most of the remaining pairs before any array is compared.
 """
 
+from functools import cache
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -112,6 +114,7 @@ def _word_bits(word: Column | str) -> Column:
     return first.bitwiseOR(F.call_function("shiftleft", one, F.shiftright(hashed, 6)))
 
 
+@cache
 def _signature(words: str) -> Column:
     """The bits of all the words, so that a subset's bits are a subset too."""
     empty = F.lit(0).cast("bigint")
@@ -126,7 +129,7 @@ def _covers(bits: Column, wanted: Column) -> Column:
 
 def _sift(probes: DataFrame, index: DataFrame) -> DataFrame:
     """All probes whose anchor is in the index, and few others."""
-    slot = F.shiftrightunsigned(F.hash("anchor"), 32 - _SIEVE_BITS)
-    sieve = index.groupBy(slot.alias("slot")).agg(F.bit_or(_word_bits("anchor")).alias("bits"))
-    passes = (slot == F.col("slot")) & _covers(F.col("bits"), _word_bits("anchor"))
+    slot, bits = F.shiftrightunsigned(F.hash("anchor"), 32 - _SIEVE_BITS), _word_bits("anchor")
+    sieve = index.groupBy(slot.alias("slot")).agg(F.bit_or(bits).alias("bits"))
+    passes = (slot == F.col("slot")) & _covers(F.col("bits"), bits)
     return probes.join(F.broadcast(sieve), passes).drop("slot", "bits")

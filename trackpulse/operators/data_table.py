@@ -2,6 +2,7 @@
 
 import re
 from collections.abc import Collection, Iterable, Sequence
+from functools import cache
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -49,6 +50,7 @@ def require_known(names: Iterable[str], known: Collection[str], what: str) -> No
         raise ValueError(f"unknown {what} {', '.join(unknown)}; choose from {', '.join(known)}")
 
 
+@cache
 def shown_value(name: str) -> Column:
     """A stored column as it is shown. ``duration_ms`` keeps its name but holds seconds."""
     stored = F.col(name)

@@ -24,12 +24,12 @@ def match_error_rate(posts: DataFrame, tracks: DataFrame, reviews: DataFrame) ->
     cleaned = clean_feed(posts.join(labels, "id_tweet", "left_semi")).drop("created_at")
     reviewed = materialize(cleaned.join(labels, "id_tweet"))
     matched = best_tracks(reviewed.drop("true_track"), build_index(tracks))
-    judged = reviewed.join(matched.select("id_tweet", "id_track"), "id_tweet", "left")
+    compared = reviewed.join(matched.select("id_tweet", "id_track"), "id_tweet", "left")
 
     chosen, label = F.col("id_track"), F.col("true_track")
     wrong = F.count_if(chosen != label)
     spurious = F.count_if(chosen.isNotNull() & label.isNull())
-    return judged.agg(
+    return compared.agg(
         F.count("*").alias("n_reviewed"),
         F.count_if(chosen == label).alias("n_correct"),
         wrong.alias("n_wrong"),

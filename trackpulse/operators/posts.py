@@ -1,5 +1,7 @@
 """Selecting and cleaning raw posts."""
 
+from functools import cache
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -47,16 +49,19 @@ def is_latin() -> Column:
     return ~has_non_latin_letter(strip_entities(F.col("text"), F.col("entities")))
 
 
-def clean_posts(posts: DataFrame, *carried: Column | str) -> DataFrame:
-    """id_tweet, the cleaned text_tweet and created_at as a time, one row out per row in."""
-    return posts.select(
-        "id_tweet",
+@cache
+def _cleaned_columns() -> tuple[Column, Column]:
+    return (
         clean_text(F.col("text"), F.col("entities")).alias("text_tweet"),
         parse_created_at(F.col("created_at")).alias("created_at"),
-        *carried,
     )
 
 
+def clean_posts(posts: DataFrame, *carried: Column | str) -> DataFrame:
+    """id_tweet, the cleaned text_tweet and created_at as a time, one row out per row in."""
+    return posts.select("id_tweet", *_cleaned_columns(), *carried)
+
+
 def clean_feed(posts: DataFrame, keep: Column | None = None) -> DataFrame:
     """The latest delivery of each post, cleaned, provided that it meets the condition ``keep``.
 

@@ -4,7 +4,7 @@ WITH cells AS (
         'artists_name') AS is_measure
     FROM (SELECT id_tweet, COLUMNS(* EXCLUDE (id_tweet))::VARCHAR FROM plays)
     UNPIVOT INCLUDE NULLS (cell FOR column_name IN (COLUMNS(* EXCLUDE (id_tweet))))
-), judged AS (
+), checked AS (
     SELECT *, is_measure AND count(cell) OVER (PARTITION BY id_tweet, is_measure) = 0 AS bare,
         CASE
             WHEN column_name = 'popularity' THEN number BETWEEN 0 AND 100
@@ -19,5 +19,5 @@ WITH cells AS (
 )
 SELECT DISTINCT id_tweet, if(bare, 'measures', column_name) AS column_name,
     if(NOT in_range, 'out_of_range', 'missing') AS problem
-FROM judged
+FROM checked
 WHERE coalesce(cell, '') = '' OR NOT in_range

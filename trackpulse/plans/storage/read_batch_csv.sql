@@ -14,7 +14,7 @@ WITH split AS (
         [CASE WHEN regexp_full_match(f, '[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?')
             AND isfinite(try_cast(f AS FLOAT)) THEN try_cast(f AS FLOAT) END FOR f IN fields] AS floats
     FROM split
-), judged AS (
+), checked AS (
     SELECT *, CASE
         WHEN NOT fits THEN 'field_count'
         WHEN id IS NULL THEN 'bad_id'
@@ -33,7 +33,7 @@ WITH split AS (
         floats[15] AS acousticness, floats[16] AS instrumentalness, floats[17] AS liveness,
         floats[18] AS valence, floats[19] AS tempo, ints[20] AS duration_ms,
         ints[21] AS time_signature, floats[22] AS mode
-    FROM judged
+    FROM checked
     WHERE problem IS NULL
 )
-SELECT * FROM (SELECT file_name, line_no, problem FROM judged) LEFT JOIN accepted USING (file_name, line_no)
+SELECT * FROM (SELECT file_name, line_no, problem FROM checked) LEFT JOIN accepted USING (file_name, line_no)

@@ -12,6 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 TUNED_SETTINGS = {
     # Split the partitions of hot join keys, even if a later step must then shuffle again.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64m",
     # Cut each group to its first k rows before the shuffle, for large k too.
     "spark.sql.optimizer.windowGroupLimitThreshold": "1000000",
     # Text costs much work per byte, so even a small shuffle is worth several cores.

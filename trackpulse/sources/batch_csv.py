@@ -53,7 +53,10 @@ def read_batch_csv(spark: SparkSession, location: str) -> DataFrame:
 
 
 def read_csv_lines(spark: SparkSession, location: str) -> DataFrame:
-    """The records of all ``.csv`` files under a location: file_name, line_no and csv_text."""
+    """The records of all ``.csv`` files under a location: file_name, line_no and csv_text.
+
+    A task holds one file in memory, so a large batch should come as many files.
+    """
     reader = spark.read.options(recursiveFileLookup="true", pathGlobFilter="*.csv")
     files = reader.text(location, wholetext=True)
     records = F.regexp_extract_all("value", F.lit(_RECORD), 1)

@@ -38,10 +38,6 @@ def _shards_in(folder: Folder) -> list[int]:
     return [int(name.removeprefix(prefix)) for name in folder.names() if name.startswith(prefix)]
 
 
-def _among(shards: Sequence[int]) -> Column:
-    return F.expr(f"{SHARD} in ({', '.join(map(str, shards))})" if shards else "false")
-
-
 class KeyedTable:
     """One row per key in ``<location>/rows``, which any Parquet reader can scan.
 
@@ -60,15 +56,15 @@ class KeyedTable:
             raise FileNotFoundError(f"there is no table at {location}")
         self.layout = Layout(**json.loads(folder.read_text(_LAYOUT)))
         self._key = list(self.layout.key)
-        self._rows = f"{location}/rows"
+        self._rows = folder.child("rows")
         self._journals = folder.child("journal")
 
     @classmethod
     def create(cls, spark: SparkSession, location: str, layout: Layout) -> "KeyedTable":
         """Set up an empty table. One that exists keeps its rows and its layout."""
         folder = Folder(spark, location)
+        folder.child("rows").make()
         if not folder.has(_LAYOUT):
-            folder.child("rows").make()
             folder.add_file(_LAYOUT, json.dumps(asdict(layout), indent=2))
         return cls(spark, location)
 
@@ -79,7 +75,7 @@ class KeyedTable:
 
     def shards(self) -> list[int]:
         """The shards that hold rows, lowest first."""
-        folders = [Folder(self.spark, self._rows), *self._unfinished_journals()]
+        folders = [self._rows, *self._unfinished_journals()]
         return sorted({shard for folder in folders for shard in _shards_in(folder)})
 
     def shards_of(self, rows: DataFrame) -> list[int]:
@@ -87,19 +83,23 @@ class KeyedTable:
         return sorted(shard for (shard,) in rows.select(self.shard).distinct().collect())
 
     def read(self, shards: Sequence[int] | None = None) -> DataFrame:
-        """Scan the table, or only the given shards."""
-        rows = self._scan(self._rows)
-        for journal in self._unfinished_journals():
-            settled = rows.where(~_among(_shards_in(journal)))
-            rows = settled.union(self._scan(journal.location))
-        if shards is not None:
-            rows = rows.where(_among(shards))
-        return rows.drop(SHARD)
+        """Scan the table, or only the given shards; then the others' files are not even listed."""
+        journals = self._unfinished_journals()
+        if shards is None and not journals:
+            return self._scan(self._rows).drop(SHARD)
+        latest = {
+            shard: f"{folder.location}/{SHARD}={shard}"
+            for folder in (self._rows, *journals)
+            for shard in _shards_in(folder)
+        }
+        wanted = latest.keys() if shards is None else latest.keys() & set(shards)
+        reader = self.spark.read.schema(self.layout.schema)
+        return reader.parquet(*[latest[shard] for shard in sorted(wanted)])
 
     def append(self, rows: DataFrame) -> None:
         """Add rows whose keys are distinct and not stored yet, without rewriting anything."""
         self._finish_journals()
-        self._writer(rows).mode("append").parquet(self._rows)
+        self._writer(rows).mode("append").parquet(self._rows.location)
 
     def insert_new(self, rows: DataFrame) -> None:
         """Add those of the rows, one per key, whose key is not stored. Stored rows stay."""
@@ -147,20 +147,22 @@ class KeyedTable:
     def clear(self) -> None:
         """Empty the table. Its layout stays."""
         self._finish_journals()
-        nothing = self._writer(self.spark.createDataFrame([], self.layout.schema).limit(0))
-        nothing.mode("overwrite").option("partitionOverwriteMode", "static").parquet(self._rows)
+        writer = self._writer(self.read(shards=[])).option("partitionOverwriteMode", "static")
+        writer.mode("overwrite").parquet(self._rows.location)
 
-    def _scan(self, location: str) -> DataFrame:
-        return self.spark.read.schema(f"{self.layout.schema}, {SHARD} bigint").parquet(location)
+    def _scan(self, folder: Folder) -> DataFrame:
+        reader = self.spark.read.schema(f"{self.layout.schema}, {SHARD} bigint")
+        return reader.parquet(folder.location)
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
-        declared = rows.to(StructType.fromDDL(self.layout.schema))
+        schema = StructType.fromDDL(self.layout.schema)
+        declared = rows.selectExpr(*[f"`{name}`" for name in schema.names]).to(schema)
         sharded = cluster_by(declared.withColumn(SHARD, self.shard), SHARD, self._key)
         return sharded.sortWithinPartitions(SHARD, *self._key).write.partitionBy(SHARD)
 
     def _copy_into_place(self, journal: Folder) -> None:
-        writer = self._scan(journal.location).write.partitionBy(SHARD).mode("overwrite")
-        writer.option("partitionOverwriteMode", "dynamic").parquet(self._rows)
+        writer = self._scan(journal).write.partitionBy(SHARD).mode("overwrite")
+        writer.option("partitionOverwriteMode", "dynamic").parquet(self._rows.location)
 
     def _unfinished_journals(self) -> list[Folder]:
         journals = [self._journals.child(name) for name in self._journals.names()]

@@ -1,6 +1,7 @@
 """Unpacking the landed JSON responses of the post, track search and audio feature services."""
 
 from dataclasses import dataclass
+from functools import cache
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -102,6 +103,7 @@ def read_posts(post_pages: DataFrame) -> DataFrame:
     return posts.where(F.col("id_tweet").isNotNull() & F.col("text").isNotNull())
 
 
+@cache
 def _query_text() -> Column:
     return url_parameter(F.col("answer.tracks.href"), "query").alias("query_text")
 
