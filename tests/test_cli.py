@@ -1,5 +1,7 @@
 """The command line, from landed responses to a page of the data view."""
 
+import shlex
+
 import pytest
 
 from tests import builders
@@ -8,11 +10,18 @@ from trackpulse.cli import main
 from trackpulse.sources.plays_table import scan_plays
 
 
-def test_ingest_export_load_reload_and_view(spark, tmp_path, capsys):
-    def run(command: str) -> str:
-        main([word.replace("@", f"{tmp_path}/") for word in command.split()])
+@pytest.fixture
+def run(spark, tmp_path, capsys):
+    """Run a command line, in which @ stands for the test's folder, and return what it prints."""
+
+    def run_command(command: str) -> str:
+        main([word.replace("@", f"{tmp_path}/") for word in shlex.split(command)])
         return capsys.readouterr().out
 
+    return run_command
+
+
+def test_ingest_export_load_reload_and_view(spark, tmp_path, run):
     land(
         tmp_path / "input",
         post_pages=[post_page(1, post(7, "#NowPlaying Red Sky"))],
@@ -36,6 +45,32 @@ def test_ingest_export_load_reload_and_view(spark, tmp_path, capsys):
     assert series == [("energy", "line", 75.0), ("valence", "bar", 62.5)]
 
 
+def test_import_then_stream_with_a_horizon(spark, tmp_path, run):
+    posts = [post(7, "#Listening Red Sky")] * 2
+    tables = {"posts": posts, "tracks": [track("T2", "Red Sky")], "track_features": []}
+    land(tmp_path / "in", plays=[builders.play(1)], **tables)
+    run("import --input @in --table @table")
+    locations = "--input @in --table @table --history @history --progress @progress"
+    run(f"stream {locations} --hashtag listening --horizon '1 hour'")
+    stored = scan_plays(spark, str(tmp_path / "table"))
+    assert rows_of(stored, "id_tweet", "id_track") == [(1, "T1"), (7, "T2")]
+
+
+def test_land_files_then_query(tmp_path, run):
+    (tmp_path / "pages.json").write_text(post_page(0, post(7, "#NowPlaying Red Sky"))["body"])
+    run("land posts --files @pages.json --input @input")
+    assert "Red Sky" in run("query pending_searches --input @input")
+
+
+def test_watching_a_table_that_is_a_single_file(data_root, run):
+    assert "2023-01-09" in run(f"watch quota --input {data_root}/sf0.001 --output @quota")
+
+
+def test_a_missing_table_is_reported_in_one_line(run):
+    with pytest.raises(SystemExit, match="there is no table"):
+        run("page --table @nothing")
+
+
 def test_an_unknown_sort_column_is_refused(capsys):
     with pytest.raises(SystemExit):
         main(["page", "--table", "anywhere", "--sort", "colour"])

@@ -8,7 +8,13 @@ import pytest
 from tests.builders import at, frame, play, rows_of
 from trackpulse.sources.files import Folder
 from trackpulse.sources.keyed_table import KeyedTable
-from trackpulse.sources.plays_table import create_plays, import_plays, scan_plays, shard_bits_for
+from trackpulse.sources.plays_table import (
+    create_plays,
+    import_plays,
+    lies_in_id_order,
+    scan_plays,
+    shard_bits_for,
+)
 
 
 @pytest.fixture
@@ -86,3 +92,12 @@ def test_denser_ids_get_narrower_shards(spark):
         return shard_bits_for(spark.range(0, 2**50, 2**50 // n_rows).toDF("id_tweet"))
 
     assert [bits(1_000), bits(30_000_000)] == [50, 48]
+
+
+@pytest.mark.parametrize("id_tweet, in_order", [("id", True), ("id * 7919 % 1000", False)])
+def test_plays_are_imported_whether_or_not_they_lie_in_order(spark, tmp_path, id_tweet, in_order):
+    ids = spark.range(0, 1_000, 1, max(spark.sparkContext.defaultParallelism, 4))
+    bare = ids.selectExpr(f"shiftleft({id_tweet}, 42) as id_tweet")
+    plays = bare.to(frame(spark, "plays", []).schema)
+    assert lies_in_id_order(plays) == in_order
+    assert rows_of(import_plays(plays, str(tmp_path)).read()) == rows_of(plays)

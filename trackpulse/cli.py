@@ -6,6 +6,7 @@ from collections.abc import Callable, Sequence
 from datetime import datetime
 from functools import partial
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from trackpulse.functions.entities import COLLECTED_TAG
@@ -19,8 +20,8 @@ from trackpulse.schemas import CHART_METRICS
 from trackpulse.session import build_session
 from trackpulse.sources.batch_csv import write_batch_csv
 from trackpulse.sources.history import read_history
-from trackpulse.sources.plays_table import WIDEST_SHARD_BITS, create_plays, scan_plays
-from trackpulse.sources.responses import read_tracks
+from trackpulse.sources.plays_table import WIDEST_SHARD_BITS, create_plays, import_plays, scan_plays
+from trackpulse.sources.responses import SERVICES, read_tracks
 from trackpulse.sources.service import Client, HttpGet
 from trackpulse.sources.tables import read_table
 from trackpulse.streaming import current_plays, windows
@@ -45,8 +46,12 @@ _WATCHES = {
         current_plays.read_standing,
     ),
 }
+_WATCHES_WITH_HORIZON = ("track-counts", "hashtag-trends", "track-bursts")
+
+_SERVICES = {service.name: service for service in SERVICES}
 
 _LOCATIONS = {
+    "files": "folder of files with one JSON response per line",
     "input": "folder of input tables, each named <table>.parquet",
     "table": "location of the stored table of plays",
     "history": "folder of archived batches",
@@ -62,11 +67,22 @@ def _create(spark: SparkSession, args: Arguments) -> DataFrame:
     return table_summary(create_plays(spark, args.table, args.reset, args.shard_bits).read())
 
 
+def _import(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Start the stored table from the input table of plays, and report what it holds."""
+    return table_summary(import_plays(read_table(spark, args.input, "plays"), args.table).read())
+
+
+def _land(spark: SparkSession, args: Arguments) -> None:
+    """Add a service's responses, saved as files of JSON lines, to the input tables."""
+    fetch.land_files(spark, args.files, args.input, _SERVICES[args.service])
+
+
 def _fetch(spark: SparkSession, args: Arguments) -> None:
     """Land new posts, and their track searches and measures, from the live services."""
 
     def client(url: str, variable: str) -> Client:
-        token = os.environ[variable]
+        if not (token := os.environ.get(variable)):
+            raise ValueError(f"set {variable} to a bearer token")
         return Client(url, HttpGet(lambda: token), args.requests_per_second)
 
     if args.posts_url:
@@ -111,13 +127,16 @@ def _stream(spark: SparkSession, args: Arguments) -> None:
     inputs = [read_table(spark, args.input, name) for name in ("tracks", "track_features")]
     catalog = prepare_catalog(*inputs, reused=True)
     locations = (args.table, args.history, args.progress)
-    options = (args.every, args.hashtag, args.url_prefix)
+    options = (args.every, args.hashtag, args.url_prefix, args.horizon)
     streams.stream_plays(spark, args.input, catalog, *locations, *options).awaitTermination()
 
 
 def _watch(spark: SparkSession, args: Arguments) -> DataFrame:
     """Keep a count, trend or chart current as input arrives."""
     start, read = _WATCHES[args.name]
+    if args.horizon:
+        data_table.require_known([args.name], _WATCHES_WITH_HORIZON, "watch with a horizon")
+        start = partial(start, horizon=args.horizon)
     start(spark, args.input, args.output, every=args.every).awaitTermination()
     return read(spark, args.output)
 
@@ -176,6 +195,9 @@ def _add_job_commands(add: Callable[..., argparse.ArgumentParser]) -> None:
     create.add_argument("--reset", action="store_true", help="empty a table that exists")
     create.add_argument("--shard-bits", type=int, default=WIDEST_SHARD_BITS)
 
+    add(_import, "input", "table")
+    add(_land, "files", "input").add_argument("service", choices=_SERVICES)
+
     fetching = add(_fetch, "input")
     fetching.add_argument("--posts-url", help="address of the search for recent posts")
     fetching.add_argument("--music-url", required=True, help="base address of the music service")
@@ -199,6 +221,7 @@ def _add_job_commands(add: Callable[..., argparse.ArgumentParser]) -> None:
         command.add_argument("--url-prefix", default=POST_URL_PREFIX)
     for command in (stream, watch):
         command.add_argument("--every", help='such as "30 minutes"; default: drain and stop')
+        command.add_argument("--horizon", help='how long state is kept, such as "7 days"')
 
     reload = add(_reload, "history", "table")
     reload.add_argument("--first", help="the lowest batch id to load")
@@ -250,7 +273,10 @@ def _parser() -> argparse.ArgumentParser:
 def main(argv: Sequence[str] | None = None) -> None:
     """Run one command, and print or save its result if it has one."""
     args = _parser().parse_args(argv)
-    result = args.run(build_session(master=args.master), args)
+    try:
+        result = args.run(build_session(master=args.master), args)
+    except (AnalysisException, FileNotFoundError, ValueError) as mistake:
+        raise SystemExit(f"trackpulse: {mistake}") from mistake
     if result is None:
         return
     if args.save:

@@ -1,6 +1,6 @@
-"""Landing responses from the live services, for the ingest run to pick up.
+"""Landing responses from the live services, or from files, for the ingest run to pick up.
 
-Each step asks only for what the landed tables still lack, so a rerun continues where it stopped.
+The services are asked only for what has not landed yet, so a rerun continues where it stopped.
 """
 
 from urllib.parse import urlencode
@@ -20,24 +20,36 @@ from trackpulse.operators.searches import (
 )
 from trackpulse.sources import responses
 from trackpulse.sources.files import Folder
-from trackpulse.sources.responses import FEATURES, POSTS, SEARCH, Service
+from trackpulse.sources.responses import FEATURES, POSTS, SEARCH, SERVICES, Service
 from trackpulse.sources.service import Client
 from trackpulse.sources.tables import read_table, table_location
 
 
 def _landed(spark: SparkSession, input_dir: str, service: Service) -> DataFrame:
-    Folder(spark, table_location(input_dir, service.table)).make()
+    """A service's responses so far. All three tables are set up, as a run reads them all."""
+    for each in SERVICES:
+        Folder(spark, table_location(input_dir, each.table)).make()
     return read_table(spark, input_dir, service.table)
 
 
-def _land(requests: DataFrame, client: Client, input_dir: str, service: Service) -> None:
-    """Append every response, failed ones too, under ids that go on rising with arrival."""
-    landed = _landed(requests.sparkSession, input_dir, service)
+def _land(arrivals: DataFrame, input_dir: str, service: Service) -> None:
+    """Append responses that are numbered from 1, under ids that go on from those landed."""
+    landed = _landed(arrivals.sparkSession, input_dir, service)
     last_id = landed.agg(F.max(service.id_column)).first()[0] or 0
-    numbered = with_position(client.fetch(requests), ["fetched_at"], "position")
-    arrived = numbered.withColumn(service.id_column, F.col("position") + last_id)
+    renumbered = arrivals.withColumn(service.id_column, F.col(service.id_column) + last_id)
     location = table_location(input_dir, service.table)
-    arrived.select(landed.columns).write.mode("append").parquet(location)
+    renumbered.select(landed.columns).write.mode("append").parquet(location)
+
+
+def _ask(requests: DataFrame, client: Client, input_dir: str, service: Service) -> None:
+    """Land the response to every request, failed attempts too."""
+    arrivals = with_position(client.fetch(requests), ["fetched_at"], service.id_column)
+    _land(arrivals, input_dir, service)
+
+
+def land_files(spark: SparkSession, files: str, input_dir: str, service: Service) -> None:
+    """Land responses that another collector saved as files with one JSON body per line."""
+    _land(responses.read_response_files(spark, files, service), input_dir, service)
 
 
 def poll_posts(
@@ -52,7 +64,7 @@ def poll_posts(
         **({} if since_id is None else {"since_id": since_id}),
     }
     request = spark.range(1).select(F.lit(f"?{urlencode(parameters)}").alias("path"))
-    _land(request, client, input_dir, POSTS)
+    _ask(request, client, input_dir, POSTS)
 
 
 def fetch_track_lookups(
@@ -66,11 +78,11 @@ def fetch_track_lookups(
         posts = clean_page_posts(responses.read_posts(_landed(spark, input_dir, POSTS)))
     searched = responses.read_searched_texts(_landed(spark, input_dir, SEARCH))
     search = F.concat(F.lit("/search?type=track&limit=1&query="), F.url_encode("text_tweet"))
-    _land(pending_searches(posts, searched).withColumn("path", search), client, input_dir, SEARCH)
+    _ask(pending_searches(posts, searched).withColumn("path", search), client, input_dir, SEARCH)
 
     found = first_hits(responses.read_tracks(_landed(spark, input_dir, SEARCH)))
     measured = responses.read_features(_landed(spark, input_dir, FEATURES))
     unmeasured = found.select("id_track").distinct().join(measured, "id_track", "left_anti")
     lookup = F.concat(F.lit("/audio-features?ids="), F.url_encode("ids"))
     lookups = request_lists(track_id_batches(unmeasured)).withColumn("path", lookup)
-    _land(lookups, client, input_dir, FEATURES)
+    _ask(lookups, client, input_dir, FEATURES)

@@ -12,7 +12,7 @@ from trackpulse.schemas import PLAY_COLUMNS
 from trackpulse.session import materialize, scratch_location
 from trackpulse.sources import batch_csv
 from trackpulse.sources.history import RECORDS, read_history
-from trackpulse.sources.plays_table import create_plays, scan_plays
+from trackpulse.sources.plays_table import create_plays, import_plays, scan_plays
 from trackpulse.sources.responses import read_tracks
 from trackpulse.sources.tables import read_table, table_location
 
@@ -25,9 +25,9 @@ def create_plays_table(spark: SparkSession, data_dir: str) -> DataFrame:
         summary = table_summary(scan_plays(spark, location))
         return materialize(summary.select(F.lit(stage).alias("stage"), "*"))
 
-    table = create_plays(spark, location)
+    create_plays(spark, location)
     created = scan("created")
-    table.append(read_table(spark, data_dir, "plays"))
+    import_plays(read_table(spark, data_dir, "plays"), location)
     loaded = scan("loaded")
     create_plays(spark, location)
     created_again = scan("created_again")

@@ -23,6 +23,9 @@ _DIALECT = {
     "timeZone": "UTC",
 }
 
+# The one column whose header differs from its name.
+_COLUMN, _HEADER = "text_tweet", "text"
+
 _QUOTED = r'"(?:[^"]++|"")*+"'
 _FIELD = rf'\G({_QUOTED}|[^,"][^,]*+|),'
 # A quote only opens a field at its start, so a stray or unclosed one spoils just its own line.
@@ -38,7 +41,7 @@ def csv_folder(location: str) -> str:
 
 def write_batch_csv(plays: DataFrame, location: str) -> None:
     """Write plays as CSV files with a header, in place of those written there before."""
-    records = plays.select(*PLAY_COLUMNS).withColumnRenamed("text_tweet", "text")
+    records = plays.select(*PLAY_COLUMNS).withColumnRenamed(_COLUMN, _HEADER)
     writer = records.write.options(**_DIALECT, emptyValue="", maxRecordsPerFile=RECORDS_PER_FILE)
     writer.mode("overwrite").csv(csv_folder(location))
 
@@ -48,8 +51,9 @@ def read_batch_csv(spark: SparkSession, location: str) -> DataFrame:
 
     For files of other origin use ``read_csv_lines`` and ``parse_batch_lines``.
     """
-    reader = spark.read.schema(PLAYS).options(**_DIALECT, multiLine="true", mode="FAILFAST")
-    return reader.csv(csv_folder(location))
+    reader = spark.read.options(**_DIALECT, multiLine="true", mode="FAILFAST")
+    records = reader.schema(PLAYS.replace(_COLUMN, _HEADER)).csv(csv_folder(location))
+    return records.withColumnRenamed(_HEADER, _COLUMN)
 
 
 def read_csv_lines(spark: SparkSession, location: str) -> DataFrame:

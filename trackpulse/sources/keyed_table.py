@@ -96,10 +96,13 @@ class KeyedTable:
         reader = self.spark.read.schema(self.layout.schema)
         return reader.parquet(*[latest[shard] for shard in sorted(wanted)])
 
-    def append(self, rows: DataFrame) -> None:
-        """Add rows whose keys are distinct and not stored yet, without rewriting anything."""
+    def append(self, rows: DataFrame, clustered: bool = False) -> None:
+        """Add rows whose keys are distinct and not stored yet, without rewriting anything.
+
+        Rows that are ``clustered``, so that each task holds few shards, are not shuffled.
+        """
         self._finish_journals()
-        self._writer(rows).mode("append").parquet(self._rows.location)
+        self._writer(rows, clustered).mode("append").parquet(self._rows.location)
 
     def insert_new(self, rows: DataFrame) -> None:
         """Add those of the rows, one per key, whose key is not stored. Stored rows stay."""
@@ -154,10 +157,12 @@ class KeyedTable:
         reader = self.spark.read.schema(f"{self.layout.schema}, {SHARD} bigint")
         return reader.parquet(folder.location)
 
-    def _writer(self, rows: DataFrame) -> DataFrameWriter:
+    def _writer(self, rows: DataFrame, clustered: bool = False) -> DataFrameWriter:
         schema = StructType.fromDDL(self.layout.schema)
         declared = rows.selectExpr(*[f"`{name}`" for name in schema.names]).to(schema)
-        sharded = cluster_by(declared.withColumn(SHARD, self.shard), SHARD, self._key)
+        sharded = declared.withColumn(SHARD, self.shard)
+        if not clustered:
+            sharded = cluster_by(sharded, SHARD, self._key)
         return sharded.sortWithinPartitions(SHARD, *self._key).write.partitionBy(SHARD)
 
     def _copy_into_place(self, journal: Folder) -> None:

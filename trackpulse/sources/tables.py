@@ -42,8 +42,10 @@ def read_table(spark: SparkSession, data_dir: str, name: str, costly: bool = Fal
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Follow an input table's folder as a stream of the files that land in it."""
-    return configure(spark).readStream.schema(TABLES[name]).parquet(table_location(data_dir, name))
+    """Follow an input table as a stream of the files that land in it."""
+    # As a pattern, the location may also be a single file, or a folder that is yet to appear.
+    pattern = table_location(data_dir, f"{{{name}}}")
+    return configure(spark).readStream.schema(TABLES[name]).parquet(pattern)
 
 
 def cluster_by(rows: DataFrame, partition: str, salt: Sequence[str]) -> DataFrame:

@@ -48,11 +48,13 @@ def stream_plays(
     every: str | None = None,
     hashtag: str = COLLECTED_TAG,
     url_prefix: str = POST_URL_PREFIX,
+    horizon: str | None = None,
 ) -> StreamingQuery:
     """Match arriving posts to the catalog, upsert the plays, and then archive each batch.
 
     A batch is archived under the time of its last arrival and its number in the stream, both
-    of which a replay keeps.
+    of which a replay keeps. A post's latest delivery wins, unless a ``horizon`` is given: then
+    repeats within it are dropped before they are matched.
     """
     plays = create_plays(spark, table)
 
@@ -64,7 +66,8 @@ def stream_plays(
             archive_batch(batch.drop("fetched_at"), history, f"{run_time}-{batch_no:08d}")
 
     tagged = filter_hashtag(stream_table(spark, input_dir, "posts"), hashtag)
-    return start_stream(clean_posts(tagged, "fetched_at"), load, progress, every)
+    posts = clean_posts(tagged, "fetched_at")
+    return start_stream(stream_dedupe(posts, horizon) if horizon else posts, load, progress, every)
 
 
 def stream_first_deliveries(
