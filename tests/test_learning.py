@@ -15,10 +15,6 @@ from trackpulse.plans.learning import queries
 from trackpulse.schemas import TABLES, UNIT_MEASURES
 
 AXES = list(UNIT_MEASURES)
-LABELS = """
-SELECT id_tweet, coalesce(first(id_track ORDER BY review_id DESC), '') AS true_track
-FROM match_reviews GROUP BY id_tweet
-"""
 
 
 @pytest.fixture(scope="module")
@@ -107,7 +103,7 @@ def test_the_ranker_makes_fewer_wrong_matches_than_the_plain_rule(spark, sample)
     among_candidates = learned.merge(candidates, on=["id_tweet", "id_track"])
     assert len(among_candidates) == learned["id_track"].count()
 
-    test = learned.query("split_name == 'test'").merge(run_sql(LABELS, sample).to_pandas())
+    test = learned.query("split_name == 'test'").merge(expected("current_labels", sample))
     by_rule = test[["id_tweet"]].merge(expected("match_catalog", sample), how="left")
 
     def quality(chosen: pd.Series) -> tuple[float, float]:

@@ -5,9 +5,10 @@ import os
 
 import pytest
 
-from tests.builders import at, frame, play, post, post_page, rows_of
+from tests.builders import at, frame, land, play, post, post_page, rows_of
 from trackpulse.schemas import PLAY_COLUMNS
 from trackpulse.sources import batch_csv, responses
+from trackpulse.sources.tables import read_table
 
 TRICKY_TEXTS = [" a ", " ", "a,b", '"', '""', '"a"', "a\\", '\\"', "\\N", "#", "\x00", "é🎵"]
 TRICKY_TEXTS += ["a\nb", "a\r\nb", "\r", ',"\n"', '"x' * 20_000]
@@ -97,3 +98,12 @@ def test_an_unclosed_quote_spoils_only_its_own_line(spark, tmp_path):
     (tmp_path / "batch.csv").write_bytes("\r\n".join(lines).encode())
     found = rows_of(batch_csv.read_csv_lines(spark, str(tmp_path)))
     assert found == [("batch.csv", no, line) for no, line in enumerate(lines, 1)]
+
+
+def test_a_table_with_one_row_group_is_dealt_out_to_all_cores(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("trackpulse.sources.tables.MIN_BYTES_TO_SPREAD", 0)
+    monkeypatch.setattr("pyspark.SparkContext.defaultParallelism", 5)
+    data_dir = land(tmp_path, posts=[post(no, "a") for no in range(200)])
+    posts = read_table(spark, data_dir, "posts")
+    assert rows_of(posts, "id_tweet") == [(no,) for no in range(200)]
+    assert posts.selectExpr("spark_partition_id()").distinct().count() == 5

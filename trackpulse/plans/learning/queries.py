@@ -18,7 +18,7 @@ def learn_match_ranker(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def classify_track_posts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The learned chance that each post names a track at all."""
-    posts = read_table(spark, data_dir, "posts", costly=True)
+    posts = read_table(spark, data_dir, "posts")
     return post_classifier.classify_track_posts(posts, read_table(spark, data_dir, "match_reviews"))
 
 

@@ -9,8 +9,8 @@ from trackpulse.schemas import TABLES
 from trackpulse.session import configure
 from trackpulse.sources.files import Folder
 
-# Tables whose rows cost far more to parse or tokenise than to move. Each starts with its key.
-_COSTLY_ROWS = {"post_pages", "search_pages", "feature_pages", "batch_lines", "tracks"}
+# Tables whose rows cost far more to parse or clean than to move. Each starts with its id.
+_COSTLY_ROWS = {"post_pages", "search_pages", "feature_pages", "batch_lines", "posts", "tracks"}
 
 # Less is not worth spreading, and more than this for each core keeps them all busy anyway.
 MIN_BYTES_TO_SPREAD = 2 << 20
