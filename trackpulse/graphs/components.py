@@ -6,6 +6,7 @@ leaders. Links inside a group vanish, so the graph shrinks by a constant factor
 pass, even on long chains (Boegeholz, Brand and Todor, ICDE 2020; Lacki et al., 2018).
 """
 
+import math
 from collections.abc import Iterator
 from itertools import islice
 
@@ -15,13 +16,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trackpulse.operators.joins import lookup_join
-from trackpulse.session import materialize, materialize_table, ship_with_tasks
+from trackpulse.session import materialize_table, ship_with_tasks
 
 ship_with_tasks(__name__)
 
 # How many Arrow batches of links a task holds in memory at once.
 BATCHES_PER_STEP = 100
 
+# The more links a task sees together, the fewer passes are needed.
+LINKS_PER_TASK = 1_000_000
+
 
 def lowest_connected(src: np.ndarray, dst: np.ndarray, n_nodes: int) -> np.ndarray:
     """For nodes numbered from 0, the lowest node that the given links connect each one to."""
@@ -54,7 +58,8 @@ def _offer_leaders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
 def _choose_leaders(links: DataFrame, seed: int) -> DataFrame:
     ranks = [F.xxhash64(F.lit(seed), end).alias(f"{end}_rank") for end in ("src", "dst")]
     ranked = links.select("src", "dst", *ranks)
-    offers = ranked.mapInArrow(_offer_leaders, "node string, leader string, rank bigint")
+    kind = links.schema["src"].dataType.simpleString()
+    offers = ranked.mapInArrow(_offer_leaders, f"node {kind}, leader {kind}, rank bigint")
     return offers.groupBy("node").agg(F.min_by("leader", "rank").alias("leader"))
 
 
@@ -70,19 +75,20 @@ def _distinct_links(links: DataFrame) -> DataFrame:
     return links.where("src != dst").select(*ordered).distinct()
 
 
-def connected_components(links: DataFrame) -> DataFrame:
-    """``node`` and ``component`` for each node that is linked to another. Nodes are strings.
+def connected_components(links: DataFrame, links_per_task: int = LINKS_PER_TASK) -> DataFrame:
+    """``node`` and ``component`` for each node, a string or a number, that is linked to another.
 
     A component is named after one of its nodes, but which one is not fixed.
     """
-    links = materialize(_distinct_links(links))
+    links = materialize_table(_distinct_links(links))
     passes = []
-    while not passes or not links.isEmpty():
-        passes.append(materialize_table(_choose_leaders(links, seed=len(passes))))
-        links = materialize(_contract(links, passes[-1]))
+    while n_links := links.count():
+        shares = links.coalesce(math.ceil(n_links / links_per_task))
+        passes.append(materialize_table(_choose_leaders(shares, seed=len(passes))))
+        links = materialize_table(_contract(links, passes[-1]))
 
     # From the smallest graph back to the largest, each node takes its leader's component.
-    components = passes.pop().toDF("node", "component")
+    components = (passes.pop() if passes else links).toDF("node", "component")
     for leaders in reversed(passes):
         known = lookup_join(leaders, components.toDF("leader", "component"), "leader", "left")
         components = known.select("node", F.coalesce("component", "leader").alias("component"))
