@@ -122,7 +122,7 @@ def _ranked_within_length(pieces: DataFrame) -> DataFrame:
     earlier = F.sum("count").over(Window.partitionBy("length").orderBy("salt")) - F.col("count")
     bases = salted.groupBy("length", "salt").count().withColumn("base", earlier)
     place = F.row_number().over(Window.partitionBy("length", "salt").orderBy("row")) - 1
-    numbered = salted.withColumn("place", place).join(bases, ["length", "salt"])
+    numbered = salted.withColumn("place", place).join(bases, ["length", "salt"], "left")
     return numbered.select("length", (F.col("base") + F.col("place")).alias("rank"), "row")
 
 
