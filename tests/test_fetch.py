@@ -1,15 +1,19 @@
 """Landing responses. The services are stand-ins made up for these tests; no network is used."""
 
 import io
+import json
 import urllib.error
 from itertools import pairwise
 from unittest.mock import patch
 from urllib.parse import parse_qs, urlsplit
 
+import pytest
+
 from tests import builders
-from tests.builders import post, post_page, rows_of, search_page, track
+from tests.builders import land, post, post_page, rows_of, search_page, track
 from trackpulse.jobs import fetch, ingest
-from trackpulse.sources.service import NO_ANSWER, Client, HttpGet, Reply
+from trackpulse.sources.responses import read_posts
+from trackpulse.sources.service import NO_ANSWER, Client, HttpGet, Reply, fetch_all
 from trackpulse.sources.tables import read_table
 
 
@@ -46,12 +50,49 @@ def test_fetching_lands_all_that_a_run_needs_and_asks_for_nothing_twice(spark, t
     assert rows_of(batch, "id_tweet", "id_track", "energy") == [(1, "T2", 0.75), (2, "T2", 0.75)]
 
 
+def test_all_waiting_posts_land_even_after_a_stop_between_pages(spark, tmp_path):
+    service = {"newest": 250, "requests_left": 2}
+
+    def get(url: str) -> Reply:
+        service["requests_left"] -= 1
+        if service["requests_left"] < 0:
+            return Reply(503, None)
+        asked = {name: value for name, (value,) in parse_qs(urlsplit(url).query).items()}
+        top, bottom = int(asked.get("next_token", service["newest"])), int(asked.get("since_id", 0))
+        ids = range(top, bottom, -1)
+        meta = {"next_token": str(ids[100])} if len(ids) > 100 else {}
+        data = [{"id": str(no), "text": "x"} for no in ids[:100]]
+        return Reply(200, json.dumps({"data": data, "meta": meta}))
+
+    client = Client("https://service.example", get, 1_000, attempts=1)
+    with pytest.raises(ConnectionError):
+        fetch.poll_posts(spark, str(tmp_path), client)
+    service.update(newest=370, requests_left=3)
+    fetch.poll_posts(spark, str(tmp_path), client, per_landing=1)
+    landed = read_posts(read_table(spark, str(tmp_path), "post_pages"))
+    assert rows_of(landed, "id_tweet") == [(no,) for no in range(1, 371)]
+
+
+def test_a_refused_token_ends_the_run_and_earlier_answers_stay(spark, tmp_path):
+    bodies = {text: search_page(0, text)["body"] for text in "abc"}
+
+    def get(url: str) -> Reply:
+        return Reply(200, bodies[url[-1]]) if url[-1] in bodies else Reply(401, None)
+
+    landing = land(tmp_path, post_pages=[post_page(1, *[post(*each) for each in enumerate("abcde")])])
+    with pytest.raises(PermissionError, match="renew"):
+        fetch.fetch_track_lookups(spark, landing, Client("", get, 1_000, 1), per_landing=3)
+    statuses = rows_of(read_table(spark, landing, "search_pages"), "status_code")
+    assert statuses == [(200,), (200,), (200,), (401,)]
+
+
 def test_requests_are_paced_and_only_passing_failures_are_retried(spark):
     def get(url: str) -> Reply:
         return Reply(int(url), None)
 
     client = Client("", get, requests_per_second=10, connections=1, attempts=3, first_backoff=0)
-    landed = rows_of(client.fetch(spark.createDataFrame([("503",), ("404",), ("200",)], ["path"])))
+    requests = spark.createDataFrame([("503",), ("404",), ("200",)], ["path"])
+    landed = rows_of(fetch_all(requests, client))
     assert sorted(status for _, status, _ in landed) == [200, 404, 503, 503, 503]
     pauses = [(later[0] - earlier[0]).total_seconds() for earlier, later in pairwise(landed)]
     assert sum(pauses) > 0.35

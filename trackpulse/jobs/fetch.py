@@ -3,6 +3,8 @@
 The services are asked only for what has not landed yet, so a rerun continues where it stopped.
 """
 
+import json
+from collections.abc import Iterator
 from urllib.parse import urlencode
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,12 +20,16 @@ from trackpulse.operators.searches import (
     request_lists,
     track_id_batches,
 )
+from trackpulse.session import materialize_table
 from trackpulse.sources import responses
 from trackpulse.sources.files import Folder
 from trackpulse.sources.responses import FEATURES, POSTS, SEARCH, SERVICES, Service
-from trackpulse.sources.service import Client
+from trackpulse.sources.service import ARRIVAL, UNAUTHORIZED, Client, Connection, fetch_all
 from trackpulse.sources.tables import read_table, table_location
 
+# Answers land after this many requests, which is the most that a stop can waste.
+REQUESTS_PER_LANDING = 1_000
+
 
 def _landed(spark: SparkSession, input_dir: str, service: Service) -> DataFrame:
     """A service's responses so far. All three tables are set up, as a run reads them all."""
@@ -41,10 +47,21 @@ def _land(arrivals: DataFrame, input_dir: str, service: Service) -> None:
     renumbered.select(landed.columns).write.mode("append").parquet(location)
 
 
-def _ask(requests: DataFrame, client: Client, input_dir: str, service: Service) -> None:
+def _refusal(service: Service) -> PermissionError:
+    return PermissionError(f"the token for {service.name} was refused; renew it and run again")
+
+
+def _ask(
+    requests: DataFrame, client: Client, input_dir: str, service: Service, per_landing: int
+) -> None:
     """Land the response to every request, failed attempts too."""
-    arrivals = with_position(client.fetch(requests), ["fetched_at"], service.id_column)
-    _land(arrivals, input_dir, service)
+    numbered = materialize_table(with_position(requests.select("path"), ["path"], "no"))
+    for first in range(1, numbered.count() + 1, per_landing):
+        share = numbered.where(F.col("no").between(first, first + per_landing - 1))
+        arrivals = fetch_all(share, client)
+        _land(with_position(arrivals, ["fetched_at"], service.id_column), input_dir, service)
+        if not arrivals.where(F.col("status_code") == UNAUTHORIZED).isEmpty():
+            raise _refusal(service)
 
 
 def land_files(spark: SparkSession, files: str, input_dir: str, service: Service) -> None:
@@ -52,23 +69,75 @@ def land_files(spark: SparkSession, files: str, input_dir: str, service: Service
     _land(responses.read_response_files(spark, files, service), input_dir, service)
 
 
+def _poll_position(pages: DataFrame) -> tuple[int | None, str | None]:
+    """The highest post id of all finished polls, and the token at which an unfinished one stopped."""
+    usable = responses.filter_valid_responses(pages, POSTS).select("page_id")
+    token = F.get_json_object("body", "$.meta.next_token").alias("token")
+    tokens = pages.select("page_id", token).join(usable, "page_id")
+    finished_at, next_token = tokens.agg(
+        F.max(F.when(F.isnull("token"), F.col("page_id"))), F.max_by("token", "page_id")
+    ).first()
+    finished = pages.where(F.col("page_id") <= F.lit(finished_at))
+    return last_seen_id(responses.read_posts(finished)), next_token
+
+
+def _poll(connection: Connection, parameters: dict, token: str | None) -> Iterator[tuple]:
+    """The attempts for one page after the other, as each names the next, down to the cursor."""
+    while True:
+        asked = {name: value for name, value in (parameters | {"next_token": token}).items() if value}
+        for arrival, status, body in connection.ask(f"?{urlencode(asked)}"):
+            yield arrival, status, body
+        if status == UNAUTHORIZED:
+            raise _refusal(POSTS)
+        if status != 200:
+            raise ConnectionError(f"the poll ended with status {status}; run again to continue it")
+        if not (token := (json.loads(body).get("meta") or {}).get("next_token")):
+            return
+
+
 def poll_posts(
-    spark: SparkSession, input_dir: str, client: Client, hashtag: str = COLLECTED_TAG
+    spark: SparkSession,
+    input_dir: str,
+    client: Client,
+    hashtag: str = COLLECTED_TAG,
+    per_landing: int = REQUESTS_PER_LANDING,
 ) -> None:
-    """Land one page with the newest tagged posts after those that have landed."""
-    since_id = last_seen_id(responses.read_posts(_landed(spark, input_dir, POSTS)))
+    """Land all tagged posts after those that have landed, newest first, page by page.
+
+    The cursor moves only with a poll's last page. A poll that stopped is finished first.
+    """
+    connection, held = Connection(client), []
+
+    def land_held() -> None:
+        numbered = [(number, *attempt) for number, attempt in enumerate(held, 1)]
+        held.clear()
+        _land(spark.createDataFrame(numbered, f"page_id bigint, {ARRIVAL}"), input_dir, POSTS)
+
+    since_id, token = _poll_position(_landed(spark, input_dir, POSTS))
     parameters = {
         "query": f"#{hashtag}",
         "max_results": POSTS_PER_POLL,
         "tweet.fields": "id,text,created_at,entities",
-        **({} if since_id is None else {"since_id": since_id}),
+        "since_id": since_id,
     }
-    request = spark.range(1).select(F.lit(f"?{urlencode(parameters)}").alias("path"))
-    _ask(request, client, input_dir, POSTS)
+    try:
+        for attempt in _poll(connection, parameters, token):
+            held.append(attempt)
+            if len(held) == per_landing:
+                land_held()
+    finally:
+        if held:
+            land_held()
+    if token:
+        poll_posts(spark, input_dir, client, hashtag, per_landing)
 
 
 def fetch_track_lookups(
-    spark: SparkSession, input_dir: str, client: Client, posts: DataFrame | None = None
+    spark: SparkSession,
+    input_dir: str,
+    client: Client,
+    posts: DataFrame | None = None,
+    per_landing: int = REQUESTS_PER_LANDING,
 ) -> None:
     """Search once for each unanswered text, then look up the measures that first hits lack.
 
@@ -78,11 +147,12 @@ def fetch_track_lookups(
         posts = clean_page_posts(responses.read_posts(_landed(spark, input_dir, POSTS)))
     searched = responses.read_searched_texts(_landed(spark, input_dir, SEARCH))
     search = F.concat(F.lit("/search?type=track&limit=1&query="), F.url_encode("text_tweet"))
-    _ask(pending_searches(posts, searched).withColumn("path", search), client, input_dir, SEARCH)
+    searches = pending_searches(posts, searched).withColumn("path", search)
+    _ask(searches, client, input_dir, SEARCH, per_landing)
 
     found = first_hits(responses.read_tracks(_landed(spark, input_dir, SEARCH)))
     measured = responses.read_features(_landed(spark, input_dir, FEATURES))
     unmeasured = found.select("id_track").distinct().join(measured, "id_track", "left_anti")
     lookup = F.concat(F.lit("/audio-features?ids="), F.url_encode("ids"))
     lookups = request_lists(track_id_batches(unmeasured)).withColumn("path", lookup)
-    _ask(lookups, client, input_dir, FEATURES)
+    _ask(lookups, client, input_dir, FEATURES, per_landing)

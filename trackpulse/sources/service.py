@@ -12,12 +12,14 @@ from typing import NamedTuple
 import pandas as pd
 from pyspark.sql import DataFrame
 
-from trackpulse.session import materialize, ship_with_tasks
+from trackpulse.session import materialize_table, ship_with_tasks
 
 ship_with_tasks(__name__)
 
 # The status that is landed when no HTTP answer came at all.
 NO_ANSWER = 599
+UNAUTHORIZED = 401
+ARRIVAL = "fetched_at timestamp, status_code int, body string"
 _WORTH_RETRYING = frozenset({429, 500, 502, 503, 504, NO_ANSWER})
 
 
@@ -61,29 +63,43 @@ class Client:
     attempts: int = 4
     first_backoff: float = 1.0
 
-    def fetch(self, requests: DataFrame) -> DataFrame:
-        """Ask for each row's ``path`` now: fetched_at, status_code and body of every attempt.
 
-        A task that is lost asks again, so requests must be safe to repeat.
-        """
-        spread = requests.select("path").repartition(self.connections)
-        schema = "fetched_at timestamp, status_code int, body string"
-        return materialize(spread.mapInPandas(self._ask_in_turn, schema))
+class Connection:
+    """Makes a client's requests one after the other, at one connection's share of the rate."""
 
-    def _ask_in_turn(self, batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        spacing = self.connections / self.requests_per_second
-        not_before = time.monotonic()
+    def __init__(self, client: Client):
+        self._client = client
+        self._not_before = time.monotonic()
+
+    def ask(self, path: str) -> Iterator[tuple[datetime, int, str | None]]:
+        """The arrival time, status and body of every attempt, until one is not worth retrying."""
+        client = self._client
+        for attempt in range(client.attempts):
+            time.sleep(max(0.0, self._not_before - time.monotonic()))
+            self._not_before = time.monotonic() + client.connections / client.requests_per_second
+            reply = client.get(client.base_url + path)
+            arrival = pd.Timestamp.now(UTC).floor("ms").to_pydatetime()
+            yield arrival, reply.status_code, reply.body
+            if reply.status_code not in _WORTH_RETRYING:
+                return
+            backoff = max(reply.retry_after, client.first_backoff * 2**attempt)
+            self._not_before = max(self._not_before, time.monotonic() + backoff)
+
+
+def fetch_all(requests: DataFrame, client: Client) -> DataFrame:
+    """Ask for each row's ``path`` now: fetched_at, status_code and body of every attempt.
+
+    A connection whose token is refused asks no more. A task that is lost asks again, so requests
+    must be safe to repeat.
+    """
+
+    def ask_in_turn(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        connection = Connection(client)
         for path in (path for batch in batches for path in batch["path"]):
-            for attempt in range(self.attempts):
-                time.sleep(max(0.0, not_before - time.monotonic()))
-                not_before = time.monotonic() + spacing
-                reply = self.get(self.base_url + path)
-                arrival = pd.Timestamp(datetime.now(UTC)).floor("ms")
-                yield pd.DataFrame(
-                    [(arrival, reply.status_code, reply.body)],
-                    columns=["fetched_at", "status_code", "body"],
-                )
-                if reply.status_code not in _WORTH_RETRYING:
-                    break
-                backoff = max(reply.retry_after, self.first_backoff * 2**attempt)
-                not_before = max(not_before, time.monotonic() + backoff)
+            attempts = list(connection.ask(path))
+            yield pd.DataFrame(attempts, columns=["fetched_at", "status_code", "body"])
+            if attempts[-1][1] == UNAUTHORIZED:
+                return
+
+    spread = requests.select("path").repartition(client.connections)
+    return materialize_table(spread.mapInPandas(ask_in_turn, ARRIVAL))
