@@ -6,13 +6,15 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.awkward import awkward_tables
-from tests.builders import features, frame, land, rows_of
+from tests.builders import features, frame, land, post, rows_of, track
 from tests.comparing import assert_same_rows, run_sql
 from trackpulse.learning import match_ranker, moods, neighbours, popularity, post_classifier, sound
+from trackpulse.operators.matching import scored_candidates
 from trackpulse.operators.posts import clean_feed
 from trackpulse.plans.expected import expected_sql
 from trackpulse.plans.learning import queries
 from trackpulse.schemas import TABLES, UNIT_MEASURES
+from trackpulse.sources.tables import read_table
 
 AXES = list(UNIT_MEASURES)
 
@@ -78,6 +80,31 @@ def test_each_of_few_distinct_points_gets_its_own_mood(spark, n_distinct):
     assert sorted(set(found)) == [(no, 0.0) for no in range(n_distinct)]
 
 
+def test_a_small_distant_mood_in_a_large_table_gets_its_own_cluster(spark):
+    crowded = [f"0.01 * rand({no}) + if(id % 7 = {no}, 0.3, 0)" for no in range(7)]
+    measures = [f"if(id < 3, 1, {value}) as {name}" for name, value in zip(AXES, crowded)]
+    rows = spark.range(60_000).selectExpr("string(id) as id_track", *measures)
+    found = moods.cluster_track_moods(rows.to(frame(spark, "track_features", []).schema))
+    assert rows_of(found.groupBy("mood_id").count(), "count") == [(3,), *[(8_571,)] * 7]
+
+
+def test_no_candidate_is_lost_to_the_ranker(spark, data_root):
+    data_dir = str(data_root / "sf0.01")
+    index, members = match_ranker.alike_groups(read_table(spark, data_dir, "tracks"))
+    met = scored_candidates(clean_feed(read_table(spark, data_dir, "posts")), index)
+    reached = met.select("id_tweet", "group_id").join(members, "group_id")
+    wanted = expected("delivery_candidates", data_dir).query("is_latest")
+    assert set(rows_of(reached, "id_tweet", "id_track")) == set(zip(wanted.id_tweet, wanted.id_track))
+
+
+def test_labels_decide_between_tracks_that_are_alike(spark):
+    tracks = [track("T1", "Red Sky", "Bo", popularity=90), track("T2", "Red Sky", "Bo")]
+    posts = clean_feed(frame(spark, "posts", [post(no, "Red Sky Bo") for no in (1, 2, 3)]))
+    reviews = frame(spark, "match_reviews", [{"review_id": 1, "id_tweet": 1, "id_track": "T2"}])
+    ranked = match_ranker.learn_match_ranker(posts, frame(spark, "tracks", tracks), reviews)
+    assert rows_of(ranked, "id_track") == [("T2",)] * 3
+
+
 def test_the_sound_map_equals_a_singular_value_decomposition(spark, sample):
     points = points_of(sample, list(sound.MAPPED_MEASURES)).sort_index()
     standard = ((points - points.mean()) / points.std()).to_numpy()

@@ -6,23 +6,60 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from trackpulse.learning.labels import split_labels, with_labels
-from trackpulse.operators.catalog_index import build_index
+from trackpulse.operators.catalog_index import (
+    ALIKE,
+    by_popularity,
+    index_entries,
+    track_words,
+    word_frequencies,
+)
+from trackpulse.operators.joins import lookup_join
 from trackpulse.operators.matching import by_score, scored_candidates
 from trackpulse.operators.ranking import first_per_group
-from trackpulse.session import materialize
+from trackpulse.session import materialize, materialize_table
 
 # Coefficients are rounded, so that the order in which tasks finish cannot change a result.
 _DECIMALS = 4
 
 
+def alike_groups(tracks: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """An index with one entry per group of tracks that are alike, and each ``group_id``'s tracks.
+
+    A post meets a group once however many covers it holds, and every candidate of the post is in
+    one of the groups that it meets.
+    """
+    words = track_words(tracks)
+    entries = index_entries(words, word_frequencies(words))
+    entries = materialize_table(entries.withColumn("group_id", F.md5(F.to_json(F.struct(*ALIKE)))))
+    sizes = entries.groupBy("group_id").agg(
+        F.count("*").alias("n_alike"), (F.min("head") == F.max("head")).alias("has_one_head")
+    )
+    # A post that meets one member under a rarer word must still meet the others here.
+    head = F.when(F.col("has_one_head"), F.col("head")).otherwise(F.slice("head", 1, 0))
+    index = first_per_group(entries, ["group_id"], by_popularity()).join(sizes, "group_id")
+    members = entries.select("group_id", "id_track", "popularity")
+    return materialize_table(index.withColumn("head", head)), members
+
+
+def _favourites(members: DataFrame, confirmed: DataFrame) -> DataFrame:
+    """Each group's most often confirmed track, or else its most popular, and its chance there."""
+    votes = confirmed.groupBy("group_id", "id_track").agg(F.count("*").alias("votes"))
+    voted = members.join(votes, ["group_id", "id_track"], "left").fillna(0, ["votes"])
+    # Before any label, the favourite has one vote, and its rivals half of one between them.
+    prior = F.when(F.count("*") > 1, 1.5).otherwise(1)
+    totals = voted.groupBy("group_id").agg((F.sum("votes") + prior).alias("total"))
+    best = first_per_group(voted, ["group_id"], [F.desc("votes"), *by_popularity()])
+    return best.join(totals, "group_id").withColumn("share", (F.col("votes") + 1) / F.col("total"))
+
+
 def _evidence() -> Column:
     """What speaks for a candidate, as an array of numbers of similar size."""
     of_post = Window.partitionBy("id_tweet").orderBy(*by_score())
     score, n_title = F.col("score"), F.size("title")
-    n_credits = F.size("head") + F.size("tail") - n_title
+    n_credits = F.size("frequencies") - n_title
     signs = {
         "title length": F.log(n_title),
-        "commonness of the rarest shared word": F.log(F.get("frequencies", F.size("head"))),
+        "commonness of the anchor": F.log(F.element_at("frequencies", -F.size("tail"))),
         "an artist is named": score > n_title,
         "share of artist words named": F.try_divide(score - n_title, n_credits),
         "there is no artist to name": n_credits == 0,
@@ -30,6 +67,7 @@ def _evidence() -> Column:
         "words left unexplained": F.log1p(F.size("words") - score),
         "first by the plain rule": F.row_number().over(of_post) == 1,
         "words behind the first": F.log1p(F.first(score).over(of_post) - score),
+        "tracks in the group": F.log("n_alike"),
     }
     return F.array(*[F.coalesce(sign.cast("double"), F.lit(0.0)) for sign in signs.values()])
 
@@ -55,20 +93,24 @@ def learn_match_ranker(
 ) -> DataFrame:
     """Each post's split_name, and its likeliest track with the confidence, or two nulls.
 
-    A logistic regression scores each pairing of a post and a candidate, learning from training
-    labels alone. Candidates that the post's words cannot tell apart, such as reissues, are
-    scored once, and the most popular stands for them.
+    A logistic regression scores each pairing of a post and a group of candidates that its words
+    cannot tell apart, such as reissues; the pairing is right if the label is in the group. Within
+    a group, the labels say which track is usually meant. Only training labels are used.
     """
     posts = materialize(cleaned.select("id_tweet", "text_tweet"))
-    candidates = materialize(
-        scored_candidates(posts, build_index(tracks)).select(
-            "id_tweet", "id_track", "popularity", "score", _evidence().alias("evidence")
-        )
-    )
-    training = candidates.join(split_labels(reviews).where("split_name = 'train'"), "id_tweet")
-    examples = materialize(training.selectExpr("evidence", "id_track <=> true_track as right"))
+    index, members = alike_groups(tracks)
+    pairings = scored_candidates(posts, index).withColumn("evidence", _evidence())
+    pairings = materialize(pairings.select("id_tweet", "group_id", "score", "evidence"))
+
+    labels = split_labels(reviews).where("split_name = 'train'")
+    training = pairings.join(labels.selectExpr("id_tweet", "true_track as id_track"), "id_tweet")
+    truths = members.selectExpr("group_id", "id_track", "true as right")
+    examples = lookup_join(training, truths, ["group_id", "id_track"], "left")
+    examples = materialize(examples.fillna(False, ["right"]))
 
-    scored = candidates.withColumn("confidence", _fit(examples))
+    confirmed = first_per_group(examples.where("right"), ["id_tweet"], [F.desc("score")])
+    candidates = lookup_join(pairings, _favourites(members, confirmed), "group_id")
+    scored = candidates.withColumn("confidence", _fit(examples) * F.col("share"))
     likely = scored.where(F.col("confidence") >= min_confidence)
     chosen = first_per_group(likely, ["id_tweet"], [F.desc("confidence"), *by_score()])
     return (

@@ -1,11 +1,15 @@
 """Grouping tracks into moods by k-means over their unit measures.
 
-A single run of k-means can settle on a poor grouping, and every restart over all tracks costs
-many scans. So the restarts run on a sample of fixed size and only provide the starting centres,
-which Spark then refines over all tracks.
+Seeding by k-means|| (Bahmani et al., 2012) draws points by their distance from the centres so far,
+over all tracks, so even a small mood is found if it lies apart. Of several runs, that with the
+lowest cost over all tracks is kept.
 """
 
+from concurrent.futures import ThreadPoolExecutor
+
 import numpy as np
+from pyspark.ml.clustering import KMeans
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -13,38 +17,18 @@ from trackpulse.learning.sound import sound_points
 from trackpulse.schemas import UNIT_MEASURES
 from trackpulse.session import materialize
 
-SAMPLE_SIZE = 4_000
-RESTARTS = 10
-SAMPLE_STEPS = 20
-
+RESTARTS = 5
 
-def _squared_gaps(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
-    return ((points[:, None] - centres) ** 2).sum(axis=2)
 
+def _best_run(points: DataFrame, k: int, seed: int, tolerance: float, max_steps: int) -> np.ndarray:
+    vectors = points.select(array_to_vector(F.array(*UNIT_MEASURES)).alias("features"))
 
-def _fit_sample(sample: np.ndarray, k: int, random: np.random.Generator) -> np.ndarray:
-    """Centres by k-means++ (Arthur and Vassilvitskii, 2007), each nearest to some point."""
-    centres = sample[[random.integers(len(sample))]]
-    while len(centres) < k and (gaps := _squared_gaps(sample, centres).min(axis=1)).any():
-        centres = np.vstack([centres, random.choice(sample, p=gaps / gaps.sum())])
-    nearest = _squared_gaps(sample, centres).argmin(axis=1)
-    for _ in range(SAMPLE_STEPS):
-        means = np.array([sample[nearest == no].mean(axis=0) for no in range(len(centres))])
-        nearest = _squared_gaps(sample, means).argmin(axis=1)
-        if len(set(nearest)) < len(centres) or np.array_equal(means, centres):
-            break
-        centres = means
-    return centres
+    def run(restart: int) -> tuple[float, list]:
+        model = KMeans(k=k, seed=seed + restart, tol=tolerance, maxIter=max_steps).fit(vectors)
+        return model.summary.trainingCost, np.array(model.clusterCenters()).tolist()
 
-
-def _starting_centres(points: DataFrame, k: int, seed: int) -> np.ndarray:
-    distinct = points.select(*UNIT_MEASURES).distinct()
-    sample = np.array(distinct.orderBy(F.xxhash64(F.lit(seed), *UNIT_MEASURES)).take(SAMPLE_SIZE))
-    if not len(sample):
-        return sample
-    random = np.random.default_rng(seed)
-    tries = [_fit_sample(sample, k, random) for _ in range(RESTARTS)]
-    return min(tries, key=lambda centres: _squared_gaps(sample, centres).min(axis=1).sum())
+    with ThreadPoolExecutor() as pool:
+        return np.array(min(pool.map(run, range(RESTARTS)))[1])
 
 
 def _squared_distances(centres: np.ndarray) -> Column:
@@ -68,23 +52,26 @@ def cluster_track_moods(
     k: int = 8,
     seed: int = 0,
     tolerance: float = 1e-3,
-    max_steps: int = 50,
+    max_steps: int = 300,
 ) -> DataFrame:
     """Each track's mood_id, from 0, and its distance to the mean of the tracks in that mood.
 
-    Refining ends when no centre moves by more than ``tolerance``, or a mood would run empty.
+    The result is settled: no centre is further than ``tolerance`` from its mood's mean, and a mood
+    is empty only if there are fewer distinct points. If that is not reached, the job fails.
     """
     points = materialize(sound_points(track_features))
-    centres = _starting_centres(points, k, seed)
-    if not len(centres):
+    if points.isEmpty():
         return points.selectExpr("id_track", "0 as mood_id", "0D as distance")
-    means = _means(_assign(points, centres))
+    centres = _best_run(points, k, seed, tolerance, max_steps)
+    n_moods = points.select(*UNIT_MEASURES).distinct().limit(k).count()
     for _ in range(max_steps):
-        if np.linalg.norm(means - centres, axis=1).max() <= tolerance:
-            break
-        moved = _means(_assign(points, means))
-        if len(moved) < len(means):
-            break
-        centres, means = means, moved
-    distance = F.sqrt(F.get(_squared_distances(means), "mood_id"))
-    return _assign(points, centres).select("id_track", "mood_id", distance.alias("distance"))
+        assigned = _assign(points, centres)
+        means = _means(assigned)
+        if len(means) < n_moods:
+            by_remoteness = _assign(points, means).orderBy(F.array_min("gaps").desc(), "id_track")
+            means = np.vstack([means, by_remoteness.select(*UNIT_MEASURES).first()])
+        elif len(centres) == n_moods and np.linalg.norm(means - centres, axis=1).max() <= tolerance:
+            distance = F.sqrt(F.get(_squared_distances(means), "mood_id"))
+            return assigned.select("id_track", "mood_id", distance.alias("distance"))
+        centres = means
+    raise RuntimeError(f"the moods did not settle to within {tolerance}")

@@ -21,9 +21,6 @@ from trackpulse.session import materialize, ship_with_tasks
 ship_with_tasks(__name__)
 
 TRACKS_PER_CELL = 10_000
-SAMPLES_PER_CELL = 16
-# The cuts come from a sample of at most about this size. Beyond a billion tracks, cells grow.
-MAX_SAMPLE = 2_000_000
 # Inside a task a cell is cut again in the same way, into leaves that are compared in full.
 TRACKS_PER_LEAF = 256
 
@@ -40,9 +37,9 @@ class Cells:
     child: np.ndarray
 
     @classmethod
-    def from_sample(cls, sample: np.ndarray, per_cell: float) -> "Cells":
-        """Halve the sample along its widest axis until ``per_cell`` points are left together."""
-        parts, nodes = [sample], []
+    def from_points(cls, points: np.ndarray, per_cell: int) -> "Cells":
+        """Halve the points along their widest axis until ``per_cell`` are left together."""
+        parts, nodes = [points], []
         for part in parts:
             if len(part) <= per_cell or not np.ptp(part, axis=0).any():
                 nodes.append((0, 0.0, -1))
@@ -85,7 +82,7 @@ def _nearest_pairs(
     """
     residents = residents.sort_values("id_track")
     here, there = seekers[_AXES].to_numpy(), residents[_AXES].to_numpy()
-    leaves = Cells.from_sample(there, TRACKS_PER_LEAF)
+    leaves = Cells.from_points(there, TRACKS_PER_LEAF)
     members = _by_cell(*leaves.near(there, np.zeros(len(there))))
 
     chosen, distances = np.zeros((len(here), k), int), np.full((len(here), k), np.inf)
@@ -108,17 +105,39 @@ def _nearest_pairs(
     return pd.DataFrame(pairs, index=row)
 
 
-def _search(points: DataFrame, k: int, tracks_per_cell: int) -> DataFrame:
-    """Pairs of points that include every point's ``k`` nearest, itself among them."""
-    n_points = max(points.count(), 1)
-    share = min(1.0, SAMPLES_PER_CELL / tracks_per_cell, MAX_SAMPLE / n_points)
-    sample = points.sample(share, seed=0).select(*_AXES).toArrow().to_pandas().to_numpy()
-    cells = Cells.from_sample(sample, SAMPLES_PER_CELL)
-
+def _housed(points: DataFrame, cells: Cells) -> DataFrame:
     @F.pandas_udf("bigint")
     def home_cell(place: pd.DataFrame) -> pd.Series:
         return pd.Series(cells.near(place.to_numpy(), np.zeros(len(place)))[1])
 
+    return points.withColumn("cell", home_cell(F.struct(*_AXES)))
+
+
+def _cut_cells(points: DataFrame, tracks_per_cell: int) -> Cells:
+    """Halve every cell that is too full, in one pass per level. Only the cuts are collected."""
+    options = [
+        f"""struct(max({name}) > min({name}) as can_cut, var_pop({name}) as spread, {axis} as axis,
+            coalesce(nullif(approx_percentile({name}, 0.5, 100), max({name})), min({name})) as cut)"""
+        for axis, name in enumerate(_AXES)
+    ]
+    widest = F.expr(f"greatest({', '.join(options)}) as widest")
+    leaf = (0, 0.0, -1)
+    nodes = [leaf]
+    while True:
+        cells = Cells(*map(np.array, zip(*nodes)))
+        sizes = _housed(points, cells).groupBy("cell").agg(F.count("*").alias("n_tracks"), widest)
+        crowded = sizes.where((F.col("n_tracks") > tracks_per_cell) & F.col("widest.can_cut"))
+        if not (cuts := sorted(crowded.select("cell", "widest.axis", "widest.cut").collect())):
+            return cells
+        for cell, axis, cut in cuts:
+            nodes[cell] = (axis, cut, len(nodes))
+            nodes += [leaf, leaf]
+
+
+def _search(points: DataFrame, k: int, tracks_per_cell: int) -> DataFrame:
+    """Pairs of points that include every point's ``k`` nearest, itself among them."""
+    cells = _cut_cells(points, tracks_per_cell)
+
     def search_home(residents: pd.DataFrame) -> pd.DataFrame:
         # The first search sees each track's own leaf, and gives the radius for the second.
         radii = np.zeros(len(residents))
@@ -136,7 +155,7 @@ def _search(points: DataFrame, k: int, tracks_per_cell: int) -> DataFrame:
         pairs = _nearest_pairs(visitors, residents, k, radii)
         return pairs[pairs["distance"].to_numpy() < radii[pairs.index]]
 
-    housed = points.withColumn("cell", home_cell(F.struct(*_AXES)))
+    housed = _housed(points, cells)
     outcome = f"{_PAIRS}, cell bigint, radius double, {', '.join(f'{a} double' for a in _AXES)}"
     at_home = materialize(housed.groupBy("cell").applyInPandas(search_home, outcome))
     visits = at_home.where("cell >= 0").select("cell", "id_track", "radius", *_AXES)
