@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 
 from tests.builders import frame, post, rows_of, track
+from trackpulse.graphs.communities import find_communities
 from trackpulse.graphs.components import connected_components
 from trackpulse.operators.artist_network import artist_components, artist_influence
 from trackpulse.operators.hashtags import hashtag_communities
@@ -25,7 +26,8 @@ def test_long_chains_and_stars_scattered_over_tasks(spark, many_partitions):
     chain, star = [f"c{no}" for no in range(600)], [f"s{no}" for no in range(300)]
     links = [*zip(chain, chain[1:]), *[(leaf, star[0]) for leaf in star], ("", "x"), ("y", "y")]
     random.Random(0).shuffle(links)
-    found = connected_components(spark.createDataFrame(links * 2, "src string, dst string"))
+    scattered = spark.createDataFrame(links * 2, "src string, dst string")
+    found = connected_components(scattered, links_per_task=100)
     assert groups_of(rows_of(found)) == [["", "x"], sorted(chain), sorted(star)]
 
 
@@ -64,6 +66,36 @@ def test_a_huge_ensemble_is_not_paired_up(spark):
     assert rows_of(circles) == [("A0", 50_001, *each) for each in wanted]
 
 
+def test_two_huge_ensembles_that_overlap_are_not_paired_up(spark):
+    line_ups = [range(50_000), range(10_000, 60_000), [0, 1, 59_999]]
+    tracks = [track(f"T{no}", "Anthem", *map(str, each)) for no, each in enumerate(line_ups)]
+    circles = artist_components(frame(spark, "tracks", tracks)).groupBy("n_partners").count()
+    assert rows_of(circles) == [(49_999, 19_997), (50_000, 2), (50_001, 1), (59_999, 40_000)]
+
+
+def test_communities_are_settled_and_as_good_as_a_greedy_merge(spark):
+    chance, size = np.random.default_rng(0), 60
+    planted = np.arange(size) // 12
+    odds = np.where(planted[:, None] == planted, 0.3, 0.04)
+    upper = np.triu((chance.random((size, size)) < odds) * chance.integers(1, 4, (size, size)), 1)
+    weights = (upper + upper.T) / (2 * upper.sum())
+    surplus = weights - np.outer(weights.sum(axis=0), weights.sum(axis=0))
+
+    def between(labels: np.ndarray) -> np.ndarray:
+        return np.eye(size)[labels].T @ surplus @ np.eye(size)[labels]
+
+    greedy = np.arange(size)
+    while (gains := np.triu(between(greedy), 1)).max() > 1e-9:
+        kept, merged = np.unravel_index(gains.argmax(), gains.shape)
+        greedy[greedy == merged] = kept
+
+    pairs = [(src, dst, int(upper[src, dst])) for src, dst in np.argwhere(upper).tolist()]
+    found = dict(find_communities(spark.createDataFrame(pairs, ["src", "dst", "weight"])).collect())
+    labels = np.array([found.get(node, node) for node in range(size)])
+    assert np.triu(between(labels), 1).max() <= 1e-7
+    assert between(labels).trace() >= between(greedy).trace() - 1e-9
+
+
 def test_every_pair_of_a_long_list_comes_once(spark):
     lists = [(list(range(201)),), ([7],), ([],), (None,)]
     pairs = listed_pairs(spark.createDataFrame(lists, "ids array<int>"), "ids", "a", "b")

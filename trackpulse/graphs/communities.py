@@ -1,74 +1,117 @@
-"""Communities by label propagation that raises modularity (Barber and Clark, 2009)."""
+"""Communities of high modularity, by moving nodes and merging communities in turn.
 
-from pyspark.sql import Column, DataFrame
+This is the scheme of Blondel et al. (2008), with all nodes choosing at once. Moves that are good
+alone can be bad together, so a step counts only if modularity rises; otherwise fewer nodes try.
+"""
+
+from itertools import count
+from typing import NamedTuple
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trackpulse.operators.joins import lookup_join
-from trackpulse.operators.ranking import first_per_group
 from trackpulse.session import materialize_table
 
+_LOTS = 1 << 40
 
-def _both_ways(pairs: DataFrame) -> DataFrame:
-    directions = "array(struct(src, dst), struct(dst as src, src as dst))"
-    return pairs.selectExpr(f"inline({directions})", "weight")
 
+class _Outlook(NamedTuple):
+    """A grouping with each node's ``wish``, and the node that would gain most by following it."""
+
+    members: DataFrame
+    modularity: float
+    n_restless: int
+    keenest: object
 
-def _wishes(links: DataFrame, members: DataFrame, total: float, resolution: float) -> DataFrame:
-    """For each node, the community in which it adds most to modularity. Ties keep it in place.
 
-    A link of weight zero from each node to itself makes its own community a candidate.
+def _outlook(links: DataFrame, members: DataFrame, total: float, resolution: float) -> _Outlook:
+    """Find for each node the community in which it adds most to modularity. Ties keep it in place.
+
+    Every node has a link to itself, if only of weight zero, so its own community is a candidate.
     """
     labels = members.selectExpr("node as dst", "community as wish")
     pulls = (
         lookup_join(links, labels, "dst")
         .groupBy(F.col("src").alias("node"), "wish")
-        .agg(F.sum("weight").alias("pull"))
+        .agg(F.expr("sum(if(src = dst, 0, weight)) as pull"), F.sum("weight").alias("linked"))
     )
     volumes = members.groupBy("community").sum("strength").toDF("wish", "volume")
     options = lookup_join(lookup_join(pulls, volumes, "wish"), members, "node")
 
     stays = F.col("wish") == F.col("community")
-    others = F.col("volume") - F.when(stays, F.col("strength")).otherwise(0)
-    gain = F.col("pull") - resolution * F.col("strength") * (others / total)
-    return first_per_group(options, ["node"], [gain.desc(), stays.desc(), "wish"])
+    by_chance = resolution * F.col("strength") / total
+    gain = F.col("pull") - by_chance * (F.col("volume") - stays.cast("int") * F.col("strength"))
+    judged = options.groupBy("node", "strength", "community").agg(
+        F.max(F.struct(gain.alias("gain"), stays, "wish")).alias("best"),
+        F.max(F.when(stays, gain)).alias("own_gain"),
+        F.max(F.when(stays, F.col("linked") - by_chance * F.col("volume"))).alias("surplus"),
+    )
+    judged = materialize_table(judged.selectExpr("*", "best.wish", "best.gain - own_gain as rise"))
+    surplus, n_restless, keenest = judged.selectExpr(
+        "sum(surplus)", "count_if(wish != community)", "max_by(node, struct(rise, node))"
+    ).first()
+    return _Outlook(judged, surplus / total, n_restless, keenest)
+
+
+def _settle(
+    links: DataFrame, members: DataFrame, total: float, resolution: float, min_rise: float
+) -> tuple[DataFrame, bool]:
+    """Move nodes until no single move raises modularity. Also tells whether any has moved."""
+    first = state = _outlook(links, members, total, resolution)
+    share = 1.0
+    for step in count():
+        if not state.n_restless:
+            break
+        # Two nodes that want each other's place would only swap, so one direction is favoured.
+        forwards = F.xxhash64("wish", F.lit(step)) > F.xxhash64("community", F.lit(step))
+        lot = F.pmod(F.xxhash64("node", F.lit(step)), F.lit(_LOTS)) / _LOTS
+        drawn = lot < F.when(forwards, share).otherwise(share / 2)
+        moves = drawn | (F.col("node") == F.lit(state.keenest))
+        community = F.when(moves, F.col("wish")).otherwise(F.col("community")).alias("community")
+        moved = state.members.select("node", "strength", community)
+        trial = _outlook(links, moved, total, resolution)
+        if trial.modularity > state.modularity + min_rise:
+            state, share = trial, min(1.0, 2 * max(share, 1 / state.n_restless))
+        elif share:
+            share = share / 4 if share * state.n_restless > 4 else 0.0
+        else:
+            break
+    return state.members.select("node", "strength", "community"), state is not first
+
+
+def _singletons(links: DataFrame) -> DataFrame:
+    nodes = links.groupBy(F.col("src").alias("node")).agg(F.sum("weight").alias("strength"))
+    return materialize_table(nodes.withColumn("community", F.col("node")))
 
 
-def _may_move(step: int) -> Column:
-    """All nodes choose at once, so two could swap places for ever unless some hold still."""
-    if step == 0:
-        return F.expr("volume > strength or (volume = strength and wish < community)")
-    return F.pmod(F.xxhash64("node", F.lit(step)), F.lit(4)) > 0
+def _between_communities(links: DataFrame, members: DataFrame) -> DataFrame:
+    for end in ("src", "dst"):
+        joined = lookup_join(links, members.selectExpr(f"node as {end}", "community"), end)
+        links = joined.withColumn(end, F.col("community")).drop("community")
+    return materialize_table(links.groupBy("src", "dst").agg(F.sum("weight").alias("weight")))
 
 
-def find_communities(
-    pairs: DataFrame, resolution: float = 1.0, tolerance: float = 0.01, max_steps: int = 20
-) -> DataFrame:
+def find_communities(pairs: DataFrame, resolution: float = 1.0, min_rise: float = 1e-7) -> DataFrame:
     """``node`` and ``community`` for each node of the undirected pairs ``(src, dst, weight)``.
 
-    The search ends once the nodes that still want to move hold no more than the share
-    ``tolerance`` of all weight. A higher ``resolution`` gives smaller communities. The result
-    does not depend on how the rows are partitioned.
+    The search ends when neither moving a node nor merging two communities raises modularity by
+    more than ``min_rise``. A higher ``resolution`` gives smaller communities. With whole weights,
+    the result does not depend on how the rows are partitioned.
     """
-    links = materialize_table(_both_ways(pairs))
-    members = links.groupBy(F.col("src").alias("node")).agg(F.sum("weight").alias("strength"))
-    members = materialize_table(members.withColumn("community", F.col("node")))
-    total = _strength_of(members)
+    directions = "array(struct(src, dst), struct(dst as src, src as dst))"
+    links = materialize_table(pairs.selectExpr(f"inline({directions})", "weight"))
+    members = _singletons(links)
+    total = members.agg(F.sum("strength")).first()[0]
     links = links.union(members.selectExpr("node", "node", "0"))
 
-    wish, community = F.col("wish"), F.col("community")
-    for step in range(max_steps):
-        members = materialize_table(
-            _wishes(links, members, total or 1, resolution).select(
-                "node",
-                "strength",
-                F.when(_may_move(step), wish).otherwise(community).alias("community"),
-                (wish != community).alias("restless"),
-            )
-        )
-        if _strength_of(members.where("restless")) <= tolerance * total:
+    while total:
+        members, _ = _settle(links, members, total, resolution, min_rise)
+        coarse = _between_communities(links, members)
+        merges, has_merged = _settle(coarse, _singletons(coarse), total, resolution, min_rise)
+        if not has_merged:
             break
+        targets = merges.select("node", "community").toDF("community", "target")
+        merged = lookup_join(members, targets, "community")
+        members = materialize_table(merged.selectExpr("node", "strength", "target as community"))
     return members.select("node", "community")
-
-
-def _strength_of(members: DataFrame) -> float:
-    return members.agg(F.sum("strength")).first()[0] or 0

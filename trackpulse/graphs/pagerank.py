@@ -18,15 +18,13 @@ STEPS_PER_CHECKPOINT = 5
 MAX_CHECKPOINTS = 200
 
 
-def _step(state: DataFrame, seats: DataFrame, has_hubs: bool, damping: float) -> DataFrame:
+def _step(state: DataFrame, seats: DataFrame, damping: float) -> DataFrame:
     """One step of Chebyshev's semi-iterative method (Golub and Varga, 1961).
 
     Its momentum is a column rather than a constant, so that all steps share their compiled code.
-    Without hubs the state stays partitioned as the last step left it, which saves a shuffle.
     """
-    if has_hubs:
-        state = state.selectExpr("*", "explode(sequence(0L, n_keys - 1)) as key_no")
-    seated = seats.join(state.hint("shuffle_hash"), ["no", "key_no"] if has_hubs else "no")
+    dealt = state.selectExpr("*", "explode(sequence(0L, n_keys - 1)) as key_no")
+    seated = seats.join(dealt.hint("shuffle_hash"), ["no", "key_no"])
     pooled = seated.selectExpr("*", "sum(score * share) over (partition by group_id) as pool")
     carried = ("n_keys", "score", "previous", "momentum")
     gathered = pooled.groupBy("no").agg(
@@ -64,12 +62,11 @@ def pagerank(members: DataFrame, damping: float = 0.85, tolerance: float = 1e-9)
             "weight / strength as share",
         )
     )
-    has_hubs = not nodes.where("n_keys > 1").isEmpty()
 
     state = nodes.selectExpr("no", "n_keys", "1D score", "1D previous", "double(null) momentum")
     for _ in range(MAX_CHECKPOINTS):
         for _ in range(STEPS_PER_CHECKPOINT):
-            state = _step(state, seats, has_hubs, damping)
+            state = _step(state, seats, damping)
         state = materialize(state)
         if state.where(F.col("residual") > tolerance).isEmpty():
             return nodes.join(state, "no").select("node", "score")

@@ -10,6 +10,9 @@ from trackpulse.operators.joins import listed_pairs, lookup_join
 from trackpulse.operators.tracks import with_play_counts
 from trackpulse.session import materialize, materialize_table
 
+# Partners are listed one by one only in line-ups up to this size, and otherwise counted in bulk.
+MAX_LISTED_LINE_UP = 32
+
 
 def _credits(tracks: DataFrame) -> DataFrame:
     """One row per artist and distinct line-up, with its size, first artist and number of tracks."""
@@ -31,25 +34,32 @@ def _credits(tracks: DataFrame) -> DataFrame:
 def _partner_counts(credits: DataFrame) -> DataFrame:
     """Each artist's number of distinct partners.
 
-    An artist's largest line-up counts by its size. Only the other line-ups are searched for
-    further partners, so the members of a huge ensemble are not paired with each other.
+    Artists with the same set of large line-ups, their ``ensembles``, meet the same people there.
+    These are counted once per set, so the members of a large line-up are never paired. Small
+    line-ups add the partners with whom an artist shares no ensemble.
     """
-    largest = credits.groupBy("artist_id").agg(
-        F.max("n_credited").alias("n_in_largest"),
-        F.max_by("line_up", F.struct("n_credited", "line_up")).alias("largest"),
+    is_large = F.col("n_credited") > MAX_LISTED_LINE_UP
+    ensembles = F.sort_array(F.collect_set(F.when(is_large, F.col("line_up")))).alias("ensembles")
+    artists = materialize_table(credits.groupBy("artist_id").agg(ensembles))
+
+    sets = artists.groupBy("ensembles").count().withColumn("line_up", F.explode("ensembles"))
+    in_ensembles = (
+        sets.select("ensembles", "line_up")
+        .join(sets.withColumnRenamed("ensembles", "theirs"), "line_up")
+        .where("line_up = array_min(array_intersect(ensembles, theirs))")
+        .groupBy("ensembles")
+        .agg((F.sum("count") - 1).alias("n_in_ensembles"))
     )
-    elsewhere = lookup_join(credits, largest, "artist_id").where("line_up != largest")
-    seats = credits.selectExpr("line_up", "artist_id as partner")
-    further = (
-        elsewhere.join(seats, "line_up")
-        .selectExpr("artist_id", "largest as line_up", "partner")
-        .distinct()
-        .join(seats, ["line_up", "partner"], "left_anti")
+    seats = lookup_join(credits.where(~is_large & (F.col("n_credited") > 1)), artists, "artist_id")
+    elsewhere = (
+        seats.join(seats.selectExpr("line_up", "artist_id partner", "ensembles theirs"), "line_up")
+        .where("artist_id != partner and not arrays_overlap(ensembles, theirs)")
         .groupBy("artist_id")
-        .agg(F.count("*").alias("n_further"))
+        .agg(F.count_distinct("partner").alias("n_elsewhere"))
     )
-    return largest.join(further, "artist_id", "left").selectExpr(
-        "artist_id", "n_in_largest - 1 + coalesce(n_further, 0) as n_partners"
+    counted = lookup_join(artists, in_ensembles, "ensembles", "left")
+    return counted.join(elsewhere, "artist_id", "left").selectExpr(
+        "artist_id", "coalesce(n_in_ensembles, 0) + coalesce(n_elsewhere, 0) as n_partners"
     )
 
 

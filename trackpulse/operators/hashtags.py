@@ -78,14 +78,14 @@ def hashtag_pairs(posts: DataFrame, min_posts: int = 2) -> DataFrame:
     return _frequent_pairs(tag_sets, min_posts).withColumn("lift", lift)
 
 
-def hashtag_communities(posts: DataFrame, min_posts: int = 2, resolution: float = 1.0) -> DataFrame:
+def hashtag_communities(posts: DataFrame, resolution: float = 1.0) -> DataFrame:
     """Every tag with its community: tags that share more posts than their frequency explains.
 
     Returns tag, community (named after its most used tag), n_tags in it and the tag's n_posts.
-    A tag that shares ``min_posts`` posts with no other is a community by itself.
+    A tag that shares no post with another is a community by itself.
     """
     tag_sets = _tag_sets(posts)
-    pairs = _frequent_pairs(tag_sets, min_posts)
+    pairs = _frequent_pairs(tag_sets, min_posts=1)
     weighted = pairs.selectExpr("tag_a as src", "tag_b as dst", "n_posts as weight")
     found = find_communities(weighted, resolution).toDF("tag", "label")
     tags = _tag_counts(tag_sets).join(found, "tag", "left")
