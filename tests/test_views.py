@@ -5,6 +5,7 @@ import pytest
 from tests.builders import at, frame, play, rows_of
 from trackpulse.operators import charts, data_table
 from trackpulse.operators.data_table import SortKey
+from trackpulse.sources.tables import read_table
 
 
 @pytest.fixture(scope="module")
@@ -33,6 +34,23 @@ def test_chart_and_pages_agree_on_one_order(view, ascending):
         assert rows_of(rows, "row_no", "id_tweet") == order[(page - 1) * 100 : page * 100]
 
 
+@pytest.mark.parametrize("key", charts.SORT_KEYS)
+def test_every_chart_equals_the_first_page_of_the_table(spark, data_root, key):
+    view = data_table.display_view(read_table(spark, str(data_root / "sf0.001"), "plays"))
+    filled = sorted((row[key], row.id_tweet) for row in view.collect() if row[key] is not None)
+    for ascending, ranked in [(True, filled), (False, filled[::-1])]:
+        wanted = [(no, id_tweet) for no, (_, id_tweet) in enumerate(ranked[:20], 1)]
+        chart = charts.top_by_metric(view, key, 20, ascending)
+        page = data_table.paginate(view, [SortKey(key, ascending)], size=20)
+        assert rows_of(chart, "chart_rank", "id_tweet") == wanted
+        assert rows_of(page, "row_no", "id_tweet") == wanted
+
+
+def test_the_length_of_a_chart_does_not_change_its_schema(view):
+    short, long = (charts.top_by_metric(view, "energy", n).dtypes for n in (1_000, 1_001))
+    assert short == long
+
+
 def test_page_counts(view):
     assert rows_of(data_table.page_summary(view, "", 11, 100)) == [(1_001, 1_030, 1_030, 1_030)]
     assert rows_of(data_table.page_summary(view, "status/103", 2)) == [(None, None, 2, 1_030)]

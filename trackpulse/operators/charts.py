@@ -20,7 +20,8 @@ _BUCKETS_PER_ROW = 8
 def top_by_metric(view: DataFrame, by: str, n: int = 10, ascending: bool = False) -> DataFrame:
     """The first ``n`` rows of the view by the post id or a chart metric, with their chart_rank."""
     require_known([by], SORT_KEYS, "sort key")
-    return number_rows(view, [SortKey(by, ascending)], "chart_rank", last=n)
+    top = number_rows(view, [SortKey(by, ascending)], "chart_rank", last=n)
+    return top.withColumn("chart_rank", F.col("chart_rank").cast("int"))
 
 
 def latest_plays(view: DataFrame, n: int = 10) -> DataFrame:

@@ -152,7 +152,8 @@ def number_rows(
         order.append(F.asc_nulls_last(column) if ascending else F.desc_nulls_last(column))
 
     if last is not None and last <= MAX_HEAP_ROWS:
-        return rank_rows(sortable, order, last, name).drop("_time")
+        top = rank_rows(sortable, order, last, name)
+        return top.select(F.col(name).cast("bigint"), *view.columns)
     numbered = with_position(sortable, order, name).select(name, *view.columns)
     return numbered if last is None else numbered.where(F.col(name) <= last)
 
@@ -176,8 +177,7 @@ def paginate(
     """One page of the sorted view, with each row's row_no first."""
     _require_positive(page=page, size=size)
     numbered = number_rows(view, keys, "row_no", last=page * size)
-    row_no = F.col("row_no").cast("bigint")
-    return numbered.withColumn("row_no", row_no).where(row_no > (page - 1) * size)
+    return numbered.where(F.col("row_no") > (page - 1) * size)
 
 
 def page_summary(view: DataFrame, search: str = "", page: int = 1, size: int = 10) -> DataFrame:

@@ -13,9 +13,6 @@ from trackpulse.operators.ranking import dedupe_by_key, rank_rows, top_per_group
 # The most posts that one poll of the post service returns.
 POSTS_PER_POLL = 100
 
-# Stop words travel with the plan, so a list longer than this is refused.
-MAX_STOP_WORDS = 100_000
-
 
 def latest_deliveries(posts: DataFrame) -> DataFrame:
     """Each post of a feed once, as it was last fetched."""
@@ -97,9 +94,7 @@ def cap_per_interval(
 
 def remove_stop_words(cleaned: DataFrame, stop_words: DataFrame) -> DataFrame:
     """Each cleaned text without its stop words, with the number of words before and removed."""
-    listed = [word for (word,) in stop_words.select("word").distinct().take(MAX_STOP_WORDS + 1)]
-    if len(listed) > MAX_STOP_WORDS:
-        raise ValueError(f"a stop word list may hold at most {MAX_STOP_WORDS} words")
+    listed = [word for (word,) in stop_words.select("word").distinct().collect()]
     split = cleaned.withColumn("words", F.array_remove(F.split("text_tweet", " "), ""))
     kept = split.withColumn("kept", F.filter("words", lambda word: ~F.lower(word).isin(listed)))
     return kept.select(

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trackpulse.functions.times import parse_batch_id
-from trackpulse.operators.plays import lacks_measures, with_outcome
+from trackpulse.operators.plays import current_features, lacks_measures, with_outcome
 from trackpulse.operators.ranking import dedupe_by_key
 from trackpulse.schemas import MEASURES, PLAY_TYPES, UNIT_MEASURES
 
@@ -83,7 +83,8 @@ def catalog_gaps(plays: DataFrame, tracks: DataFrame, track_features: DataFrame)
         .agg(F.count("*").alias("n_plays"), F.max("created_at").alias("last_play"))
     )
     listed = tracks.selectExpr("id_track", "true as in_catalog")
-    measured = track_features.select("id_track").distinct().withColumn("has_measures", F.lit(True))
+    has_measures = (~lacks_measures()).alias("has_measures")
+    measured = current_features(track_features).select("id_track", has_measures)
     known = played.join(listed, "id_track", "left").join(measured, "id_track", "left")
     return known.fillna(False).where("not (in_catalog and has_measures)")
 
