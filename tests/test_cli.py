@@ -45,6 +45,33 @@ def test_ingest_export_load_reload_and_view(spark, tmp_path, run):
     assert series == [("energy", "line", 75.0), ("valence", "bar", 62.5)]
 
 
+def test_extract_archive_and_reload_fit_together(spark, tmp_path, run, monkeypatch):
+    monkeypatch.setattr("trackpulse.sources.batch_csv.RECORDS_PER_FILE", 2)
+    land(
+        tmp_path / "input",
+        post_pages=[post_page(1, *[post(no, "#NowPlaying Red Sky") for no in range(5)])],
+        search_pages=[search_page(1, "Red Sky", track("T2", 'Red,\n"Sky"', "Bo"))],
+        feature_pages=[builders.feature_page(1, builders.features("T2"))],
+    )
+    for _ in range(2):
+        run("extract --input @input --staging @staging")
+        run("archive --staging @staging --history @history")
+    assert len(list(tmp_path.glob("staging/**/*.csv"))) > 1
+    assert [path.name for path in tmp_path.glob("history/batch*")] == ["batch_id=20230109000000"]
+
+    run("load --staging @staging --table @loaded --rejects @rejects")
+    run("reload --history @history --table @reloaded")
+    loaded, reloaded = (rows_of(scan_plays(spark, f"{tmp_path}/{n}")) for n in ("loaded", "reloaded"))
+    assert len(loaded) == 5 and reloaded == loaded
+
+
+def test_a_history_of_unknown_form_is_refused_before_anything_is_written(spark, tmp_path, run):
+    spark.range(3).write.parquet(str(tmp_path / "history" / "batch_id=1"))
+    with pytest.raises(SystemExit, match="neither of plays nor of staged records"):
+        run("reload --history @history --table @table")
+    assert not (tmp_path / "table").exists()
+
+
 def test_import_then_stream_with_a_horizon(spark, tmp_path, run):
     posts = [post(7, "#Listening Red Sky")] * 2
     tables = {"posts": posts, "tracks": [track("T2", "Red Sky")], "track_features": []}

@@ -1,13 +1,23 @@
 """The batch jobs can be stopped and repeated without losing or doubling anything."""
 
+from functools import partial
+from pathlib import Path
 from unittest.mock import patch
 
 import pytest
 
 from tests import builders
 from tests.builders import at, frame, land, play, post, post_page, rows_of, search_page, track
-from trackpulse.jobs import ingest, load, upkeep
-from trackpulse.sources.history import RECORDS, read_history
+from trackpulse.jobs import corrections, ingest, load, upkeep
+from trackpulse.sources.history import (
+    NUMBERED_PLAYS,
+    RECORDS,
+    archive_batches,
+    compact_history,
+    read_compacted,
+    read_history,
+)
+from trackpulse.sources.keyed_table import KeyedTable
 from trackpulse.sources.plays_table import import_plays, scan_plays
 from trackpulse.sources.responses import read_tracks
 
@@ -31,19 +41,22 @@ def table(spark, tmp_path):
 
 
 def tracks_in(spark, table: str) -> dict:
+    """Each play's track. No journal may be pending, and any Parquet reader must see the same."""
     rows = rows_of(scan_plays(spark, table), "id_tweet", "id_track")
+    assert rows == rows_of(spark.read.parquet(f"{table}/rows"), "id_tweet", "id_track")
+    assert all(mark.with_name("_APPLIED").exists() for mark in Path(table).glob("journal/*/_READY"))
     assert len(rows) == len(dict(rows))
     return dict(rows)
 
 
-COPY = "trackpulse.sources.keyed_table.KeyedTable._copy_into_place"
+MOVE = "trackpulse.sources.keyed_table.KeyedTable._move_into_place"
 
 
 def test_a_run_that_stops_at_each_step_in_turn_ends_like_one_that_does_not(
     spark, landed, table, tmp_path
 ):
     history = tmp_path / "history"
-    steps = ["trackpulse.jobs.ingest.read_batch_csv", COPY, "trackpulse.jobs.ingest.archive_batch"]
+    steps = ["trackpulse.jobs.ingest.read_batch_csv", MOVE, "trackpulse.jobs.ingest.archive_batch"]
     for step in steps:
         with patch(step, side_effect=OSError), pytest.raises(OSError):
             ingest.run_ingest(spark, landed, table, str(history), at(30), str(tmp_path / "staging"))
@@ -72,7 +85,7 @@ def test_a_run_can_skip_the_pages_of_earlier_runs(spark, landed, tmp_path):
 
 
 def test_resuming_after_a_stop_misses_no_post(spark, landed, table):
-    with patch(COPY, side_effect=OSError), pytest.raises(OSError):
+    with patch(MOVE, side_effect=OSError), pytest.raises(OSError):
         ingest.resume_ingest(spark, landed, table)
     assert ingest.resume_ingest(spark, landed, table) == 2**60
     assert tracks_in(spark, table) == {1: "T1", 10: "T1", 20: "T2", 2**60: "T2"}
@@ -120,3 +133,100 @@ def test_a_catalog_edition_can_be_refreshed_again(spark, tmp_path):
     wanted = [("T1", None, "X"), ("T2", "New", None), ("T3", "Kept", None)]
     assert rows_of(first, "id_track", "name", "isrc") == wanted
     assert rows_of(second, *tracks.columns) == rows_of(first, *tracks.columns)
+
+
+def stop_and_rerun(job, step: str = MOVE):
+    with patch(step, side_effect=OSError), pytest.raises(OSError):
+        job()
+    return job()
+
+
+def test_a_rerun_completes_a_stopped_merge_and_a_stopped_backfill(spark, table):
+    bare = builders.write(1, 10, id_track="T2", **dict.fromkeys(builders.SOUND))
+    stop_and_rerun(partial(load.merge_writes, frame(spark, "play_history", [bare]), table))
+    assert tracks_in(spark, table) == {1: "T1", 10: "T2"}
+
+    measures = frame(spark, "track_features", [builders.features("T2", tempo=99.0)])
+    stop_and_rerun(partial(upkeep.backfill_measures, measures, table))
+    assert tracks_in(spark, table) == {1: "T1", 10: "T2"}
+    assert rows_of(spark.read.parquet(f"{table}/rows"), "tempo") == [(99.0,), (120.0,)]
+
+
+def test_a_second_resume_needs_no_old_response(spark, landed, tmp_path):
+    table = str(tmp_path / "new")
+    ingest.resume_ingest(spark, landed, table)
+    for parsed_already in Path(landed).glob("*/*.parquet"):
+        parsed_already.unlink()
+    land(Path(landed), post_pages=[post_page(2, post(2**61, "Red Sky"))])
+    ingest.resume_ingest(spark, landed, table)
+    assert tracks_in(spark, table) == dict.fromkeys([5, 10, 20, 2**60, 2**61], "T2")
+
+
+def test_a_later_run_archives_only_what_new_responses_bear_on(spark, landed, table, tmp_path):
+    def run(minutes: int, **arrivals) -> list[int]:
+        history = str(tmp_path / "history")
+        ingest.run_ingest(spark, land(Path(landed), **arrivals), table, history, at(minutes))
+        batch = read_history(spark, history).where(f"batch_id = '{at(minutes):%Y%m%d%H%M%S}'")
+        return [id_tweet for (id_tweet,) in rows_of(batch, "id_tweet")]
+
+    assert run(0) == [5, 10, 20, 2**60]
+    late_search = search_page(2, "lunch", track("T3", "Lunch"))
+    new_page = post_page(2, post(40, "Red Sky"))
+    assert run(30, post_pages=[new_page], search_pages=[late_search]) == [30, 40]
+    assert run(60, feature_pages=[builders.feature_page(2, builders.features("T3"))]) == [30]
+    assert run(90) == []
+    assert set(rows_of(scan_plays(spark, table), "tempo")) == {(120.0,)}
+
+
+def test_corrections_are_audited_once_despite_a_stop(spark, tmp_path):
+    texts = {1: "Red Sky Bo Li", 2: "Red Sky by Bo", 3: "Red Sky Bo Li Blue", 4: "Red Sky Bo Li"}
+    plays = [play(no, text_tweet=text) for no, text in texts.items()]
+    plays[3]["artists_name"] = "{Red Sky,Bo Li}"
+    table, audit = str(tmp_path / "plays"), str(tmp_path / "audit")
+    import_plays(frame(spark, "plays", plays), table)
+    inputs = land(tmp_path / "in", tracks=[track("T2", "Red Sky", "Bo Li", "")], track_features=[])
+
+    correct = partial(corrections.correct_matches, spark, inputs, table, audit)
+    stop_and_rerun(correct, "trackpulse.sources.keyed_table.KeyedTable.upsert")
+    correct()
+    assert tracks_in(spark, table) == {1: "T2", 2: "T1", 3: "T1", 4: "T1"}
+    assert rows_of(scan_plays(spark, table).where("id_tweet = 1"), "tempo") == [(None,)]
+    assert rows_of(KeyedTable(spark, audit).read(), "id_tweet", "id_track") == [(1, "T1")]
+
+
+def test_reviews_insert_correct_and_delete_despite_a_stop(spark, tmp_path):
+    table = str(tmp_path / "plays")
+    import_plays(frame(spark, "plays", [play(no) for no in (1, 2, 3, 4, 2**60)]), table)
+    posts = [post(no, "lunch" if no == 4 else "#NowPlaying") for no in (1, 2, 3, 4, 5, 6, 2**60)]
+    inputs = land(tmp_path / "in", posts=posts * 2, tracks=[track("T2", "Red")], track_features=[])
+    labels = [(1, None), (1, "T2"), (3, "t2"), (4, None), (5, "T2"), (6, None), (2**60, None)]
+    reviews = [
+        {"review_id": no, "id_tweet": id_tweet, "id_track": label}
+        for no, (id_tweet, label) in enumerate(labels)
+    ]
+    apply = partial(corrections.apply_reviews, frame(spark, "match_reviews", reviews), inputs, table)
+    assert stop_and_rerun(apply).isEmpty()
+    assert tracks_in(spark, table) == {1: "T2", 2: "T1", 3: "T1", 4: "T1", 5: "T2"}
+
+
+def test_compacting_in_steps_and_with_stops_loses_and_doubles_nothing(spark, tmp_path):
+    written = [(4, 1, "0:1"), (2, 1, "2"), (3, 2, ""), (1, 1, "2"), (5, 1, "3"), (6, 1, "3")]
+    history = str(tmp_path / "history")
+    archive_batches(frame(spark, "play_history", [builders.write(*row) for row in written]), history)
+    newer = set(Path(history).glob("batch_id=3/*"))
+
+    def rows() -> list[tuple]:
+        compacted = read_compacted(spark, history, NUMBERED_PLAYS)
+        return rows_of(compacted, "row_id", "batch_id", "in_snapshot", "n_writes")
+
+    for cutoff, step in [("2", "add_file"), ("3", "move")]:
+        stop = patch(f"trackpulse.sources.files.Folder.{step}", side_effect=OSError)
+        with stop, pytest.raises(OSError):
+            compact_history(spark, history, cutoff)
+        assert sum(row[-1] for row in rows()) == len(written)
+        compact_history(spark, history, cutoff)
+    assert rows() == [(3, "", True, 1), (4, "0:1", True, 3), (5, "3", False, 1), (6, "3", False, 1)]
+    assert set(Path(history).glob("batch_id=*/*")) == newer
+
+    restored = load.restore_history(spark, history, str(tmp_path / "table"))
+    assert rows_of(restored, "id_tweet", "batch_id") == [(1, "3"), (2, "")]

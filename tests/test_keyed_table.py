@@ -8,13 +8,7 @@ import pytest
 from tests.builders import at, frame, play, rows_of
 from trackpulse.sources.files import Folder
 from trackpulse.sources.keyed_table import KeyedTable
-from trackpulse.sources.plays_table import (
-    create_plays,
-    import_plays,
-    lies_in_id_order,
-    scan_plays,
-    shard_bits_for,
-)
+from trackpulse.sources.plays_table import create_plays, import_plays, scan_plays, shard_bits_for
 
 
 @pytest.fixture
@@ -57,7 +51,7 @@ def test_a_stop_before_the_journal_is_complete_changes_nothing(table, batch):
 
 
 def test_a_stop_while_shards_are_swapped_loses_no_row(spark, table, batch, tmp_path):
-    with patch.object(KeyedTable, "_copy_into_place", side_effect=OSError), pytest.raises(OSError):
+    with patch.object(KeyedTable, "_move_into_place", side_effect=OSError), pytest.raises(OSError):
         table.upsert(batch)
     # The worst moment: an old shard is gone, and its successor is not in place yet.
     shutil.rmtree(tmp_path / "rows" / "shard=0")
@@ -68,6 +62,40 @@ def test_a_stop_while_shards_are_swapped_loses_no_row(spark, table, batch, tmp_p
     assert names(table) == [*MERGED[:-1], (50, "Newer")]
 
 
+def test_new_keys_leave_every_stored_file_in_place(spark, table, tmp_path):
+    stored = set(tmp_path.glob("rows/*/*"))
+    table.upsert(frame(spark, "plays", [play(3), play(18)]))
+    assert stored < set(tmp_path.glob("rows/*/*")) and not (tmp_path / "replaced").exists()
+    assert [id_tweet for id_tweet, _ in names(table)] == [1, 2, 3, 17, 18, 33]
+
+
+def test_stops_after_every_single_move_hide_nothing_and_are_completed(spark, table, tmp_path):
+    rows = frame(spark, "plays", [play(2, name=None), play(18), play(33), play(50, name="New")])
+    wanted = [*MERGED[:3], (18, "Blue Moon"), (50, "New")]
+    move = Folder.move
+
+    def move_then_stop(*arguments):
+        move(*arguments)
+        raise OSError
+
+    with patch.object(Folder, "move", move_then_stop):
+        with pytest.raises(OSError):
+            table.upsert(rows.selectExpr("*", "id_tweet = 33 as gone"), deleted="gone")
+        for _ in range(4):
+            assert names(table) == wanted
+            with pytest.raises(OSError):
+                create_plays(spark, str(tmp_path))
+        create_plays(spark, str(tmp_path))
+    assert rows_of(spark.read.parquet(str(tmp_path / "rows")), "id_tweet", "name") == wanted
+
+
+def test_a_null_key_is_refused_before_anything_is_written(spark, table, tmp_path):
+    before = set(tmp_path.rglob("*"))
+    with pytest.raises(ValueError, match="no value for its key"):
+        table.upsert(frame(spark, "plays", [play(5), play(None)]))
+    assert set(tmp_path.rglob("*")) == before
+
+
 def test_insert_new_leaves_stored_rows(table, batch):
     table.insert_new(batch)
     table.insert_new(batch)
@@ -94,10 +122,9 @@ def test_denser_ids_get_narrower_shards(spark):
     assert [bits(1_000), bits(30_000_000)] == [50, 48]
 
 
-@pytest.mark.parametrize("id_tweet, in_order", [("id", True), ("id * 7919 % 1000", False)])
-def test_plays_are_imported_whether_or_not_they_lie_in_order(spark, tmp_path, id_tweet, in_order):
+@pytest.mark.parametrize("id_tweet", ["id", "id * 7919 % 1000"])
+def test_plays_are_imported_whether_or_not_they_lie_in_order(spark, tmp_path, id_tweet):
     ids = spark.range(0, 1_000, 1, max(spark.sparkContext.defaultParallelism, 4))
     bare = ids.selectExpr(f"shiftleft({id_tweet}, 42) as id_tweet")
     plays = bare.to(frame(spark, "plays", []).schema)
-    assert lies_in_id_order(plays) == in_order
     assert rows_of(import_plays(plays, str(tmp_path)).read()) == rows_of(plays)

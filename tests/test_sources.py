@@ -1,14 +1,17 @@
 """Reading landed responses, and writing and reading CSV."""
 
 import csv
+import io
 import os
 
 import pytest
+from hypothesis import given
+from hypothesis import strategies as st
 
-from tests.builders import at, frame, land, play, post, post_page, rows_of
+from tests.builders import at, frame, play, post, post_page, rows_of
 from trackpulse.schemas import PLAY_COLUMNS
 from trackpulse.sources import batch_csv, responses
-from trackpulse.sources.tables import read_table
+from trackpulse.sources.csv_records import join_records, read_csv_lines
 
 TRICKY_TEXTS = [" a ", " ", "a,b", '"', '""', '"a"', "a\\", '\\"', "\\N", "#", "\x00", "é🎵"]
 TRICKY_TEXTS += ["a\nb", "a\r\nb", "\r", ',"\n"', '"x' * 20_000]
@@ -49,7 +52,7 @@ def tricky_plays(spark):
 def test_csv_comes_back_unchanged_through_both_readers(spark, tmp_path, tricky_plays):
     batch_csv.write_batch_csv(tricky_plays, str(tmp_path))
     assert rows_of(batch_csv.read_batch_csv(spark, str(tmp_path))) == rows_of(tricky_plays)
-    parsed = batch_csv.parse_batch_lines(batch_csv.read_csv_lines(spark, str(tmp_path)))
+    parsed = batch_csv.parse_batch_lines(read_csv_lines(spark, str(tmp_path)))
     assert rows_of(parsed, *PLAY_COLUMNS) == rows_of(tricky_plays)
 
 
@@ -96,14 +99,21 @@ def test_why_records_are_rejected(spark):
 def test_an_unclosed_quote_spoils_only_its_own_line(spark, tmp_path):
     lines = ["header", '1,"never closed', record(name='"a,\r\nb"'), "", record(name='5" disc')]
     (tmp_path / "batch.csv").write_bytes("\r\n".join(lines).encode())
-    found = rows_of(batch_csv.read_csv_lines(spark, str(tmp_path)))
+    found = rows_of(read_csv_lines(spark, str(tmp_path)))
     assert found == [("batch.csv", no, line) for no, line in enumerate(lines, 1)]
 
 
-def test_a_table_with_one_row_group_is_dealt_out_to_all_cores(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr("trackpulse.sources.tables.MIN_BYTES_TO_SPREAD", 0)
-    monkeypatch.setattr("pyspark.SparkContext.defaultParallelism", 5)
-    data_dir = land(tmp_path, posts=[post(no, "a") for no in range(200)])
-    posts = read_table(spark, data_dir, "posts")
-    assert rows_of(posts, "id_tweet") == [(no,) for no in range(200)]
-    assert posts.selectExpr("spark_partition_id()").distinct().count() == 5
+def test_records_are_joined_across_the_splits_of_a_large_file(spark, tmp_path, settings):
+    settings({"spark.sql.files.maxPartitionBytes": "2k", "spark.sql.files.openCostInBytes": "0"})
+    records = [f'{no},"a\n""b"",\n\nc",x"y,"\n"' for no in range(1_000)]
+    (tmp_path / "batch.csv").write_text("\n".join(records) + "\n")
+    found = rows_of(read_csv_lines(spark, str(tmp_path)), "line_no", "csv_text")
+    assert found == list(enumerate(records, 1))
+
+
+@given(st.lists(st.lists(st.text('a,"\n ', max_size=4), min_size=2, max_size=4)))
+def test_lines_are_joined_as_the_csv_module_wrote_them(rows):
+    text = io.StringIO()
+    csv.writer(text).writerows(rows)
+    records = list(join_records(text.getvalue().split("\n")[:-1]))
+    assert [next(csv.reader([record])) for record in records] == rows

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from trackpulse.functions.entities import COLLECTED_TAG
 from trackpulse.functions.text import POST_URL_PREFIX
-from trackpulse.jobs import fetch, ingest, load, upkeep
+from trackpulse.jobs import corrections, fetch, ingest, load, upkeep
 from trackpulse.operators import charts, data_table
 from trackpulse.operators.plays import prepare_catalog
 from trackpulse.operators.validation import table_summary
@@ -19,7 +19,7 @@ from trackpulse.plans.listing import named_queries
 from trackpulse.schemas import CHART_METRICS
 from trackpulse.session import build_session
 from trackpulse.sources.batch_csv import write_batch_csv
-from trackpulse.sources.history import read_history
+from trackpulse.sources.history import compact_history
 from trackpulse.sources.plays_table import WIDEST_SHARD_BITS, create_plays, import_plays, scan_plays
 from trackpulse.sources.responses import SERVICES, read_tracks
 from trackpulse.sources.service import Client, HttpGet
@@ -57,6 +57,7 @@ _LOCATIONS = {
     "history": "folder of archived batches",
     "staging": "folder of staged CSV files, or a .parquet table of their lines",
     "rejects": "folder for the records that cannot be loaded",
+    "audit": "location of the table of replaced plays",
     "progress": "folder in which the stream saves how far it got",
     "output": "location to write to",
 }
@@ -92,8 +93,9 @@ def _fetch(spark: SparkSession, args: Arguments) -> None:
 
 
 def _extract(spark: SparkSession, args: Arguments) -> None:
-    """Turn landed responses into plays and stage them as CSV."""
-    ingest.extract_batch(spark, args.input, args.staging, args.since_id)
+    """Turn landed responses into plays and stage them as one CSV batch under its run time."""
+    run_at = args.run_at or ingest.last_arrival(spark, args.input)
+    ingest.extract_batch(spark, args.input, args.staging, args.since_id, run_at=run_at)
 
 
 def _load(spark: SparkSession, args: Arguments) -> None:
@@ -102,7 +104,7 @@ def _load(spark: SparkSession, args: Arguments) -> None:
 
 
 def _archive(spark: SparkSession, args: Arguments) -> None:
-    """Keep staged CSV records verbatim, each file under its name."""
+    """Keep staged CSV records verbatim, each batch under its run time."""
     load.archive_staged(load.read_staged(spark, args.staging), args.history)
 
 
@@ -142,9 +144,26 @@ def _watch(spark: SparkSession, args: Arguments) -> DataFrame:
 
 
 def _reload(spark: SparkSession, args: Arguments) -> None:
-    """Load a range of the batches that ingest or stream archived."""
-    picked = load.batches_between(args.first, args.before)
-    load.reload_history(read_history(spark, args.history), picked, args.table, version="batch_id")
+    """Load a range of the batches that archive, ingest or stream kept."""
+    load.restore_history(spark, args.history, args.table, args.first, args.before, args.rejects)
+
+
+def _compact(spark: SparkSession, args: Arguments) -> None:
+    """Fold the old batches of a history of plays into one snapshot."""
+    compact_history(spark, args.history, args.before)
+
+
+def _correct(spark: SparkSession, args: Arguments) -> None:
+    """Replace the track of stored plays whose post clearly names another."""
+    corrections.correct_matches(spark, args.input, args.table, args.audit)
+
+
+def _review(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Add, correct and delete stored plays as the hand reviews say."""
+    reviews = read_table(spark, args.input, "match_reviews")
+    options = (args.hashtag, args.url_prefix)
+    changes = corrections.apply_reviews(reviews, args.input, args.table, *options)
+    return changes.groupBy("outcome").count()
 
 
 def _backfill(spark: SparkSession, args: Arguments) -> DataFrame:
@@ -203,11 +222,13 @@ def _add_job_commands(add: Callable[..., argparse.ArgumentParser]) -> None:
     fetching.add_argument("--music-url", required=True, help="base address of the music service")
     fetching.add_argument("--requests-per-second", type=float, default=10.0)
 
-    add(_extract, "input", "staging").add_argument("--since-id", type=int)
+    extract = add(_extract, "input", "staging")
+    extract.add_argument("--since-id", type=int)
     add(_load, "staging", "table", "rejects")
     add(_archive, "staging", "history")
     run = add(_ingest, "input", "table", "history")
-    run.add_argument("--run-at", type=datetime.fromisoformat, help="default: the last arrival")
+    for command in (extract, run):
+        command.add_argument("--run-at", type=datetime.fromisoformat, help="default: last arrival")
     run.add_argument("--after", type=datetime.fromisoformat, help="skip posts landed until then")
     add(_resume, "input", "table")
 
@@ -215,9 +236,10 @@ def _add_job_commands(add: Callable[..., argparse.ArgumentParser]) -> None:
     stream = add(_stream, "input", "table", "history", "progress")
     watch = add(_watch, "input", "output")
     watch.add_argument("name", choices=_WATCHES)
-    for command in (fetching, match, stream):
+    review = add(_review, "input", "table")
+    for command in (fetching, match, stream, review):
         command.add_argument("--hashtag", default=COLLECTED_TAG)
-    for command in (match, stream):
+    for command in (match, stream, review):
         command.add_argument("--url-prefix", default=POST_URL_PREFIX)
     for command in (stream, watch):
         command.add_argument("--every", help='such as "30 minutes"; default: drain and stop')
@@ -226,6 +248,10 @@ def _add_job_commands(add: Callable[..., argparse.ArgumentParser]) -> None:
     reload = add(_reload, "history", "table")
     reload.add_argument("--first", help="the lowest batch id to load")
     reload.add_argument("--before", help="the lowest batch id to leave out")
+    reload.add_argument("--rejects", help=f"{_LOCATIONS['rejects']}; default: in the table")
+    compact = add(_compact, "history")
+    compact.add_argument("--before", required=True, help="the lowest batch id to leave as it is")
+    add(_correct, "input", "table", "audit")
     add(_backfill, "input", "table")
     add(_refresh, "input", "output")
     add(_export, "table", "output")
@@ -275,7 +301,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     args = _parser().parse_args(argv)
     try:
         result = args.run(build_session(master=args.master), args)
-    except (AnalysisException, FileNotFoundError, ValueError) as mistake:
+    except (AnalysisException, OSError, ValueError) as mistake:
         raise SystemExit(f"trackpulse: {mistake}") from mistake
     if result is None:
         return

@@ -1,5 +1,6 @@
 """The half-hourly run: from landed responses to the stored table and its history."""
 
+import json
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -7,16 +8,18 @@ from pyspark.sql import functions as F
 
 from trackpulse.functions.entities import COLLECTED_TAG
 from trackpulse.functions.text import POST_URL_PREFIX
+from trackpulse.operators.joins import union_batches
 from trackpulse.operators.plays import build_plays, join_features, last_seen_id, with_post_url
-from trackpulse.operators.posts import clean_page_posts, filter_since_id
-from trackpulse.operators.searches import join_search_hits
-from trackpulse.schemas import PLAY_COLUMNS
-from trackpulse.session import materialize, scratch_location
+from trackpulse.operators.posts import filter_since_id, last_on_pages
+from trackpulse.operators.searches import first_hits, join_search_hits
+from trackpulse.session import materialize, materialize_table, scratch_location
 from trackpulse.sources.batch_csv import read_batch_csv, write_batch_csv
+from trackpulse.sources.files import Folder
 from trackpulse.sources.history import archive_batch
 from trackpulse.sources.keyed_table import KeyedTable
+from trackpulse.sources.landed import Landed, parse_all, parse_new, store_for
 from trackpulse.sources.plays_table import create_plays
-from trackpulse.sources.responses import read_features, read_posts, read_tracks
+from trackpulse.sources.responses import last_features
 from trackpulse.sources.tables import read_table
 
 
@@ -24,6 +27,27 @@ def _in_utc(time: datetime) -> datetime:
     return time.astimezone(UTC) if time.tzinfo else time.replace(tzinfo=UTC)
 
 
+def _batch_id(run_at: datetime) -> str:
+    return f"{_in_utc(run_at):%Y%m%d%H%M%S}"
+
+
+def _stage(
+    landed: Landed,
+    staging: str,
+    run_at: datetime | None = None,
+    since_id: int | None = None,
+    landed_after: datetime | None = None,
+    url_prefix: str = POST_URL_PREFIX,
+) -> DataFrame:
+    deliveries = filter_since_id(landed.deliveries, since_id)
+    if landed_after:
+        deliveries = deliveries.where(F.col("fetched_at") > _in_utc(landed_after))
+    matched = join_search_hits(last_on_pages(deliveries), landed.hits)
+    plays = with_post_url(join_features(matched, last_features(landed.features)), url_prefix)
+    write_batch_csv(plays, staging, run_at and _batch_id(run_at))
+    return read_batch_csv(plays.sparkSession, staging)
+
+
 def extract_batch(
     spark: SparkSession,
     input_dir: str,
@@ -31,20 +55,33 @@ def extract_batch(
     since_id: int | None = None,
     landed_after: datetime | None = None,
     url_prefix: str = POST_URL_PREFIX,
+    run_at: datetime | None = None,
 ) -> DataFrame:
     """Stage the landed posts that have a search hit as CSV plays, and return them as staged.
 
     ``since_id`` leaves out older posts, and ``landed_after`` older pages, which stay unread.
+    With ``run_at``, the files are staged as one batch under that time.
     """
-    pages = read_table(spark, input_dir, "post_pages")
-    if landed_after:
-        pages = pages.where(F.col("fetched_at") > _in_utc(landed_after))
-    posts = filter_since_id(read_posts(pages), since_id)
-    hits = read_tracks(read_table(spark, input_dir, "search_pages"))
-    features = read_features(read_table(spark, input_dir, "feature_pages"))
-    plays = join_features(join_search_hits(clean_page_posts(posts), hits), features)
-    write_batch_csv(with_post_url(plays, url_prefix).select(*PLAY_COLUMNS), staging)
-    return read_batch_csv(spark, staging)
+    return _stage(parse_all(spark, input_dir), staging, run_at, since_id, landed_after, url_prefix)
+
+
+def _changed_since(landed: Landed, last_ids: dict[str, int | None]) -> Landed:
+    """Keep the posts for which a delivery, a hit or measures have landed after those ids."""
+
+    def newer(rows: DataFrame, id_column: str) -> DataFrame:
+        last_id = last_ids[id_column]
+        return rows if last_id is None else rows.where(F.col(id_column) > last_id)
+
+    def having(rows: DataFrame, key: str, *sources: DataFrame) -> DataFrame:
+        keys = union_batches(*(source.select(key) for source in sources)).distinct()
+        return rows.join(materialize_table(keys), key, "left_semi")
+
+    deliveries, hits = landed.deliveries, first_hits(landed.hits)
+    remeasured = having(hits, "id_track", newer(landed.features, "lookup_id"))
+    answered = having(deliveries, "text_tweet", newer(hits, "search_id"), remeasured)
+    deliveries = having(deliveries, "id_tweet", newer(deliveries, "page_id"), answered)
+    hits = having(hits, "text_tweet", deliveries).withColumnRenamed("text_tweet", "query_text")
+    return Landed(deliveries, hits, having(landed.features, "id_track", hits))
 
 
 def run_ingest(
@@ -58,13 +95,24 @@ def run_ingest(
 ) -> None:
     """Extract the landed responses, upsert the batch, and then archive it under ``run_at``.
 
-    Every step replaces its own output, so a run that stopped anywhere can simply be repeated.
-    An empty batch changes nothing. Times without a zone are taken as UTC.
+    A response is parsed by the first run that finds it. A later run's batch holds only the posts
+    that the responses since the run before it bear on, so a search may land before or after its
+    posts. A run that stopped anywhere can simply be repeated. An empty batch changes nothing.
+    Times without a zone are taken as UTC.
     """
+    plays, store = create_plays(spark, table), store_for(table, input_dir)
+    landed, last_ids = parse_new(spark, input_dir, store)
+    runs, batch_id = Folder(spark, f"{store}/runs"), _batch_id(run_at)
+    earlier = [name for name in runs.names() if name.isdigit() and name < batch_id]
+    if earlier and plays.shards():
+        landed = _changed_since(landed, json.loads(runs.read_text(earlier[-1])))
+
     staging = staging or scratch_location(spark, "staging")
-    batch = materialize(extract_batch(spark, input_dir, staging, landed_after=landed_after))
-    if create_plays(spark, table).upsert(batch, materialized=True):
-        archive_batch(batch, history, f"{_in_utc(run_at):%Y%m%d%H%M%S}")
+    batch = materialize(_stage(landed, staging, run_at, landed_after=landed_after))
+    if plays.upsert(batch, materialized=True):
+        archive_batch(batch, history, batch_id)
+    if not (landed_after or runs.has(batch_id)):
+        runs.add_file(batch_id, json.dumps(last_ids))
 
 
 def last_arrival(spark: SparkSession, input_dir: str) -> datetime:
@@ -80,12 +128,12 @@ def resume_ingest(
     """Add the landed posts after the highest stored id, and return that cursor.
 
     The batch is upserted rather than appended, because that counts wholly or not at all: half
-    a batch would move the cursor past posts that were never stored.
+    a batch would move the cursor past posts that were never stored. Only new responses are parsed.
     """
     plays = create_plays(spark, table)
     since_id = last_seen_id(plays.read(plays.shards()[-1:]))
-    staging = staging or scratch_location(spark, "staging")
-    plays.upsert(extract_batch(spark, input_dir, staging, since_id))
+    landed, _ = parse_new(spark, input_dir, store_for(table, input_dir))
+    plays.upsert(_stage(landed, staging or scratch_location(spark, "staging"), since_id=since_id))
     return since_id
 
 

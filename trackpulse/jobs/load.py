@@ -3,24 +3,44 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from trackpulse.functions.text import null_if_empty
 from trackpulse.operators.plays import with_outcome
 from trackpulse.operators.ranking import dedupe_by_key
-from trackpulse.schemas import TABLES
+from trackpulse.schemas import PLAY_COLUMNS, TABLES
 from trackpulse.session import configure, materialize
-from trackpulse.sources.batch_csv import parse_batch_lines, read_csv_lines
-from trackpulse.sources.history import archive_batches
+from trackpulse.sources.batch_csv import parse_batch_lines
+from trackpulse.sources.csv_records import read_csv_lines
+from trackpulse.sources.history import (
+    NUMBERED_PLAYS,
+    RECORDS,
+    archive_batches,
+    history_form,
+    read_history,
+)
 from trackpulse.sources.plays_table import create_plays
 
 
+def _batch_of_file() -> Column:
+    """The run time that names a staged file's folder, or else the file's own name."""
+    folder = null_if_empty(F.regexp_extract("file_name", r"\Abatch_id=([^/]+)/", 1))
+    return F.coalesce(folder, F.regexp_replace("file_name", r"\.csv\z", "")).alias("batch_id")
+
+
 def read_staged(spark: SparkSession, staging: str) -> DataFrame:
     """Staged records, from a folder of CSV files or from a ``.parquet`` table of their lines."""
     if staging.rstrip("/").endswith(".parquet"):
         return configure(spark).read.schema(TABLES["batch_lines"]).parquet(staging)
-    return read_csv_lines(spark, staging)
+    return read_csv_lines(spark, staging).withColumn("line_id", F.lit(None).cast("bigint"))
 
 
-def _batch_of_file() -> Column:
-    return F.regexp_replace("file_name", r"\.csv\z", "").alias("batch_id")
+def _accepted_records(lines: DataFrame, rejects: str) -> DataFrame:
+    """Convert lines that have a batch_id, and keep those that are rejected in ``rejects``."""
+    records = parse_batch_lines(lines, "batch_id", "line_id")
+    rejected = F.col("problem").isNotNull()
+    records = materialize(records.withColumn("csv_text", F.when(rejected, F.col("csv_text"))))
+    set_aside = records.select("file_name", "line_no", "csv_text", "problem", "batch_id")
+    archive_batches(set_aside.where(rejected), rejects)
+    return records.where(~rejected)
 
 
 def load_staged(spark: SparkSession, staging: str, table: str, rejects: str) -> None:
@@ -28,20 +48,14 @@ def load_staged(spark: SparkSession, staging: str, table: str, rejects: str) ->
 
     Rejected records are kept in ``rejects`` by batch, with file, line, text and problem.
     """
-    records = parse_batch_lines(read_staged(spark, staging))
-    rejected = F.col("problem").isNotNull()
-    records = materialize(records.withColumn("csv_text", F.when(rejected, F.col("csv_text"))))
-    set_aside = records.where(rejected).select(
-        "file_name", "line_no", "csv_text", "problem", _batch_of_file()
-    )
-    archive_batches(set_aside, rejects)
-    winners = dedupe_by_key(records.where(~rejected), "id_tweet", "file_name", "line_no")
-    create_plays(spark, table).upsert(winners)
+    records = _accepted_records(read_staged(spark, staging).select("*", _batch_of_file()), rejects)
+    winners = dedupe_by_key(records, "id_tweet", "file_name", "line_no")
+    create_plays(spark, table).upsert(winners.select(*PLAY_COLUMNS))
 
 
 def archive_staged(lines: DataFrame, history: str, batch_id: str | None = None) -> None:
-    """Keep the records of all staged files, or of one batch, verbatim in the history."""
-    records = lines.select("file_name", "line_no", "csv_text", _batch_of_file())
+    """Keep the records of all staged batches, or of one, verbatim in the history."""
+    records = lines.select("line_id", "file_name", "line_no", "csv_text", _batch_of_file())
     if batch_id is not None:
         records = records.where(F.col("batch_id") == batch_id)
     archive_batches(records.where("line_no > 1"), history)
@@ -70,15 +84,37 @@ def batches_between(first: str | None = None, before: str | None = None) -> Colu
     return from_first if before is None else from_first & (F.col("batch_id") < before)
 
 
-def reload_history(
-    history: DataFrame, picked: Column, table: str, version: str = "row_id"
-) -> DataFrame:
-    """Load the batches that the condition ``picked`` selects, each post's latest write winning.
+def reload_history(history: DataFrame, picked: Column, table: str, *version: str) -> DataFrame:
+    """Load the batches that the condition ``picked`` selects; a post's highest version wins.
 
-    Returns where each loaded post came from: id_tweet, batch_id and its n_writes among them.
+    The version is ``row_id`` unless columns are named. Returns where each loaded post came from:
+    id_tweet, batch_id and its n_writes among the picked batches.
     """
-    writes = history.where(picked)
-    create_plays(history.sparkSession, table).load(dedupe_by_key(writes, "id_tweet", version))
+    writes, version = history.where(picked), version or ("row_id",)
+    create_plays(history.sparkSession, table).load(dedupe_by_key(writes, "id_tweet", *version))
     return writes.groupBy("id_tweet").agg(
-        F.max_by("batch_id", version).alias("batch_id"), F.count("*").alias("n_writes")
+        F.max_by("batch_id", F.struct(*version)).alias("batch_id"), F.count("*").alias("n_writes")
     )
+
+
+def restore_history(
+    spark: SparkSession,
+    history: str,
+    table: str,
+    first: str | None = None,
+    before: str | None = None,
+    rejects: str | None = None,
+) -> DataFrame:
+    """Load a range of batches from a history of any form, and return what ``reload_history`` does.
+
+    A history of unknown or mixed form is refused before anything is written. Verbatim records are
+    converted anew, and those that are rejected go to ``rejects``, by default inside the table.
+    """
+    form, picked = history_form(spark, history), batches_between(first, before)
+    rows = read_history(spark, history, f"{form}, line_id bigint").where(picked)
+    if not rows.where(F.isnull("csv_text" if form == RECORDS else "id_tweet")).isEmpty():
+        raise ValueError(f"the batches of {history} do not all have the same form")
+    if form == RECORDS:
+        records = _accepted_records(rows, rejects or f"{table}/rejects")
+        return reload_history(records, picked, table, "batch_id", "line_no", "line_id", "file_name")
+    return reload_history(rows, picked, table, "row_id" if form == NUMBERED_PLAYS else "batch_id")

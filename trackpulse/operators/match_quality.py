@@ -1,6 +1,6 @@
 """Checking how well posts were matched to tracks."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trackpulse.functions.text import count_shared, words_of
@@ -75,6 +75,30 @@ def rematch_suspects(plays: DataFrame, tracks: DataFrame) -> DataFrame:
     )
 
 
+def clear_corrections(plays: DataFrame, tracks: DataFrame, index: DataFrame) -> DataFrame:
+    """The suspect plays whose text clearly names another track, with that as ``new_id_track``.
+
+    It must be the text's best candidate, one of its artists must be named in full, and it must
+    explain more of the text's words than the stored title and artists do.
+    """
+    suspects = materialize(_suspects(plays))
+    matched = best_tracks(suspects.select("id_tweet", "text_tweet"), index)
+    credited = lookup_join(matched, tracks.select("id_track", "artists"), "id_track")
+    proposals = credited.selectExpr("id_tweet", "id_track as new_id_track", "artists", "score")
+
+    def is_named(name: Column) -> Column:
+        return (F.size(name) > 0) & (F.size(F.array_except(name, "said")) == 0)
+
+    explained = count_shared("said", F.array_union("title", words_of("artists_name")))
+    return (
+        suspects.join(proposals, "id_tweet")
+        .where("new_id_track is distinct from id_track")
+        .where(F.exists(F.transform("artists.name", words_of), is_named))
+        .where(F.col("score") > explained)
+        .select(*plays.columns, "new_id_track")
+    )
+
+
 def sample_for_review(plays: DataFrame, per_day: int = 10, seed: int = 0) -> DataFrame:
     """A uniform sample of each day's plays that depends only on the post ids and the seed."""
     dated = plays.where(F.col("created_at").isNotNull()).select(

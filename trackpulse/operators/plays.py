@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from trackpulse.functions.artists import encode_artists
 from trackpulse.functions.entities import COLLECTED_TAG, has_hashtag
-from trackpulse.functions.text import POST_URL_PREFIX, post_url
+from trackpulse.functions.text import POST_URL_PREFIX, post_url, words_of
 from trackpulse.operators.catalog_index import build_index
 from trackpulse.operators.joins import lookup_join
 from trackpulse.operators.matching import best_tracks
@@ -41,13 +41,29 @@ class Catalog:
     details: DataFrame
 
 
+def track_details(tracks: DataFrame, track_features: DataFrame) -> DataFrame:
+    """All that a play says about each catalog track."""
+    described = tracks.select("id_track", "name", "popularity", *encode_artists(tracks.artists))
+    return join_features(described, current_features(track_features))
+
+
 def prepare_catalog(tracks: DataFrame, track_features: DataFrame, reused: bool = False) -> Catalog:
     """Index the catalog and attach its measures. If it will be ``reused``, compute both now."""
-    described = tracks.select("id_track", "name", "popularity", *encode_artists(tracks.artists))
-    details = join_features(described, current_features(track_features))
+    details = track_details(tracks, track_features)
     return Catalog(build_index(tracks), materialize_table(details) if reused else details)
 
 
+def narrow_catalog(catalog: Catalog, cleaned: DataFrame) -> Catalog:
+    """The part of the catalog that a batch of posts can match.
+
+    The batch's words and their entries are written first. Spark thus knows their size, and for a
+    small batch filters the catalog where it lies instead of shuffling it.
+    """
+    words = cleaned.select(F.explode(words_of("text_tweet")).alias("anchor")).distinct()
+    index = materialize_table(catalog.index.join(materialize_table(words), "anchor", "left_semi"))
+    return Catalog(index, catalog.details.join(index.select("id_track"), "id_track", "left_semi"))
+
+
 def assemble_plays(
     matched: DataFrame, catalog: Catalog, url_prefix: str, *carried: str
 ) -> DataFrame:

@@ -1,14 +1,7 @@
 -- The play that each tagged and matched delivery gives, with the time of its arrival.
--- uses: cleaned_deliveries, delivery_matches, encoded_tracks, latest_features
+-- uses: cleaned_deliveries, delivery_matches, track_details
 SELECT id_tweet, text_tweet, posted_at AS created_at,
-    'https://posts.example/author/status/' || id_tweet AS url_tweet,
-    id_track, t.name, t.popularity, artists_id, artists_name,
-    danceability::FLOAT AS danceability, energy::FLOAT AS energy, key, loudness::FLOAT AS loudness,
-    speechiness::FLOAT AS speechiness, acousticness::FLOAT AS acousticness,
-    instrumentalness::FLOAT AS instrumentalness, liveness::FLOAT AS liveness,
-    valence::FLOAT AS valence, tempo::FLOAT AS tempo, duration_ms, time_signature, mode::FLOAT AS mode,
-    d.fetched_at
+    'https://posts.example/author/status/' || id_tweet AS url_tweet, t.*, d.fetched_at
 FROM (SELECT DISTINCT id_tweet, fetched_at, text_tweet, posted_at FROM cleaned_deliveries WHERE tagged) d
 JOIN delivery_matches USING (id_tweet, fetched_at)
-JOIN encoded_tracks t USING (id_track)
-LEFT JOIN latest_features USING (id_track)
+JOIN track_details t USING (id_track)

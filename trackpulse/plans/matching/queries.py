@@ -52,10 +52,10 @@ def sample_plays_for_review(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def suspect_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored plays whose post hardly mentions the title of their track."""
-    return match_quality.suspect_matches(read_table(spark, data_dir, "plays", costly=True))
+    return match_quality.suspect_matches(read_table(spark, data_dir, "plays"))
 
 
 def rematch_suspect_plays(spark: SparkSession, data_dir: str) -> DataFrame:
     """A better catalog track for each suspect play whose text names one."""
     tracks = read_table(spark, data_dir, "tracks")
-    return match_quality.rematch_suspects(read_table(spark, data_dir, "plays", costly=True), tracks)
+    return match_quality.rematch_suspects(read_table(spark, data_dir, "plays"), tracks)

@@ -1,17 +1,21 @@
 """Queries over the stored table, its CSV batches and its history."""
 
+from datetime import UTC, datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trackpulse.functions.artists import encode_artists
-from trackpulse.jobs import load, upkeep
+from trackpulse.jobs import corrections, ingest, load, upkeep
 from trackpulse.operators import joins
 from trackpulse.operators.validation import archive_manifest, table_summary
 from trackpulse.plans.scratch import working_table
 from trackpulse.schemas import PLAY_COLUMNS
 from trackpulse.session import materialize, scratch_location
 from trackpulse.sources import batch_csv
-from trackpulse.sources.history import RECORDS, read_history
+from trackpulse.sources import history as histories
+from trackpulse.sources.history import NUMBERED_PLAYS, RECORDS, read_history
+from trackpulse.sources.keyed_table import KeyedTable
 from trackpulse.sources.plays_table import create_plays, import_plays, scan_plays
 from trackpulse.sources.responses import read_tracks
 from trackpulse.sources.tables import read_table, table_location
@@ -60,7 +64,7 @@ def archive_batches(spark: SparkSession, data_dir: str) -> DataFrame:
 def export_plays_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """All plays as read back from a CSV export."""
     location = scratch_location(spark, "export")
-    batch_csv.write_batch_csv(read_table(spark, data_dir, "plays", costly=True), location)
+    batch_csv.write_batch_csv(read_table(spark, data_dir, "plays"), location)
     return batch_csv.read_batch_csv(spark, location)
 
 
@@ -102,3 +106,46 @@ def backfill_missing_features(spark: SparkSession, data_dir: str) -> DataFrame:
     repaired = upkeep.backfill_measures(read_table(spark, data_dir, "track_features"), table)
     flags = repaired.withColumn("repaired", F.lit(True))
     return scan_plays(spark, table).join(flags, "id_tweet", "left").fillna(False, ["repaired"])
+
+
+def restore_csv_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A table restored from the CSV batches of 9 and 10 January 2023, with each row's source.
+
+    The history holds the staged files and one freshly extracted batch, each archived twice over.
+    """
+    history, staging, table = (scratch_location(spark, n) for n in ("history", "staging", "plays"))
+    for _ in range(2):
+        load.archive_staged(read_table(spark, data_dir, "batch_lines"), history)
+        ingest.extract_batch(spark, data_dir, staging, run_at=datetime(2023, 1, 10, 15, tzinfo=UTC))
+        load.archive_staged(load.read_staged(spark, staging), history)
+    sources = load.restore_history(spark, history, table, "20230109000000", "20230111000000")
+    return scan_plays(spark, table).join(sources, "id_tweet")
+
+
+def compact_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The history after the batches before 10 January 2023 are folded into one snapshot."""
+    history = scratch_location(spark, "history")
+    histories.archive_batches(read_table(spark, data_dir, "play_history"), history)
+    histories.compact_history(spark, history, "20230110000000")
+    rows = histories.read_compacted(spark, history, NUMBERED_PLAYS)
+    return rows.select("row_id", "batch_id", *PLAY_COLUMNS, "in_snapshot", "n_writes")
+
+
+def correct_stored_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored table after clearly wrong tracks are replaced, with the track that each had."""
+    table, audit = working_table(spark, data_dir), scratch_location(spark, "audit")
+    corrections.correct_matches(spark, data_dir, table, audit)
+    replaced = KeyedTable(spark, audit).read()
+    flags = replaced.selectExpr("id_tweet", "true as corrected", "id_track as old_id_track")
+    return scan_plays(spark, table).join(flags, "id_tweet", "left").fillna(False, ["corrected"])
+
+
+def apply_match_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The plays of the catalog match after hand reviews added, corrected and deleted some."""
+    table = scratch_location(spark, "plays")
+    ingest.ingest_from_catalog(spark, data_dir, table)
+    reviews = read_table(spark, data_dir, "match_reviews")
+    changes = corrections.apply_reviews(reviews, data_dir, table)
+    before = F.when(F.isnull("outcome"), F.col("id_track")).otherwise(F.col("old_id_track"))
+    after = scan_plays(spark, table).join(changes, "id_tweet", "full")
+    return after.withColumn("old_id_track", before).fillna("kept", ["outcome"])

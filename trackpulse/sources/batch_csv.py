@@ -28,8 +28,6 @@ _COLUMN, _HEADER = "text_tweet", "text"
 
 _QUOTED = r'"(?:[^"]++|"")*+"'
 _FIELD = rf'\G({_QUOTED}|[^,"][^,]*+|),'
-# A quote only opens a field at its start, so a stray or unclosed one spoils just its own line.
-_RECORD = rf"\G(?!\z)((?:(?<![^,\n]){_QUOTED}(?![^,\r\n])|[^,\r\n]++|,|\r(?!\n))*+)(?:\r?\n|\z)"
 _WHOLE_NUMBER = r"\A([+-]?[0-9]+)(\.0*)?\z"
 _DECIMAL_NUMBER = r"\A[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 
@@ -39,11 +37,18 @@ def csv_folder(location: str) -> str:
     return f"{location}/csv"
 
 
-def write_batch_csv(plays: DataFrame, location: str) -> None:
-    """Write plays as CSV files with a header, in place of those written there before."""
+def write_batch_csv(plays: DataFrame, location: str, batch_id: str | None = None) -> None:
+    """Write plays as CSV files with a header, in place of those written there before.
+
+    With a ``batch_id``, the files go into a folder of that name, which makes them one batch.
+    """
     records = plays.select(*PLAY_COLUMNS).withColumnRenamed(_COLUMN, _HEADER)
-    writer = records.write.options(**_DIALECT, emptyValue="", maxRecordsPerFile=RECORDS_PER_FILE)
-    writer.mode("overwrite").csv(csv_folder(location))
+    if batch_id:
+        writer = records.withColumn("batch_id", F.lit(batch_id)).write.partitionBy("batch_id")
+    else:
+        writer = records.write
+    writer = writer.options(**_DIALECT, emptyValue="", maxRecordsPerFile=RECORDS_PER_FILE)
+    writer.option("partitionOverwriteMode", "static").mode("overwrite").csv(csv_folder(location))
 
 
 def read_batch_csv(spark: SparkSession, location: str) -> DataFrame:
@@ -51,23 +56,11 @@ def read_batch_csv(spark: SparkSession, location: str) -> DataFrame:
 
     For files of other origin use ``read_csv_lines`` and ``parse_batch_lines``.
     """
-    reader = spark.read.options(**_DIALECT, multiLine="true", mode="FAILFAST")
+    reader = spark.read.options(**_DIALECT, multiLine=True, mode="FAILFAST", recursiveFileLookup=True)
     records = reader.schema(PLAYS.replace(_COLUMN, _HEADER)).csv(csv_folder(location))
     return records.withColumnRenamed(_HEADER, _COLUMN)
 
 
-def read_csv_lines(spark: SparkSession, location: str) -> DataFrame:
-    """The records of all ``.csv`` files under a location: file_name, line_no and csv_text.
-
-    A task holds one file in memory, so a large batch should come as many files.
-    """
-    reader = spark.read.options(recursiveFileLookup="true", pathGlobFilter="*.csv")
-    files = reader.text(location, wholetext=True)
-    records = F.regexp_extract_all("value", F.lit(_RECORD), 1)
-    lines = files.select("_metadata.file_name", F.posexplode(records).alias("at", "csv_text"))
-    return lines.select("file_name", (F.col("at") + 1).alias("line_no"), "csv_text")
-
-
 def _unquote(field: Column) -> Column:
     inner = F.replace(F.substr(field, F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
     return null_if_empty(F.when(field.startswith('"'), inner).otherwise(field))
@@ -87,14 +80,15 @@ def _convert(text: Column, kind: str) -> Column:
     return text
 
 
-def parse_batch_lines(lines: DataFrame) -> DataFrame:
+def parse_batch_lines(lines: DataFrame, *carried: str) -> DataFrame:
     """Convert staged records to plays, giving each bad one a ``problem`` and null columns.
 
-    Returns file_name, line_no, csv_text, problem and the play columns, without header lines.
-    Fields bind by position, and a record may lack the last. Spark's CSV reader cannot say why
-    a record is bad, and accepts more than the table should, so fields are split by a pattern.
+    Returns file_name, line_no, csv_text, any ``carried`` columns, problem and the play columns,
+    without header lines. Fields bind by position, and a record may lack the last. Spark's CSV
+    reader cannot say why a record is bad, and accepts more than the table should, so fields are
+    split by a pattern.
     """
-    origin = ["file_name", "line_no", "csv_text"]
+    origin = ["file_name", "line_no", "csv_text", *carried]
     # Each step sits behind a generator, so that the many uses of its result do not repeat it.
     pieces = F.regexp_extract_all(F.concat("csv_text", F.lit(",")), F.lit(_FIELD), 1)
     split = lines.where("line_no > 1").select(*origin, F.explode(F.array(pieces)).alias("pieces"))

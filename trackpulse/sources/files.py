@@ -1,4 +1,4 @@
-"""Small marker and description files, on whatever file system a location names."""
+"""Folders and small marker files, on whatever file system a location names."""
 
 import uuid
 from collections.abc import Iterator
@@ -12,6 +12,7 @@ class Folder:
 
     def __init__(self, spark: SparkSession, location: str):
         self.location = location
+        self.name = location.rstrip("/").rpartition("/")[2]
         self._spark = spark
         self._new_path = spark._jvm.org.apache.hadoop.fs.Path
         self._files = self._new_path(location).getFileSystem(spark._jsc.hadoopConfiguration())
@@ -38,9 +39,11 @@ class Folder:
             return []
         return sorted(entry.getPath().getName() for entry in self._files.listStatus(own))
 
-    def size(self) -> int:
-        """The bytes stored at this location, which may also be a single file."""
-        return self._files.getContentSummary(self._new_path(self.location)).getLength()
+    def move(self, name: str, target: "Folder") -> None:
+        """Move a file or folder from here into the target, which must not have one so named."""
+        target.make()
+        if target.has(name) or not self._files.rename(self._path(name), target._path(name)):
+            raise OSError(f"could not move {self.location}/{name} to {target.location}")
 
     def read_text(self, name: str) -> str:
         """The content of a small file."""
@@ -69,8 +72,8 @@ class Folder:
         self._files.delete(self._path(name), True)
 
     @contextmanager
-    def marked(self, name: str) -> Iterator[None]:
+    def marked(self, name: str, text: str) -> Iterator[None]:
         """A new marker file, removed when the block succeeds and kept when it fails."""
-        self.add_file(name)
+        self.add_file(name, text)
         yield
         self._files.delete(self._path(name), False)

@@ -1,13 +1,38 @@
-"""The history: every batch kept in a folder of its own, named after its run time."""
+"""The history: every batch kept in a folder of its own, named after its run time.
+
+Old batches of plays can be folded into a snapshot. Snapshots lie in ``_snapshots`` and the batches
+that they stand for in ``_retired``, where no reader looks. Nothing is ever removed from either.
+"""
+
+import json
+import uuid
+from typing import NamedTuple
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from trackpulse.schemas import PLAYS
+from trackpulse.operators.ranking import dedupe_by_key
+from trackpulse.schemas import PLAY_COLUMNS, PLAYS
+from trackpulse.sources.files import Folder
 from trackpulse.sources.tables import cluster_by
 
-# The columns of a history of staged records, which are kept verbatim.
+# The forms of a history: staged records, kept verbatim; plays; or plays in the order of writing.
 RECORDS = "file_name string, line_no int, csv_text string"
+NUMBERED_PLAYS = f"row_id bigint, {PLAYS}"
+_FORMS = (RECORDS, NUMBERED_PLAYS, PLAYS)
+
+_BATCH = "batch_id="
+_UNNAMED = "__HIVE_DEFAULT_PARTITION__"
+
+
+class _Snapshot(NamedTuple):
+    """A complete snapshot: its number, its folder, and the batch folders that it took in."""
+
+    number: int
+    name: str
+    folded: list[str]
 
 
 def _replace_batches(rows: DataFrame, history: str) -> None:
@@ -25,6 +50,90 @@ def archive_batch(batch: DataFrame, history: str, batch_id: str) -> None:
     _replace_batches(batch.withColumn("batch_id", F.lit(batch_id)), history)
 
 
+def _batch_id(folder_name: str) -> str:
+    value = folder_name.removeprefix(_BATCH)
+    return "" if value == _UNNAMED else unquote(value)
+
+
+def _latest_snapshot(history: Folder) -> _Snapshot | None:
+    snapshots = history.child("_snapshots")
+    notes = [name for name in snapshots.names() if name.endswith(".json")]
+    return _Snapshot(**json.loads(snapshots.read_text(notes[-1]))) if notes else None
+
+
+def _unretired(history: Folder, snapshot: _Snapshot) -> list[str]:
+    """The batch folders that a snapshot took in, and that a stop left in their place."""
+    return sorted(set(snapshot.folded) - set(history.child(f"_retired/{snapshot.name}").names()))
+
+
+def _retire(history: Folder, snapshot: _Snapshot) -> None:
+    for name in _unretired(history, snapshot):
+        history.move(name, history.child(f"_retired/{snapshot.name}"))
+
+
+def history_form(spark: SparkSession, history: str) -> str:
+    """Which of the three forms a history has. Anything else is refused; an empty one has plays."""
+    folder = Folder(spark, history)
+    if not folder.has("."):
+        raise FileNotFoundError(f"there is no history at {history}")
+    names = [name for name in folder.names() if not name.startswith(("_", "."))]
+    if all(name.startswith(_BATCH) for name in names):
+        if snapshot := _latest_snapshot(folder):
+            names.append(f"_snapshots/{snapshot.name}")
+        if not names:
+            return PLAYS
+        if any(file.endswith(".parquet") for file in folder.child(names[-1]).names()):
+            found = spark.read.parquet(f"{history}/{names[-1]}" if snapshot else history).dtypes
+            for form in _FORMS:
+                fields = StructType.fromDDL(form)
+                if all((field.name, field.dataType.simpleString()) in found for field in fields):
+                    return form
+    raise ValueError(f"{history} is a history neither of plays nor of staged records")
+
+
+def read_compacted(spark: SparkSession, history: str, schema: str = PLAYS) -> DataFrame:
+    """The rows of ``read_history``, with ``in_snapshot`` and the ``n_writes`` each stands for."""
+    folder, named = Folder(spark, history), f"{schema}, batch_id string"
+    # A partition named by the empty string reads back as null.
+    batches = spark.read.schema(named).parquet(history).fillna("", ["batch_id"])
+    batches = batches.selectExpr("*", "false as in_snapshot", "1L as n_writes")
+    if not (snapshot := _latest_snapshot(folder)):
+        return batches
+    folded = F.col("batch_id").isin([_batch_id(name) for name in _unretired(folder, snapshot)])
+    kept = spark.read.schema(batches.schema).parquet(f"{history}/_snapshots/{snapshot.name}")
+    return batches.where(~folded).union(kept)
+
+
 def read_history(spark: SparkSession, history: str, schema: str = PLAYS) -> DataFrame:
     """The archived rows with their ``batch_id``. A filter on it opens only those batches."""
-    return spark.read.schema(f"{schema}, batch_id string").parquet(history)
+    return read_compacted(spark, history, schema).drop("in_snapshot", "n_writes")
+
+
+def compact_history(spark: SparkSession, history: str, cutoff: str) -> None:
+    """Fold the batches whose id is below ``cutoff``, and any earlier snapshot, into a new one.
+
+    It holds each post's latest write among them, under its original batch id. The snapshot counts
+    from the moment that its note is written, and only then are the batches retired, so a run that
+    stops anywhere can be repeated.
+    """
+    form, folder = history_form(spark, history), Folder(spark, history)
+    if form == RECORDS:
+        raise ValueError("staged records are kept verbatim, and cannot be compacted")
+    if earlier := _latest_snapshot(folder):
+        _retire(folder, earlier)
+    old = [name for name in folder.names() if name.startswith(_BATCH) and _batch_id(name) < cutoff]
+    if not old:
+        return
+
+    rows = read_compacted(spark, history, form)
+    writes = rows.where(F.col("in_snapshot") | (F.col("batch_id") < cutoff))
+    version = ["row_id"] if form == NUMBERED_PLAYS else ["batch_id", *PLAY_COLUMNS]
+    latest = dedupe_by_key(writes.drop("n_writes"), "id_tweet", *version)
+    counts = writes.groupBy("id_tweet").agg(F.sum("n_writes").alias("n_writes"))
+    folded = latest.join(counts, "id_tweet").withColumn("in_snapshot", F.lit(True))
+
+    snapshot = _Snapshot(earlier.number + 1 if earlier else 1, uuid.uuid4().hex, old)
+    snapshots = folder.child("_snapshots")
+    folded.write.parquet(f"{snapshots.location}/{snapshot.name}")
+    snapshots.add_file(f"{snapshot.number:08d}.json", json.dumps(snapshot._asdict()))
+    _retire(folder, snapshot)

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from trackpulse.functions.arrays import all_of
 from trackpulse.operators.ranking import first_per_group
 from trackpulse.session import configure, materialize
 from trackpulse.sources.files import Folder
@@ -38,13 +39,18 @@ def _shards_in(folder: Folder) -> list[int]:
     return [int(name.removeprefix(prefix)) for name in folder.names() if name.startswith(prefix)]
 
 
+def _folder_name(shard: int) -> str:
+    return f"{SHARD}={shard}"
+
+
 class KeyedTable:
     """One row per key in ``<location>/rows``, which any Parquet reader can scan.
 
-    An upsert reads and rewrites only the shards that its keys fall in. Parquet cannot swap
-    several partitions at once, so the merged shards are written to a journal first and copied
-    into place from there. If a run stops in between, ``read`` takes those shards from the
-    journal and the next write finishes the copy: an upsert counts wholly or not at all.
+    An upsert adds files to the shards in which all its keys are new, and rewrites only those that
+    hold one of its keys. Parquet cannot change several partitions at once, so the files are written
+    to a journal and moved into place from there. If a run stops in between, ``read`` looks into the
+    journal and the next writer finishes the move: an upsert counts wholly or not at all. The
+    earlier state of a rewritten shard is kept in ``<location>/replaced``.
 
     There may be one writer at a time, and a scan must be planned anew after a write.
     """
@@ -58,15 +64,23 @@ class KeyedTable:
         self._key = list(self.layout.key)
         self._rows = folder.child("rows")
         self._journals = folder.child("journal")
+        self._replaced = folder.child("replaced")
+
+    @classmethod
+    def for_writing(cls, spark: SparkSession, location: str) -> "KeyedTable":
+        """Open a table that exists, completing first the upsert in which a run has stopped."""
+        table = cls(spark, location)
+        table._finish_journals()
+        return table
 
     @classmethod
     def create(cls, spark: SparkSession, location: str, layout: Layout) -> "KeyedTable":
-        """Set up an empty table. One that exists keeps its rows and its layout."""
+        """Set up an empty table for writing. One that exists keeps its rows and its layout."""
         folder = Folder(spark, location)
         folder.child("rows").make()
         if not folder.has(_LAYOUT):
             folder.add_file(_LAYOUT, json.dumps(asdict(layout), indent=2))
-        return cls(spark, location)
+        return cls.for_writing(spark, location)
 
     @property
     def shard(self) -> Column:
@@ -75,66 +89,65 @@ class KeyedTable:
 
     def shards(self) -> list[int]:
         """The shards that hold rows, lowest first."""
-        folders = [self._rows, *self._unfinished_journals()]
-        return sorted({shard for folder in folders for shard in _shards_in(folder)})
+        return sorted({shard for shard, _ in self._shard_folders()})
 
     def shards_of(self, rows: DataFrame) -> list[int]:
-        """The shards that the rows fall in."""
-        return sorted(shard for (shard,) in rows.select(self.shard).distinct().collect())
+        """The shards that the rows fall in. Rows with a null in their key are refused."""
+        keyed = all_of(F.col(name).isNotNull() for name in self._key)
+        shards = [shard for (shard,) in rows.select(F.when(keyed, self.shard)).distinct().collect()]
+        if None in shards:
+            raise ValueError(f"a row has no value for its key {', '.join(self._key)}")
+        return sorted(shards)
 
     def read(self, shards: Sequence[int] | None = None) -> DataFrame:
         """Scan the table, or only the given shards; then the others' files are not even listed."""
-        journals = self._unfinished_journals()
-        if shards is None and not journals:
-            return self._scan(self._rows).drop(SHARD)
-        latest = {
-            shard: f"{folder.location}/{SHARD}={shard}"
-            for folder in (self._rows, *journals)
-            for shard in _shards_in(folder)
-        }
-        wanted = latest.keys() if shards is None else latest.keys() & set(shards)
+        folders = self._shard_folders()
+        wanted = {shard for shard, _ in folders} if shards is None else set(shards)
         reader = self.spark.read.schema(self.layout.schema)
-        return reader.parquet(*[latest[shard] for shard in sorted(wanted)])
-
-    def append(self, rows: DataFrame, clustered: bool = False) -> None:
-        """Add rows whose keys are distinct and not stored yet, without rewriting anything.
+        return reader.parquet(*[location for shard, location in folders if shard in wanted])
 
-        Rows that are ``clustered``, so that each task holds few shards, are not shuffled.
-        """
+    def append(self, rows: DataFrame) -> None:
+        """Add rows whose keys are distinct and not stored yet, without rewriting anything."""
         self._finish_journals()
-        self._writer(rows, clustered).mode("append").parquet(self._rows.location)
+        self._writer(rows).mode("append").parquet(self._rows.location)
 
     def insert_new(self, rows: DataFrame) -> None:
         """Add those of the rows, one per key, whose key is not stored. Stored rows stay."""
         rows = materialize(rows)
+        self._finish_journals()
         if shards := self.shards_of(rows):
-            self._finish_journals()
             self.append(rows.join(self.read(shards), self._key, "left_anti"))
 
     def upsert(
-        self, rows: DataFrame, version: str | None = None, materialized: bool = False
+        self,
+        rows: DataFrame,
+        version: str | None = None,
+        materialized: bool = False,
+        deleted: str | None = None,
     ) -> list[int]:
         """Insert new keys and replace known ones in all columns. Returns the shards touched.
 
-        With a ``version`` column, the highest version of a key wins, stored or incoming.
-        Without one, ``rows`` must hold each key once, and always win. The rows are read several
-        times, so they are computed up front unless they are ``materialized`` already.
+        With a ``version`` column, the highest version of a key wins, stored or incoming. Without
+        one, ``rows`` must hold each key once, and always win; ``deleted`` may then name a column
+        that is true where a row removes its key instead. The rows are read several times, so they
+        are computed up front unless they are ``materialized`` already.
         """
         rows = rows if materialized else materialize(rows)
+        self._finish_journals()
         shards = self.shards_of(rows)
         if not shards:
             return shards
-        self._finish_journals()
-        stored = self.read(shards)
-        incoming = rows.select(stored.columns)
+        rewritten = self._shards_that_hold(rows, shards)
+        stored = self.read(rewritten)
+        incoming = (rows.where(~F.col(deleted)) if deleted else rows).select(stored.columns)
         if version:
             merged = first_per_group(stored.union(incoming), self._key, [F.desc(version)])
         else:
-            merged = stored.join(incoming, self._key, "left_anti").unionByName(incoming)
+            merged = stored.join(rows, self._key, "left_anti").unionByName(incoming)
         with self._journals.work_folder() as journal:
             self._writer(merged).parquet(journal.location)
-            with journal.marked(_READY):
-                self._copy_into_place(journal)
+            with journal.marked(_READY, json.dumps(rewritten)):
+                self._move_into_place(journal)
         return shards
 
     def load(self, rows: DataFrame) -> None:
@@ -153,21 +166,44 @@ class KeyedTable:
         writer = self._writer(self.read(shards=[])).option("partitionOverwriteMode", "static")
         writer.mode("overwrite").parquet(self._rows.location)
 
-    def _scan(self, folder: Folder) -> DataFrame:
-        reader = self.spark.read.schema(f"{self.layout.schema}, {SHARD} bigint")
-        return reader.parquet(folder.location)
+    def _shards_that_hold(self, rows: DataFrame, shards: Sequence[int]) -> list[int]:
+        """Those of the shards in which a key of the rows is stored. Only keys are read."""
+        existing = sorted(set(shards) & set(self.shards()))
+        return existing and self.shards_of(self.read(existing).join(rows, self._key, "left_semi"))
 
-    def _writer(self, rows: DataFrame, clustered: bool = False) -> DataFrameWriter:
+    def _writer(self, rows: DataFrame) -> DataFrameWriter:
         schema = StructType.fromDDL(self.layout.schema)
         declared = rows.selectExpr(*[f"`{name}`" for name in schema.names]).to(schema)
-        sharded = declared.withColumn(SHARD, self.shard)
-        if not clustered:
-            sharded = cluster_by(sharded, SHARD, self._key)
+        keyed = all_of(F.col(name).isNotNull() for name in self._key)
+        shard = F.when(keyed, self.shard).otherwise(F.raise_error("a row has no value for its key"))
+        sharded = cluster_by(declared.withColumn(SHARD, shard), SHARD, self._key)
         return sharded.sortWithinPartitions(SHARD, *self._key).write.partitionBy(SHARD)
 
-    def _copy_into_place(self, journal: Folder) -> None:
-        writer = self._scan(journal).write.partitionBy(SHARD).mode("overwrite")
-        writer.option("partitionOverwriteMode", "dynamic").parquet(self._rows.location)
+    def _shard_folders(self) -> list[tuple[int, str]]:
+        """Each folder that holds current rows, with its shard."""
+        journals = self._unfinished_journals()
+        outdated = {shard for journal in journals for shard in self._outdated_shards(journal)}
+        return [
+            (shard, f"{folder.location}/{_folder_name(shard)}")
+            for folder in (self._rows, *journals)
+            for shard in _shards_in(folder)
+            if folder is not self._rows or shard not in outdated
+        ]
+
+    def _outdated_shards(self, journal: Folder) -> set[int]:
+        """The shards that a journal rewrites, and whose earlier state is not set aside yet."""
+        set_aside = _shards_in(self._replaced.child(journal.name))
+        return set(json.loads(journal.read_text(_READY))) - set(set_aside)
+
+    def _move_into_place(self, journal: Folder) -> None:
+        earlier = self._replaced.child(journal.name)
+        for name in map(_folder_name, sorted(self._outdated_shards(journal))):
+            self._rows.child(name).make()
+            self._rows.move(name, earlier)
+        for name in map(_folder_name, _shards_in(journal)):
+            written, stored = journal.child(name), self._rows.child(name)
+            for file in written.names():
+                written.move(file, stored)
 
     def _unfinished_journals(self) -> list[Folder]:
         journals = [self._journals.child(name) for name in self._journals.names()]
@@ -175,5 +211,5 @@ class KeyedTable:
 
     def _finish_journals(self) -> None:
         for journal in self._unfinished_journals():
-            self._copy_into_place(journal)
+            self._move_into_place(journal)
             journal.add_file(_APPLIED)

@@ -30,17 +30,6 @@ def shard_bits_for(posts: DataFrame) -> int:
     return min(max(bits, NARROWEST_SHARD_BITS), WIDEST_SHARD_BITS)
 
 
-def lies_in_id_order(posts: DataFrame) -> bool:
-    """Whether the scan's tasks hold separate stretches of ids, and keep most cores busy."""
-    tasks = posts.groupBy(F.spark_partition_id()).agg(
-        F.min("id_tweet").cast("double").alias("low"),
-        F.max("id_tweet").cast("double").alias("high"),
-    )
-    cores = posts.sparkSession.sparkContext.defaultParallelism
-    condition = f"2 * count(*) >= {cores} and sum(high - low) <= 2 * (max(high) - min(low))"
-    return tasks.selectExpr(condition).first()[0]
-
-
 def create_plays(
     spark: SparkSession, location: str, reset: bool = False, shard_bits: int = WIDEST_SHARD_BITS
 ) -> KeyedTable:
@@ -56,7 +45,7 @@ def import_plays(plays: DataFrame, location: str) -> KeyedTable:
     table = create_plays(plays.sparkSession, location, shard_bits=shard_bits_for(plays))
     if not table.read().isEmpty():
         raise ValueError(f"the table at {location} already holds plays")
-    table.append(plays, clustered=lies_in_id_order(plays))
+    table.append(plays)
     return table
 
 

@@ -128,14 +128,23 @@ def read_searched_texts(search_pages: DataFrame) -> DataFrame:
     return filter_valid_responses(search_pages, SEARCH).select(_query_text()).distinct()
 
 
-def read_features(feature_pages: DataFrame) -> DataFrame:
-    """The current measures of each track: all from the last element that landed for it."""
+def read_feature_elements(feature_pages: DataFrame) -> DataFrame:
+    """One row per landed set of measures that names its track, with its place ``at`` from 0."""
     elements = _elements(feature_pages, FEATURES).select("lookup_id", "at", "element.*")
-    named = elements.withColumnRenamed("id", "id_track").where(F.col("id_track").isNotNull())
-    current = dedupe_by_key(named, "id_track", "lookup_id", "at")
+    return elements.withColumnRenamed("id", "id_track").where(F.col("id_track").isNotNull())
+
+
+def last_features(elements: DataFrame) -> DataFrame:
+    """Of the rows of ``read_feature_elements``, the last that landed for each track."""
+    current = dedupe_by_key(elements, "id_track", "lookup_id", "at")
     return current.select("id_track", "lookup_id", *MEASURES)
 
 
+def read_features(feature_pages: DataFrame) -> DataFrame:
+    """The current measures of each track: all from the last element that landed for it."""
+    return last_features(read_feature_elements(feature_pages))
+
+
 def read_response_files(spark: SparkSession, location: str, service: Service) -> DataFrame:
     """Responses that landed as files with one JSON body per line, in the shape of their table.
 

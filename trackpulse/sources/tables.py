@@ -7,14 +7,9 @@ from pyspark.sql import functions as F
 
 from trackpulse.schemas import TABLES
 from trackpulse.session import configure
-from trackpulse.sources.files import Folder
 
-# Tables whose rows cost far more to parse or clean than to move. Each starts with its id.
-_COSTLY_ROWS = {"post_pages", "search_pages", "feature_pages", "batch_lines", "posts", "tracks"}
-
-# Less is not worth spreading, and more than this for each core keeps them all busy anyway.
-MIN_BYTES_TO_SPREAD = 2 << 20
-_BYTES_PER_CORE = 128 << 20
+# A stream works off a backlog in batches of about this size.
+BYTES_PER_BATCH = 16 << 30
 
 _WRITERS_PER_PARTITION = 4
 
@@ -24,28 +19,18 @@ def table_location(data_dir: str, name: str) -> str:
     return f"{data_dir}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str, costly: bool = False) -> DataFrame:
-    """Scan an input table with its declared schema.
+def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """Scan an input table with its declared schema."""
+    return configure(spark).read.schema(TABLES[name]).parquet(table_location(data_dir, name))
 
-    A Parquet row group is read by a single task. If a table of costly rows has so few that most
-    cores would idle, its rows are dealt out first. Pass ``costly`` to have that for any table.
-    """
-    location = table_location(data_dir, name)
-    rows = configure(spark).read.schema(TABLES[name]).parquet(location)
-    if not (costly or name in _COSTLY_ROWS):
-        return rows
-    cores = spark.sparkContext.defaultParallelism
-    if not MIN_BYTES_TO_SPREAD <= Folder(spark, location).size() < cores * _BYTES_PER_CORE:
-        return rows
-    busy_tasks = len(rows.select(F.spark_partition_id()).distinct().collect())
-    return rows.repartition(cores, rows.columns[0]) if 2 * busy_tasks < cores else rows
-
-
-def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Follow an input table as a stream of the files that land in it."""
+
+def stream_table(
+    spark: SparkSession, data_dir: str, name: str, bytes_per_batch: int = BYTES_PER_BATCH
+) -> DataFrame:
+    """Follow an input table as a stream of the files that land in it, oldest first."""
+    reader = configure(spark).readStream.option("maxBytesPerTrigger", bytes_per_batch)
     # As a pattern, the location may also be a single file, or a folder that is yet to appear.
-    pattern = table_location(data_dir, f"{{{name}}}")
-    return configure(spark).readStream.schema(TABLES[name]).parquet(pattern)
+    return reader.schema(TABLES[name]).parquet(table_location(data_dir, f"{{{name}}}"))
 
 
 def cluster_by(rows: DataFrame, partition: str, salt: Sequence[str]) -> DataFrame:
