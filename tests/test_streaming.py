@@ -1,8 +1,10 @@
 """Streams with late rows, overwrites, restarts and replayed batches."""
 
 from functools import partial
+from unittest.mock import patch
 
 import pytest
+from pyspark.errors import StreamingQueryException
 
 from tests.builders import (
     at,
@@ -17,6 +19,7 @@ from tests.builders import (
     write,
 )
 from trackpulse.operators.plays import prepare_catalog
+from trackpulse.sources.files import Folder
 from trackpulse.sources.history import read_history
 from trackpulse.sources.plays_table import scan_plays
 from trackpulse.sources.tables import stream_table
@@ -63,6 +66,7 @@ def test_ingest_survives_replays_and_empty_batches(spark, feed, output):
     edited = post(1, "#NowPlaying Red Sky", fetched_at=at(30))
     untagged = post(2, "Red Sky", fetched_at=at(31))
     feed(start, replayed=True, posts=[edited, untagged])
+    feed(start, posts=[post(1, "#NowPlaying Blue Moon", fetched_at=at(29))])
 
     stored = scan_plays(spark, f"{output}/table")
     assert rows_of(stored, "id_tweet", "id_track") == [(1, "T2"), (2, "T1")]
@@ -139,3 +143,40 @@ def test_a_play_that_was_pushed_out_of_the_chart_comes_back(spark, feed, output)
     assert rows_of(current_plays.read_standing(spark, output), "id_tweet") == [(2,)]
     feed(start, play_history=[write(3, 2, popularity=None)])
     assert rows_of(current_plays.read_standing(spark, output), "id_tweet") == [(1,)]
+
+
+def test_a_stop_while_publishing_leaves_the_earlier_totals_until_the_rerun(spark, feed, output):
+    start = partial(
+        current_plays.stream_standing, output=output, standing=current_plays.artist_totals()
+    )
+    feed(start, play_history=[write(1, 1), write(2, 2, artists_id="{A3}")])
+    add_file = Folder.add_file
+
+    def stop_in_standing(folder, *arguments):
+        if "/standing/" in folder.location:
+            raise OSError
+        add_file(folder, *arguments)
+
+    with patch.object(Folder, "add_file", stop_in_standing), pytest.raises(StreamingQueryException):
+        feed(start, play_history=[write(3, 1, artists_id="{A2}")])
+    assert rows_of(current_plays.read_standing(spark, output), "artist_id") == [("A1",), ("A3",)]
+    feed(start)
+    assert rows_of(current_plays.read_standing(spark, output), "artist_id") == [("A2",), ("A3",)]
+
+
+def test_tags_count_once_per_post_in_four_windows_across_midnight(spark, feed, output):
+    start = partial(windows.stream_hashtag_counts, output=output)
+    feed(start, posts=[post(1, "#NowPlaying #Jazz #jazz"), post(9, "#jazz", created_at="soon")])
+    late = post(2, "#JAZZ", created_at="2023-01-08T23:29:59Z")
+    feed(start, replayed=True, posts=[late, late, post(1, "#jazz", fetched_at=at(5))])
+    trends = rows_of(windows.read_hashtag_trends(spark, output), "window_start", "tag", "n_posts")
+    counts = {-150: 1, -120: 1, -90: 2, -60: 2, -30: 1, 0: 1}
+    assert trends == [(at(minutes), "jazz", n_posts) for minutes, n_posts in counts.items()]
+
+
+def test_a_backlog_is_worked_off_in_batches_of_a_bounded_size(spark, tmp_path, output):
+    for no in range(3):
+        input_dir = land(tmp_path / "input", posts=[post(no, "a")])
+    sizes, posts = [], stream_table(spark, input_dir, "posts", bytes_per_batch=1)
+    start_stream(posts, lambda batch, _: sizes.append(batch.count()), output).awaitTermination()
+    assert sizes == [1, 1, 1]

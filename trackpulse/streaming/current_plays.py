@@ -2,9 +2,10 @@
 
 An overwrite has to take back what the earlier write contributed, which a streaming aggregation
 cannot do. So the latest write of each post is kept in a keyed table, with a small summary of
-each shard beside it. A batch summarises anew just the shards that it touched, and the result
-is combined from the summaries. Nothing is added to or subtracted from a running figure, so
-there is no drift, and a replayed batch arrives at the same result.
+each shard beside it. A batch summarises anew just the shards that it touched, and combines the
+summaries into just the result rows that it affects. Nothing is added to or subtracted from a
+running figure, so there is no drift, and a replayed batch arrives at the same result. The result
+is a keyed table too, so a stop while it is published leaves a whole one readable.
 """
 
 from collections.abc import Callable
@@ -17,7 +18,8 @@ from pyspark.sql.streaming import StreamingQuery
 from trackpulse.functions.artists import played_artist_ids
 from trackpulse.operators.ranking import rank_rows, top_per_group
 from trackpulse.schemas import PLAY_TYPES, ddl
-from trackpulse.sources.keyed_table import SHARD, KeyedTable
+from trackpulse.session import materialize
+from trackpulse.sources.keyed_table import SHARD, KeyedTable, Layout
 from trackpulse.sources.plays_table import WIDEST_SHARD_BITS, post_layout
 from trackpulse.sources.tables import stream_table
 from trackpulse.streaming.runner import start_stream
@@ -28,16 +30,24 @@ class Standing:
     """A result over the current plays: the play columns it needs, and its two stages.
 
     ``summarise`` must give every shard at least one row, or an old summary would stay behind.
+    ``affected`` gives the keys of the result rows to which some plays can contribute.
     """
 
     columns: tuple[str, ...]
+    layout: Layout
+    affected: Callable[[DataFrame], DataFrame]
     summarise: Callable[[DataFrame], DataFrame]
     combine: Callable[[DataFrame], DataFrame]
 
 
-def artist_totals() -> Standing:
+def artist_totals(n_shards: int = 8) -> Standing:
     """Each artist's number of current plays, with their mean popularity and energy."""
     metrics = ("popularity", "energy")
+    schema = "artist_id string, n_plays bigint, avg_popularity double, avg_energy double"
+    layout = Layout(schema, ["artist_id"], f"pmod(xxhash64(artist_id), {n_shards})")
+
+    def affected(plays: DataFrame) -> DataFrame:
+        return plays.select(F.explode(played_artist_ids("artists_id")).alias("artist_id"))
 
     def summarise(plays: DataFrame) -> DataFrame:
         credited = plays.withColumn("artist_id", F.explode_outer(played_artist_ids("artists_id")))
@@ -55,12 +65,17 @@ def artist_totals() -> Standing:
         named = sums.where(F.col("artist_id").isNotNull())
         return named.groupBy("artist_id").agg(F.sum("n_plays").alias("n_plays"), *means)
 
-    return Standing(("artists_id", *metrics), summarise, combine)
+    return Standing(("artists_id", *metrics), layout, affected, summarise, combine)
 
 
 def top_chart(n: int = 20) -> Standing:
     """The ``n`` most popular current plays."""
     columns = ("id_track", "name", "popularity")
+    shown = {name: PLAY_TYPES[name] for name in ("id_tweet", *columns)}
+    layout = Layout(ddl({"chart_rank": "int"} | shown), ["chart_rank"])
+
+    def affected(plays: DataFrame) -> DataFrame:
+        return plays.sparkSession.range(1, n + 1, 1, 1).selectExpr("int(id) as chart_rank")
 
     def order() -> list[Column]:
         return [F.desc_nulls_last("popularity"), F.desc("id_tweet")]
@@ -71,7 +86,7 @@ def top_chart(n: int = 20) -> Standing:
     def combine(leaders: DataFrame) -> DataFrame:
         return rank_rows(leaders.select("id_tweet", *columns), order(), n, "chart_rank")
 
-    return Standing(columns, summarise, combine)
+    return Standing(columns, layout, affected, summarise, combine)
 
 
 def stream_standing(
@@ -86,15 +101,29 @@ def stream_standing(
     kept = {"id_tweet": "bigint", "row_id": "bigint"}
     kept |= {name: PLAY_TYPES[name] for name in standing.columns}
     current = KeyedTable.create(spark, f"{output}/current", post_layout(ddl(kept), shard_bits))
-    summaries = f"{output}/summaries"
-
-    def update(writes: DataFrame, _: int) -> None:
-        touched = current.upsert(writes, version="row_id")
+    published = KeyedTable.create(spark, f"{output}/standing", standing.layout)
+    summaries, key = f"{output}/summaries", list(standing.layout.key)
+
+    def affected_keys(writes: DataFrame, batch_no: int) -> DataFrame:
+        """Noted before the upsert, since a replay no longer finds the plays that it overwrote."""
+        stored = current.read(current.shards_of(writes))
+        keys = standing.affected(stored.join(writes, "id_tweet", "left_semi").unionByName(writes))
+        keys.distinct().write.mode("append").parquet(noted := f"{output}/affected/{batch_no}")
+        return spark.read.schema(keys.schema).parquet(noted).distinct()
+
+    def update(arrived: DataFrame, batch_no: int) -> None:
+        writes = materialize(arrived)
+        keys = affected_keys(writes, batch_no)
+        touched = current.upsert(writes, version="row_id", materialized=True)
         fresh = standing.summarise(current.read(touched).withColumn(SHARD, current.shard))
         writer = fresh.write.partitionBy(SHARD).option("partitionOverwriteMode", "dynamic")
         writer.mode("overwrite").parquet(summaries)
-        result = standing.combine(spark.read.schema(fresh.schema).parquet(summaries))
-        result.write.mode("overwrite").parquet(f"{output}/standing")
+
+        parts = spark.read.schema(fresh.schema).parquet(summaries)
+        if set(key) <= set(parts.columns):
+            parts = parts.join(keys, key, "left_semi")
+        result = standing.combine(parts).withColumn("is_gone", F.lit(False))
+        published.upsert(keys.join(result, key, "left").fillna(True, "is_gone"), deleted="is_gone")
 
     writes = stream_table(spark, input_dir, "play_history").select(*kept)
     return start_stream(writes, update, f"{output}/progress", every)
@@ -102,4 +131,4 @@ def stream_standing(
 
 def read_standing(spark: SparkSession, output: str) -> DataFrame:
     """The standing as ``stream_standing`` last published it."""
-    return spark.read.parquet(f"{output}/standing")
+    return KeyedTable(spark, f"{output}/standing").read()

@@ -1,5 +1,7 @@
 """Continuous ingest: from arriving posts and searches to stored rows."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -9,12 +11,12 @@ from trackpulse.functions.text import POST_URL_PREFIX
 from trackpulse.functions.times import HALF_HOUR, format_batch_id
 from trackpulse.operators.joins import union_batches
 from trackpulse.operators.matching import best_tracks
-from trackpulse.operators.plays import Catalog, assemble_plays
+from trackpulse.operators.plays import Catalog, assemble_plays, narrow_catalog
 from trackpulse.operators.posts import clean_posts, filter_hashtag
 from trackpulse.operators.ranking import first_per_group
 from trackpulse.operators.searches import first_hits, join_timely_hits
 from trackpulse.schemas import TABLES
-from trackpulse.session import materialize
+from trackpulse.session import materialize, materialize_table
 from trackpulse.sources.history import archive_batch
 from trackpulse.sources.keyed_table import KeyedTable, Layout
 from trackpulse.sources.plays_table import WIDEST_SHARD_BITS, create_plays, post_layout
@@ -53,14 +55,21 @@ def stream_plays(
     """Match arriving posts to the catalog, upsert the plays, and then archive each batch.
 
     A batch is archived under the time of its last arrival and its number in the stream, both
-    of which a replay keeps. A post's latest delivery wins, unless a ``horizon`` is given: then
-    repeats within it are dropped before they are matched.
+    of which a replay keeps. A post's latest delivery wins in whatever order they land, unless a
+    ``horizon`` is given: then repeats within it are dropped before they are matched.
     """
     plays = create_plays(spark, table)
-
-    def load(cleaned: DataFrame, batch_no: int) -> None:
-        matched = best_tracks(cleaned, catalog.index, version="fetched_at")
-        batch = materialize(assemble_plays(matched, catalog, url_prefix, "fetched_at"))
+    layout = replace(plays.layout, schema="id_tweet bigint, fetched_at timestamp")
+    versions = KeyedTable.create(spark, f"{progress}/versions", layout)
+
+    def load(arrived: DataFrame, batch_no: int) -> None:
+        cleaned = materialize_table(arrived)
+        stored = versions.read(versions.shards_of(cleaned)).toDF("stored_id", "stored_at")
+        fresh = cleaned.join(stored, F.expr("stored_id = id_tweet and stored_at > fetched_at"), "anti")
+        within_reach = narrow_catalog(catalog, cleaned)
+        matched = best_tracks(fresh, within_reach.index, version="fetched_at")
+        batch = materialize(assemble_plays(matched, within_reach, url_prefix, "fetched_at"))
+        versions.upsert(batch, materialized=True)
         if plays.upsert(batch, materialized=True):
             run_time = batch.agg(format_batch_id(F.max("fetched_at"))).first()[0]
             archive_batch(batch.drop("fetched_at"), history, f"{run_time}-{batch_no:08d}")

@@ -1,19 +1,25 @@
-"""Counts over event time, kept in Spark's state and published to tables as they change.
+"""Counts over event time, published to tables as they change.
 
-By default every row counts, however late, so the state keeps all windows. Given a ``horizon``
-such as "7 days", windows that much older than the newest are closed and their state is freed.
+Sums are kept in Spark's state. Distinct posts are not, as that would take a row for every post and
+window: their sightings go into a log sharded by day, from which a batch recounts just the windows
+that it touches. By default every row counts, however late. Given a ``horizon`` such as "7 days",
+windows that much older than the newest are closed.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from trackpulse.functions.entities import other_hashtags
-from trackpulse.functions.times import DAY, HALF_HOUR, parse_created_at
+from trackpulse.functions.times import DAY, HALF_HOUR, interval_start, parse_created_at
 from trackpulse.operators.monitoring import MONTHLY_QUOTA, daily_usage, with_quota
 from trackpulse.operators.ranking import top_per_group
+from trackpulse.session import materialize_table
+from trackpulse.sources.files import Folder
 from trackpulse.sources.keyed_table import KeyedTable, Layout
-from trackpulse.sources.tables import stream_table
+from trackpulse.sources.tables import cluster_by, stream_table
 from trackpulse.streaming.runner import start_stream
 
 _HALF_HOUR = f"{HALF_HOUR} seconds"
@@ -38,11 +44,51 @@ USAGE = Layout(
 )
 
 
-def _in_windows(rows: DataFrame, horizon: str | None, length: str = _HALF_HOUR) -> DataFrame:
+def _in_windows(rows: DataFrame, length: int = HALF_HOUR) -> DataFrame:
     """Each row once per window of its created_at, with window_start. One starts every half hour."""
-    windowed = rows.withColumn("window", F.window("created_at", length, _HALF_HOUR))
-    timed = windowed.withColumn("window_start", F.col("window.start")).drop("window")
-    return timed.withWatermark("window_start", horizon) if horizon else timed
+    windowed = rows.withColumn("window", F.window("created_at", f"{length} seconds", _HALF_HOUR))
+    return windowed.withColumn("window_start", F.col("window.start")).drop("window")
+
+
+def _count_posts(
+    sightings: DataFrame,
+    layout: Layout,
+    figures: Sequence[str],
+    length: int,
+    output: str,
+    every: str | None,
+    horizon: str | None,
+) -> StreamingQuery:
+    """Keep ``figures`` per key of the layout. They must ignore repeats, as a replay logs anew."""
+    spark, key = sightings.sparkSession, list(layout.key)
+    table, log = KeyedTable.create(spark, f"{output}/counts", layout), Folder(spark, f"{output}/log")
+    seconds = F.unix_seconds("created_at")
+
+    def update(arrived: DataFrame, _: int) -> None:
+        rows = arrived.withColumn("created_at", interval_start(F.col("created_at"), HALF_HOUR))
+        if horizon and (shards := table.shards()):
+            oldest_open = f"unix_seconds(max(window_start) - interval '{horizon}')"
+            rows = rows.where(seconds > table.read(shards[-1:]).selectExpr(oldest_open).first()[0])
+        batch = materialize_table(rows.dropna(subset="created_at").distinct())
+        dated = cluster_by(batch.withColumn("day", F.floor(seconds / DAY)), "day", ["id_tweet"])
+        dated.write.partitionBy("day").mode("append").parquet(log.location)
+
+        reach = F.sequence(*(F.floor((seconds + shift) / DAY) for shift in (-length, length)))
+        days, first, last = (
+            batch.withColumn("day", F.explode(reach))
+            .agg(F.collect_set(F.format_string("day=%d", "day")), F.min(seconds), F.max(seconds))
+            .first()
+        )
+        if not days:
+            return
+        folders = [f"{log.location}/{name}" for name in set(days) & set(log.names())]
+        span = [F.timestamp_seconds(F.lit(second)) for second in (first - length, last + length)]
+        logged = spark.read.schema(batch.schema).parquet(*folders)
+        nearby = _in_windows(logged.where(F.col("created_at").between(*span)), length)
+        touched = nearby.join(_in_windows(batch, length).select(*key).distinct(), key, "left_semi")
+        table.upsert(touched.groupBy(*key).agg(*map(F.expr, figures)))
+
+    return start_stream(sightings, update, f"{output}/progress", every)
 
 
 def _publish(counts: DataFrame, layout: Layout, output: str, every: str | None) -> StreamingQuery:
@@ -66,16 +112,9 @@ def stream_track_counts(
 ) -> StreamingQuery:
     """Count each track's distinct posts, and keep its highest popularity, per half hour."""
     history = stream_table(spark, input_dir, "play_history").where("id_track is not null")
-    writes = _in_windows(history, horizon)
-    key = list(TRACK_COUNTS.key)
-    # Only a post's first write adds to the count, but every write may raise the popularity.
-    posts = writes.select(*key, "id_tweet").distinct()
-    counts = (
-        posts.unionByName(writes.select(*key, "popularity"), allowMissingColumns=True)
-        .groupBy(*key)
-        .agg(F.count("id_tweet").alias("n_plays"), F.max("popularity").alias("max_popularity"))
-    )
-    return _publish(counts, TRACK_COUNTS, output, every)
+    writes = history.select("created_at", "id_track", "id_tweet", "popularity")
+    figures = ["count(distinct id_tweet) as n_plays", "max(popularity) as max_popularity"]
+    return _count_posts(writes, TRACK_COUNTS, figures, HALF_HOUR, output, every, horizon)
 
 
 def stream_hashtag_counts(
@@ -84,22 +123,16 @@ def stream_hashtag_counts(
     output: str,
     every: str | None = None,
     horizon: str | None = None,
-    length: str = "2 hours",
+    half_hours: int = 4,
 ) -> StreamingQuery:
-    """Count each hashtag's distinct posts in windows of ``length`` that slide by half an hour."""
+    """Count each hashtag's distinct posts in windows of some half hours that slide by one."""
     posts = stream_table(spark, input_dir, "posts").select(
         "id_tweet",
         parse_created_at(F.col("created_at")).alias("created_at"),
         F.explode(other_hashtags(F.col("entities"))).alias("tag"),
     )
-    counts = (
-        _in_windows(posts, horizon, length)
-        .select("window_start", "tag", "id_tweet")
-        .distinct()
-        .groupBy("window_start", "tag")
-        .agg(F.count("*").alias("n_posts"))
-    )
-    return _publish(counts, TAG_COUNTS, output, every)
+    figures = ["count(distinct id_tweet) as n_posts"]
+    return _count_posts(posts, TAG_COUNTS, figures, half_hours * HALF_HOUR, output, every, horizon)
 
 
 def read_hashtag_trends(spark: SparkSession, output: str, n: int = 5) -> DataFrame:
@@ -123,8 +156,9 @@ def stream_track_spans(
     a late play cannot make one of them obsolete.
     """
     plays = stream_table(spark, input_dir, "plays").where("id_track is not null")
+    timed = _in_windows(plays)
     spans = (
-        _in_windows(plays, horizon)
+        (timed.withWatermark("window_start", horizon) if horizon else timed)
         .groupBy(*TRACK_SPANS.key)
         .agg(
             F.min("created_at").alias("first_play"),
