@@ -35,7 +35,8 @@ def planted(spark, tmp_path_factory):
 
 def test_each_stage_drops_its_own_planted_documents(spark, planted, tmp_path):
     docs = spark.read.parquet(f"{planted}/documents.parquet")
-    for (name, stage), dropped in zip(corpus_pipeline.STAGES, [JUNK, FOREIGN, COPIES, CONTAMINATED]):
+    unwanted = [JUNK, FOREIGN, COPIES, CONTAMINATED]
+    for (name, stage), dropped in zip(corpus_pipeline.STAGES, unwanted):
         stage(spark, docs, planted).write.parquet(str(tmp_path / name))
         kept = spark.read.parquet(str(tmp_path / name))
         assert kept.schema == docs.schema

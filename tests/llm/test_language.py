@@ -44,7 +44,8 @@ def test_roomy_filters_answer_like_exact_sets_on_odd_texts_too(spark):
     filters = fitted(spark, [*EXAMPLES, (None, "xx"), ("12", "yy"), ("abc", None)], slot_bits=22)
     texts = [*ODD_TEXTS, *(prose(n, n, lang) for lang in SYLLABLES for n in (1, 5, 50))]
     docs = with_clashes(documents(spark, texts), "lang_pred", "SCORE")
-    _, languages, scores = zip(*rows_of(with_language(docs, filters), "doc_id", "lang_pred", "score"))
+    found = rows_of(with_language(docs, filters), "doc_id", "lang_pred", "score")
+    _, languages, scores = zip(*found)
     wanted_languages, wanted_scores = zip(*map(exact_answer, texts))
     assert filters.languages == ("de", "el", "en")
     assert languages == wanted_languages and scores == pytest.approx(wanted_scores, abs=1e-4)

@@ -22,7 +22,8 @@ from trackpulse.llm.texts import Texts
 from trackpulse.llm.token_counts import with_token_counts
 from trackpulse.llm.vocabulary import Encoder, load_vocabulary
 
-TRICKY = ["'", "s", "re", "ll", " ", "  ", "\n", "\xa0", "\x1c", "7", "<|endoftext|>", "<|", "ab" * 30]
+TRICKY = ["'", "s", "re", "ll", " ", "  ", "\n", "\xa0", "\x1c", "7"]
+TRICKY += ["<|endoftext|>", "<|", "ab" * 30]
 
 
 def library_ids(texts, tokenizer=None) -> list[list[int]]:

@@ -45,7 +45,8 @@ def test_odd_pages_read_back_exactly(spark, tmp_path, many_partitions, min_revis
     rows = [(number, f"http://a.example/{number}", html) for number, html in enumerate(bodies)]
     pages = with_clashes(table(spark, PAGES, rows), "payload", "content", "original")
     records = round_trip(pages, tmp_path / "a b", min_revisit_bytes=min_revisit_bytes)
-    assert rows_of(records, *SUMMARY) == expected_summary(dict(enumerate(bodies)), min_revisit_bytes)
+    wanted = expected_summary(dict(enumerate(bodies)), min_revisit_bytes)
+    assert rows_of(records, *SUMMARY) == wanted
 
     read = records.orderBy("page_id").collect()
     payloads = {row.record_id: row.payload for row in read}

@@ -129,7 +129,8 @@ def index_captures(
     )
     captures = materialize_table(keyed.fillna({"timestamp": "", "file": "", "offset": -1}))
     slices, n_parts = _sorted_slices(captures, run_size, part_size)
-    schema = StructType([*StructType.fromDDL("index_part int, index_line bigint"), *captures.schema])
+    place = StructType.fromDDL("index_part int, index_line bigint")
+    schema = StructType([*place, *captures.schema])
     arrow_schema = to_arrow_schema(schema)
 
     def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

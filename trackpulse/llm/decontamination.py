@@ -222,4 +222,5 @@ def remove_spans(found: DataFrame, text: str = "text") -> DataFrame:
     starts = F.array_prepend("spans.end", F.lit(0).cast("bigint"))
     ends = F.array_append("spans.start", F.length(own).cast("bigint"))
     gaps = F.zip_with(starts, ends, lambda start, end: F.substr(own, start + 1, end - start))
-    return found.withColumn(text, F.when(F.size("spans") > 0, F.array_join(gaps, "")).otherwise(own))
+    cut = F.when(F.size("spans") > 0, F.array_join(gaps, "")).otherwise(own)
+    return found.withColumn(text, cut)

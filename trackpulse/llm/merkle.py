@@ -56,8 +56,8 @@ def _sections(leaves: Column) -> Column:
 
     def cut(ends: Column) -> Column:
         starts = F.slice(F.array_prepend(ends, 0), 1, F.size(ends))
-        slices = F.zip_with(starts, ends, lambda start, end: F.slice(leaves, start + 1, end - start))
-        return F.transform(slices, lambda paragraphs: _parent("section", paragraphs))
+        runs = F.zip_with(starts, ends, lambda start, end: F.slice(leaves, start + 1, end - start))
+        return F.transform(runs, lambda paragraphs: _parent("section", paragraphs))
 
     return _let(F.array_compact(F.transform(leaves, end_after)), cut)
 
@@ -80,7 +80,9 @@ def likeness(tree: Column, other: Column) -> Column:
 
     def leaves(root: Column) -> Column:
         nodes = F.flatten(root["children"]["children"])
-        return F.array_distinct(F.transform(nodes, lambda n: F.concat_ws(":", n["size"], n["hash"])))
+        # As strings, since Spark compares arrays of structs pair by pair instead of hashing them.
+        keys = F.transform(nodes, lambda leaf: F.concat_ws(":", leaf["size"], leaf["hash"]))
+        return F.array_distinct(keys)
 
     def weight(keys: Column) -> Column:
         return _total(F.transform(keys, lambda key: F.substring_index(key, ":", 1).cast("bigint")))

@@ -141,7 +141,8 @@ def pack_pieces(pieces: DataFrame, capacity: int = 1024) -> DataFrame:
 
     ranked = _ranked_within_length(stored)
     in_range = (ranked["rank"] >= slots["first_rank"]) & (ranked["rank"] < slots["end_rank"])
-    placed = ranked.join(F.broadcast(slots), (ranked["length"] == slots["length"]) & in_range, "left")
+    same_length = ranked["length"] == slots["length"]
+    placed = ranked.join(F.broadcast(slots), same_length & in_range, "left")
     number = F.col("rank") - F.col("first_rank")
     return placed.select(
         "row.*",

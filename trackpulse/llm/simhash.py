@@ -173,7 +173,7 @@ def group_near_duplicates(
     doc_id: str = "doc_id",
     text: str = "text",
 ) -> DataFrame:
-    """``doc_id``, ``fingerprint`` and ``component_id``: the lowest id that a chain of links reaches.
+    """``doc_id``, ``fingerprint`` and ``component_id``: the lowest id that links lead to.
 
     Tasks reduce their pairs to spanning links, so a dense group never becomes all of its pairs.
     Null and empty texts have the fingerprint 0 and link like any other; long ones are read whole.

@@ -25,6 +25,7 @@ _HOST_AND_PATH = "://([^/?#]*)([^?#]*)"
 _CAPITALS = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 
 _CACHED_NAMES = 100_000
+_SCORES = "tokens array<string>, block_probability double"
 
 
 class Rule(NamedTuple):
@@ -189,6 +190,6 @@ def judge_urls(
         return score
 
     ruled = with_rule_verdicts(pages, rules, url)
-    scored = with_measures(ruled, url, make_kernel, "tokens array<string>, block_probability double")
+    scored = with_measures(ruled, url, make_kernel, _SCORES)
     by_model = F.when(F.col("block_probability") > threshold, BLOCK).otherwise(ALLOW)
     return scored.withColumn("verdict", F.coalesce("verdict", by_model))

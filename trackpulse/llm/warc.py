@@ -34,6 +34,9 @@ _RECORD = """
     refers_to bigint, refers_to_record string, payload binary
 """
 _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
+_HTTP_HEAD = (
+    b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n"
+)
 _NO_TIME, _NO_URL = "1970-01-01T00:00:00Z", "about:blank"
 
 _GZIP = 31
@@ -95,8 +98,7 @@ def _page_record(capture: dict, payload: bytes, original: dict | None) -> bytes:
             "WARC-Refers-To-Date": original["captured_at"],
             "Refers-To-Page-ID": original["page_id"],
         }
-    head = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n"
-    return _record(fields, head % len(payload) + (b"" if original else payload))
+    return _record(fields, _HTTP_HEAD % len(payload) + (b"" if original else payload))
 
 
 def _with_originals(captures: DataFrame, min_bytes: int) -> DataFrame:
@@ -107,7 +109,7 @@ def _with_originals(captures: DataFrame, min_bytes: int) -> DataFrame:
     repeated = large.groupBy("content").agg(first, F.count("*").alias("n")).where("n > 1")
     joined = lookup_join(keyed, materialize_table(repeated.drop("n")), "content", "left")
     is_later = ~F.col("capture.page_id").eqNullSafe(F.col("original.page_id"))
-    return joined.select("capture", "payload", F.when(is_later, F.col("original")).alias("original"))
+    return joined.withColumn("original", F.when(is_later, F.col("original"))).drop("content")
 
 
 def write_warc(
@@ -129,7 +131,7 @@ def write_warc(
     """
     time = column(captured_at) if captured_at else F.lit(None)
     date = F.coalesce(F.date_format(time, "yyyy-MM-dd'T'HH:mm:ssXXX"), F.lit(_NO_TIME))
-    capture = F.struct("page_id", F.col("url").cast("string").alias("url"), date.alias("captured_at"))
+    capture = F.struct("page_id", F.expr("string(url) as url"), date.alias("captured_at"))
     payload = F.coalesce(F.col("html").cast("binary"), F.lit(b""))
     captures = pages.select(capture.alias("capture"), payload.alias("payload"))
 
@@ -188,11 +190,12 @@ def _number(value: str | None) -> int | None:
 def _captures(file: str) -> Iterator[dict]:
     for offset, length, content in _members(file):
         fields, rest = _split_header(content)
-        if not content.startswith(b"WARC/") or len(rest) - 4 != _number(fields.get("content-length")):
+        block = rest.removesuffix(b"\r\n\r\n")
+        if not content.startswith(b"WARC/") or len(block) != _number(fields.get("content-length")):
             raise ValueError(f"the gzip member at {offset} of {file} is not one WARC record")
         if fields.get("warc-type") not in ("response", "revisit"):
             continue
-        http, payload = _split_header(rest[:-4])
+        http, payload = _split_header(block)
         is_response = fields["warc-type"] == "response"
         digest = _digest(payload) if is_response else fields.get("warc-payload-digest")
         yield {
