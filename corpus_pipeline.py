@@ -45,7 +45,8 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     configure(spark)
     filters = learn_languages(docs)
     least = MIN_LANGUAGE_SCORE if filters.languages else 0
-    return with_language(_wrapped(docs), filters).where(F.col("score") >= least).select("document.*")
+    identified = with_language(_wrapped(docs), filters)
+    return identified.where(F.col("score") >= least).select("document.*")
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
