@@ -61,8 +61,8 @@ def test_extract_archive_and_reload_fit_together(spark, tmp_path, run, monkeypat
 
     run("load --staging @staging --table @loaded --rejects @rejects")
     run("reload --history @history --table @reloaded")
-    loaded, reloaded = (rows_of(scan_plays(spark, f"{tmp_path}/{n}")) for n in ("loaded", "reloaded"))
-    assert len(loaded) == 5 and reloaded == loaded
+    loaded = rows_of(scan_plays(spark, f"{tmp_path}/loaded"))
+    assert len(loaded) == 5 and rows_of(scan_plays(spark, f"{tmp_path}/reloaded")) == loaded
 
 
 def test_a_history_of_unknown_form_is_refused_before_anything_is_written(spark, tmp_path, run):

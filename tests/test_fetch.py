@@ -11,6 +11,7 @@ import pytest
 
 from tests import builders
 from tests.builders import land, post, post_page, rows_of, search_page, track
+from tests.elsewhere import run_elsewhere
 from trackpulse.jobs import fetch, ingest
 from trackpulse.sources.responses import read_posts
 from trackpulse.sources.service import NO_ANSWER, Client, HttpGet, Reply, fetch_all
@@ -79,7 +80,8 @@ def test_a_refused_token_ends_the_run_and_earlier_answers_stay(spark, tmp_path):
     def get(url: str) -> Reply:
         return Reply(200, bodies[url[-1]]) if url[-1] in bodies else Reply(401, None)
 
-    landing = land(tmp_path, post_pages=[post_page(1, *[post(*each) for each in enumerate("abcde")])])
+    page = post_page(1, *[post(*each) for each in enumerate("abcde")])
+    landing = land(tmp_path, post_pages=[page])
     with pytest.raises(PermissionError, match="renew"):
         fetch.fetch_track_lookups(spark, landing, Client("", get, 1_000, 1), per_landing=3)
     statuses = rows_of(read_table(spark, landing, "search_pages"), "status_code")
@@ -106,3 +108,14 @@ def test_http_failures_become_replies():
         replies = [get("https://service.example") for _ in range(2)]
     assert replies == [Reply(429, "slow down", 7.0), Reply(NO_ANSWER, None)]
     assert urlopen.call_args.args[0].get_header("Authorization") == "Bearer not-a-real-token"
+
+
+def test_workers_do_not_need_the_library(tmp_path):
+    (tmp_path / "batch.csv").write_text("a\nb\n")
+    script = """
+        from trackpulse.sources.csv_records import read_csv_lines
+        from trackpulse.sources.service import Client, Reply, fetch_all
+        paths = read_csv_lines(spark, "batch.csv").selectExpr("csv_text as path")
+        assert fetch_all(paths, Client("", lambda url: Reply(200, url))).count() == 2
+    """
+    run_elsewhere(script, tmp_path)

@@ -204,15 +204,16 @@ def test_reviews_insert_correct_and_delete_despite_a_stop(spark, tmp_path):
         {"review_id": no, "id_tweet": id_tweet, "id_track": label}
         for no, (id_tweet, label) in enumerate(labels)
     ]
-    apply = partial(corrections.apply_reviews, frame(spark, "match_reviews", reviews), inputs, table)
-    assert stop_and_rerun(apply).isEmpty()
+    job = partial(corrections.apply_reviews, frame(spark, "match_reviews", reviews), inputs, table)
+    assert stop_and_rerun(job).isEmpty()
     assert tracks_in(spark, table) == {1: "T2", 2: "T1", 3: "T1", 4: "T1", 5: "T2"}
 
 
 def test_compacting_in_steps_and_with_stops_loses_and_doubles_nothing(spark, tmp_path):
     written = [(4, 1, "0:1"), (2, 1, "2"), (3, 2, ""), (1, 1, "2"), (5, 1, "3"), (6, 1, "3")]
     history = str(tmp_path / "history")
-    archive_batches(frame(spark, "play_history", [builders.write(*row) for row in written]), history)
+    writes = frame(spark, "play_history", [builders.write(*row) for row in written])
+    archive_batches(writes, history)
     newer = set(Path(history).glob("batch_id=3/*"))
 
     def rows() -> list[tuple]:

@@ -93,8 +93,9 @@ def test_no_candidate_is_lost_to_the_ranker(spark, data_root):
     index, members = match_ranker.alike_groups(read_table(spark, data_dir, "tracks"))
     met = scored_candidates(clean_feed(read_table(spark, data_dir, "posts")), index)
     reached = met.select("id_tweet", "group_id").join(members, "group_id")
+    found = set(rows_of(reached, "id_tweet", "id_track"))
     wanted = expected("delivery_candidates", data_dir).query("is_latest")
-    assert set(rows_of(reached, "id_tweet", "id_track")) == set(zip(wanted.id_tweet, wanted.id_track))
+    assert found == set(zip(wanted.id_tweet, wanted.id_track))
 
 
 def test_labels_decide_between_tracks_that_are_alike(spark):

@@ -45,8 +45,8 @@ def test_a_post_counts_in_the_run_of_its_last_delivery(result):
         post_page(3, post(4, "a"), fetched_at=at(60), status_code=500),
     ]
     searches = [search_page(1, "a", track("T1", "A")), search_page(2, "b", track("T2", "B"))]
-    measures = [feature_page(1, features("T1"))]
-    assert result("ingest_funnel", post_pages=pages, search_pages=searches, feature_pages=measures) == [
+    answers = {"search_pages": searches, "feature_pages": [feature_page(1, features("T1"))]}
+    assert result("ingest_funnel", post_pages=pages, **answers) == [
         (at(0), 1, 3, 2, 1, 1, 0),
         (at(30), 1, 1, 1, 1, 1, 1),
         (at(60), 1, 0, 0, 0, 0, 0),
@@ -126,7 +126,8 @@ def test_half_of_a_title_clears_a_play_of_suspicion(result):
 
 
 def test_only_suspects_get_a_proposal(result):
-    plays = [play(no, text_tweet=text) for no, text in enumerate(["Red Sky Bo", "Red Sky Moon", "x"])]
+    texts = ["Red Sky Bo", "Red Sky Moon", "x"]
+    plays = [play(no, text_tweet=text) for no, text in enumerate(texts)]
     tracks = [track("T2", "Red Sky", "Bo"), track("T3", "Red Sky", popularity=99)]
     found = result("rematch_suspect_plays", plays=plays, tracks=tracks)
     assert found == [(0, "T1", "T2", "Red Sky", 3)]
@@ -136,7 +137,8 @@ def test_every_reviewed_post_falls_in_one_class(result):
     posts = [post(no, text) for no, text in enumerate(["Red", "Red", "Red", "x", "x"])]
     labels = [(0, None), (0, "T1"), (1, "T2"), (2, None), (3, "T1"), (4, None), (9, "T1")]
     reviews = [dict(review_id=no, id_tweet=a, id_track=b) for no, (a, b) in enumerate(labels)]
-    found = result("match_error_rate", posts=posts, tracks=[track("T1", "Red")], match_reviews=reviews)
+    tracks = [track("T1", "Red")]
+    found = result("match_error_rate", posts=posts, tracks=tracks, match_reviews=reviews)
     assert found == [(5, 1, 1, 1, 1, 1, approx(2 / 3))]
 
 
@@ -212,8 +214,8 @@ def test_a_popularity_that_returns_is_a_new_version(result):
 
 
 def test_the_cap_keeps_the_highest_ids_of_each_half_hour(result):
-    posts = [post(no, "#nowplaying") for no in range(101)]
-    posts += [post(200, "#NowPlaying", created_at="2023-01-09T00:30:00Z"), post(201, "#NowPlayingX")]
+    posts = [post(no, "#nowplaying") for no in range(101)] + [post(201, "#NowPlayingX")]
+    posts.append(post(200, "#NowPlaying", created_at="2023-01-09T00:30:00Z"))
     assert result("cap_posts_per_interval", posts=posts * 2) == [
         *[(no, at(), 101 - no, 101) for no in range(1, 101)],
         (200, at(30), 1, 1),
@@ -289,7 +291,7 @@ def test_tied_artists_are_not_below_each_other(result):
 def test_the_last_range_includes_a_hundred(result):
     values = [("A", 0), ("A", 100), ("A", None), ("B", 20), ("C", 101)]
     plays = [play(no, id_track=own, popularity=n) for no, (own, n) in enumerate(values)]
-    found = [row[1:] for row in result("metric_range_shares", plays=plays) if row[0] == "popularity"]
+    found = [row[1:] for row in result("metric_range_shares", plays=plays) if "popularity" in row]
     assert found == [(0, 0, 0), (20, 1, 50), (40, 0, 0), (60, 0, 0), (80, 1, 50)]
 
 

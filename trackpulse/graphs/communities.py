@@ -92,7 +92,9 @@ def _between_communities(links: DataFrame, members: DataFrame) -> DataFrame:
     return materialize_table(links.groupBy("src", "dst").agg(F.sum("weight").alias("weight")))
 
 
-def find_communities(pairs: DataFrame, resolution: float = 1.0, min_rise: float = 1e-7) -> DataFrame:
+def find_communities(
+    pairs: DataFrame, resolution: float = 1.0, min_rise: float = 1e-7
+) -> DataFrame:
     """``node`` and ``community`` for each node of the undirected pairs ``(src, dst, weight)``.
 
     The search ends when neither moving a node nor merging two communities raises modularity by

@@ -70,7 +70,7 @@ def land_files(spark: SparkSession, files: str, input_dir: str, service: Service
 
 
 def _poll_position(pages: DataFrame) -> tuple[int | None, str | None]:
-    """The highest post id of all finished polls, and the token at which an unfinished one stopped."""
+    """The highest post id of all finished polls, and the next token of an unfinished one."""
     usable = responses.filter_valid_responses(pages, POSTS).select("page_id")
     token = F.get_json_object("body", "$.meta.next_token").alias("token")
     tokens = pages.select("page_id", token).join(usable, "page_id")
@@ -84,7 +84,8 @@ def _poll_position(pages: DataFrame) -> tuple[int | None, str | None]:
 def _poll(connection: Connection, parameters: dict, token: str | None) -> Iterator[tuple]:
     """The attempts for one page after the other, as each names the next, down to the cursor."""
     while True:
-        asked = {name: value for name, value in (parameters | {"next_token": token}).items() if value}
+        offered = parameters | {"next_token": token}
+        asked = {name: value for name, value in offered.items() if value is not None}
         for arrival, status, body in connection.ask(f"?{urlencode(asked)}"):
             yield arrival, status, body
         if status == UNAUTHORIZED:

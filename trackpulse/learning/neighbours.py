@@ -117,7 +117,8 @@ def _cut_cells(points: DataFrame, tracks_per_cell: int) -> Cells:
     """Halve every cell that is too full, in one pass per level. Only the cuts are collected."""
     options = [
         f"""struct(max({name}) > min({name}) as can_cut, var_pop({name}) as spread, {axis} as axis,
-            coalesce(nullif(approx_percentile({name}, 0.5, 100), max({name})), min({name})) as cut)"""
+            coalesce(nullif(approx_percentile({name}, 0.5, 100), max({name})), min({name}))
+                as cut)"""
         for axis, name in enumerate(_AXES)
     ]
     widest = F.expr(f"greatest({', '.join(options)}) as widest")

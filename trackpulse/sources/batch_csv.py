@@ -56,8 +56,9 @@ def read_batch_csv(spark: SparkSession, location: str) -> DataFrame:
 
     For files of other origin use ``read_csv_lines`` and ``parse_batch_lines``.
     """
-    reader = spark.read.options(**_DIALECT, multiLine=True, mode="FAILFAST", recursiveFileLookup=True)
-    records = reader.schema(PLAYS.replace(_COLUMN, _HEADER)).csv(csv_folder(location))
+    reader = spark.read.options(**_DIALECT, multiLine="true", mode="FAILFAST")
+    schema = PLAYS.replace(_COLUMN, _HEADER)
+    records = reader.csv(csv_folder(location), schema, recursiveFileLookup=True)
     return records.withColumnRenamed(_HEADER, _COLUMN)
 
 

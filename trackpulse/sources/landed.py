@@ -50,7 +50,7 @@ def parse_all(spark: SparkSession, input_dir: str) -> Landed:
 
 
 def store_for(table: str, input_dir: str) -> str:
-    """Where a table keeps its parsed responses. Each input folder has ids, and a store, of its own."""
+    """Where a table keeps the parsed responses of an input folder, as each has its own ids."""
     return f"{table}/parsed/{hashlib.sha256(input_dir.encode()).hexdigest()[:16]}"
 
 
@@ -75,7 +75,7 @@ def _catch_up(
 def parse_new(
     spark: SparkSession, input_dir: str, store: str
 ) -> tuple[Landed, dict[str, int | None]]:
-    """Add new responses to the store. Returns all that it holds, and the highest id of each kind."""
+    """Add new responses to the store. Returns all that it holds, and its highest ids."""
     with ThreadPoolExecutor() as pool:
         tables, last_ids = zip(*pool.map(partial(_catch_up, spark, input_dir, store), _PARSERS))
     return Landed(*tables), {service.id_column: end for service, end in zip(_PARSERS, last_ids)}

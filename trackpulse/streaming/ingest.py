@@ -65,7 +65,8 @@ def stream_plays(
     def load(arrived: DataFrame, batch_no: int) -> None:
         cleaned = materialize_table(arrived)
         stored = versions.read(versions.shards_of(cleaned)).toDF("stored_id", "stored_at")
-        fresh = cleaned.join(stored, F.expr("stored_id = id_tweet and stored_at > fetched_at"), "anti")
+        overtaken = F.expr("stored_id = id_tweet and stored_at > fetched_at")
+        fresh = cleaned.join(stored, overtaken, "left_anti")
         within_reach = narrow_catalog(catalog, cleaned)
         matched = best_tracks(fresh, within_reach.index, version="fetched_at")
         batch = materialize(assemble_plays(matched, within_reach, url_prefix, "fetched_at"))

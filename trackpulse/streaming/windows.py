@@ -61,8 +61,8 @@ def _count_posts(
 ) -> StreamingQuery:
     """Keep ``figures`` per key of the layout. They must ignore repeats, as a replay logs anew."""
     spark, key = sightings.sparkSession, list(layout.key)
-    table, log = KeyedTable.create(spark, f"{output}/counts", layout), Folder(spark, f"{output}/log")
-    seconds = F.unix_seconds("created_at")
+    table = KeyedTable.create(spark, f"{output}/counts", layout)
+    log, seconds = Folder(spark, f"{output}/log"), F.unix_seconds("created_at")
 
     def update(arrived: DataFrame, _: int) -> None:
         rows = arrived.withColumn("created_at", interval_start(F.col("created_at"), HALF_HOUR))
