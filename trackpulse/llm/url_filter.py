@@ -9,6 +9,7 @@ import re
 import zlib
 from collections.abc import Callable, Sequence
 from functools import lru_cache
+from itertools import accumulate
 from typing import NamedTuple
 
 import numpy as np
@@ -16,6 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trackpulse.llm.texts import Kernel, Texts, column, with_measures
+from trackpulse.session import materialize_table
 
 ALLOW, BLOCK = "allow", "block"
 MAX_WORD_LENGTH = 24
@@ -55,12 +57,21 @@ class UrlModel(NamedTuple):
     weights: np.ndarray
 
 
+def _most_frequent(counts: DataFrame, n: int) -> DataFrame:
+    """A plain top-n would send ``n`` rows from every task to one, so the cut-off is found first."""
+    counts = materialize_table(counts)
+    histogram = sorted(counts.groupBy("count").agg(F.count("*")).collect(), reverse=True)
+    reached = zip(histogram, accumulate(n_rows for _, n_rows in histogram))
+    least = next((count for (count, _), n_so_far in reached if n_so_far >= n), 0)
+    return counts.where(F.col("count") >= least).orderBy(F.desc("count"), "word").limit(n)
+
+
 def fit_lexicon(docs: DataFrame, n_words: int = 200_000, text: str = "text") -> Lexicon:
     """Count the runs of ASCII letters in all texts; the ``n_words`` most frequent become known."""
     runs = F.regexp_extract_all(column(text), F.lit("[A-Za-z]+"), 0)
     words = docs.select(F.explode(runs).alias("run")).select(F.lower("run").alias("word"))
-    counts = words.where(F.octet_length("word") <= MAX_WORD_LENGTH).groupBy("word").count()
-    known = counts.orderBy(F.desc("count"), "word").limit(n_words).toArrow().to_pydict()
+    short = words.where(F.octet_length("word") <= MAX_WORD_LENGTH)
+    known = _most_frequent(short.groupBy("word").count(), n_words).toArrow().to_pydict()
     rarest = -math.log(sum(known["count"]) + 2)
     pairs = zip(known["word"], known["count"])
     return Lexicon({word.encode(): math.log(count) + rarest for word, count in pairs}, rarest)
