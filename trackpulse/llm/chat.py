@@ -22,6 +22,7 @@ from trackpulse.llm.vocabulary import Encoder, Vocabulary
 
 TURN_START, TURN_END = "<|im_start|>", "<|im_end|>"
 PLACEHOLDERS = {kind: f"<|{kind}|>" for kind in ("image", "audio", "document", "attachment")}
+TURNS_PER_BLOCK = 1024
 
 # The fields of a content part. Each type uses its own and leaves the others null.
 PART_FIELDS = {
@@ -59,6 +60,11 @@ def content_part(kind: str, **fields: Column | str) -> Column:
     return F.struct(*(value.cast(PART_FIELDS[name]).alias(name) for name, value in values.items()))
 
 
+def with_text_parts(turns: DataFrame, text: str = "text") -> DataFrame:
+    """Give turns of plain text their ``parts``: that text alone."""
+    return turns.withColumn("parts", F.array(content_part("text", text=text)))
+
+
 def escape(text: str) -> str:
     """Put one more backslash inside every ``<|``, so that no text holds a control string."""
     return re.sub(r"<(\\*)\|", r"<\\\1|", text)
@@ -162,12 +168,17 @@ def _segments(
         yield place | writer.result()
 
 
+def turn_block(turns_per_block: int = TURNS_PER_BLOCK) -> Column:
+    """The block of turn numbers that a turn falls in. One task writes all segments of a block."""
+    return F.floor(F.col("turn") / turns_per_block).alias("turn_block")
+
+
 def format_conversations(
     turns: DataFrame,
     vocabulary: Vocabulary,
     costs: MediaCosts = MediaCosts(),
     trained_role: str = "assistant",
-    turns_per_block: int = 1024,
+    turns_per_block: int = TURNS_PER_BLOCK,
     segment_chars: int = 1 << 18,
 ) -> DataFrame:
     """Format rows of ``conv_id``, ``turn``, ``role`` and ``parts``; other columns are ignored.
@@ -181,9 +192,8 @@ def format_conversations(
     attachment of one token. Turns without a number come last. Tied and repeated turns all stay,
     ordered by role and content. Null ids form one conversation. No text is ever cut short.
     """
-    block = F.floor(F.col("turn") / turns_per_block).alias("turn_block")
     order = [F.asc_nulls_last(name) for name in ("conv_id", "turn", "role", "parts")]
-    blocks = turns.select("conv_id", block, "turn", "role", "parts")
+    blocks = turns.select("conv_id", turn_block(turns_per_block), "turn", "role", "parts")
     schema = StructType([blocks.schema["conv_id"], *StructType.fromDDL(_SEGMENT)])
     arrow_schema = to_arrow_schema(schema)
     marked = vocabulary.with_specials([TURN_START, TURN_END, *PLACEHOLDERS.values()])

@@ -5,9 +5,11 @@ from pyspark.sql import functions as F
 
 from trackpulse.llm import url_filter
 from trackpulse.llm.capture_index import index_captures
+from trackpulse.llm.chat import format_conversations, with_text_parts
 from trackpulse.llm.corpus import held_out, learn_languages, learn_quality, read_corpus_table
 from trackpulse.llm.decontamination import with_contamination
 from trackpulse.llm.language import with_language
+from trackpulse.llm.merkle import merkle_tree
 from trackpulse.llm.packing import plan_layout
 from trackpulse.llm.quality import with_quality, with_statistics
 from trackpulse.llm.simhash import as_hex, group_near_duplicates
@@ -42,6 +44,12 @@ def token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def formatted_conversations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every conversation as marked-up text, with its loss mask and its number of tokens."""
+    turns = read_corpus_table(spark, data_dir, "conversations")
+    return format_conversations(with_text_parts(turns), load_vocabulary())
+
+
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's quality score, by a model that never saw the held-out labels."""
     docs = read_corpus_table(spark, data_dir, "documents")
@@ -85,6 +93,13 @@ def archived_captures(spark: SparkSession, data_dir: str) -> DataFrame:
     return index.select(*record, "url_key", "timestamp", "index_part", "index_line")
 
 
+def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's Merkle tree, and its root as the fingerprint."""
+    docs = read_corpus_table(spark, data_dir, "documents")
+    trees = docs.select("doc_id", merkle_tree(F.col("text")).alias("tree"))
+    return trees.select("doc_id", F.col("tree.hash").alias("fingerprint"), "tree")
+
+
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's SimHash, and its group of documents linked by at most four bits."""
     groups = group_near_duplicates(read_corpus_table(spark, data_dir, "documents"))
