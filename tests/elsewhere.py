@@ -1,4 +1,4 @@
-"""Running a script in a session whose workers cannot import this library."""
+"""Running a script in a session whose workers cannot import this library and retry once."""
 
 import os
 import subprocess
@@ -11,7 +11,7 @@ import sys
 sys.path.insert(0, {root!r})
 from trackpulse import build_session
 settings = {{"spark.sql.shuffle.partitions": "2", "spark.checkpoint.dir": {shared!r}}}
-spark = build_session(master="local[2]", settings=settings)
+spark = build_session(master="local[4,2]", settings=settings)
 """
 
 

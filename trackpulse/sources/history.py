@@ -63,7 +63,8 @@ def _latest_snapshot(history: Folder) -> _Snapshot | None:
 
 def _unretired(history: Folder, snapshot: _Snapshot) -> list[str]:
     """The batch folders that a snapshot took in, and that a stop left in their place."""
-    return sorted(set(snapshot.folded) - set(history.child(f"_retired/{snapshot.name}").names()))
+    retired = history.child(f"_retired/{snapshot.name}").names()
+    return sorted(set(snapshot.folded).intersection(history.names()).difference(retired))
 
 
 def _retire(history: Folder, snapshot: _Snapshot) -> None:
