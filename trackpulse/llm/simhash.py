@@ -1,8 +1,8 @@
 """Near duplicates by SimHash, linked exactly through a distributed vantage-point tree.
 
 Equal fingerprints are collapsed first, so copies cost nothing. The top of the tree is built from a
-sample, and its leaves are shards. A fingerprint is stored in its own shard, and visits the later
-shards that its triangle bounds cannot rule out. Each shard then continues the tree in one task.
+sample, and its leaves are shards. A fingerprint is stored in its own shard, and visits others that
+its triangle bounds cannot rule out. Each shard then continues the tree in one task.
 """
 
 from collections.abc import Callable, Iterable, Iterator
@@ -78,6 +78,11 @@ def _gathered(arrays: Iterable[np.ndarray]) -> Iterator[np.ndarray]:
         yield np.concatenate(held, axis=-1)
 
 
+def _visits(homes: np.ndarray, shard: int) -> np.ndarray:
+    """Of any two shards exactly one visits the other, so that each hosts about half of the rest."""
+    return np.where((homes + shard) % 2, homes < shard, homes > shard)
+
+
 def _parcels(fingerprints: DataFrame, top: Tree, max_distance: int) -> DataFrame:
     """Send every fingerprint down the top of the tree, packed into parcels for each shard."""
 
@@ -88,7 +93,7 @@ def _parcels(fingerprints: DataFrame, top: Tree, max_distance: int) -> DataFrame
                 home[own] = leaf.number
             for leaf, near, spent in reached_leaves(top, points, unspent, max_distance):
                 travellers = np.rec.fromarrays([points[near], spent], dtype=_TRAVELLER)
-                groups = [home[near] == leaf.number, home[near] < leaf.number]
+                groups = [home[near] == leaf.number, _visits(home[near], leaf.number)]
                 parcels = {
                     "shard": pa.array([leaf.number] * 2, pa.int32()),
                     "level": pa.array([leaf.level] * 2, pa.int32()),
@@ -216,5 +221,11 @@ def drop_near_duplicates(
     )
     keyed = docs.withColumn(key, identity)
     groups = group_near_duplicates(keyed, shingle_words, max_distance, doc_id=key, text=text)
-    kept = groups.where("doc_id = component_id").select(F.col("doc_id").alias(key))
-    return keyed.join(kept, key, "left_semi").dropDuplicates([key]).drop(key)
+    copies = groups.groupBy(F.col("doc_id").alias(key)).agg(
+        F.count("*").alias("n_rows"), F.expr("any(doc_id = component_id) as stays")
+    )
+    # Written first, so that Spark knows their size and shuffles the texts only if it must.
+    affected = materialize_table(copies.where("n_rows > 1 or not stays"))
+    repeated = materialize_table(affected.where("stays"))
+    once = keyed.join(repeated, key, "left_semi").dropDuplicates([key])
+    return keyed.join(affected, key, "left_anti").union(once).drop(key)
