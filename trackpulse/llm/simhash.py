@@ -157,7 +157,8 @@ def _search(
     # Parcels are small for the work that they bring, so their tasks must not be merged by size.
     n_tasks = 4 * (n_points // shard_size + 1)
     parcels = _parcels(fingerprints, top, max_distance).repartition(n_tasks, "shard")
-    ordered = parcels.sortWithinPartitions("shard", "visiting")
+    # The order is total, so a task that runs again reduces its pairs to the very same links.
+    ordered = parcels.sortWithinPartitions("shard", "visiting", "travellers")
     return ordered.mapInArrow(search, "src bigint, dst bigint")
 
 
