@@ -1,7 +1,9 @@
 """The properties of physical plans that large and skewed data depend on."""
 
 import re
+from pathlib import Path
 from types import SimpleNamespace
+from urllib.parse import urlsplit
 
 import pytest
 from pyspark.sql import functions as F
@@ -9,7 +11,7 @@ from pyspark.sql import functions as F
 from trackpulse.operators.joins import lookup_join
 from trackpulse.operators.ranking import dedupe_by_key
 from trackpulse.plans.listing import named_queries
-from trackpulse.session import scratch_location, shared_folder
+from trackpulse.session import computed_table, materialize_table, scratch_location, shared_folder
 
 
 def plan_of(result, capsys) -> str:
@@ -86,6 +88,13 @@ def test_scratch_data_goes_to_the_shared_folder(spark):
     assert spark.conf.get("spark.checkpoint.dir") in scratch_location(spark, "anything")
 
 
+def test_only_the_result_of_a_computation_stays_in_the_shared_folder(spark):
+    folder = Path(urlsplit(shared_folder(spark)).path)
+    before = set(folder.iterdir())
+    result = computed_table(spark, lambda: materialize_table(spark.range(3)).where("id > 0"))
+    assert result.count() == 2 and len(set(folder.iterdir()) - before) == 1
+
+
 def test_a_cluster_must_name_a_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

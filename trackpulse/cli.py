@@ -17,7 +17,7 @@ from trackpulse.operators.plays import prepare_catalog
 from trackpulse.operators.validation import table_summary
 from trackpulse.plans.listing import named_queries
 from trackpulse.schemas import CHART_METRICS
-from trackpulse.session import build_session
+from trackpulse.session import build_session, passing_scratch
 from trackpulse.sources.batch_csv import write_batch_csv
 from trackpulse.sources.history import compact_history
 from trackpulse.sources.plays_table import WIDEST_SHARD_BITS, create_plays, import_plays, scan_plays
@@ -296,16 +296,22 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(argv: Sequence[str] | None = None) -> None:
-    """Run one command, and print or save its result if it has one."""
-    args = _parser().parse_args(argv)
-    try:
-        result = args.run(build_session(master=args.master), args)
-    except (AnalysisException, OSError, ValueError) as mistake:
-        raise SystemExit(f"trackpulse: {mistake}") from mistake
+def _run(spark: SparkSession, args: Arguments) -> None:
+    result = args.run(spark, args)
     if result is None:
         return
     if args.save:
         result.write.parquet(args.save)
     else:
         result.show(args.rows, truncate=40)
+
+
+def main(argv: Sequence[str] | None = None) -> None:
+    """Run one command, and print or save its result if it has one."""
+    args = _parser().parse_args(argv)
+    spark = build_session(master=args.master)
+    try:
+        with passing_scratch(spark):
+            _run(spark, args)
+    except (AnalysisException, OSError, ValueError) as mistake:
+        raise SystemExit(f"trackpulse: {mistake}") from mistake

@@ -9,7 +9,7 @@ from trackpulse.graphs.communities import find_communities
 from trackpulse.operators.joins import listed_pairs, lookup_join
 from trackpulse.operators.posts import latest_deliveries
 from trackpulse.operators.ranking import top_per_group
-from trackpulse.session import materialize
+from trackpulse.session import computed_table, materialize
 
 
 def top_entities(posts: DataFrame, n: int = 20) -> DataFrame:
@@ -87,8 +87,8 @@ def hashtag_communities(posts: DataFrame, resolution: float = 1.0) -> DataFrame:
     tag_sets = _tag_sets(posts)
     pairs = _frequent_pairs(tag_sets, min_posts=1)
     weighted = pairs.selectExpr("tag_a as src", "tag_b as dst", "n_posts as weight")
-    found = find_communities(weighted, resolution).toDF("tag", "label")
-    tags = _tag_counts(tag_sets).join(found, "tag", "left")
+    found = computed_table(posts.sparkSession, lambda: find_communities(weighted, resolution))
+    tags = _tag_counts(tag_sets).join(found.toDF("tag", "label"), "tag", "left")
     tags = tags.withColumn("label", F.coalesce("label", "tag"))
     communities = tags.groupBy("label").agg(
         F.min_by("tag", F.struct(-F.col("n_with_tag"), "tag")).alias("community"),

@@ -3,11 +3,15 @@
 import sys
 import tempfile
 import uuid
-from collections.abc import Mapping
+from collections.abc import Callable, Iterator, Mapping
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 
+from trackpulse.sources.files import Folder
+
 # What the plans are designed for. A session's own choice for any of these prevails.
 TUNED_SETTINGS = {
     # Split the partitions of hot join keys, even if a later step must then shuffle again.
@@ -38,6 +42,8 @@ STARTUP_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+_scratch_folder: ContextVar[str | None] = ContextVar("scratch_folder", default=None)
+
 
 def build_session(
     app_name: str = "trackpulse",
@@ -83,7 +89,18 @@ def shared_folder(spark: SparkSession) -> str:
 
 def scratch_location(spark: SparkSession, purpose: str) -> str:
     """A new, unused location in the shared folder."""
-    return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
+    return f"{_scratch_folder.get() or shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
+
+
+@contextmanager
+def passing_scratch(spark: SparkSession) -> Iterator[None]:
+    """Put the scratch locations of a block into one new folder, removed when the block succeeds."""
+    with Folder(spark, shared_folder(spark)).work_folder() as folder:
+        outer = _scratch_folder.set(folder.location)
+        try:
+            yield
+        finally:
+            _scratch_folder.reset(outer)
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -103,6 +120,15 @@ def materialize_table(rows: DataFrame) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(location)
 
 
+def computed_table(spark: SparkSession, compute: Callable[[], DataFrame]) -> DataFrame:
+    """``materialize_table(compute())``, without leaving the tables that were written on the way."""
+    location = scratch_location(spark, "table")
+    with passing_scratch(spark):
+        rows = compute()
+        rows.write.parquet(location)
+    return spark.read.schema(rows.schema).parquet(location)
+
+
 def ship_with_tasks(module_name: str) -> None:
     """Send a module's functions along with the tasks, so executors need not have it installed."""
     cloudpickle.register_pickle_by_value(sys.modules[module_name])

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from trackpulse.session import scratch_location
+from trackpulse.session import passing_scratch, scratch_location
 from trackpulse.sources.tables import read_table, table_location
 
 
@@ -23,8 +23,13 @@ def start_stream(
     drains what has arrived and ends. After a stop the last batch may be handed over again, so
     ``handle`` must be idempotent.
     """
+
+    def handle_and_tidy_up(batch: DataFrame, batch_no: int) -> None:
+        with passing_scratch(stream.sparkSession):
+            handle(batch, batch_no)
+
     trigger = {"processingTime": every} if every else {"availableNow": True}
-    writer = stream.writeStream.foreachBatch(handle).outputMode(mode).trigger(**trigger)
+    writer = stream.writeStream.foreachBatch(handle_and_tidy_up).outputMode(mode).trigger(**trigger)
     return writer.option("checkpointLocation", progress).start()
 
 
