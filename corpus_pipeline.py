@@ -8,6 +8,7 @@ Run it as ``python corpus_pipeline.py DATA_FOLDER OUTPUT``, or through ``spark-s
 """
 
 import argparse
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,7 +20,7 @@ from trackpulse.llm.packing import plan_layout
 from trackpulse.llm.quality import with_quality, with_statistics
 from trackpulse.llm.simhash import drop_near_duplicates
 from trackpulse.llm.vocabulary import load_vocabulary
-from trackpulse.session import build_session, configure, materialize_table
+from trackpulse.session import build_session, computed_table, configure, passing_scratch
 
 # The share of a document's n-grams that its language must contain.
 MIN_LANGUAGE_SCORE = 0.4
@@ -80,13 +81,19 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to ``documents``. Each result is written to the shared folder and reread."""
     docs = read_corpus_table(spark, sf_dir, "documents")
     for _, stage in STAGES:
-        docs = materialize_table(stage(spark, docs, sf_dir))
+        docs = computed_table(spark, partial(stage, spark, docs, sf_dir))
     return docs
 
 
-if __name__ == "__main__":
+def main() -> None:
     parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
     parser.add_argument("data_folder", help="holds documents, labels and benchmark")
     parser.add_argument("output", help="a new location for the layout, as Parquet")
     options = parser.parse_args()
-    run(build_session("corpus-pipeline"), options.data_folder).write.parquet(options.output)
+    spark = build_session("corpus-pipeline")
+    with passing_scratch(spark):
+        run(spark, options.data_folder).write.parquet(options.output)
+
+
+if __name__ == "__main__":
+    main()
