@@ -22,8 +22,8 @@ TUNED_SETTINGS = {
     "spark.sql.optimizer.windowGroupLimitThreshold": "1000000",
     # Text costs much work per byte, so even a small shuffle is worth several cores.
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
-    # Hand long texts to Python in batches of a modest size.
-    "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
+    # Hand long texts to Python in small batches, since an executor holds several for each task.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "2m",
     # Write times in the form that Parquet can filter on.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # Keep the state of streams on disk, and save only each batch's changes.
