@@ -25,7 +25,7 @@ from trackpulse.llm.texts import N_CODE_POINTS, SPACE, Texts, chunks, offsets_of
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 
 # A pre-token is merged once per chunk, so larger chunks save work.
-ENCODING_CHUNK_BYTES = 2 << 20
+ENCODING_CHUNK_BYTES = 3 << 20
 
 # Merging in step costs the square of the length; the library's heap takes longer pre-tokens.
 _MAX_STEPPED_BYTES = 48
