@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import ArrayType, IntegerType, StructType
 
+from trackpulse.operators.ranking import with_position
 from trackpulse.session import materialize_table
 
 # File and offset make the order total.
@@ -90,11 +91,16 @@ def _entries(columns: Sequence[pa.Array]) -> list[tuple[tuple, tuple]]:
     return list(zip(zip(*values[: len(SORT_KEY)]), zip(*values[len(SORT_KEY) :])))
 
 
-def _sorted_slices(captures: DataFrame, run_size: int, part_size: int) -> tuple[DataFrame, int]:
-    """Sorted runs, cut into one ``slice`` for each ``index_part``, and the number of parts."""
+def _split_keys(captures: DataFrame, part_size: int) -> list[tuple]:
+    """The sort keys at which new parts of about that size start."""
     sampled = F.pmod(F.xxhash64(*SORT_KEY), F.lit(part_size)) < SAMPLED_PER_PART
-    sample = sorted(map(tuple, captures.where(sampled).select(*SORT_KEY).distinct().collect()))
-    split_keys = sample[SAMPLED_PER_PART::SAMPLED_PER_PART]
+    ranked = with_position(captures.where(sampled).select(*SORT_KEY).distinct(), SORT_KEY, "rank")
+    starts = ranked.where(F.col("rank") % SAMPLED_PER_PART == 0).drop("rank")
+    return sorted(map(tuple, starts.collect()))
+
+
+def _sorted_slices(captures: DataFrame, split_keys: list[tuple], run_size: int) -> DataFrame:
+    """Sorted runs, cut into one ``slice`` for each ``index_part``."""
     schema = StructType().add("index_part", IntegerType()).add("slice", ArrayType(captures.schema))
     arrow_schema = to_arrow_schema(schema)
 
@@ -107,7 +113,7 @@ def _sorted_slices(captures: DataFrame, run_size: int, part_size: int) -> tuple[
             ]
             yield pa.RecordBatch.from_pylist(slices, arrow_schema)
 
-    return captures.mapInArrow(cut, schema), len(split_keys) + 1
+    return captures.mapInArrow(cut, schema)
 
 
 def index_captures(
@@ -117,8 +123,8 @@ def index_captures(
 
     That is the order of ``url_key`` and the 14-digit ``timestamp``, so each URL's history is one
     stretch. Ties go by file and offset, repeated rows all stay, and a missing URL or time is empty
-    and comes first. A task holds one run or one part at a time; ``SAMPLED_PER_PART`` keys of each
-    part are collected. Other columns are ignored, and an empty table stays empty.
+    and comes first. A task holds one run or one part at a time, and one key of each part is
+    collected. Other columns are ignored, and an empty table stays empty.
     """
     keyed = records.select(
         url_key(F.col("url")).alias("url_key"),
@@ -128,7 +134,8 @@ def index_captures(
         *_DETAILS,
     )
     captures = materialize_table(keyed.fillna({"timestamp": "", "file": "", "offset": -1}))
-    slices, n_parts = _sorted_slices(captures, run_size, part_size)
+    split_keys = _split_keys(captures, part_size)
+    slices = _sorted_slices(captures, split_keys, run_size)
     place = StructType.fromDDL("index_part int, index_line bigint")
     schema = StructType([*place, *captures.schema])
     arrow_schema = to_arrow_schema(schema)
@@ -141,8 +148,8 @@ def index_captures(
             while held := list(islice(lines, _LINES_PER_BATCH)):
                 yield pa.record_batch(list(map(list, zip(*held))), schema=arrow_schema)
 
-    by_part = slices.repartition(n_parts, "index_part").sortWithinPartitions("index_part")
-    return by_part.mapInArrow(merge, schema)
+    by_part = slices.repartition(len(split_keys) + 1, "index_part")
+    return by_part.sortWithinPartitions("index_part").mapInArrow(merge, schema)
 
 
 def capture_histories(index: DataFrame) -> DataFrame:
