@@ -1,13 +1,15 @@
 """Merkle fingerprints against the same tree built in plain Python."""
 
 import hashlib
+import zlib
 from itertools import product, zip_longest
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.builders import rows_of
 from tests.llm.samples import ODD_TEXTS, plan_of, table, with_clashes
-from trackpulse.llm.merkle import compare_versions, locate_edits
+from trackpulse.llm.merkle import compare_versions, locate_edits, merkle_outline
 
 PAIRS = "doc_id bigint, text string, other string"
 
@@ -16,26 +18,39 @@ def sha(text: str) -> str:
     return hashlib.sha256(text.encode()).hexdigest()
 
 
+def plain_phrases(paragraph: str) -> list[str]:
+    phrases = [[]]
+    for word in paragraph.split(" "):
+        phrases[-1].append(word)
+        if zlib.crc32(word.encode()) % 4 == 0:
+            phrases.append([])
+    return [" ".join(words) for words in phrases if words]
+
+
+def paragraph_hash(paragraph: str) -> str:
+    return sha("paragraph:" + "".join(sha(f"phrase:{each}") for each in plain_phrases(paragraph)))
+
+
 def plain_sections(text: str) -> list[list[str]]:
     sections = [[]]
     for paragraph in text.split("\n"):
         sections[-1].append(paragraph)
-        if not paragraph or sha(f"paragraph:{paragraph}")[0] in "01":
+        if not paragraph or paragraph_hash(paragraph)[0] in "01":
             sections.append([])
     return [section for section in sections if section]
 
 
 def plain_root(text: str) -> str:
-    leaves = [[sha(f"paragraph:{each}") for each in section] for section in plain_sections(text)]
-    return sha("document:" + "".join(sha("section:" + "".join(own)) for own in leaves))
+    sections = [map(paragraph_hash, section) for section in plain_sections(text)]
+    return sha("document:" + "".join(sha("section:" + "".join(own)) for own in sections))
 
 
 def plain_comparison(text: str, other: str) -> tuple:
     if text == other:
         return plain_root(text), plain_root(text), 1.0, None
     ours, theirs = text.split("\n"), other.split("\n")
-    sets = [set(ours) & set(theirs), set(ours), set(theirs)]
-    shared, *sizes = (sum(len(paragraph) + 1 for paragraph in each) for each in sets)
+    sets = [{phrase for each in side for phrase in plain_phrases(each)} for side in (ours, theirs)]
+    shared, *sizes = (sum(map(len, each)) + len(each) for each in (sets[0] & sets[1], *sets))
     n_same = [a == b for a, b in zip_longest(ours, theirs)].index(False)
     first_edit = sum(len(paragraph) + 1 for paragraph in ours[:n_same])
     near = pytest.approx(2 * shared / (sum(sizes) + 2))
@@ -63,6 +78,23 @@ def test_a_text_of_very_many_paragraphs(spark):
     assert found == [plain_comparison(text, text + "!")]
 
 
+def test_likeness_follows_what_is_left_of_a_single_paragraph(spark):
+    words, fresh = ([f"{stem}{number}" for number in range(20_000, 40_000)] for stem in "ab")
+    kept = [0, 5_000, 10_000, 19_999]
+    pairs = [(n, " ".join(words), " ".join(["new", *words[:n], *fresh[n:]])) for n in kept]
+    compared = compare_versions(table(spark, PAIRS, pairs), {"it": "other"})
+    wanted = [(n, pytest.approx(n / len(words), abs=0.01)) for n in kept]
+    assert rows_of(compared, "doc_id", "near_it") == wanted
+
+
+def test_an_outline_has_the_same_root_and_tells_all_spacings_apart(spark):
+    texts = ["", " ", "  ", "\n", " \n", "a b", "a  b", "a\nb", " a b", "a b ", "ab"]
+    rows = table(spark, PAIRS, [(number, text, None) for number, text in enumerate(texts)])
+    roots = rows_of(rows.select("doc_id", merkle_outline(F.col("text"))["hash"].alias("root")))
+    assert roots == list(enumerate(map(plain_root, texts)))
+    assert len({root for _, root in roots}) == len(texts)
+
+
 def test_differing_branches_lead_to_the_edited_paragraphs(spark):
     old = "\n".join(f"line {number}" for number in range(100))
     new = old.replace("line 17\n", "").replace("line 80", "line eighty")

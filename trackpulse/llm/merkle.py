@@ -1,9 +1,10 @@
 """Document fingerprints as Merkle trees, in Spark's own functions only.
 
-The leaves are a text's paragraphs, which line breaks part. A section ends at a blank line or at a
-paragraph whose hash says so, so an edit moves no boundary but its own. The root hashes the
-sections. Equal roots mean equal texts, and where roots differ, only the branches that differ
-need to be followed.
+The root hashes a text's sections, a section its paragraphs, which line breaks part, and a
+paragraph its phrases of a few words. A section ends at a blank line or at a paragraph whose hash
+says so, and a phrase at such a word, so an edit moves no boundary but its own. Equal roots mean
+equal texts, and where roots differ, only the branches that differ need to be followed. The phrases
+tell how much is left of a paragraph that was edited.
 """
 
 from collections.abc import Callable, Mapping
@@ -17,6 +18,7 @@ from trackpulse.session import materialize_table
 
 # Two of the sixteen first digits, so a section has eight paragraphs on average.
 _SECTION_ENDS_BELOW = "2"
+_MEAN_PHRASE_WORDS = 4
 
 
 def _let(value: Column, body: Callable[[Column], Column]) -> Column:
@@ -33,9 +35,20 @@ def _total(numbers: Column) -> Column:
     return F.aggregate(numbers, F.lit(0).cast("bigint"), lambda total, number: total + number)
 
 
-def _leaf(paragraph: Column) -> Column:
-    size = (F.length(paragraph) + 1).cast("bigint")
-    return F.struct(_node_hash("paragraph", paragraph).alias("hash"), size.alias("size"))
+def _runs(items: Column, ends_run: Callable[[Column], Column]) -> Column:
+    """An array cut after each item that ends a run, and after its last."""
+
+    def cut(own: Column) -> Column:
+        def end_after(item: Column, at: Column) -> Column:
+            return F.when((at + 1 == F.size(own)) | ends_run(item), at + 1)
+
+        def slices(ends: Column) -> Column:
+            starts = F.slice(F.array_prepend(ends, 0), 1, F.size(ends))
+            return F.zip_with(starts, ends, lambda start, end: F.slice(own, start + 1, end - start))
+
+        return _let(F.array_compact(F.transform(own, end_after)), slices)
+
+    return _let(items, cut)
 
 
 def _parent(level: str, children: Column) -> Column:
@@ -49,37 +62,51 @@ def _parent(level: str, children: Column) -> Column:
     )
 
 
-def _sections(leaves: Column) -> Column:
-    def end_after(leaf: Column, at: Column) -> Column:
-        is_last = at + 1 == F.size(leaves)
-        return F.when(is_last | (leaf["size"] == 1) | (leaf["hash"] < _SECTION_ENDS_BELOW), at + 1)
+def _phrase(words: Column) -> Column:
+    text = F.array_join(words, " ")
+    size = (F.length(text) + 1).cast("bigint")
+    return F.struct(_node_hash("phrase", text).alias("hash"), size.alias("size"))
+
+
+def _paragraph(text: Column) -> Column:
+    phrases = _runs(F.split(text, " "), lambda word: F.crc32(word) % _MEAN_PHRASE_WORDS == 0)
+    return _parent("paragraph", F.transform(phrases, _phrase))
 
-    def cut(ends: Column) -> Column:
-        starts = F.slice(F.array_prepend(ends, 0), 1, F.size(ends))
-        runs = F.zip_with(starts, ends, lambda start, end: F.slice(leaves, start + 1, end - start))
-        return F.transform(runs, lambda paragraphs: _parent("section", paragraphs))
 
-    return _let(F.array_compact(F.transform(leaves, end_after)), cut)
+def _paragraphs(text: Column) -> Column:
+    return F.transform(F.split(F.coalesce(text.cast("string"), F.lit("")), "\n"), _paragraph)
+
+
+def _root(paragraphs: Column) -> Column:
+    def ends_section(paragraph: Column) -> Column:
+        return (paragraph["size"] == 1) | (paragraph["hash"] < _SECTION_ENDS_BELOW)
+
+    sections = F.transform(_runs(paragraphs, ends_section), lambda own: _parent("section", own))
+    return _parent("document", sections)
 
 
 def merkle_tree(text: Column) -> Column:
     """The root of a whole text's tree. Null counts as empty, which is one empty paragraph.
 
-    Every node has a ``hash`` and a ``size`` in code points, counting a line break after each
-    paragraph. The root's ``children`` are sections, and theirs are paragraphs.
+    Every node has a ``hash`` and a ``size`` in code points, counting a space or line break after
+    each phrase. The root's ``children`` are sections, theirs paragraphs, and theirs phrases.
     """
-    paragraphs = F.split(F.coalesce(text.cast("string"), F.lit("")), "\n")
-    return _parent("document", _let(F.transform(paragraphs, _leaf), _sections))
+    return _root(_paragraphs(text))
+
+
+def merkle_outline(text: Column) -> Column:
+    """The same tree with the same hashes, but only down to the paragraphs: small enough to keep."""
+    return _root(F.transform(_paragraphs(text), lambda node: node.dropFields("children")))
 
 
 def likeness(tree: Column, other: Column) -> Column:
-    """From 0 to 1: the Dice coefficient of two trees' distinct paragraphs, weighted by size.
+    """From 0 to 1: the Dice coefficient of two trees' distinct phrases, weighted by size.
 
     The roots count as one more character, so that only equal texts reach 1.
     """
 
     def leaves(root: Column) -> Column:
-        nodes = F.flatten(root["children"]["children"])
+        nodes = F.flatten(F.flatten(root["children"]["children"])["children"])
         # As strings, since Spark compares arrays of structs pair by pair instead of hashing them.
         keys = F.transform(nodes, lambda leaf: F.concat_ws(":", leaf["size"], leaf["hash"]))
         return F.array_distinct(keys)
@@ -141,7 +168,7 @@ def locate_edits(versions: DataFrame, old: str, new: str, doc_id: str = "doc_id"
     """
     texts = F.array(column(old).cast("string"), column(new).cast("string"))
     rooted = versions.select(
-        column(doc_id).alias("doc_id"), F.explode(F.array(F.transform(texts, merkle_tree)))
+        column(doc_id).alias("doc_id"), F.explode(F.array(F.transform(texts, merkle_outline)))
     )
     differing = rooted.where(F.col("col")[0]["hash"] != F.col("col")[1]["hash"])
     roots = F.col("col.hash").alias("roots")

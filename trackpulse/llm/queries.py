@@ -9,7 +9,7 @@ from trackpulse.llm.chat import format_conversations, with_text_parts
 from trackpulse.llm.corpus import held_out, learn_languages, learn_quality, read_corpus_table
 from trackpulse.llm.decontamination import with_contamination
 from trackpulse.llm.language import with_language
-from trackpulse.llm.merkle import merkle_tree
+from trackpulse.llm.merkle import merkle_outline
 from trackpulse.llm.packing import plan_layout
 from trackpulse.llm.quality import with_quality, with_statistics
 from trackpulse.llm.simhash import as_hex, group_near_duplicates
@@ -94,9 +94,9 @@ def archived_captures(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document's Merkle tree, and its root as the fingerprint."""
+    """Every document's Merkle tree down to its paragraphs, and its root as the fingerprint."""
     docs = read_corpus_table(spark, data_dir, "documents")
-    trees = docs.select("doc_id", merkle_tree(F.col("text")).alias("tree"))
+    trees = docs.select("doc_id", merkle_outline(F.col("text")).alias("tree"))
     return trees.select("doc_id", F.col("tree.hash").alias("fingerprint"), "tree")
 
 
