@@ -1,11 +1,14 @@
 """The graph algorithms against direct solutions."""
 
+import io
 import random
 from collections import defaultdict
+from contextlib import redirect_stdout
 from itertools import combinations, permutations
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from tests.builders import frame, post, rows_of, track
 from trackpulse.graphs.communities import find_communities
@@ -13,6 +16,7 @@ from trackpulse.graphs.components import connected_components
 from trackpulse.operators.artist_network import artist_components, artist_influence
 from trackpulse.operators.hashtags import hashtag_communities
 from trackpulse.operators.joins import listed_pairs
+from trackpulse.session import ROWS_PER_LOOP_TASK, loop_session, materialize
 
 
 def groups_of(members: list[tuple]) -> list[list]:
@@ -33,6 +37,7 @@ def test_long_chains_and_stars_scattered_over_tasks(spark, many_partitions):
 
 def test_influence_solves_the_pagerank_equations(spark, monkeypatch):
     monkeypatch.setattr("trackpulse.graphs.pagerank.GROUPS_PER_KEY", 4)
+    monkeypatch.setattr("trackpulse.session.ROWS_PER_LOOP_TASK", 50)
     chance = random.Random(0)
     line_ups = [chance.choices(range(30), k=chance.randint(1, 4)) for _ in range(40)]
     line_ups += [[30, leaf] for leaf in range(31, 55)] + [[alone] for alone in range(60)] + [[]]
@@ -53,6 +58,20 @@ def test_influence_solves_the_pagerank_equations(spark, monkeypatch):
     assert influence == pytest.approx(wanted, rel=1e-8)
 
 
+def test_a_loop_inherits_settings_and_finds_its_checkpoints_partitioned(spark, settings):
+    settings({"spark.sql.files.maxPartitionBytes": "3m"})
+    before = spark.conf.getAll
+    loop = loop_session(spark, 3 * ROWS_PER_LOOP_TASK)
+    assert spark.conf.getAll == before
+    assert loop.conf.get("spark.sql.files.maxPartitionBytes") == "3m"
+
+    counts = materialize(loop.range(100).repartition("id")).groupBy("id").count()
+    assert counts.select(F.spark_partition_id()).distinct().count() == 3
+    with redirect_stdout(io.StringIO()) as plan:
+        counts.explain()
+    assert "Exchange" not in plan.getvalue()
+
+
 def test_influence_without_any_shared_track(spark):
     tracks = frame(spark, "tracks", [track("T1", "Song", "A"), track("T2", "Song", "B")])
     assert rows_of(artist_influence(tracks)) == [("A", 0, 1.0), ("B", 0, 1.0)]

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trackpulse.operators.joins import lookup_join
-from trackpulse.session import materialize, materialize_table
+from trackpulse.session import loop_session, materialize, materialize_table
 
 # A node in more groups than this has them dealt out over several join keys.
 GROUPS_PER_KEY = 50_000
@@ -54,20 +54,20 @@ def pagerank(members: DataFrame, damping: float = 0.85, tolerance: float = 1e-9)
         F.ceil(F.count("*") / GROUPS_PER_KEY).alias("n_keys"),
     )
     nodes = materialize_table(nodes.withColumn("no", F.monotonically_increasing_id()))
-    seats = materialize_table(
-        lookup_join(members, nodes, "node").selectExpr(
-            "no",
-            "pmod(xxhash64(group_id), n_keys) as key_no",
-            "group_id",
-            "weight / strength as share",
-        )
+    loop = loop_session(members.sparkSession, members.count())
+    seats = lookup_join(members, nodes, "node").selectExpr(
+        "no", "pmod(xxhash64(group_id), n_keys) as key_no", "group_id", "weight / strength as share"
     )
+    # Partitioned once, so that every step finds the seats in place for its join.
+    seats = materialize(materialize_table(seats, loop).repartition("no", "key_no"))
 
-    state = nodes.selectExpr("no", "n_keys", "1D score", "1D previous", "double(null) momentum")
+    start = nodes.selectExpr("no", "n_keys", "1D score", "1D previous", "double(null) momentum")
+    state = materialize_table(start, loop)
     for _ in range(MAX_CHECKPOINTS):
         for _ in range(STEPS_PER_CHECKPOINT):
             state = _step(state, seats, damping)
         state = materialize(state)
         if state.where(F.col("residual") > tolerance).isEmpty():
-            return nodes.join(state, "no").select("node", "score")
+            scores = materialize_table(state.select("no", "score"), members.sparkSession)
+            return nodes.join(scores, "no").select("node", "score")
     raise RuntimeError(f"PageRank did not settle to within {tolerance}")

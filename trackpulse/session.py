@@ -1,5 +1,6 @@
 """Session settings, and the shared folder in which jobs keep intermediate results."""
 
+import math
 import sys
 import tempfile
 import uuid
@@ -42,6 +43,9 @@ STARTUP_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+# The narrow rows that one task handles in a step of an iteration.
+ROWS_PER_LOOP_TASK = 500_000
+
 _scratch_folder: ContextVar[str | None] = ContextVar("scratch_folder", default=None)
 
 
@@ -68,6 +72,24 @@ def configure(spark: SparkSession) -> SparkSession:
     return spark
 
 
+def loop_session(spark: SparkSession, n_rows: int) -> SparkSession:
+    """A twin of the session for iterating over a known number of rows that have no hot key.
+
+    Its plans are fixed, with partitions sized to the rows. Adaptive execution would plan anew after
+    every shuffle, and make a checkpoint forget how it is partitioned. ``spark`` is left unchanged.
+    """
+    twin = spark.newSession()
+    inherited = dict(spark.conf.getAll.items() - twin.conf.getAll.items())
+    fixed = {
+        "spark.sql.adaptive.enabled": "false",
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.shuffle.partitions": str(max(1, math.ceil(n_rows / ROWS_PER_LOOP_TASK))),
+    }
+    for key, value in (inherited | fixed).items():
+        twin.conf.set(key, value)
+    return twin
+
+
 def is_local(spark: SparkSession) -> bool:
     """Whether the whole session runs on this machine."""
     return spark.sparkContext.master.startswith("local")
@@ -109,15 +131,16 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def materialize_table(rows: DataFrame) -> DataFrame:
+def materialize_table(rows: DataFrame, reader: SparkSession | None = None) -> DataFrame:
     """Like ``materialize``, but as a Parquet table, whose true size Spark then plans with.
 
     A checkpoint only inherits its plan's size estimate, which every join multiplies. That hides
     a small result from broadcasting, and in a loop the estimate soon has millions of digits.
+    The table is read by the session of the rows, unless another ``reader`` is given.
     """
     location = scratch_location(rows.sparkSession, "table")
     rows.write.parquet(location)
-    return rows.sparkSession.read.schema(rows.schema).parquet(location)
+    return (reader or rows.sparkSession).read.schema(rows.schema).parquet(location)
 
 
 def computed_table(spark: SparkSession, compute: Callable[[], DataFrame]) -> DataFrame:
