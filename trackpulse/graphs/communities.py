@@ -7,7 +7,7 @@ alone can be bad together, so a step counts only if modularity rises; otherwise
 from itertools import count
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from trackpulse.operators.joins import lookup_join
@@ -47,11 +47,17 @@ def _outlook(links: DataFrame, members: DataFrame, total: float, resolution: flo
         F.max(F.when(stays, gain)).alias("own_gain"),
         F.max(F.when(stays, F.col("linked") - by_chance * F.col("volume"))).alias("surplus"),
     )
-    judged = materialize_table(judged.selectExpr("*", "best.wish", "best.gain - own_gain as rise"))
-    surplus, n_restless, keenest = judged.selectExpr(
-        "sum(surplus)", "count_if(wish != community)", "max_by(node, struct(rise, node))"
-    ).first()
-    return _Outlook(judged, surplus / total, n_restless, keenest)
+    # The totals are taken while the table is written, which spares every step a second job.
+    totals = Observation()
+    observed = judged.observe(
+        totals,
+        F.sum("surplus").alias("surplus"),
+        F.expr("count_if(best.wish != community) as n_restless"),
+        F.expr("max_by(node, struct(best.gain - own_gain, node)) as keenest"),
+    )
+    wishing = materialize_table(observed.select("node", "strength", "community", "best.wish"))
+    found = totals.get
+    return _Outlook(wishing, found["surplus"] / total, found["n_restless"], found["keenest"])
 
 
 def _settle(
