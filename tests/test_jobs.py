@@ -49,6 +49,35 @@ def tracks_in(spark, table: str) -> dict:
     return dict(rows)
 
 
+@pytest.mark.parametrize("job", ["ingest", "resume", "match", "merge", "reload"])
+def test_a_job_sizes_a_new_table_to_its_input_and_keeps_that_layout(spark, tmp_path, job):
+    ids, table, song = [no << 43 for no in range(1, 5)], str(tmp_path / "t"), track("T1", "Red Sky")
+    posts = [post(no, "#NowPlaying Red Sky") for no in ids]
+    folder = land(
+        tmp_path / "input",
+        posts=posts,
+        tracks=[song],
+        track_features=[],
+        post_pages=[post_page(1, *posts)],
+        search_pages=[search_page(1, "Red Sky", song)],
+        feature_pages=[],
+    )
+    writes = frame(spark, "play_history", [builders.write(no, no) for no in ids])
+    run = {
+        "ingest": lambda: ingest.run_ingest(spark, folder, table, str(tmp_path / "history"), at()),
+        "resume": lambda: ingest.resume_ingest(spark, folder, table),
+        "match": lambda: ingest.ingest_from_catalog(spark, folder, table),
+        "merge": lambda: load.merge_writes(writes, table),
+        "reload": lambda: load.reload_history(writes, load.batches_between(), table),
+    }[job]
+    with patch("trackpulse.sources.plays_table.ROWS_PER_SHARD", 1):
+        run()
+    with patch("trackpulse.sources.plays_table.shard_bits_for", side_effect=AssertionError):
+        run()
+    assert KeyedTable(spark, table).shards() == [1, 2, 3, 4]
+    assert list(tracks_in(spark, table)) == ids
+
+
 MOVE = "trackpulse.sources.keyed_table.KeyedTable._move_into_place"
 
 

@@ -18,7 +18,7 @@ from trackpulse.sources.files import Folder
 from trackpulse.sources.history import archive_batch
 from trackpulse.sources.keyed_table import KeyedTable
 from trackpulse.sources.landed import Landed, parse_all, parse_new, store_for
-from trackpulse.sources.plays_table import create_plays
+from trackpulse.sources.plays_table import plays_table_for
 from trackpulse.sources.responses import last_features
 from trackpulse.sources.tables import read_table
 
@@ -100,8 +100,9 @@ def run_ingest(
     posts. A run that stopped anywhere can simply be repeated. An empty batch changes nothing.
     Times without a zone are taken as UTC.
     """
-    plays, store = create_plays(spark, table), store_for(table, input_dir)
+    store = store_for(table, input_dir)
     landed, last_ids = parse_new(spark, input_dir, store)
+    plays = plays_table_for(landed.deliveries, table)
     runs, batch_id = Folder(spark, f"{store}/runs"), _batch_id(run_at)
     earlier = [name for name in runs.names() if name.isdigit() and name < batch_id]
     if earlier and plays.shards():
@@ -130,9 +131,9 @@ def resume_ingest(
     The batch is upserted rather than appended, because that counts wholly or not at all: half
     a batch would move the cursor past posts that were never stored. Only new responses are parsed.
     """
-    plays = create_plays(spark, table)
-    since_id = last_seen_id(plays.read(plays.shards()[-1:]))
     landed, _ = parse_new(spark, input_dir, store_for(table, input_dir))
+    plays = plays_table_for(landed.deliveries, table)
+    since_id = last_seen_id(plays.read(plays.shards()[-1:]))
     plays.upsert(_stage(landed, staging or scratch_location(spark, "staging"), since_id=since_id))
     return since_id
 
@@ -146,6 +147,6 @@ def ingest_from_catalog(
 ) -> KeyedTable:
     """Match a feed of raw posts to the catalog, with no remote search, and store the plays."""
     inputs = [read_table(spark, input_dir, name) for name in ("posts", "tracks", "track_features")]
-    plays = create_plays(spark, table)
+    plays = plays_table_for(inputs[0], table)
     plays.load(build_plays(*inputs, hashtag, url_prefix))
     return plays

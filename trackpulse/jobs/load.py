@@ -17,7 +17,7 @@ from trackpulse.sources.history import (
     history_form,
     read_history,
 )
-from trackpulse.sources.plays_table import create_plays
+from trackpulse.sources.plays_table import plays_table_for
 
 
 def _batch_of_file() -> Column:
@@ -50,7 +50,7 @@ def load_staged(spark: SparkSession, staging: str, table: str, rejects: str) ->
     """
     records = _accepted_records(read_staged(spark, staging).select("*", _batch_of_file()), rejects)
     winners = dedupe_by_key(records, "id_tweet", "file_name", "line_no")
-    create_plays(spark, table).upsert(winners.select(*PLAY_COLUMNS))
+    plays_table_for(records, table).upsert(winners.select(*PLAY_COLUMNS))
 
 
 def archive_staged(lines: DataFrame, history: str, batch_id: str | None = None) -> None:
@@ -71,7 +71,7 @@ def merge_writes(writes: DataFrame, table: str, version: str = "row_id") -> Data
 
     Writes that would change nothing are left out, so their shards are not rewritten.
     """
-    plays = create_plays(writes.sparkSession, table)
+    plays = plays_table_for(writes, table)
     stored = plays.read(plays.shards_of(writes))
     compared = materialize(with_outcome(dedupe_by_key(writes, "id_tweet", version), stored))
     plays.upsert(compared.where("outcome != 'unchanged'"), materialized=True)
@@ -91,7 +91,7 @@ def reload_history(history: DataFrame, picked: Column, table: str, *version: str
     id_tweet, batch_id and its n_writes among the picked batches.
     """
     writes, version = history.where(picked), version or ("row_id",)
-    create_plays(history.sparkSession, table).load(dedupe_by_key(writes, "id_tweet", *version))
+    plays_table_for(writes, table).load(dedupe_by_key(writes, "id_tweet", *version))
     return writes.groupBy("id_tweet").agg(
         F.max_by("batch_id", F.struct(*version)).alias("batch_id"), F.count("*").alias("n_writes")
     )

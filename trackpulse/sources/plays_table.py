@@ -23,7 +23,8 @@ def post_layout(schema: str, shard_bits: int = WIDEST_SHARD_BITS) -> Layout:
 
 def shard_bits_for(posts: DataFrame) -> int:
     """The shard width at which rows as dense as these fill a shard with a few million."""
-    n_rows, lowest, highest = posts.agg(F.count("*"), F.min("id_tweet"), F.max("id_tweet")).first()
+    ids = F.col("id_tweet")
+    n_rows, lowest, highest = posts.agg(F.count(ids), F.min(ids), F.max(ids)).first()
     if n_rows <= ROWS_PER_SHARD:
         return WIDEST_SHARD_BITS
     bits = math.ceil(math.log2((highest - lowest + 1) * ROWS_PER_SHARD / n_rows))
@@ -40,9 +41,17 @@ def create_plays(
     return table
 
 
+def plays_table_for(posts: DataFrame, location: str) -> KeyedTable:
+    """Open the table for writing. If there is none yet, it gets shards sized to these posts."""
+    try:
+        return KeyedTable.for_writing(posts.sparkSession, location)
+    except FileNotFoundError:
+        return create_plays(posts.sparkSession, location, shard_bits=shard_bits_for(posts))
+
+
 def import_plays(plays: DataFrame, location: str) -> KeyedTable:
     """Fill an empty table with existing plays. A new one gets shards sized to their volume."""
-    table = create_plays(plays.sparkSession, location, shard_bits=shard_bits_for(plays))
+    table = plays_table_for(plays, location)
     if not table.read().isEmpty():
         raise ValueError(f"the table at {location} already holds plays")
     table.append(plays)
