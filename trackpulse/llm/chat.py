@@ -8,7 +8,7 @@ or document leaves a placeholder, along with its reference and the tokens that i
 import math
 import re
 from collections.abc import Iterable, Iterator
-from itertools import groupby, islice
+from itertools import groupby
 from typing import NamedTuple
 from urllib.parse import quote, unquote
 
@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from trackpulse.llm.texts import sized_groups
 from trackpulse.llm.vocabulary import Encoder, Vocabulary
 
 TURN_START, TURN_END = "<|im_start|>", "<|im_end|>"
@@ -41,7 +42,7 @@ _SEGMENT = """
     attachments array<struct<type: string, reference: string, start: bigint, n_tokens: bigint>>,
     n_tokens bigint
 """
-_SEGMENTS_PER_BATCH = 256
+_CHARS_PER_BATCH = 1 << 20
 
 
 class MediaCosts(NamedTuple):
@@ -202,7 +203,7 @@ def format_conversations(
         encoder = Encoder(marked)
         rows = (row for batch in batches for row in batch.to_pylist())
         segments = _segments(rows, costs, trained_role, segment_chars)
-        while held := list(islice(segments, _SEGMENTS_PER_BATCH)):
+        for held in sized_groups(segments, lambda segment: len(segment["text"]), _CHARS_PER_BATCH):
             counts = encoder.count(pa.array([segment["text"] for segment in held]))
             for segment, count in zip(held, counts):
                 expansion = sum(attached["n_tokens"] - 1 for attached in segment["attachments"])

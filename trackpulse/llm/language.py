@@ -7,6 +7,7 @@ hits that its filter would give by chance are taken off.
 """
 
 from collections.abc import Iterator, Sequence
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
@@ -16,6 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trackpulse.llm.texts import (
+    CHUNK_BYTES,
     HASH_BASE,
     N_CODE_POINTS,
     SPACE,
@@ -24,6 +26,7 @@ from trackpulse.llm.texts import (
     all_characters,
     chunks,
     column,
+    offsets_of,
     owners,
     scrambled,
     with_measures,
@@ -59,21 +62,28 @@ def _letter_table() -> np.ndarray:
     return table
 
 
-def _ngrams(words: Texts, orders: Sequence[int]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """For each order, the hash at every position, and the positions where it overruns its text.
+def _ngrams(
+    texts: Texts, letters: np.ndarray, orders: Sequence[int], stretch_bytes: int
+) -> Iterator[Texts]:
+    """The hashes of each text's n-grams, for one stretch and one order at a time.
 
-    The space that ends one text also serves as the one that starts the next.
+    An n-gram belongs to the stretch in which it ends. The space that ends one text also serves as
+    the one that starts the next.
     """
-    size, longest = len(words.units), max(orders)
-    stream = np.full(size + longest, SPACE, np.uint64)
-    stream[1 : size + 1] = words.units
-    hashes = np.zeros(size, np.uint64)
-    for order in range(1, longest + 1):
-        hashes += stream[order - 1 : order - 1 + size]
-        hashes *= HASH_BASE
-        if order in orders:
-            tails = words.offsets[1:, None] - np.arange(1, order - 1)
-            yield scrambled(hashes), tails[tails >= words.offsets[:-1, None]]
+    longest = max(orders)
+    before, n_seen = np.full(longest - 1, SPACE, np.uint64), 0
+    for stretch in texts.stretches(stretch_bytes):
+        words = stretch.decoded().normalised(letters)
+        stream, hashes = np.append(before, words.units), np.zeros(len(words.units), np.uint64)
+        for order in range(1, longest + 1):
+            hashes += stream[longest - order : len(stream) + 1 - order]
+            hashes *= HASH_BASE
+            if order in orders:
+                n_too_early = np.clip(order - 2 - n_seen, 0, words.lengths)
+                owner, place = np.nonzero(np.arange(order) < n_too_early[:, None])
+                whole = np.delete(hashes, words.offsets[owner] + place)
+                yield Texts(scrambled(whole), offsets_of(words.lengths - n_too_early))
+        before, n_seen = stream[len(words.units) :], n_seen + words.lengths
 
 
 def _slots(hashes: np.ndarray, n_slots: int, n_hashes: int) -> Iterator[np.ndarray]:
@@ -95,8 +105,8 @@ def _count_ngrams(examples: DataFrame, orders: Sequence[int]) -> DataFrame:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         letters = _letter_table()
         for lang, texts in _chunks_by_language(batches):
-            for hashes, overrun in _ngrams(texts.decoded().normalised(letters), orders):
-                ngrams, n = np.unique(np.delete(hashes, overrun).view(np.int64), return_counts=True)
+            for hashes in _ngrams(texts, letters, orders, _COUNTING_CHUNK_BYTES):
+                ngrams, n = np.unique(hashes.units.view(np.int64), return_counts=True)
                 yield pa.record_batch({"lang": pa.repeat(lang, len(n)), "ngram": ngrams, "n": n})
 
     counts = examples.mapInArrow(count, "lang string, ngram bigint, n bigint")
@@ -136,24 +146,36 @@ def fit_language_filters(
     return LanguageFilters(tuple(languages), masks, rates, tuple(orders), n_hashes)
 
 
-def _contained_shares(words: Texts, filters: LanguageFilters) -> np.ndarray:
-    """For each text and language, the estimated share of its n-grams that the language contains."""
-    n_texts, (n_planes, n_slots) = len(words.lengths), filters.masks.shape
-    first_cells = owners(words.offsets) * 256
-    hits, n_ngrams = np.zeros((n_texts, n_planes, 8)), np.zeros((n_texts, 1))
-    for order, (hashes, overrun) in zip(sorted(filters.orders), _ngrams(words, filters.orders)):
-        n_ngrams[:, 0] += np.clip(words.lengths + 2 - order, 0, words.lengths)
-        slots = list(_slots(hashes, n_slots, filters.n_hashes))
-        for number, plane in enumerate(filters.masks):
-            found = np.bitwise_and.reduce([plane.take(slot) for slot in slots])
-            found[overrun] = 0
-            by_mask = np.bincount(first_cells + found, minlength=n_texts * 256)
-            hits[:, number] += by_mask.reshape(n_texts, 256) @ _BITS_OF_BYTE
+def _popcounts(hashes: Texts, filters: LanguageFilters) -> np.ndarray:
+    """For each text and language, how many of the hashes that language's filter reports."""
+    n_texts, (n_planes, n_slots) = len(hashes.lengths), filters.masks.shape
+    first_cells = owners(hashes.offsets) * 256
+    slots = list(_slots(hashes.units, n_slots, filters.n_hashes))
+    hits = np.zeros((n_texts, n_planes, 8))
+    for number, plane in enumerate(filters.masks):
+        found = np.bitwise_and.reduce([plane.take(slot) for slot in slots])
+        by_mask = np.bincount(first_cells + found, minlength=n_texts * 256)
+        hits[:, number] = by_mask.reshape(n_texts, 256) @ _BITS_OF_BYTE
+    return hits.reshape(n_texts, 8 * n_planes)[:, : len(filters.languages)]
 
-    # Of n n-grams, a filter reports the t that it contains and a share p of the other n - t.
-    rates = filters.false_positive_rates
-    reported = hits.reshape(n_texts, -1)[:, : len(rates)] / np.maximum(n_ngrams, 1)
-    return np.clip((reported - rates) / np.maximum(1 - rates, np.finfo(float).eps), 0, 1)
+
+def _make_language_kernel(filters: LanguageFilters, stretch_bytes: int = CHUNK_BYTES) -> Kernel:
+    letters, rates = _letter_table(), filters.false_positive_rates
+    names = np.array([*filters.languages, UNDETERMINED], object)
+
+    def identify(texts: Texts) -> dict:
+        hits = n_ngrams = 0
+        for hashes in _ngrams(texts, letters, filters.orders, stretch_bytes):
+            hits, n_ngrams = hits + _popcounts(hashes, filters), n_ngrams + hashes.lengths
+
+        # Of n n-grams, a filter reports the t that it contains and a share p of the other n - t.
+        reported = hits / np.maximum(n_ngrams, 1)[:, None]
+        contained = np.clip((reported - rates) / np.maximum(1 - rates, np.finfo(float).eps), 0, 1)
+        shares = np.pad(contained, [(0, 0), (0, 1)])
+        best = np.where(n_ngrams > 0, shares.argmax(axis=1), -1)
+        return {"lang_pred": names[best], "score": shares.max(axis=1)}
+
+    return identify
 
 
 def with_language(docs: DataFrame, filters: LanguageFilters, text: str = "text") -> DataFrame:
@@ -163,17 +185,5 @@ def with_language(docs: DataFrame, filters: LanguageFilters, text: str = "text")
     all if no language was learned. Of tied languages, the first by name wins. Every row gives one
     row, and columns of the new names are replaced. There is no shuffle.
     """
-
-    def make_kernel() -> Kernel:
-        letters = _letter_table()
-        names = np.array([*filters.languages, UNDETERMINED], object)
-
-        def identify(texts: Texts) -> dict:
-            words = texts.decoded().normalised(letters)
-            shares = np.pad(_contained_shares(words, filters), [(0, 0), (0, 1)])
-            best = np.where(words.lengths > 0, shares.argmax(axis=1), -1)
-            return {"lang_pred": names[best], "score": shares.max(axis=1)}
-
-        return identify
-
+    make_kernel = partial(_make_language_kernel, filters)
     return with_measures(docs, text, make_kernel, "lang_pred string, score double")

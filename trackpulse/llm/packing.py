@@ -62,7 +62,7 @@ def cut_pieces(
         encoder = Encoder(vocabulary)
 
         def cut(texts: Texts) -> dict:
-            tokens = encoder.encode(texts).tokens()
+            tokens = Texts.joined(encoding.tokens() for encoding in encoder.encodings(texts))
             ids = np.insert(tokens.units, tokens.offsets[1:], end_id).astype("<u4")
             by_document = offsets_of(tokens.lengths // capacity + 1)
             owner = owners(by_document)

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trackpulse.llm.texts import (
+    CHUNK_BYTES,
     N_CODE_POINTS,
     SPACE,
     Kernel,
@@ -20,6 +21,7 @@ from trackpulse.llm.texts import (
     all_characters,
     column,
     owners,
+    scrambled,
     span_hasher,
     with_measures,
 )
@@ -52,15 +54,29 @@ _EXTRA_CHARACTERS, _EXTRA_WORDS = 20, 4
 _MIN_VARIANCE = 1e-6
 
 
-def _repeats(hashes: np.ndarray, owner: np.ndarray, n_texts: int) -> np.ndarray:
-    """For each text, how many of its hashes equal an earlier one."""
+def _repeats(words: Texts, length: int) -> np.ndarray:
+    """For each text of word hashes, how many of its runs of that length equal an earlier one."""
+    n_texts, owner = len(words.lengths), owners(words.offsets).view(np.uint64)
+    keys = words.units
+    for later in range(1, length):
+        keys = scrambled(keys[:-1]) + words.units[later:]
+    inside = owner[: len(keys)] == owner[length - 1 :]
+
     shift = np.uint64(64 - n_texts.bit_length())
-    keys = np.sort(owner.astype(np.uint64) << shift | hashes >> (np.uint64(64) - shift))
+    keys = (owner[: len(keys)] << shift | keys >> (np.uint64(64) - shift))[inside]
+    keys.sort()
     again = keys[1:][keys[1:] == keys[:-1]]
-    return np.bincount((again >> shift).astype(np.int64), minlength=n_texts)
+    return np.bincount((again >> shift).view(np.int64), minlength=n_texts)
+
 
+def _stutters(words: Texts) -> np.ndarray:
+    """For each text of word hashes, how many equal the one just before them."""
+    owner = owners(words.offsets)
+    again = (words.units[1:] == words.units[:-1]) & (owner[1:] == owner[:-1])
+    return np.bincount(owner[1:][again], minlength=len(words.lengths))
 
-def _make_statistics_kernel() -> Kernel:
+
+def _make_statistics_kernel(stretch_bytes: int = CHUNK_BYTES) -> Kernel:
     characters = all_characters()
     kinds = np.full(N_CODE_POINTS, _SYMBOL, np.uint8)
     kinds[np.strings.isalpha(characters)] = _SMALL
@@ -71,23 +87,23 @@ def _make_statistics_kernel() -> Kernel:
     blanked = np.where(kinds == _WHITE, SPACE, np.arange(N_CODE_POINTS, dtype=np.uint32))
 
     def measure(texts: Texts) -> dict:
-        points = texts.decoded()
-        n_chars, n_texts = points.lengths, len(points.lengths)
-        cells = owners(points.offsets) * len(_KINDS) + kinds.take(points.units)
-        by_kind = np.bincount(cells, minlength=n_texts * len(_KINDS)).reshape(n_texts, -1).T
-
-        spaced = points.normalised(blanked)
-        word_offsets, text_offsets = spaced.words()
-        owner, n_words = owners(text_offsets), np.diff(text_offsets)
-        hash_spans = span_hasher(spaced.units, word_offsets)
-        words, inside = hash_spans(1), owner[2:] == owner[:-2]
-        stutters = (words[1:] == words[:-1]) & (owner[1:] == owner[:-1])
-        by_word = [
-            np.bincount(owner[np.diff(word_offsets) <= _SHORT_WORD + 1], minlength=n_texts),
-            np.bincount(owner[1:][stutters], minlength=n_texts),
-            _repeats(words, owner, n_texts),
-            _repeats(hash_spans(3)[inside], owner[2:][inside], n_texts),
-        ]
+        n_texts = len(texts.lengths)
+        by_kind, n_short_words, hashed = 0, 0, []
+        for stretch in texts.stretches(stretch_bytes):
+            points = stretch.decoded()
+            cells = owners(points.offsets) * len(_KINDS) + kinds.take(points.units)
+            by_kind += np.bincount(cells, minlength=n_texts * len(_KINDS)).reshape(n_texts, -1).T
+
+            spaced = points.normalised(blanked)
+            word_offsets, text_offsets = spaced.words()
+            is_short = np.diff(word_offsets) <= _SHORT_WORD + 1
+            n_short_words += np.bincount(owners(text_offsets)[is_short], minlength=n_texts)
+            hashed.append(Texts(span_hasher(spaced.units, word_offsets)(1), text_offsets))
+
+        # A repeat may lie any distance away, so one hash per word is kept for the whole text.
+        words = Texts.joined(hashed)
+        n_chars, n_words = by_kind.sum(axis=0), words.lengths
+        by_word = [n_short_words, _stutters(words), _repeats(words, 1), _repeats(words, 3)]
 
         lengths = [n_chars, (n_chars - by_kind[_WHITE]) / np.maximum(n_words, 1)]
         counted_kinds = by_kind[[_CAPITAL, _DIGIT, _PUNCTUATION, _SYMBOL, _WHITE]]

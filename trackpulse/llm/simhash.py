@@ -15,7 +15,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trackpulse.graphs.components import connected_components, lowest_connected
-from trackpulse.llm.texts import Texts, column, unused_name, with_measures
+from trackpulse.llm.texts import (
+    CHUNK_BYTES,
+    Texts,
+    column,
+    sized_groups,
+    stretch_bounds,
+    unused_name,
+    with_measures,
+)
 from trackpulse.llm.vantage_tree import Tree, block_width, build_tree, close_pairs, reached_leaves
 from trackpulse.operators.joins import lookup_join
 from trackpulse.session import materialize_table
@@ -25,7 +33,6 @@ MIN_SHARD_SIZE, MAX_SHARD_SIZE = 1 << 12, 1 << 22
 SAMPLED_PER_SHARD = 32
 
 _LEAF_SIZE = 128
-_HASHES_PER_STEP = 1 << 16
 _HELD_AT_ONCE = 1 << 19
 
 # A fingerprint on its way to a shard, with the distance that its path there has used up.
@@ -33,15 +40,20 @@ _TRAVELLER = np.dtype([("fingerprint", "<u8"), ("spent", "i1")])
 _PARCEL = "shard int, level int, visiting boolean, travellers binary"
 
 
-def _fingerprint(utf8: bytes, shingle_words: int, seed: int) -> int:
-    words = utf8.lower().split()
-    shingles = map(b" ".join, zip(*(words[at:] for at in range(min(shingle_words, len(words))))))
-    hashes = np.fromiter(map(xxhash.xxh64_intdigest, shingles, repeat(seed)), "<u8")
-    votes = np.zeros(64, np.int64)
-    for first in range(0, len(hashes), _HASHES_PER_STEP):
-        bits = np.unpackbits(hashes[first : first + _HASHES_PER_STEP].view(np.uint8))
-        votes += bits.reshape(-1, 64).sum(axis=0, dtype=np.uint32)
-    return np.packbits(2 * votes > len(hashes)).view("<i8").item()
+def _fingerprint(
+    utf8: np.ndarray, shingle_words: int, seed: int, stretch_bytes: int = CHUNK_BYTES
+) -> int:
+    votes, n_shingles, words = np.zeros(64, np.int64), 0, []
+    for start, end in stretch_bounds(utf8, stretch_bytes):
+        words += utf8[start:end].tobytes().lower().split()
+        shingles = map(b" ".join, zip(*(words[at:] for at in range(shingle_words))))
+        hashes = np.fromiter(map(xxhash.xxh64_intdigest, shingles, repeat(seed)), "<u8")
+        votes += np.unpackbits(hashes.view(np.uint8)).reshape(-1, 64).sum(axis=0, dtype=np.uint32)
+        # The words that have not yet started a shingle wait for the next stretch.
+        n_shingles, words = n_shingles + len(hashes), words[len(hashes) :]
+    if words and not n_shingles:
+        return int.from_bytes(xxhash.xxh64_digest(b" ".join(words), seed), signed=True)
+    return np.packbits(2 * votes > n_shingles).view("<i8").item()
 
 
 def with_simhash(
@@ -54,7 +66,7 @@ def with_simhash(
     """
 
     def fingerprints(texts: Texts) -> dict:
-        each = (texts.text(at).tobytes() for at in range(len(texts.lengths)))
+        each = map(texts.text, range(len(texts.lengths)))
         return {"fingerprint": [_fingerprint(utf8, shingle_words, seed) for utf8 in each]}
 
     return with_measures(docs, text, lambda: fingerprints, "fingerprint bigint")
@@ -67,14 +79,7 @@ def as_hex(fingerprint: Column | str) -> Column:
 
 def _gathered(arrays: Iterable[np.ndarray]) -> Iterator[np.ndarray]:
     """Arrays joined along their last axis into pieces of a bounded size."""
-    held, size = [], 0
-    for array in arrays:
-        held.append(array)
-        size += array.shape[-1]
-        if size >= _HELD_AT_ONCE:
-            yield np.concatenate(held, axis=-1)
-            held, size = [], 0
-    if held:
+    for held in sized_groups(arrays, lambda array: array.shape[-1], _HELD_AT_ONCE):
         yield np.concatenate(held, axis=-1)
 
 

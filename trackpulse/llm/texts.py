@@ -1,11 +1,13 @@
 """Measuring texts inside tasks, many at a time, as flat NumPy arrays.
 
 A task takes its texts in chunks of a fixed number of bytes. A longer text is a chunk by itself
-and is never cut short, so a task's memory follows the longest text, not the size of its input.
+and is never cut short. Working arrays are many times larger than their text, so kernels go
+through such a chunk in stretches that end between words, and add up what they find.
 """
 
-from collections.abc import Callable, Iterator, Mapping
-from typing import NamedTuple
+import re
+from collections.abc import Callable, Iterable, Iterator, Mapping
+from typing import NamedTuple, TypeVar
 
 import numpy as np
 import pyarrow as pa
@@ -18,10 +20,25 @@ CHUNK_BYTES = 1 << 18
 N_CODE_POINTS = 0x110000
 SPACE = 0x20
 
+# The place before ASCII white space that follows no white space of any script, in UTF-8.
+_WHITE_SPACE = [chr(point).encode() for point in range(0x3001) if chr(point).isspace()]
+WORD_END = re.compile(rb"(?=\s)" + b"".join(b"(?<!%s)" % re.escape(own) for own in _WHITE_SPACE))
+
 # An odd 64-bit multiplier (2^64 over the golden ratio) and its inverse modulo 2^64.
 HASH_BASE = np.uint64(0x9E3779B97F4A7C15)
 _HASH_BASE_INVERSE = np.uint64(pow(int(HASH_BASE), -1, 1 << 64))
 
+Item = TypeVar("Item")
+
+
+def stretch_bounds(utf8: np.ndarray, size: int) -> Iterator[tuple[int, int]]:
+    """Starts and ends that cover the bytes. A stretch ends with the word that fills its size."""
+    start = 0
+    while found := WORD_END.search(utf8.data, start + size):
+        yield start, found.start()
+        start = found.start()
+    yield start, len(utf8)
+
 
 class Texts(NamedTuple):
     """Texts end to end: text ``i`` is ``units[offsets[i]:offsets[i + 1]]``.
@@ -50,6 +67,17 @@ class Texts(NamedTuple):
         """The units of one text."""
         return self.units[self.offsets[number] : self.offsets[number + 1]]
 
+    def stretches(self, size: int) -> Iterator["Texts"]:
+        """UTF-8 texts, about ``size`` bytes at a time. Each stretch lists all, if only as empty."""
+        for start, end in stretch_bounds(self.units, size):
+            yield Texts(self.units[start:end], np.clip(self.offsets, start, end) - start)
+
+    @classmethod
+    def joined(cls, stretches: Iterable["Texts"]) -> "Texts":
+        """Consecutive stretches as whole texts again, whatever their units have become."""
+        units, offsets = zip(*stretches)
+        return cls(np.concatenate(units), sum(offsets))
+
     def decoded(self) -> "Texts":
         """The same texts as code points."""
         points = np.frombuffer(self.units.tobytes().decode().encode("utf-32-le"), "<u4")
@@ -119,6 +147,21 @@ def chunks(strings: pa.Array, chunk_bytes: int = CHUNK_BYTES) -> Iterator[Texts]
         first = end
 
 
+def sized_groups(
+    items: Iterable[Item], size_of: Callable[[Item], int], size: int
+) -> Iterator[list[Item]]:
+    """All the items, in order, in groups that exceed that size by less than their last item."""
+    held, total = [], 0
+    for item in items:
+        held.append(item)
+        total += size_of(item)
+        if total >= size:
+            yield held
+            held, total = [], 0
+    if held:
+        yield held
+
+
 def column(name: str) -> Column:
     """The column of exactly that name, even if it holds dots or backticks."""
     return F.col("`" + name.replace("`", "``") + "`")

@@ -24,13 +24,12 @@ def with_token_counts(
         encoder = Encoder(vocabulary)
 
         def count(texts: Texts) -> dict:
-            encoding = encoder.encode(texts)
-            return {
-                "n_bytes": texts.lengths,
-                "n_tokens": encoding.total(encoding.counts),
-                "n_pre_tokens": encoding.pre_tokens.lengths,
-                "n_whole_tokens": encoding.total(encoding.is_whole),
-            }
+            totals = {"n_tokens": 0, "n_pre_tokens": 0, "n_whole_tokens": 0}
+            for encoding in encoder.encodings(texts):
+                totals["n_tokens"] += encoding.total(encoding.counts)
+                totals["n_pre_tokens"] += encoding.pre_tokens.lengths
+                totals["n_whole_tokens"] += encoding.total(encoding.is_whole)
+            return {"n_bytes": texts.lengths} | totals
 
         return count
 

@@ -20,7 +20,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer, pre_tokenizers
 
-from trackpulse.llm.texts import N_CODE_POINTS, SPACE, Texts, chunks, offsets_of
+from trackpulse.llm.texts import N_CODE_POINTS, SPACE, WORD_END, Texts, chunks, offsets_of
 
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 
@@ -147,6 +147,7 @@ class Encoder:
         specials = sorted((string.encode() for string in vocabulary.specials), key=len)[::-1]
         special_ids = [vocabulary.specials[string.decode()] for string in specials]
         self._specials = re.compile(b"|".join(map(re.escape, specials)) or b"(?!)")
+        self._may_cut = not any(WORD_END.search(string, 1) for string in specials)
         self._whole_ids = np.append(np.array(special_ids, np.int32), vocabulary.whole_ids)
         self._whole_strings = pa.concat_arrays(
             [pa.array(specials, pa.large_binary()), vocabulary.whole_strings]
@@ -174,10 +175,18 @@ class Encoder:
         pre_tokens = Texts(coded.indices.to_numpy(), np.searchsorted(cuts, texts.offsets))
         return Encoding(pre_tokens, is_whole, starts, counts, ids)
 
+    def encodings(self, texts: Texts, size: int = ENCODING_CHUNK_BYTES) -> Iterator[Encoding]:
+        """Encode texts of any length one stretch at a time, which gives the very same tokens.
+
+        No pre-token runs on from a word into white space. If a special string does, it could be
+        cut in two, so such a vocabulary's texts are taken in one piece.
+        """
+        return map(self.encode, texts.stretches(size) if self._may_cut else [texts])
+
     def count(self, strings: pa.Array) -> Iterator[int]:
         """The number of tokens in each of the strings."""
-        for encoding in map(self.encode, chunks(strings, ENCODING_CHUNK_BYTES)):
-            yield from encoding.total(encoding.counts).tolist()
+        for texts in chunks(strings, ENCODING_CHUNK_BYTES):
+            yield from sum(own.total(own.counts) for own in self.encodings(texts)).tolist()
 
     def _pre_token_offsets(self, texts: Texts) -> np.ndarray:
         """Where pre-tokens start, in bytes. A special string is one, and parts its text in two."""
