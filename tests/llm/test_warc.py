@@ -16,7 +16,7 @@ from tests.builders import at, rows_of
 from tests.llm.samples import ODD_TEXTS, sample_rows, table, with_clashes
 from trackpulse.llm import queries
 from trackpulse.llm.capture_index import capture_histories, index_captures, merge_runs, url_key
-from trackpulse.llm.warc import archive_files, read_warc, write_warc
+from trackpulse.llm.warc import archive_files, read_warc, replay_captures, write_warc
 
 PAGES = "page_id bigint, url string, html string"
 SUMMARY = ["page_id", "payload_bytes", "payload_digest", "record_type", "refers_to"]
@@ -122,8 +122,24 @@ def test_the_index_is_globally_ordered_and_a_hot_url_spans_parts(spark, tmp_path
         assert (tuple(history.starts_at), history.n_captures) == (own[0][:2], len(own))
 
 
+def test_indexed_captures_are_replayed_whole_even_if_they_are_revisits(spark, tmp_path):
+    bodies = [*ODD_TEXTS, *["hot"] * 20]
+    rows = [(number, f"http://a.example/{number}", html) for number, html in enumerate(bodies)]
+    index = index_captures(round_trip(table(spark, PAGES, rows), tmp_path)).cache()
+    replayed = replay_captures(with_clashes(index.union(index), "payload", "place"), index)
+    wanted = [(number, (html or "").encode()) for number, html in enumerate(bodies)]
+    assert rows_of(replayed, "page_id", "payload") == sorted(wanted * 2)
+
+    revisits = index.where("record_type = 'revisit'")
+    assert rows_of(replay_captures(revisits, revisits), "payload") == [(None,)] * 22
+    mistaken = index.withColumn("payload_digest", F.reverse("payload_digest"))
+    with pytest.raises(PythonException, match="is not the indexed one"):
+        replay_captures(mistaken, mistaken).collect()
+
+
 def test_an_empty_table(spark, tmp_path):
-    assert index_captures(round_trip(table(spark, PAGES, []), tmp_path)).collect() == []
+    index = index_captures(round_trip(table(spark, PAGES, []), tmp_path))
+    assert index.collect() == replay_captures(index, index).collect() == []
 
 
 def test_the_sample_pages(spark, data_root):

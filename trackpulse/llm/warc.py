@@ -11,8 +11,9 @@ import hashlib
 import re
 import uuid
 import zlib
-from collections.abc import Iterator
-from itertools import chain
+from collections.abc import Iterable, Iterator
+from itertools import chain, groupby
+from operator import itemgetter
 from urllib.parse import quote
 
 import pyarrow as pa
@@ -22,7 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from trackpulse.llm.texts import column
+from trackpulse.llm.texts import column, sized_groups
 from trackpulse.operators.joins import lookup_join
 from trackpulse.session import materialize_table
 
@@ -40,7 +41,7 @@ _HTTP_HEAD = (
 _NO_TIME, _NO_URL = "1970-01-01T00:00:00Z", "about:blank"
 
 _GZIP = 31
-_READ_BYTES, _BATCH_BYTES = 1 << 16, 4 << 20
+_READ_BYTES, _BATCH_BYTES, _HEADER_BYTES = 1 << 16, 4 << 20, 1 << 10
 
 
 def _open_location(location: str) -> tuple[fs.FileSystem, str]:
@@ -187,32 +188,37 @@ def _number(value: str | None) -> int | None:
     return int(value) if value and re.fullmatch(r"-?[0-9]+", value) else None
 
 
-def _captures(file: str) -> Iterator[dict]:
-    for offset, length, content in _members(file):
-        fields, rest = _split_header(content)
-        block = rest.removesuffix(b"\r\n\r\n")
-        if not content.startswith(b"WARC/") or len(block) != _number(fields.get("content-length")):
-            raise ValueError(f"the gzip member at {offset} of {file} is not one WARC record")
-        if fields.get("warc-type") not in ("response", "revisit"):
-            continue
-        http, payload = _split_header(block)
-        is_response = fields["warc-type"] == "response"
-        digest = _digest(payload) if is_response else fields.get("warc-payload-digest")
-        yield {
-            "file": file,
-            "offset": offset,
-            "length": length,
-            "record_type": fields["warc-type"],
-            "record_id": fields.get("warc-record-id"),
-            "url": fields.get("warc-target-uri"),
-            "captured_at": fields.get("warc-date"),
-            "page_id": _number(fields.get("page-id")),
-            "payload_bytes": len(payload) if is_response else _number(http.get("content-length")),
-            "payload_digest": digest and digest.removeprefix("sha1:"),
-            "refers_to": _number(fields.get("refers-to-page-id")),
-            "refers_to_record": fields.get("warc-refers-to"),
-            "payload": payload if is_response else None,
-        }
+def _capture(file: str, offset: int, length: int, content: bytes) -> dict | None:
+    """What a response or revisit says; nothing for a record of another type."""
+    fields, rest = _split_header(content)
+    block = rest.removesuffix(b"\r\n\r\n")
+    if not content.startswith(b"WARC/") or len(block) != _number(fields.get("content-length")):
+        raise ValueError(f"the gzip member at {offset} of {file} is not one WARC record")
+    if fields.get("warc-type") not in ("response", "revisit"):
+        return None
+    http, payload = _split_header(block)
+    is_response = fields["warc-type"] == "response"
+    digest = _digest(payload) if is_response else fields.get("warc-payload-digest")
+    return {
+        "file": file,
+        "offset": offset,
+        "length": length,
+        "record_type": fields["warc-type"],
+        "record_id": fields.get("warc-record-id"),
+        "url": fields.get("warc-target-uri"),
+        "captured_at": fields.get("warc-date"),
+        "page_id": _number(fields.get("page-id")),
+        "payload_bytes": len(payload) if is_response else _number(http.get("content-length")),
+        "payload_digest": digest and digest.removeprefix("sha1:"),
+        "refers_to": _number(fields.get("refers-to-page-id")),
+        "refers_to_record": fields.get("warc-refers-to"),
+        "payload": payload if is_response else None,
+    }
+
+
+def _payload_batches(rows: Iterable[dict], schema: pa.Schema) -> Iterator[pa.RecordBatch]:
+    groups = sized_groups(rows, lambda row: _HEADER_BYTES + len(row["payload"] or ""), _BATCH_BYTES)
+    return (pa.RecordBatch.from_pylist(held, schema) for held in groups)
 
 
 def read_warc(files: DataFrame, payloads: bool = True) -> DataFrame:
@@ -226,16 +232,53 @@ def read_warc(files: DataFrame, payloads: bool = True) -> DataFrame:
     arrow_schema = to_arrow_schema(schema)
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held, size = [], 0
-        for file in (file for batch in batches for file in batch["file"].to_pylist()):
-            for capture in _captures(file):
-                size += capture["length"] + len(capture["payload"] or b"")
-                held.append(capture if payloads else capture | {"payload": None})
-                if size >= _BATCH_BYTES:
-                    yield pa.RecordBatch.from_pylist(held, arrow_schema)
-                    held, size = [], 0
-        yield pa.RecordBatch.from_pylist(held, arrow_schema)
-
+        members = (
+            (file, *member)
+            for batch in batches
+            for file in batch["file"].to_pylist()
+            for member in _members(file)
+        )
+        captures = filter(None, (_capture(*member) for member in members))
+        rows = (capture if payloads else capture | {"payload": None} for capture in captures)
+        return _payload_batches(rows, arrow_schema)
+
+    # By range, each task gets one file. By hash, some would get several and a third of them none.
     names = files.select("file").dropna()
-    records = names.repartition(max(1, names.count()), "file").mapInArrow(read, schema)
+    records = names.repartitionByRange(max(1, names.count()), "file").mapInArrow(read, schema)
     return records.withColumn("captured_at", F.try_to_timestamp("captured_at"))
+
+
+def _stored_payloads(file: str, lines: Iterable[dict]) -> Iterator[dict]:
+    """Lines in the order of their offsets, each with the payload that the file holds there."""
+    files, path = _open_location(file)
+    with files.open_input_file(path) as stream:
+        for (offset, length), same in groupby(lines, itemgetter("offset", "length")):
+            content = zlib.decompress(stream.read_at(length, offset), _GZIP)
+            stored = _capture(file, offset, length, content) or {}
+            for line in same:
+                if stored.get("payload_digest") != line["payload_digest"]:
+                    raise ValueError(f"the record at {offset} of {file} is not the indexed one")
+                yield line | {"payload": stored["payload"]}
+
+
+def replay_captures(lines: DataFrame, index: DataFrame) -> DataFrame:
+    """``url``, ``timestamp``, ``page_id`` and the full ``payload`` for some lines of an index.
+
+    Only the records that are needed are read, from their offsets. A revisit gets the payload of a
+    response with its digest, or null if the index has none. A task reads each record once, however
+    many of its lines need it. Every line gives one row, and other columns are ignored. A record
+    that does not have the indexed digest fails the job.
+    """
+    responses = index.where(F.col("record_type") == "response").groupBy("payload_digest")
+    places = responses.agg(F.min(F.struct("file", "offset", "length")).alias("place"))
+    asked = lines.select("url", "timestamp", "page_id", "payload_digest")
+    schema = StructType([*asked.drop("payload_digest").schema]).add("payload", "binary")
+    arrow_schema = to_arrow_schema(schema)
+
+    def replay(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = (row | {"payload": None} for batch in batches for row in batch.to_pylist())
+        for file, own in groupby(rows, itemgetter("file")):
+            yield from _payload_batches(_stored_payloads(file, own) if file else own, arrow_schema)
+
+    located = lookup_join(asked, places, "payload_digest", "left").select(*asked.columns, "place.*")
+    return located.sortWithinPartitions("file", "offset").mapInArrow(replay, schema)
