@@ -4,10 +4,12 @@ Each stage takes ``(spark, docs, sf_dir)``: what the stage before it kept, and t
 with ``labels`` and ``benchmark``. The first four only drop rows. They return the columns that they
 were given, whatever these are named, with no value changed. An empty table stays empty.
 
-Run it as ``python corpus_pipeline.py DATA_FOLDER OUTPUT``, or through ``spark-submit``.
+Run it as ``python corpus_pipeline.py DATA_FOLDER OUTPUT``, or through ``spark-submit``. Each
+stage's result stays in ``OUTPUT/<stage>``, and the same command continues a run that stopped.
 """
 
 import argparse
+from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,6 +23,7 @@ from trackpulse.llm.quality import with_quality, with_statistics
 from trackpulse.llm.simhash import drop_near_duplicates
 from trackpulse.llm.vocabulary import load_vocabulary
 from trackpulse.session import build_session, computed_table, configure, passing_scratch
+from trackpulse.sources.files import Folder
 
 # The share of a document's n-grams that its language must contain.
 MIN_LANGUAGE_SCORE = 0.4
@@ -85,14 +88,31 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     return docs
 
 
-def main() -> None:
+def run_into(spark: SparkSession, sf_dir: str, output: str) -> dict[str, DataFrame]:
+    """Apply all stages, keep each result as ``<output>/<stage>``, and return them by name.
+
+    A result gets its name only once it is whole, and one that is already there is used as it is.
+    So a run that stopped continues with the stage it was in, and other data needs a new ``output``.
+    """
+    folder, results = Folder(spark, output), {}
+    docs = read_corpus_table(spark, sf_dir, "documents")
+    for name, stage in STAGES:
+        if not folder.has(name):
+            with passing_scratch(spark), folder.work_folder() as draft:
+                stage(spark, docs, sf_dir).write.parquet(draft.child(name).location)
+                draft.move(name, folder)
+        results[name] = docs = spark.read.parquet(folder.child(name).location)
+    return results
+
+
+def main(argv: Sequence[str] | None = None) -> None:
     parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
     parser.add_argument("data_folder", help="holds documents, labels and benchmark")
-    parser.add_argument("output", help="a new location for the layout, as Parquet")
-    options = parser.parse_args()
+    parser.add_argument("output", help="gets each stage's result; those it has are not redone")
+    options = parser.parse_args(argv)
     spark = build_session("corpus-pipeline")
-    with passing_scratch(spark):
-        run(spark, options.data_folder).write.parquet(options.output)
+    for name, rows in run_into(spark, options.data_folder, options.output).items():
+        print(f"{name}: {rows.count()} rows")
 
 
 if __name__ == "__main__":
