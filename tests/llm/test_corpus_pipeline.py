@@ -49,6 +49,25 @@ def test_a_whole_run_packs_exactly_the_clean_documents(spark, planted):
     assert rows_of(layout.where("piece = 0"), "doc_id") == [(doc_id,) for doc_id in CLEAN]
 
 
+def test_a_stopped_command_continues_with_its_stage(planted, tmp_path, monkeypatch, capsys):
+    def failing(spark, docs, sf_dir):
+        return docs.where("assert_true(doc_id < 30) is null")
+
+    def run_command(*broken: str) -> None:
+        with monkeypatch.context() as patch:
+            stages = dict(corpus_pipeline.STAGES) | dict.fromkeys(broken, failing)
+            patch.setattr(corpus_pipeline, "STAGES", list(stages.items()))
+            corpus_pipeline.main([planted, str(tmp_path)])
+
+    with pytest.raises(Exception, match="is not true"):
+        run_command("near_duplicates")
+    assert not (tmp_path / "near_duplicates").exists()
+    run_command("quality", "language")
+    *filters, packing = capsys.readouterr().out.splitlines()
+    assert [int(line.split()[1]) - len(CLEAN) for line in filters] == [4, 3, 1, 0]
+    assert packing.startswith("packing") and (tmp_path / "packing" / "_SUCCESS").exists()
+
+
 @pytest.mark.parametrize(
     "name, dropped",
     [
