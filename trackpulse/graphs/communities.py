@@ -29,20 +29,26 @@ def _outlook(links: DataFrame, members: DataFrame, total: float, resolution: flo
     """Find for each node the community in which it adds most to modularity. Ties keep it in place.
 
     Every node has a link to itself, if only of weight zero, so its own community is a candidate.
+    Links carry the ``strength`` of their source, so the candidates need no join with the members.
     """
     labels = members.selectExpr("node as dst", "community as wish")
     pulls = (
         lookup_join(links, labels, "dst")
-        .groupBy(F.col("src").alias("node"), "wish")
-        .agg(F.expr("sum(if(src = dst, 0, weight)) as pull"), F.sum("weight").alias("linked"))
+        .groupBy(F.col("src").alias("node"), "strength", "wish")
+        .agg(
+            F.expr("sum(if(src = dst, 0, weight)) as pull"),
+            F.sum("weight").alias("linked"),
+            F.expr("any(src = dst) as stays"),
+        )
     )
     volumes = members.groupBy("community").sum("strength").toDF("wish", "volume")
-    options = lookup_join(lookup_join(pulls, volumes, "wish"), members, "node")
+    options = lookup_join(pulls, volumes, "wish")
 
-    stays = F.col("wish") == F.col("community")
+    stays = F.col("stays")
     by_chance = resolution * F.col("strength") / total
     gain = F.col("pull") - by_chance * (F.col("volume") - stays.cast("int") * F.col("strength"))
-    judged = options.groupBy("node", "strength", "community").agg(
+    judged = options.groupBy("node", "strength").agg(
+        F.max(F.when(stays, F.col("wish"))).alias("community"),
         F.max(F.struct(gain.alias("gain"), stays, "wish")).alias("best"),
         F.max(F.when(stays, gain)).alias("own_gain"),
         F.max(F.when(stays, F.col("linked") - by_chance * F.col("volume"))).alias("surplus"),
@@ -86,9 +92,13 @@ def _settle(
     return state.members.select("node", "strength", "community"), state is not first
 
 
-def _singletons(links: DataFrame) -> DataFrame:
+def _graph(links: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The links with the strength of their source, and each node as a community by itself."""
     nodes = links.groupBy(F.col("src").alias("node")).agg(F.sum("weight").alias("strength"))
-    return materialize_table(nodes.withColumn("community", F.col("node")))
+    members = materialize_table(nodes.withColumn("community", F.col("node")))
+    looped = links.union(members.selectExpr("node", "node", "0"))
+    weighed = lookup_join(looped, members.selectExpr("node as src", "strength"), "src")
+    return materialize_table(weighed), members
 
 
 def _between_communities(links: DataFrame, members: DataFrame) -> DataFrame:
@@ -108,15 +118,14 @@ def find_communities(
     the result does not depend on how the rows are partitioned.
     """
     directions = "array(struct(src, dst), struct(dst as src, src as dst))"
-    links = materialize_table(pairs.selectExpr(f"inline({directions})", "weight"))
-    members = _singletons(links)
+    directed = materialize_table(pairs.selectExpr(f"inline({directions})", "weight"))
+    links, members = _graph(directed)
     total = members.agg(F.sum("strength")).first()[0]
-    links = links.union(members.selectExpr("node", "node", "0"))
 
     while total:
         members, _ = _settle(links, members, total, resolution, min_rise)
-        coarse = _between_communities(links, members)
-        merges, has_merged = _settle(coarse, _singletons(coarse), total, resolution, min_rise)
+        coarse = _graph(_between_communities(links, members))
+        merges, has_merged = _settle(*coarse, total, resolution, min_rise)
         if not has_merged:
             break
         targets = merges.select("node", "community").toDF("community", "target")
