@@ -5,6 +5,7 @@ import re
 
 import pytest
 
+from corpus_pipeline import keep_known_languages
 from tests.builders import rows_of
 from tests.llm.samples import (
     ODD_TEXTS,
@@ -64,6 +65,37 @@ def test_the_false_positives_of_a_crowded_filter_are_taken_off(spark):
     assert row.lang_pred == "sparse" and row.score == pytest.approx(0.25, abs=0.03)
 
 
+def ideographic_texts(n_texts: int, first: int = 0x4E00) -> list[str]:
+    """Made up for the tests: 6,000 words over an alphabet of 3,000, written without spaces."""
+    chance = random.Random(first)
+    alphabet = [chr(first + at) for at in range(3_000)]
+    words = ["".join(chance.choices(alphabet, k=chance.randint(3, 6))) for _ in range(6_000)]
+    return ["".join(chance.choices(words, k=120)) for _ in range(n_texts)]
+
+
+def test_clean_documents_of_a_large_alphabet_survive_the_language_stage(spark):
+    clean = [(no, text, "zh") for no, text in enumerate(ideographic_texts(1_000))]
+    foreign = (-1, ideographic_texts(1, first=0xAC00)[0], None)
+    docs = table(spark, "doc_id bigint, text string, lang string", [*clean, foreign])
+    kept = keep_known_languages(spark, docs, "")
+    assert rows_of(kept, "doc_id") == [row[:1] for row in clean]
+
+
+def test_filters_grow_to_hold_every_ngram_however_rare(spark):
+    rich, rare = " ".join(ideographic_texts(300)), prose(20, lang="el")
+    filters = fitted(spark, [(rich, "zh"), (prose(40_000), "en"), (rare, "en")])
+    found = with_language(documents(spark, [rich, rare]), filters)
+    assert rows_of(found, "doc_id", "lang_pred", "score") == [(0, "zh", 1.0), (1, "en", 1.0)]
+    assert filters.false_positive_rates.max() < 0.05
+
+
+def test_a_stray_quotation_does_not_win_a_text_for_its_language(spark):
+    quoted = prose(20, "quoted")
+    examples = [(f"{prose(20_000, lang=lang)} {quoted}", lang) for lang in ("de", "en")]
+    found = with_language(documents(spark, [quoted]), fitted(spark, examples))
+    assert rows_of(found, "lang_pred", "score") == [("en", 1.0)]
+
+
 def test_more_languages_than_one_byte_has_bits(spark):
     examples = [(letter * 9, f"lang-{letter}") for letter in "abcdefghijk"]
     docs = table(spark, "text string, lang string", examples)

@@ -1,9 +1,9 @@
 """Language identification with bit-sliced Bloom filters of character n-grams.
 
-Every language has a Bloom filter of its n-grams, and all use the same hash functions. They are
-stored across: a slot holds one bit per language. The AND of an n-gram's slots is thus the mask of
-all languages that contain it. A text goes to the language whose bit is set most often, after the
-hits that its filter would give by chance are taken off.
+Every language has a Bloom filter of all its n-grams and one of its typical ones, and all use the
+same hash functions. They are stored across: a slot holds one bit per filter. The AND of an n-gram's
+slots is thus the mask of all filters that contain it. A text goes to the language whose bits are
+set most often, after the hits that its filters would give by chance are taken off.
 """
 
 from collections.abc import Iterator, Sequence
@@ -13,7 +13,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from trackpulse.llm.texts import (
@@ -39,11 +39,18 @@ UNDETERMINED = "und"
 # Each chunk reports an n-gram once, so larger chunks hand fewer counts to Spark.
 _COUNTING_CHUNK_BYTES = 1 << 20
 
+# With two hashes, this much room keeps a filter's false positives under 5%.
+_SLOTS_PER_NGRAM = 8
+_LEAST_SLOT_BITS = 18
+
 _BITS_OF_BYTE = np.unpackbits(np.arange(256, dtype=np.uint8)[:, None], axis=1, bitorder="little")
 
 
 class LanguageFilters(NamedTuple):
-    """Bit ``i % 8`` of ``masks[i // 8, slot]`` belongs to the filter of ``languages[i]``."""
+    """Bit ``i % 8`` of ``masks[i // 8, slot]`` belongs to filter ``i``.
+
+    The filters of all n-grams come first, in the order of ``languages``. The typical ones follow.
+    """
 
     languages: tuple[str, ...]
     masks: np.ndarray
@@ -113,41 +120,71 @@ def _count_ngrams(examples: DataFrame, orders: Sequence[int]) -> DataFrame:
     return counts.groupBy("lang", "ngram").agg(F.sum("n").alias("n"))
 
 
+def _profiles(counts: DataFrame, typical_share: float) -> DataFrame:
+    """Per ``lang``, its distinct ``n_ngrams`` and the count from which one is ``typical``."""
+    histogram = counts.groupBy("lang", "n").agg(F.count("*").alias("size"), F.sum("n").alias("sum"))
+    own = Window.partitionBy("lang")
+    more_frequent = F.sum("sum").over(own.orderBy(F.desc("n"))) - F.col("sum")
+    needed = more_frequent < typical_share * F.sum("sum").over(own)
+    marked = histogram.withColumn("typical", F.when(needed, F.col("n")))
+    return marked.groupBy("lang").agg(
+        F.sum("size").alias("n_ngrams"), F.min("typical").alias("typical")
+    )
+
+
+def _fill_masks(members: DataFrame, n_filters: int, n_slots: int, n_hashes: int) -> np.ndarray:
+    """Put each ``ngram`` into the filter of its ``number``. Only finished masks are collected."""
+
+    def locate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            plane, bit = np.divmod(batch["number"].to_numpy().astype(np.int64), 8)
+            for slot in _slots(batch["ngram"].to_numpy().view(np.uint64), n_slots, n_hashes):
+                word, byte = np.divmod(plane * n_slots + slot, 8)
+                yield pa.record_batch({"word": word, "bits": 1 << (8 * byte + bit)})
+
+    located = members.mapInArrow(locate, "word bigint, bits bigint")
+    words, bits = located.groupBy("word").agg(F.bit_or("bits")).toArrow().columns
+    masks = np.zeros((-(-n_filters // 8), n_slots), np.uint8)
+    masks.ravel().view("<i8")[words.to_numpy()] = bits.to_numpy()
+    return masks
+
+
 def fit_language_filters(
     docs: DataFrame,
     orders: Sequence[int] = (2, 4),
-    min_share: float = 2e-5,
-    slot_bits: int = 18,
+    typical_share: float = 0.99,
+    slot_bits: int | None = None,
     n_hashes: int = 2,
     text: str = "text",
     lang: str = "lang",
 ) -> LanguageFilters:
-    """Count the n-grams of all texts that have a language, and fill one filter per language.
+    """Count the n-grams of all texts that have a language, and fill two filters per language.
 
-    A language contains the n-grams that make up at least ``min_share`` of its own, so stray
-    foreign words do not fill its filter as the corpus grows. That also bounds what is collected
-    to ``1 / min_share`` hashes per language. The model takes ``2 ** slot_bits`` bits for each.
+    A language contains every n-gram of its texts, however rare. As a corpus grows, stray foreign
+    words make these sets alike, so the typical n-grams count twice in choosing between languages:
+    the most frequent ones that cover ``typical_share`` of the occurrences, with all that tie.
+    A filter takes ``2 ** slot_bits`` bits, by default as many as the richest language needs.
     """
     named = [column(lang).cast("string").alias("lang"), column(text).cast("string").alias("text")]
     counts = materialize_table(_count_ngrams(docs.select(*named).dropna(), orders))
-    totals = materialize_table(counts.groupBy("lang").agg(F.sum("n").alias("total")))
-    frequent = lookup_join(counts, totals, "lang").where(F.col("n") >= min_share * F.col("total"))
-    contained = frequent.select("lang", "ngram").toArrow()
-
-    languages = sorted(row.lang for row in totals.collect())
-    masks = np.zeros((-(-len(languages) // 8), 1 << slot_bits), np.uint8)
-    rates = np.zeros(len(languages))
-    for number, language in enumerate(languages):
-        hashes = contained.filter(pc.field("lang") == language)["ngram"].to_numpy().view(np.uint64)
-        own = np.zeros(1 << slot_bits, np.uint8)
-        own[np.concatenate(list(_slots(hashes, len(own), n_hashes)))] = 1
-        masks[number // 8] |= own << number % 8
-        rates[number] = own.mean() ** n_hashes
-    return LanguageFilters(tuple(languages), masks, rates, tuple(orders), n_hashes)
+    profiles = materialize_table(_profiles(counts, typical_share))
+    sizes = {row.lang: row.n_ngrams for row in profiles.collect()}
+    languages, n_filters = sorted(sizes), 2 * len(sizes)
+    if slot_bits is None:
+        n_needed = _SLOTS_PER_NGRAM * max(sizes.values(), default=0)
+        slot_bits = max(_LEAST_SLOT_BITS, n_needed.bit_length())
+
+    own = F.array_position(F.lit(languages).cast("array<string>"), F.col("lang")) - 1
+    both = F.when(F.col("n") >= F.col("typical"), F.array(own, own + len(languages)))
+    numbers = F.explode(both.otherwise(F.array(own))).alias("number")
+    members = lookup_join(counts, profiles, "lang").select("ngram", numbers)
+    masks = _fill_masks(members, n_filters, 1 << slot_bits, n_hashes)
+    filled = np.array([(masks[at // 8] >> at % 8 & 1).mean() for at in range(n_filters)])
+    return LanguageFilters(tuple(languages), masks, filled**n_hashes, tuple(orders), n_hashes)
 
 
 def _popcounts(hashes: Texts, filters: LanguageFilters) -> np.ndarray:
-    """For each text and language, how many of the hashes that language's filter reports."""
+    """For each text and filter, how many of the hashes that filter reports."""
     n_texts, (n_planes, n_slots) = len(hashes.lengths), filters.masks.shape
     first_cells = owners(hashes.offsets) * 256
     slots = list(_slots(hashes.units, n_slots, filters.n_hashes))
@@ -156,12 +193,13 @@ def _popcounts(hashes: Texts, filters: LanguageFilters) -> np.ndarray:
         found = np.bitwise_and.reduce([plane.take(slot) for slot in slots])
         by_mask = np.bincount(first_cells + found, minlength=n_texts * 256)
         hits[:, number] = by_mask.reshape(n_texts, 256) @ _BITS_OF_BYTE
-    return hits.reshape(n_texts, 8 * n_planes)[:, : len(filters.languages)]
+    return hits.reshape(n_texts, 8 * n_planes)[:, : len(filters.false_positive_rates)]
 
 
 def _make_language_kernel(filters: LanguageFilters, stretch_bytes: int = CHUNK_BYTES) -> Kernel:
     letters, rates = _letter_table(), filters.false_positive_rates
     names = np.array([*filters.languages, UNDETERMINED], object)
+    n_languages = len(filters.languages)
 
     def identify(texts: Texts) -> dict:
         hits = n_ngrams = 0
@@ -171,9 +209,12 @@ def _make_language_kernel(filters: LanguageFilters, stretch_bytes: int = CHUNK_B
         # Of n n-grams, a filter reports the t that it contains and a share p of the other n - t.
         reported = hits / np.maximum(n_ngrams, 1)[:, None]
         contained = np.clip((reported - rates) / np.maximum(1 - rates, np.finfo(float).eps), 0, 1)
-        shares = np.pad(contained, [(0, 0), (0, 1)])
-        best = np.where(n_ngrams > 0, shares.argmax(axis=1), -1)
-        return {"lang_pred": names[best], "score": shares.max(axis=1)}
+        shares, typical = (
+            np.pad(part, [(0, 0), (0, len(names) - part.shape[1])])
+            for part in np.hsplit(contained, [n_languages])
+        )
+        best = np.where(n_ngrams > 0, (shares + typical).argmax(axis=1), -1)
+        return {"lang_pred": names[best], "score": shares[np.arange(len(best)), best]}
 
     return identify
 
