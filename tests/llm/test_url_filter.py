@@ -65,6 +65,15 @@ def test_unseen_hosts_are_judged_by_their_words(spark, lexicon):
     assert judged[2].block_probability == pytest.approx(2 / 5)
 
 
+def test_the_rarest_word_of_a_large_corpus_is_known(spark, many_partitions):
+    fillers = " ".join(map("".join, product("bcdfghjklmpq", repeat=5)))
+    lexicon = fit_lexicon(documents(spark, [fillers, "zoo keeper " * 100, "zookeeper"]))
+    model = fit_url_model(table(spark, LABELLED, []), lexicon)
+    judged = judge_urls(pages(spark, ["http://zookeeper/keeperzoo-zookeeper"]), [], model)
+    assert judged.first().tokens == ["host:zookeeper", "path:keeper", "path:zoo", "path:zookeeper"]
+    assert lexicon.log_probability(b"zookeeper") == pytest.approx(-math.log(12**5 + 201 + 2))
+
+
 def test_odd_urls_and_the_longest_rule(spark):
     wanted = {
         None: ("", "", None, ALLOW),

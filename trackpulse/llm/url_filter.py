@@ -5,18 +5,19 @@ the likeliest words of a corpus, and multinomial naive Bayes scores those words.
 """
 
 import math
-import re
 import zlib
-from collections.abc import Callable, Sequence
+from collections.abc import Iterator, Sequence
 from functools import lru_cache
-from itertools import accumulate
+from itertools import islice
 from typing import NamedTuple
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from trackpulse.llm.texts import Kernel, Texts, column, with_measures
+from trackpulse.llm.texts import Texts, column, columns_except, unused_name, with_measures
+from trackpulse.operators.joins import lookup_join
 from trackpulse.session import materialize_table
 
 ALLOW, BLOCK = "allow", "block"
@@ -26,8 +27,7 @@ MAX_WORD_LENGTH = 24
 _HOST_AND_PATH = "://([^/?#]*)([^?#]*)"
 _CAPITALS = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 
-_CACHED_NAMES = 100_000
-_SCORES = "tokens array<string>, block_probability double"
+_SUBSTRINGS_PER_BATCH = 50_000
 
 
 class Rule(NamedTuple):
@@ -38,15 +38,34 @@ class Rule(NamedTuple):
     path: str
 
 
-class Lexicon(NamedTuple):
-    """The log probabilities of known words, and that of a word seen once."""
+class _Excerpt(NamedTuple):
+    """The counts of some words, and the log probability of a word that the corpus has once."""
 
-    words: dict[bytes, float]
+    counts: dict[bytes, int]
     rarest: float
 
     def log_probability(self, word: bytes) -> float:
         """An unknown word is rarer than any known one, by a factor of 26 for each letter."""
-        return self.words.get(word, self.rarest - len(word) * math.log(26))
+        if word in self.counts:
+            return math.log(self.counts[word]) + self.rarest
+        return self.rarest - len(word) * math.log(26)
+
+
+class Lexicon:
+    """Every ``word`` of a corpus with its ``count``, as a table that is never collected."""
+
+    def __init__(self, counts: DataFrame):
+        self.counts = materialize_table(counts)
+        self.rarest = -math.log((self.counts.agg(F.sum("count")).first()[0] or 0) + 2)
+        self._excerpt = lru_cache(self._read_excerpt)
+
+    def _read_excerpt(self, word: bytes) -> _Excerpt:
+        found = self.counts.where(F.col("word") == F.lit(word).cast("string")).collect()
+        return _Excerpt({word: row["count"] for row in found}, self.rarest)
+
+    def log_probability(self, word: bytes) -> float:
+        """Look up a single word, at the cost of a query. Tables of URLs are joined instead."""
+        return self._excerpt(word).log_probability(word)
 
 
 class UrlModel(NamedTuple):
@@ -57,27 +76,15 @@ class UrlModel(NamedTuple):
     weights: np.ndarray
 
 
-def _most_frequent(counts: DataFrame, n: int) -> DataFrame:
-    """A plain top-n would send ``n`` rows from every task to one, so the cut-off is found first."""
-    counts = materialize_table(counts)
-    histogram = sorted(counts.groupBy("count").agg(F.count("*")).collect(), reverse=True)
-    reached = zip(histogram, accumulate(n_rows for _, n_rows in histogram))
-    least = next((count for (count, _), n_so_far in reached if n_so_far >= n), 0)
-    return counts.where(F.col("count") >= least).orderBy(F.desc("count"), "word").limit(n)
-
-
-def fit_lexicon(docs: DataFrame, n_words: int = 200_000, text: str = "text") -> Lexicon:
-    """Count the runs of ASCII letters in all texts; the ``n_words`` most frequent become known."""
+def fit_lexicon(docs: DataFrame, text: str = "text") -> Lexicon:
+    """Count the runs of up to ``MAX_WORD_LENGTH`` ASCII letters in all texts. All become known."""
     runs = F.regexp_extract_all(column(text), F.lit("[A-Za-z]+"), 0)
     words = docs.select(F.explode(runs).alias("run")).select(F.lower("run").alias("word"))
     short = words.where(F.octet_length("word") <= MAX_WORD_LENGTH)
-    known = _most_frequent(short.groupBy("word").count(), n_words).toArrow().to_pydict()
-    rarest = -math.log(sum(known["count"]) + 2)
-    pairs = zip(known["word"], known["count"])
-    return Lexicon({word.encode(): math.log(count) + rarest for word, count in pairs}, rarest)
+    return Lexicon(short.groupBy("word").count())
 
 
-def segment(name: bytes, lexicon: Lexicon) -> list[bytes]:
+def segment(name: bytes, lexicon: Lexicon | _Excerpt) -> list[bytes]:
     """The words that spell ``name`` with the highest product of probabilities."""
     best = [(0.0, 0)]
     for end in range(1, len(name) + 1):
@@ -94,21 +101,70 @@ def segment(name: bytes, lexicon: Lexicon) -> list[bytes]:
     return words[::-1]
 
 
-def _url_tokenizer(lexicon: Lexicon) -> Callable[[Texts], list[list[bytes]]]:
-    """Tokens like ``host:casino`` and ``path:bonus``. Digits only separate names."""
-    host_and_path = re.compile(_HOST_AND_PATH.encode())
-    words_of = lru_cache(_CACHED_NAMES)(lambda name: segment(name, lexicon))
+def _substrings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Every ``word`` that the search for a name can try, with the ``name_id``."""
+    names = (row for batch in batches for row in zip(*batch.to_pydict().values()))
+    pairs = (
+        (name_id, name[start:end])
+        for name, name_id in names
+        for start in range(len(name))
+        for end in range(start + 1, min(start + MAX_WORD_LENGTH, len(name)) + 1)
+    )
+    while held := dict.fromkeys(islice(pairs, _SUBSTRINGS_PER_BATCH)):
+        yield pa.record_batch(list(map(list, zip(*held))), names=["name_id", "word"])
+
+
+def _segment_names(names: DataFrame, lexicon: Lexicon) -> DataFrame:
+    """Each distinct ``name`` with its ``words``, chosen by the counts of all its substrings."""
+    rarest = lexicon.rarest
+    schema = pa.schema({"name": pa.string(), "words": pa.list_(pa.string())})
+
+    def words_of(name: str, known: list[dict] | None) -> list[bytes]:
+        counts = {each["word"].encode(): each["count"] for each in known or ()}
+        return segment(name.encode(), _Excerpt(counts, rarest))
+
+    def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            own, known = batch.to_pydict().values()
+            yield pa.record_batch([own, list(map(words_of, own, known))], schema=schema)
+
+    # Substrings carry a number, as a copy of a long name with each would square its size.
+    numbered = names.distinct().select("name", F.monotonically_increasing_id().alias("name_id"))
+    numbered = materialize_table(numbered)
+    tried = numbered.mapInArrow(_substrings, "name_id bigint, word string")
+    found = lookup_join(tried, lexicon.counts, "word").groupBy("name_id")
+    known = found.agg(F.collect_set(F.struct("word", "count")).alias("known"))
+    informed = numbered.join(known, "name_id", "left").select("name", "known")
+    return informed.mapInArrow(split, "name string, words array<string>")
+
+
+def _with_tokens(rows: DataFrame, lexicon: Lexicon, url: str) -> DataFrame:
+    """Add ``tokens`` like ``host:casino`` and ``path:bonus``. Digits only separate names."""
+    address = F.coalesce(column(url).cast("string"), F.lit(""))
+    parts = (F.regexp_extract(address, _HOST_AND_PATH, group) for group in (1, 2))
+    # URLs that differ only between their names share a wording, which is tokenized once.
+    letters = (F.regexp_replace(part, "[^A-Za-z]+", " ") for part in parts)
+    wording = F.lower(F.concat_ws("/", *letters))
+    key = unused_name(rows, "wording_digest")
 
-    def tokens_of(url: bytes) -> list[bytes]:
-        found = host_and_path.search(url.lower())
-        return [
-            place + word
-            for place, part in zip((b"host:", b"path:"), found.groups() if found else ())
-            for name in re.findall(b"[a-z]+", part)
-            for word in words_of(name)
-        ]
+    def digest(text: Column | str) -> Column:
+        return F.unhex(F.sha2(text, 256)).alias(key)
 
-    return lambda urls: [tokens_of(urls.text(at).tobytes()) for at in range(len(urls.lengths))]
+    def names_in(place: str, side: int) -> Column:
+        names = F.regexp_extract_all(F.substring_index("wording", "/", side), F.lit("[a-z]+"), 0)
+        return F.transform(names, lambda own: F.struct(F.lit(place).alias("in"), own.alias("name")))
+
+    wordings = materialize_table(rows.select(wording.alias("wording")).distinct())
+    listed = F.posexplode(F.concat(names_in("host:", 1), names_in("path:", -1)))
+    names = wordings.select(digest("wording"), listed).select(key, "pos", "col.*")
+    split = lookup_join(names, _segment_names(names.select("name"), lexicon), "name")
+    marked = F.transform("words", lambda word: F.concat("in", word)).alias("tokens")
+    in_order = F.sort_array(F.collect_list(F.struct("pos", marked)))
+    tokens = materialize_table(split.groupBy(key).agg(F.flatten(in_order.tokens).alias("tokens")))
+
+    kept = columns_except(rows, "tokens")
+    joined = lookup_join(rows.select(*kept, digest(wording)), tokens, key, "left")
+    return joined.select(*kept, F.coalesce("tokens", F.array()).alias("tokens"))
 
 
 def fit_url_model(
@@ -124,14 +180,9 @@ def fit_url_model(
     Tokens are hashed into ``n_buckets``, which bounds the model whatever the number of URLs.
     Tokens that were never seen weigh nothing.
     """
-
-    def make_kernel() -> Kernel:
-        tokenize = _url_tokenizer(lexicon)
-        return lambda urls: {"tokens": tokenize(urls)}
-
     judged = labelled.where(column(verdict).isin(ALLOW, BLOCK))
     examples = judged.select(column(url).alias("url"), (column(verdict) == BLOCK).alias("blocked"))
-    tokenized = with_measures(examples, "url", make_kernel, "tokens array<string>")
+    tokenized = _with_tokens(examples, lexicon, "url")
 
     # One more bucket counts the URLs themselves.
     buckets = F.array_append(F.transform("tokens", lambda one: F.crc32(one) % n_buckets), n_buckets)
@@ -185,22 +236,19 @@ def judge_urls(
     Where no rule fits, the model blocks above the threshold. A URL that is null or lacks ``://``
     has an empty host and path and no tokens, so the prior judges it. A model fitted on nothing
     allows all. URLs of any length are read whole. Every row gives one row, and columns of the new
-    names are replaced. There is no shuffle, so a frequent host costs nothing extra.
+    names are replaced. Each distinct name is split once, and its words are joined back to the rows.
     """
-
-    def make_kernel() -> Kernel:
-        tokenize = _url_tokenizer(model.lexicon)
-
-        def score(urls: Texts) -> dict:
-            tokens = tokenize(urls)
-            buckets = ([zlib.crc32(one) % len(model.weights) for one in own] for own in tokens)
-            evidence = np.array([model.weights[own].sum(dtype=float) for own in buckets])
-            probability = (1 + np.tanh((model.prior + evidence) / 2)) / 2
-            return {"tokens": tokens, "block_probability": probability}
-
-        return score
-
-    ruled = with_rule_verdicts(pages, rules, url)
-    scored = with_measures(ruled, url, make_kernel, _SCORES)
+    prior, weights = model.prior, model.weights
+
+    def score(lists: Texts) -> dict:
+        tokens = (lists.text(at).tobytes().split() for at in range(len(lists.lengths)))
+        buckets = ([zlib.crc32(one) % len(weights) for one in own] for own in tokens)
+        evidence = np.array([weights[own].sum(dtype=float) for own in buckets])
+        return {"block_probability": (1 + np.tanh((prior + evidence) / 2)) / 2}
+
+    tokenized = _with_tokens(with_rule_verdicts(pages, rules, url), model.lexicon, url)
+    spaced = unused_name(tokenized, "spaced_tokens")
+    listed = tokenized.withColumn(spaced, F.array_join("tokens", " "))
+    scored = with_measures(listed, spaced, lambda: score, "block_probability double").drop(spaced)
     by_model = F.when(F.col("block_probability") > threshold, BLOCK).otherwise(ALLOW)
     return scored.withColumn("verdict", F.coalesce("verdict", by_model))
