@@ -3,10 +3,12 @@
 import csv
 import io
 import os
+import random
 
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from tests.builders import at, frame, play, post, post_page, rows_of
 from trackpulse.schemas import PLAY_COLUMNS
@@ -111,6 +113,29 @@ def test_records_are_joined_across_the_splits_of_a_large_file(spark, tmp_path, s
     assert found == list(enumerate(records, 1))
 
 
+def test_the_records_of_one_file_are_cut_by_many_tasks(spark, tmp_path, settings):
+    settings({"spark.sql.files.maxPartitionBytes": "2k", "spark.sql.files.openCostInBytes": "0"})
+    (tmp_path / "batch.csv").write_text("".join(f'{no},"a\nb",c\n' for no in range(1_000)))
+    by_task = read_csv_lines(spark, str(tmp_path)).groupBy(F.spark_partition_id()).count()
+    counts = [row["count"] for row in by_task.collect()]
+    assert sum(counts) == 1_000 and max(counts) < 250
+
+
+def test_splits_change_nothing_for_stray_quotes_and_long_fields(spark, tmp_path, settings):
+    settings({"spark.sql.files.maxPartitionBytes": "256", "spark.sql.files.openCostInBytes": "0"})
+    # These files are made up for the test, and the last two are corrupted on purpose.
+    files = {
+        "long.csv": '1,"' + 'a""\r\n' * 200 + '",x\r\n2',
+        "noise.csv": "".join(random.Random(0).choices('a,""\n\n\r', k=4_000)),
+        "open.csv": '1,"' + "a\n" * 500 + '5" disc\n2,"\n3',
+    }
+    wanted = []
+    for name, text in files.items():
+        (tmp_path / name).write_bytes(f"{text}\n".encode())
+        wanted += [(name, *own) for own in enumerate(join_records(text.split("\n")), 1)]
+    assert rows_of(read_csv_lines(spark, str(tmp_path))) == wanted
+
+
 @given(st.lists(st.lists(st.text('a,"\n ', max_size=4), min_size=2, max_size=4)))
 def test_lines_are_joined_as_the_csv_module_wrote_them(rows):
     text = io.StringIO()

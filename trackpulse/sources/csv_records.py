@@ -1,22 +1,35 @@
-"""Cutting CSV files of any size into their records, verbatim."""
+"""Cutting CSV files of any size into their records, verbatim.
 
+Whether a line starts a record depends on the quotes before and after it. So each block of lines is
+summarised twice: as if it began outside a quoted field, and inside one. Only these summaries are
+read in a file's order. They tell every block how it begins and ends, and all are cut in parallel.
+"""
+
+import math
 import re
-from collections import deque
-from collections.abc import Iterable, Iterator
-from itertools import groupby, islice
+from collections.abc import Iterator, Sequence
+from itertools import groupby, pairwise
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trackpulse.session import ship_with_tasks
+from trackpulse.session import materialize, materialize_table, ship_with_tasks
 
 ship_with_tasks(__name__)
 
 # A quote that is still open after this many characters is taken to be never closed.
 MAX_FIELD_CHARS = 64 << 20
 
-_RECORDS_PER_BATCH = 10_000
+_BLOCK_CHARS = 1 << 19
+
+# The arrays hold one value for a block that begins outside a quoted field, and one for inside.
+_BLOCK = """file_path string, file_name string, split_start bigint, place bigint, text string,
+    lead_chars bigint, has_quote boolean, closes boolean, n_starts array<bigint>,
+    is_open array<boolean>, n_open array<bigint>, open_chars array<bigint>"""
+_STATE = "place bigint, n_before bigint, starts_inside boolean, ends_inside boolean"
+_PIECE = """file_path string, file_name string, split_start bigint, place bigint,
+    line_no bigint, csv_text string, whole boolean"""
 
 _INSIDE = r'(?:[^"]++|"")*+'
 _UP_TO_QUOTE = re.compile(_INSIDE)
@@ -24,67 +37,140 @@ _WHOLE_FIELD = rf'(?>"{_INSIDE}"(?![^,\r])|(?!"{_INSIDE}\Z)[^,]*)'
 _ENDS_INSIDE_QUOTES = re.compile(rf'(?:{_WHOLE_FIELD},)*+"{_INSIDE}\Z')
 
 
-def join_records(lines: Iterable[str]) -> Iterator[str]:
-    """Join the lines that a quoted field spans.
+def _chars(lines: Sequence[str]) -> int:
+    return sum(map(len, lines)) + len(lines)
 
-    A quote only opens a field at its start, and only if it is closed at the field's end. A stray
-    or unclosed one therefore spoils just its own line.
-    """
-    unread, ahead = iter(lines), deque()
 
-    def next_line() -> str | None:
-        return ahead.popleft() if ahead else next(unread, None)
+def _after_quote(line: str) -> int | None:
+    """The place after the quote that closes an open field: 0 if it is stray, None without any."""
+    quote = _UP_TO_QUOTE.match(line).end()
+    if quote == len(line):
+        return None
+    return quote + 1 if line[quote + 1 : quote + 2] in ("", ",", "\r") else 0
+
 
-    def rest_of_field() -> tuple[list[str], int] | None:
-        """The lines up to the closing quote, and the place after it in the last of them."""
-        passed, size = [], 0
-        while size < MAX_FIELD_CHARS and (line := next_line()) is not None:
-            passed.append(line)
+def _record_starts(lines: Sequence[str], starts_inside: bool) -> tuple[list[int], range | None]:
+    """The lines that start a record, and those that follow a quote still open at the end.
+
+    Should that quote never be closed, each of the latter is a record by itself.
+    """
+    starts, opened, size = [], 0 if starts_inside else None, 0
+    for at, line in enumerate(lines):
+        resume = _after_quote(line) if opened is not None and size < MAX_FIELD_CHARS else 0
+        if resume is None:
             size += len(line) + 1
-            if (quote := _UP_TO_QUOTE.match(line).end()) < len(line):
-                if line[quote + 1 : quote + 2] in ("", ",", "\r"):
-                    return passed, quote + 1
-                break
-        ahead.extendleft(reversed(passed))
-        return None
+            continue
+        if not resume:
+            starts += range(at if opened is None else opened, at + 1)
+        opens = '"' in line and _ENDS_INSIDE_QUOTES.match(line, resume)
+        opened, size = at + 1 if opens else None, 0
+    return starts, None if opened is None else range(opened, len(lines))
 
-    while (first := next_line()) is not None:
-        record, start = [first], 0
-        while _ENDS_INSIDE_QUOTES.match(record[-1], start) and (rest := rest_of_field()):
-            record += rest[0]
-            start = rest[1]
-        yield "\n".join(record).removesuffix("\r")
-
-
-def _numbered_records(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    schema = pa.schema({"file_name": pa.string(), "line_no": pa.int32(), "csv_text": pa.string()})
-    lines = (line for batch in batches for line in zip(*batch.to_pydict().values()))
-    records = (
-        (name, number, record)
-        for (_, name), own in groupby(lines, lambda line: line[:2])
-        for number, record in enumerate(join_records(line[2] for line in own), 1)
-    )
-    while held := list(islice(records, _RECORDS_PER_BATCH)):
-        yield pa.record_batch(list(map(list, zip(*held))), schema=schema)
+
+def join_records(
+    lines: Sequence[str], starts_inside: bool = False, ends_inside: bool = False
+) -> Iterator[str]:
+    """Join the lines that a quoted field spans.
+
+    A quote only opens a field at its start, and only if it is closed at the field's end. A stray
+    or unclosed one therefore spoils just its own line. If the lines start or end inside a field,
+    the first or last result is only a part of its record.
+    """
+    starts, still_open = _record_starts(lines, starts_inside)
+    if still_open and not ends_inside:
+        starts += still_open
+    for start, end in pairwise([0] * starts_inside + starts + [len(lines)]):
+        record = "\n".join(lines[start:end])
+        yield record if ends_inside and end == len(lines) else record.removesuffix("\r")
+
+
+def _summary(lines: Sequence[str]) -> dict:
+    """What the lines do to a field that is open before them, and what they leave open."""
+    lead = next((at for at, line in enumerate(lines) if _after_quote(line) is not None), None)
+    starts, still_open = zip(*(_record_starts(lines, inside) for inside in (False, True)))
+    return {
+        "lead_chars": _chars(lines[:lead]),
+        "has_quote": lead is not None,
+        "closes": lead is not None and _after_quote(lines[lead]) > 0,
+        "n_starts": list(map(len, starts)),
+        "is_open": [own is not None for own in still_open],
+        "n_open": [len(own or ()) for own in still_open],
+        "open_chars": [_chars(lines[own.start :]) if own else 0 for own in still_open],
+    }
+
+
+def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    rows = (row for batch in batches for row in zip(*batch.to_pydict().values()))
+    for (path, name, split_start), own in groupby(rows, lambda row: row[:3]):
+        for *_, place, first in own:
+            lines, size = [first], len(first) + 1
+            while size < _BLOCK_CHARS and (row := next(own, None)):
+                lines.append(row[-1])
+                size += len(row[-1]) + 1
+            split = {"file_path": path, "file_name": name, "split_start": split_start}
+            block = {**split, "place": place, "text": "\n".join(lines), **_summary(lines)}
+            yield pa.RecordBatch.from_pylist([block])
+
+
+def _stitch(summaries: pa.Table) -> pa.Table:
+    """For each block of a file: the records begun before it, and whether fields cross its ends."""
+    blocks = sorted(summaries.to_pylist(), key=lambda own: (own["split_start"], own["place"]))
+    to_close = math.inf
+    for block in reversed(blocks):
+        block["chars_to_close"] = to_close
+        if block["has_quote"]:
+            to_close = 0 if block["closes"] else math.inf
+        to_close += block["lead_chars"]
+
+    states, n_before, inside = [], 0, False
+    for block in blocks:
+        field_chars = block["open_chars"][inside] + block["chars_to_close"]
+        goes_on = block["is_open"][inside] and field_chars < MAX_FIELD_CHARS
+        ends = {"starts_inside": inside, "ends_inside": goes_on}
+        states.append({"place": block["place"], "n_before": n_before, **ends})
+        n_before += block["n_starts"][inside] + (0 if goes_on else block["n_open"][inside])
+        inside = goes_on
+    return pa.Table.from_pylist(states)
+
+
+def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One row for each record in a block, or for its part there if it is not ``whole``."""
+    for block in (row for batch in batches for row in batch.to_pylist()):
+        starts_inside, ends_inside = block["starts_inside"], block["ends_inside"]
+        texts = list(join_records(block["text"].split("\n"), starts_inside, ends_inside))
+        first, whole = block["n_before"] + (not starts_inside), [True] * len(texts)
+        whole[0] &= not starts_inside
+        whole[-1] &= not ends_inside
+        origin = ("file_path", "file_name", "split_start", "place")
+        columns = {name: pa.repeat(block[name], len(texts)) for name in origin}
+        numbers = range(first, first + len(texts))
+        yield pa.record_batch({**columns, "line_no": numbers, "csv_text": texts, "whole": whole})
 
 
 def read_csv_lines(spark: SparkSession, location: str) -> DataFrame:
     """The records of all ``.csv`` files under a location: file_name, line_no and csv_text.
 
-    The name includes the folder if that names a batch. Whether a line starts a record depends on
-    all lines before it, so each file streams through one task, which holds only a record at a time.
+    The name includes the folder if that names a batch. The files are read at once, into the shared
+    folder. Lines stay in their splits; only the parts of records that cross blocks are shuffled.
     """
     reader = spark.read.options(recursiveFileLookup="true", pathGlobFilter="*.csv")
     folder = F.regexp_extract("_metadata.file_path", r"/(batch_id=[^/]+/)[^/]+\z", 1)
     lines = reader.text(location, lineSep="\n").select(
         "_metadata.file_path",
         F.concat(folder, "_metadata.file_name").alias("file_name"),
-        F.make_valid_utf8("value").alias("line"),
         "_metadata.file_block_start",
-        # Rows of a block are numbered in their order, and the same way when a task runs again.
+        # Rows of a split are numbered in their order, and the same way when a task runs again.
         F.monotonically_increasing_id().alias("place"),
+        F.make_valid_utf8("value").alias("line"),
     )
-    order = ["file_path", "file_block_start", "place"]
-    in_order = lines.repartition("file_path").sortWithinPartitions(*order)
-    named = in_order.select("file_path", "file_name", "line")
-    return named.mapInArrow(_numbered_records, "file_name string, line_no int, csv_text string")
+    blocks = materialize(lines.mapInArrow(_blocks, _BLOCK))
+    states = blocks.drop("text").groupBy("file_path").applyInArrow(_stitch, _STATE)
+    placed = blocks.join(materialize_table(states), "place", "left")
+
+    whole = placed.mapInArrow(_cut, _PIECE).where("whole")
+    parts = placed.where("starts_inside or ends_inside").mapInArrow(_cut, _PIECE).where("not whole")
+    in_order = F.sort_array(F.collect_list(F.struct("split_start", "place", "csv_text")))
+    text = F.array_join(in_order.csv_text, "\n").alias("csv_text")
+    joined = parts.groupBy("file_path", "file_name", "line_no").agg(text)
+    record = ["file_name", F.col("line_no").cast("int"), "csv_text"]
+    return whole.select(*record).union(joined.select(*record))
