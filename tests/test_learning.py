@@ -1,5 +1,7 @@
 """The models against brute force and held-out labels."""
 
+import tracemalloc
+
 import numpy as np
 import pandas as pd
 import pytest
@@ -59,6 +61,35 @@ def test_neighbours_equal_brute_force(spark, n_points, tracks_per_cell):
     assert found["distance"].to_numpy() == pytest.approx(np.sort(distances)[:, 1:6].ravel())
 
 
+def test_a_much_visited_cell_is_searched_by_few_tracks_at_a_time(spark, monkeypatch):
+    nearest_pairs = neighbours._nearest_pairs
+
+    def for_few_seekers(seekers, *others):
+        if len(seekers) > 300:
+            raise MemoryError(f"{len(seekers)} tracks search one cell at once")
+        return nearest_pairs(seekers, *others)
+
+    monkeypatch.setattr(neighbours, "_nearest_pairs", for_few_seekers)
+    points = np.random.default_rng(0).random((1_500, 7))
+    found = neighbours.similar_tracks(as_features(spark, points), 5, tracks_per_cell=100)
+    found = found.toPandas().sort_values(["id_track", "neighbour_rank"])
+    wanted = np.linalg.norm(points[:, None] - points, axis=2).argsort()[:, 1:6]
+    assert list(found["neighbour_id"]) == [f"T{no:04}" for no in wanted.ravel()]
+
+
+def test_points_that_reach_every_cell_need_little_memory():
+    points = np.random.default_rng(0).random((2_048, 7))
+    cells = neighbours.Cells.from_points(points, 4)
+    tracemalloc.start()
+    try:
+        sizes = [len(rows) for _, rows in cells.near(points, np.full(2_048, np.inf))]
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert sizes == [2_048] * 512
+    assert peak < 30 * points.nbytes
+
+
 def test_moods_are_compact_and_settled(spark, sample):
     found = queries.cluster_track_moods(spark, sample).toPandas().set_index("id_track")
     points = points_of(sample, AXES)

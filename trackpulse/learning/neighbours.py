@@ -2,13 +2,16 @@
 
 The space of measures is cut into cells with about equally many tracks. Each track first finds
 its neighbours in its own cell, which bounds how far the true ones can be. It then visits just
-the other cells that come nearer than that.
+the other cells that come nearer than that. A cell may draw any number of visitors, so they come
+in parties of a fixed size, and a task's memory does not grow with the number of tracks.
 """
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -23,6 +26,8 @@ ship_with_tasks(__name__)
 TRACKS_PER_CELL = 10_000
 # Inside a task a cell is cut again in the same way, into leaves that are compared in full.
 TRACKS_PER_LEAF = 256
+# The size of a party of visitors, in full cells. Each party gets its own copy of the residents.
+CELLS_PER_PARTY = 2
 
 _AXES = list(UNIT_MEASURES)
 _PAIRS = "id_track string, neighbour_id string, distance double"
@@ -51,26 +56,35 @@ class Cells:
             parts += [part[values <= cut], part[values > cut]]
         return cls(*map(np.array, zip(*nodes)))
 
-    def near(self, points: np.ndarray, radii: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Point indices and cells: first each point's own, then all others within its radius."""
-        index, node = np.arange(len(points)), np.zeros(len(points), int)
-        gaps = np.zeros(points.shape)
-        while (inner := self.child[node] >= 0).any():
-            at = np.flatnonzero(inner)
-            axis, child = self.axis[node[at]], self.child[node[at]]
-            beyond = points[index[at], axis] - self.cut[node[at]]
-            far_gaps = gaps[at]
-            far_gaps[np.arange(len(at)), axis] = beyond
-            reached = np.linalg.norm(far_gaps, axis=1) < radii[index[at]]
-            node[at] = child + (beyond > 0)
-            node = np.concatenate([node, (child + (beyond <= 0))[reached]])
-            index = np.concatenate([index, index[at][reached]])
-            gaps = np.concatenate([gaps, far_gaps[reached]])
-        return index, node
-
-
-def _by_cell(index: np.ndarray, cell: np.ndarray) -> dict[int, np.ndarray]:
-    return {no: index[at] for no, at in pd.Series(index).groupby(cell).indices.items()}
+    def home(self, points: np.ndarray) -> np.ndarray:
+        """The cell in which each point lies."""
+        node = np.zeros(len(points), int)
+        while len(at := np.flatnonzero(self.child[node] >= 0)):
+            inner = node[at]
+            node[at] = self.child[inner] + (points[at, self.axis[inner]] > self.cut[inner])
+        return node
+
+    def near(self, points: np.ndarray, radii: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+        """Each cell with the indices of the points that lie in it or have it within their radius.
+
+        The walk goes depth first, so it never holds the points of all cells at once.
+        """
+        pending = [(0, np.arange(len(points)), np.zeros(points.shape))]
+        while pending:
+            node, index, gaps = pending.pop()
+            axis, child = self.axis[node], self.child[node]
+            if child < 0:
+                yield node, index
+                continue
+            beyond = points[index, axis] - self.cut[node]
+            far_gaps = gaps.copy()
+            far_gaps[:, axis] = beyond
+            crosses = np.linalg.norm(far_gaps, axis=1) < radii[index]
+            for side, inside in enumerate([beyond <= 0, beyond > 0]):
+                if len(at := np.flatnonzero(inside | crosses)):
+                    side_gaps = gaps[at]
+                    side_gaps[:, axis] = np.where(inside, gaps[:, axis], beyond)[at]
+                    pending.append((child + side, index[at], side_gaps))
 
 
 def _nearest_pairs(
@@ -83,13 +97,16 @@ def _nearest_pairs(
     residents = residents.sort_values("id_track")
     here, there = seekers[_AXES].to_numpy(), residents[_AXES].to_numpy()
     leaves = Cells.from_points(there, TRACKS_PER_LEAF)
-    members = _by_cell(*leaves.near(there, np.zeros(len(there))))
+    homes = leaves.home(there)
 
     chosen, distances = np.zeros((len(here), k), int), np.full((len(here), k), np.inf)
-    for leaf, rows in _by_cell(*leaves.near(here, radii)).items():
-        offered = there[members[leaf]]
+    for leaf, rows in sorted(leaves.near(here, radii)):
+        members = np.flatnonzero(homes == leaf)
+        offered = there[members]
+        to_box = here[rows] - here[rows].clip(offered.min(axis=0), offered.max(axis=0))
+        rows = rows[np.linalg.norm(to_box, axis=1) <= radii[rows]]
         remoteness = (offered**2).sum(axis=1) / 2 - here[rows] @ offered.T
-        closest = members[leaf][np.argpartition(remoteness, min(k, len(offered)) - 1)[:, :k]]
+        closest = members[np.argpartition(remoteness, min(k, len(offered)) - 1)[:, :k]]
         exact = np.linalg.norm(here[rows, None] - there[closest], axis=2)
         gaps = np.hstack([distances[rows], exact])
         best = np.argsort(gaps, kind="stable")[:, :k]
@@ -108,7 +125,7 @@ def _nearest_pairs(
 def _housed(points: DataFrame, cells: Cells) -> DataFrame:
     @F.pandas_udf("bigint")
     def home_cell(place: pd.DataFrame) -> pd.Series:
-        return pd.Series(cells.near(place.to_numpy(), np.zeros(len(place)))[1])
+        return pd.Series(cells.home(place.to_numpy()))
 
     return points.withColumn("cell", home_cell(F.struct(*_AXES)))
 
@@ -135,6 +152,35 @@ def _cut_cells(points: DataFrame, tracks_per_cell: int) -> Cells:
             nodes += [leaf, leaf]
 
 
+def _visits(housed: DataFrame, cells: Cells) -> DataFrame:
+    """Each track once for every other cell within its radius, with that cell for its own."""
+
+    def set_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            places = np.column_stack([batch[name].to_numpy() for name in _AXES])
+            homes, tracks = batch["cell"].to_numpy(), batch.drop_columns("cell")
+            for cell, rows in cells.near(places, batch["radius"].to_numpy()):
+                if len(rows := rows[homes[rows] != cell]):
+                    yield tracks.take(rows).append_column("cell", np.full(len(rows), cell))
+
+    tracks = housed.select("id_track", "radius", *_AXES, "cell")
+    return tracks.mapInArrow(set_out, tracks.schema)
+
+
+def _in_parties(visits: DataFrame, housed: DataFrame, size: int) -> tuple[DataFrame, DataFrame]:
+    """Each cell's visitors in parties of at most about ``size``, and its residents once a party."""
+    counts = visits.groupBy("cell").agg(F.ceil(F.count("*") / size).alias("n_parties"))
+    # With one row per cell, this is no larger than the tree that every task already gets.
+    counts = F.broadcast(materialize(counts))
+    visitors = visits.join(counts, "cell").selectExpr(
+        "cell", "pmod(xxhash64(id_track), n_parties) as party", "id_track", "radius", *_AXES
+    )
+    residents = housed.join(counts, "cell").selectExpr(
+        "cell", "explode(sequence(0L, n_parties - 1)) as party", "id_track", *_AXES
+    )
+    return visitors, residents
+
+
 def _search(points: DataFrame, k: int, tracks_per_cell: int) -> DataFrame:
     """Pairs of points that include every point's ``k`` nearest, itself among them."""
     cells = _cut_cells(points, tracks_per_cell)
@@ -145,9 +191,8 @@ def _search(points: DataFrame, k: int, tracks_per_cell: int) -> DataFrame:
         for _ in range(2):
             pairs = _nearest_pairs(residents, residents, k, radii)
             radii = pairs["distance"].to_numpy()[k - 1 :: k]
-        row, cell = cells.near(residents[_AXES].to_numpy(), radii)
-        visits = residents.iloc[row].assign(cell=cell, radius=radii[row]).iloc[len(residents) :]
-        return pd.concat([pairs[pairs["distance"] < np.inf].assign(cell=-1), visits])
+        found = pairs[pairs["distance"] < np.inf]
+        return pd.concat([found.assign(cell=-1), residents.assign(radius=radii)])
 
     def search_away(visitors: pd.DataFrame, residents: pd.DataFrame) -> pd.DataFrame:
         if visitors.empty or residents.empty:
@@ -156,11 +201,13 @@ def _search(points: DataFrame, k: int, tracks_per_cell: int) -> DataFrame:
         pairs = _nearest_pairs(visitors, residents, k, radii)
         return pairs[pairs["distance"].to_numpy() < radii[pairs.index]]
 
-    housed = _housed(points, cells)
     outcome = f"{_PAIRS}, cell bigint, radius double, {', '.join(f'{a} double' for a in _AXES)}"
-    at_home = materialize(housed.groupBy("cell").applyInPandas(search_home, outcome))
-    visits = at_home.where("cell >= 0").select("cell", "id_track", "radius", *_AXES)
-    away = visits.groupBy("cell").cogroup(housed.groupBy("cell")).applyInPandas(search_away, _PAIRS)
+    by_cell = _housed(points, cells).groupBy("cell")
+    at_home = materialize(by_cell.applyInPandas(search_home, outcome))
+    housed = at_home.where("cell >= 0")
+    parties = _in_parties(_visits(housed, cells), housed, CELLS_PER_PARTY * tracks_per_cell)
+    visitors, residents = (side.groupBy("cell", "party") for side in parties)
+    away = visitors.cogroup(residents).applyInPandas(search_away, _PAIRS)
     return at_home.where("cell < 0").select(away.columns).union(away)
 
 
