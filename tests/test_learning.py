@@ -5,6 +5,7 @@ import tracemalloc
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from tests.awkward import awkward_tables
@@ -184,6 +185,12 @@ def test_the_classifier_separates_held_out_posts(spark, sample):
     assert (named[:, None] > chatter).mean() > 0.75
 
 
+def test_the_classifier_runs_in_a_session_that_has_observed_metrics(spark, awkward):
+    spark.range(1).observe(Observation(), F.count("*")).collect()
+    scored = post_classifier.classify_track_posts(awkward["posts"], awkward["match_reviews"])
+    assert len(set(rows_of(scored, "probability"))) > 1
+
+
 def test_predicted_popularity_beats_the_mean_on_held_out_tracks(spark, sample):
     found = queries.predict_popularity(spark, sample).toPandas()
     assert found["predicted"].between(0, 100).all()

@@ -1,6 +1,6 @@
 """Telling posts that name a track from chatter, before any search is spent on them."""
 
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.feature import HashingTF
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
@@ -10,7 +10,7 @@ from trackpulse.functions.entities import STRIPPED_KINDS, strip_entities
 from trackpulse.functions.text import words_of
 from trackpulse.learning.labels import with_labels
 from trackpulse.operators.posts import latest_deliveries
-from trackpulse.session import materialize
+from trackpulse.session import materialize, scratch_location
 
 # Terms are hashed, so the model keeps this size however large the vocabulary grows.
 N_FEATURES = 1 << 14
@@ -54,6 +54,10 @@ def classify_track_posts(posts: DataFrame, reviews: DataFrame) -> DataFrame:
     else:
         # Unscaled terms under one penalty: a word seen once or twice earns little weight.
         learner = LogisticRegression(regParam=2 / n_examples, standardization=False, maxIter=30)
-        scored = learner.fit(training).transform(examples)
+        # A fresh model's training summary holds the session, which cannot be sent to tasks once
+        # it has observed metrics. A saved model has no summary.
+        location = scratch_location(posts.sparkSession, "model")
+        learner.fit(training).save(location)
+        scored = LogisticRegressionModel.load(location).transform(examples)
         scored = scored.withColumn("probability", vector_to_array(scored.probability)[1])
     return scored.select("id_tweet", "split_name", "label", "probability")
