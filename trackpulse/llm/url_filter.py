@@ -84,7 +84,8 @@ def fit_lexicon(docs: DataFrame, text: str = "text") -> Lexicon:
     return Lexicon(short.groupBy("word").count())
 
 
-def segment(name: bytes, lexicon: Lexicon | _Excerpt) -> list[bytes]:
+# The type is quoted, or tasks would get ``Lexicon`` too, which needs this library installed.
+def segment(name: bytes, lexicon: "Lexicon | _Excerpt") -> list[bytes]:
     """The words that spell ``name`` with the highest product of probabilities."""
     best = [(0.0, 0)]
     for end in range(1, len(name) + 1):
