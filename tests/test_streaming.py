@@ -18,10 +18,12 @@ from tests.builders import (
     track,
     write,
 )
-from trackpulse.operators.plays import prepare_catalog
+from trackpulse.operators.plays import narrow_catalog, prepare_catalog
+from trackpulse.session import materialize_table
 from trackpulse.sources.files import Folder
 from trackpulse.sources.history import read_history
-from trackpulse.sources.plays_table import scan_plays
+from trackpulse.sources.keyed_table import KeyedTable
+from trackpulse.sources.plays_table import import_plays, scan_plays
 from trackpulse.sources.tables import stream_table
 from trackpulse.streaming import current_plays, ingest, windows
 from trackpulse.streaming.runner import start_stream
@@ -75,6 +77,50 @@ def test_ingest_survives_replays_and_empty_batches(spark, feed, output):
     assert archived == [(first, 1), (first, 2), (third, 1)]
 
 
+@pytest.fixture
+def start_ingest(spark, output):
+    tracks = frame(spark, "tracks", [track("T1", "Blue Moon"), track("T2", "Red Sky")])
+    catalog = prepare_catalog(tracks, frame(spark, "track_features", []))
+    locations = {name: f"{output}/{name}" for name in ("table", "history", "progress")}
+    return partial(ingest.stream_plays, catalog=catalog, **locations)
+
+
+def test_ingest_does_not_look_up_again_what_a_batch_has_shown(spark, feed, output, start_ingest):
+    import_plays(frame(spark, "plays", [play(1), play(2**60)]), f"{output}/table")
+    feed(start_ingest, posts=[post(no, "#NowPlaying Red Sky") for no in (2, 2**60)])
+    again = [post(no, "#NowPlaying Blue Moon", fetched_at=at(30)) for no in (2, 3)]
+    spy = patch.object(KeyedTable, "shards_of", autospec=True, side_effect=KeyedTable.shards_of)
+    with spy as scans_for_shards:
+        feed(start_ingest, posts=again)
+    stored = rows_of(scan_plays(spark, f"{output}/table"), "id_tweet", "id_track")
+    assert stored == [(1, "T1"), (2, "T1"), (3, "T1"), (2**60, "T2")]
+    assert scans_for_shards.call_count == 1
+
+
+def test_ingest_of_odd_posts_with_a_stop_between_its_upserts(spark, feed, output, start_ingest):
+    def stop_at_plays(table, *args, upsert=KeyedTable.upsert, **options):
+        if "id_track" in table.layout.schema:
+            raise OSError
+        return upsert(table, *args, **options)
+
+    textless = post(2, "#NowPlaying Red Sky") | {"text": None}
+    posts = [post(1, "#NowPlaying Blue Moon"), textless, post(3, "", entities=None)]
+    with patch.object(KeyedTable, "upsert", stop_at_plays), pytest.raises(StreamingQueryException):
+        feed(start_ingest, posts=posts * 2)
+    feed(start_ingest, posts=[post(1, "#NowPlaying Red Sky", fetched_at=None)])
+    assert rows_of(scan_plays(spark, f"{output}/table"), "id_tweet", "id_track") == [(1, "T2")]
+    assert rows_of(read_history(spark, f"{output}/history"), "id_track") == [("T1",), ("T2",)]
+
+
+def test_the_catalog_is_narrowed_only_for_a_batch_far_smaller_than_it(spark):
+    tracks = frame(spark, "tracks", [track(f"T{no}", f"Song{no}") for no in range(2000)])
+    catalog = prepare_catalog(tracks, frame(spark, "track_features", []))
+    cleaned = tracks.selectExpr("name as text_tweet")
+    narrowed = narrow_catalog(catalog, materialize_table(cleaned.where("text_tweet = 'Song7'")))
+    assert rows_of(narrowed.index, "id_track") == rows_of(narrowed.details, "id_track") == [("T7",)]
+    assert narrow_catalog(catalog, materialize_table(cleaned)) is catalog
+
+
 def test_a_repeat_is_dropped_however_late(spark, feed, output):
     start = partial(ingest.stream_first_deliveries, output=output)
     feed(start, posts=[post(1, "second", fetched_at=at(1)), post(1, "first")])

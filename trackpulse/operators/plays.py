@@ -14,7 +14,10 @@ from trackpulse.operators.matching import best_tracks
 from trackpulse.operators.posts import clean_feed
 from trackpulse.operators.ranking import dedupe_by_key
 from trackpulse.schemas import MEASURE_TYPES, MEASURES, PLAY_COLUMNS
-from trackpulse.session import materialize_table
+from trackpulse.session import materialize_table, planned_bytes
+
+# Narrowing takes a further pass over both, so it pays only for a batch far smaller than the index.
+_NARROWING_RATIO = 10
 
 
 def current_features(track_features: DataFrame) -> DataFrame:
@@ -54,11 +57,13 @@ def prepare_catalog(tracks: DataFrame, track_features: DataFrame, reused: bool =
 
 
 def narrow_catalog(catalog: Catalog, cleaned: DataFrame) -> Catalog:
-    """The part of the catalog that a batch of posts can match.
+    """The part of the catalog that a batch of posts can match; all of it for a large batch.
 
     The batch's words and their entries are written first. Spark thus knows their size, and for a
     small batch filters the catalog where it lies instead of shuffling it.
     """
+    if planned_bytes(catalog.index) < _NARROWING_RATIO * planned_bytes(cleaned):
+        return catalog
     words = cleaned.select(F.explode(words_of("text_tweet")).alias("anchor")).distinct()
     index = materialize_table(catalog.index.join(materialize_table(words), "anchor", "left_semi"))
     return Catalog(index, catalog.details.join(index.select("id_track"), "id_track", "left_semi"))

@@ -152,6 +152,11 @@ def computed_table(spark: SparkSession, compute: Callable[[], DataFrame]) -> Dat
     return spark.read.schema(rows.schema).parquet(location)
 
 
+def planned_bytes(rows: DataFrame) -> int:
+    """The size that Spark plans with, found without a scan. For a table, that of its files."""
+    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+
+
 def ship_with_tasks(module_name: str) -> None:
     """Send a module's functions along with the tasks, so executors need not have it installed."""
     cloudpickle.register_pickle_by_value(sys.modules[module_name])

@@ -1,7 +1,7 @@
 """A partitioned Parquet table that holds one row per key and takes upserts."""
 
 import json
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import asdict, dataclass
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
@@ -124,6 +124,7 @@ class KeyedTable:
         version: str | None = None,
         materialized: bool = False,
         deleted: str | None = None,
+        holds_key: Mapping[int, bool | None] | None = None,
     ) -> list[int]:
         """Insert new keys and replace known ones in all columns. Returns the shards touched.
 
@@ -131,13 +132,21 @@ class KeyedTable:
         one, ``rows`` must hold each key once, and always win; ``deleted`` may then name a column
         that is true where a row removes its key instead. The rows are read several times, so they
         are computed up front unless they are ``materialized`` already.
+
+        ``holds_key`` saves the scans for what a caller already knows. It maps every shard that the
+        rows fall in to whether one of their keys is stored there, or to None to have that looked
+        up. A wrong True only costs a rewrite, but a wrong False would store a key twice.
         """
         rows = rows if materialized else materialize(rows)
         self._finish_journals()
-        shards = self.shards_of(rows)
+        if holds_key is None:
+            holds_key = dict.fromkeys(self.shards_of(rows))
+        shards = sorted(holds_key)
         if not shards:
             return shards
-        rewritten = self._shards_that_hold(rows, shards)
+        unknown = [shard for shard in shards if holds_key[shard] is None]
+        rewritten = [shard for shard in shards if holds_key[shard]]
+        rewritten += self._shards_that_hold(rows, unknown)
         stored = self.read(rewritten)
         incoming = (rows.where(~F.col(deleted)) if deleted else rows).select(stored.columns)
         if version:

@@ -2,7 +2,7 @@
 
 from dataclasses import replace
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -15,7 +15,7 @@ from trackpulse.operators.plays import Catalog, assemble_plays, narrow_catalog
 from trackpulse.operators.posts import clean_posts, filter_hashtag
 from trackpulse.operators.ranking import first_per_group
 from trackpulse.operators.searches import first_hits, join_timely_hits
-from trackpulse.schemas import TABLES
+from trackpulse.schemas import PLAY_COLUMNS, TABLES
 from trackpulse.session import materialize, materialize_table
 from trackpulse.sources.history import archive_batch
 from trackpulse.sources.keyed_table import KeyedTable, Layout
@@ -40,6 +40,11 @@ ANSWERS = Layout(
 )
 
 
+def _repeats_by_shard(table: KeyedTable) -> Column:
+    """A batch's distinct pairs of shard and ``is_repeat``. True sorts last, so a dict keeps it."""
+    return F.sort_array(F.collect_set(F.struct(table.shard, "is_repeat")))
+
+
 def stream_plays(
     spark: SparkSession,
     input_dir: str,
@@ -65,15 +70,25 @@ def stream_plays(
     def load(arrived: DataFrame, batch_no: int) -> None:
         cleaned = materialize_table(arrived)
         stored = versions.read(versions.shards_of(cleaned)).toDF("stored_id", "stored_at")
-        overtaken = F.expr("stored_id = id_tweet and stored_at > fetched_at")
-        fresh = cleaned.join(stored, overtaken, "left_anti")
+        fresh = (
+            cleaned.join(stored, F.expr("stored_id = id_tweet"), "left")
+            .where("(stored_at > fetched_at) is not true")
+            .select(*cleaned.columns, F.isnotnull("stored_id").alias("is_repeat"))
+        )
         within_reach = narrow_catalog(catalog, cleaned)
         matched = best_tracks(fresh, within_reach.index, version="fetched_at")
-        batch = materialize(assemble_plays(matched, within_reach, url_prefix, "fetched_at"))
-        versions.upsert(batch, materialized=True)
-        if plays.upsert(batch, materialized=True):
-            run_time = batch.agg(format_batch_id(F.max("fetched_at"))).first()[0]
-            archive_batch(batch.drop("fetched_at"), history, f"{run_time}-{batch_no:08d}")
+        carried = ("fetched_at", "is_repeat")
+        batch = materialize(assemble_plays(matched, within_reach, url_prefix, *carried))
+        in_versions, in_plays, run_time = batch.agg(
+            _repeats_by_shard(versions),
+            _repeats_by_shard(plays),
+            format_batch_id(F.max("fetched_at")),
+        ).first()
+        versions.upsert(batch, materialized=True, holds_key=dict(in_versions))
+        # A post that is new to the stream may still have been stored by another job.
+        holds_post = {shard: is_repeat or None for shard, is_repeat in in_plays}
+        if plays.upsert(batch, materialized=True, holds_key=holds_post):
+            archive_batch(batch.select(*PLAY_COLUMNS), history, f"{run_time}-{batch_no:08d}")
 
     tagged = filter_hashtag(stream_table(spark, input_dir, "posts"), hashtag)
     posts = clean_posts(tagged, "fetched_at")
