@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tests.builders import rows_of
 from tests.llm.samples import ODD_TEXTS, plan_of, table, with_clashes
-from trackpulse.llm.merkle import compare_versions, locate_edits, merkle_outline
+from trackpulse.llm.merkle import compare_versions, locate_edits, merkle_outline, merkle_tree
 
 PAIRS = "doc_id bigint, text string, other string"
 
@@ -71,6 +71,26 @@ def test_odd_texts_and_edits(spark):
     ]
 
 
+def test_every_leaf_of_odd_and_repeated_rows(spark):
+    spaced = [" ".join(words) for n in (1, 2, 3) for words in product(["", "a", "d"], repeat=n)]
+    texts = [None, *spaced, "\n".join(spaced), *ODD_TEXTS]
+    rows = table(spark, PAIRS, [(number, text, None) for number, text in enumerate(texts)] * 2)
+    trees = rows.select("doc_id", merkle_tree(F.col("text"))).collect()
+    assert len(trees) == 2 * len(texts)
+
+    def leaves(paragraph: str) -> list[tuple[str, int]]:
+        return [(sha(f"phrase:{each}"), len(each) + 1) for each in plain_phrases(paragraph)]
+
+    for number, root in trees:
+        found = [[paragraph.children for paragraph in own.children] for own in root.children]
+        assert found == [list(map(leaves, own)) for own in plain_sections(texts[number] or "")]
+
+
+def test_a_tree_passes_through_one_copying_function_per_level(spark):
+    plan = plan_of(spark.range(3).select(merkle_tree(F.col("id")).alias("tree")))
+    assert plan.count("transform(") + plan.count("zip_with(") == 3
+
+
 def test_a_text_of_very_many_paragraphs(spark):
     text = "\n".join(map(str, range(100_000)))
     compared = compare_versions(table(spark, PAIRS, [(1, text, text + "!")]), {"it": "other"})

@@ -22,8 +22,11 @@ _MEAN_PHRASE_WORDS = 4
 
 
 def _let(value: Column, body: Callable[[Column], Column]) -> Column:
-    """``body(value)``, with the value computed once however often the body uses it."""
-    return F.transform(F.array(value), lambda bound: body(bound))[0]
+    """``body(value)``, with the value computed once however often the body uses it.
+
+    This is a fold over nothing, since ``transform`` would make a deep copy of the result.
+    """
+    return F.aggregate(F.array(), value, lambda bound, _: bound, lambda bound: body(bound))
 
 
 def _node_hash(level: str, content: Column) -> Column:
@@ -35,18 +38,22 @@ def _total(numbers: Column) -> Column:
     return F.aggregate(numbers, F.lit(0).cast("bigint"), lambda total, number: total + number)
 
 
-def _runs(items: Column, ends_run: Callable[[Column], Column]) -> Column:
-    """An array cut after each item that ends a run, and after its last."""
+def _runs(
+    items: Column, ends_run: Callable[[Column], Column], node: Callable[[Column], Column]
+) -> Column:
+    """Cut a non-empty array after each item that ends a run, and make a ``node`` of every run."""
 
     def cut(own: Column) -> Column:
-        def end_after(item: Column, at: Column) -> Column:
-            return F.when((at + 1 == F.size(own)) | ends_run(item), at + 1)
+        def nodes(starts: Column) -> Column:
+            def run(start: Column, number: Column) -> Column:
+                end = F.coalesce(F.get(starts, number + 1), F.size(own))
+                return node(F.slice(own, start + 1, end - start))
 
-        def slices(ends: Column) -> Column:
-            starts = F.slice(F.array_prepend(ends, 0), 1, F.size(ends))
-            return F.zip_with(starts, ends, lambda start, end: F.slice(own, start + 1, end - start))
+            return F.transform(starts, run)
 
-        return _let(F.array_compact(F.transform(own, end_after)), slices)
+        places = F.sequence(F.lit(1), F.size(own))
+        ends = F.filter(places, lambda place: ends_run(F.element_at(own, place)))
+        return _let(F.array_prepend(F.array_remove(ends, F.size(own)), 0), nodes)
 
     return _let(items, cut)
 
@@ -63,14 +70,18 @@ def _parent(level: str, children: Column) -> Column:
 
 
 def _phrase(words: Column) -> Column:
-    text = F.array_join(words, " ")
-    size = (F.length(text) + 1).cast("bigint")
-    return F.struct(_node_hash("phrase", text).alias("hash"), size.alias("size"))
+    def leaf(text: Column) -> Column:
+        size = (F.length(text) + 1).cast("bigint")
+        return F.struct(_node_hash("phrase", text).alias("hash"), size.alias("size"))
+
+    return _let(F.array_join(words, " "), leaf)
 
 
 def _paragraph(text: Column) -> Column:
-    phrases = _runs(F.split(text, " "), lambda word: F.crc32(word) % _MEAN_PHRASE_WORDS == 0)
-    return _parent("paragraph", F.transform(phrases, _phrase))
+    def ends_phrase(word: Column) -> Column:
+        return F.crc32(word) % _MEAN_PHRASE_WORDS == 0
+
+    return _parent("paragraph", _runs(F.split(text, " "), ends_phrase, _phrase))
 
 
 def _paragraphs(text: Column) -> Column:
@@ -81,7 +92,7 @@ def _root(paragraphs: Column) -> Column:
     def ends_section(paragraph: Column) -> Column:
         return (paragraph["size"] == 1) | (paragraph["hash"] < _SECTION_ENDS_BELOW)
 
-    sections = F.transform(_runs(paragraphs, ends_section), lambda own: _parent("section", own))
+    sections = _runs(paragraphs, ends_section, lambda own: _parent("section", own))
     return _parent("document", sections)
 
 
@@ -108,11 +119,14 @@ def likeness(tree: Column, other: Column) -> Column:
     def leaves(root: Column) -> Column:
         nodes = F.flatten(F.flatten(root["children"]["children"])["children"])
         # As strings, since Spark compares arrays of structs pair by pair instead of hashing them.
-        keys = F.transform(nodes, lambda leaf: F.concat_ws(":", leaf["size"], leaf["hash"]))
+        keys = F.transform(nodes, lambda leaf: F.concat(leaf["size"], F.lit(":"), leaf["hash"]))
         return F.array_distinct(keys)
 
+    def add_size(total: Column, key: Column) -> Column:
+        return total + F.substring_index(key, ":", 1).cast("bigint")
+
     def weight(keys: Column) -> Column:
-        return _total(F.transform(keys, lambda key: F.substring_index(key, ":", 1).cast("bigint")))
+        return F.aggregate(keys, F.lit(0).cast("bigint"), add_size)
 
     def dice(both: Column) -> Column:
         return 2 * weight(F.array_intersect(both[0], both[1])) / (weight(F.flatten(both)) + 2)
