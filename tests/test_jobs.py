@@ -9,6 +9,7 @@ import pytest
 from tests import builders
 from tests.builders import at, frame, land, play, post, post_page, rows_of, search_page, track
 from trackpulse.jobs import corrections, ingest, load, upkeep
+from trackpulse.plans.storage.queries import apply_match_reviews
 from trackpulse.sources.history import (
     NUMBERED_PLAYS,
     RECORDS,
@@ -238,6 +239,47 @@ def test_reviews_insert_correct_and_delete_despite_a_stop(spark, tmp_path):
     assert tracks_in(spark, table) == {1: "T2", 2: "T1", 3: "T1", 4: "T1", 5: "T2"}
 
 
+def reviews_of(labels: dict[int, str | None]) -> list[dict]:
+    return [{"review_id": no, "id_tweet": no, "id_track": label} for no, label in labels.items()]
+
+
+def test_only_labels_that_disagree_reach_posts_and_catalog(spark, tmp_path, many_partitions):
+    table = str(tmp_path / "plays")
+    stored = {1: "T1", 2: None, 3: None, 4: "T1"}
+    import_plays(frame(spark, "plays", [play(no, id_track=stored[no]) for no in stored]), table)
+    posts = [post(no, "#NowPlaying") for no in range(1, 7)]
+    tracks = [track("T1", "Blue"), track("T2", None), track(None, "Grey")]
+    inputs = land(tmp_path / "in", posts=posts * 2, tracks=tracks, track_features=[])
+    reviews = reviews_of({1: "T1", 2: None, 3: "T2", 4: "T9", 5: None, 6: "T2"}) * 2
+    with (
+        patch.object(corrections, "clean_feed", wraps=corrections.clean_feed) as cleaning,
+        patch.object(corrections, "track_details", wraps=corrections.track_details) as describing,
+    ):
+        changes = corrections.apply_reviews(frame(spark, "match_reviews", reviews), inputs, table)
+    assert rows_of(changes) == [(2, "deleted", None), (3, "corrected", None), (6, "inserted", None)]
+    assert tracks_in(spark, table) == {1: "T1", 3: "T2", 4: "T1", 6: "T2"}
+    assert set(rows_of(cleaning.call_args.args[0], "id_tweet")) == {(2,), (3,), (4,), (6,)}
+    assert rows_of(describing.call_args.args[0], "id_track") == [("T2",)]
+
+
+def test_outcomes_are_listed_without_shuffling_the_stored_plays(spark, tmp_path):
+    inputs = land(
+        tmp_path,
+        posts=[post(no, "#NowPlaying Red") for no in (1, 2, 3)] * 2 + [post(4, "#NowPlaying")],
+        tracks=[track("T1", "Red"), track("T2", "Blue")],
+        track_features=[],
+        match_reviews=reviews_of({2: None, 3: "T2", 4: "T2"}) * 2,
+    )
+    listed = apply_match_reviews(spark, inputs)
+    assert rows_of(listed, "id_tweet", "id_track", "outcome", "old_id_track") == [
+        (1, "T1", "kept", "T1"),
+        (2, None, "deleted", "T1"),
+        (3, "T2", "corrected", "T1"),
+        (4, "T2", "inserted", None),
+    ]
+    assert "hashpartitioning" not in listed._jdf.queryExecution().executedPlan().toString()
+
+
 def test_compacting_in_steps_and_with_stops_loses_and_doubles_nothing(spark, tmp_path):
     written = [(4, 1, "0:1"), (2, 1, "2"), (3, 2, ""), (1, 1, "2"), (5, 1, "3"), (6, 1, "3")]
     history = str(tmp_path / "history")

@@ -13,7 +13,7 @@ from trackpulse.operators.match_quality import clear_corrections, current_labels
 from trackpulse.operators.plays import track_details, with_post_url
 from trackpulse.operators.posts import clean_feed
 from trackpulse.schemas import PLAYS
-from trackpulse.session import materialize, materialize_table
+from trackpulse.session import materialize_table
 from trackpulse.sources.keyed_table import KeyedTable
 from trackpulse.sources.tables import read_table
 
@@ -40,6 +40,18 @@ def correct_matches(spark: SparkSession, input_dir: str, table: str, audit: str)
     plays.upsert(lookup_join(posts, details, "id_track"))
 
 
+def _disagreeing(labels: DataFrame, stored: DataFrame) -> DataFrame:
+    """The labels that differ from what is stored, with old_id_track and the outcome asked for."""
+    before = stored.selectExpr("id_tweet", "id_track as old_id_track", "true as is_stored")
+    outcome = F.expr("""case
+        when id_track is null and is_stored then 'deleted'
+        when id_track is not null and is_stored is null then 'inserted'
+        when id_track is distinct from old_id_track then 'corrected'
+    end""")
+    judged = labels.join(before, "id_tweet", "left").withColumn("outcome", outcome)
+    return judged.dropna(subset="outcome").drop("is_stored")
+
+
 def apply_reviews(
     reviews: DataFrame,
     input_dir: str,
@@ -58,20 +70,18 @@ def apply_reviews(
     )
     plays = KeyedTable.for_writing(spark, table)
     labels = materialize_table(current_labels(reviews).withColumnRenamed("true_track", "id_track"))
+    pending = materialize_table(_disagreeing(labels, plays.read(plays.shards_of(labels))))
     tagged = has_hashtag(F.col("entities"), hashtag)
-    reviewed = clean_feed(posts.join(labels, "id_tweet", "left_semi"), keep=tagged)
+    reviewed = clean_feed(posts.join(pending, "id_tweet", "left_semi"), keep=tagged)
 
+    named = pending.select("id_track").distinct()
+    tracks, features = (rows.join(named, "id_track", "left_semi") for rows in (tracks, features))
     details = track_details(tracks, features).withColumn("in_catalog", F.lit(True))
-    wanted = lookup_join(reviewed.join(labels, "id_tweet"), details, "id_track", "left")
-    stored = plays.read(plays.shards_of(labels))
-    before = stored.selectExpr("id_tweet", "id_track as old_id_track", "true as is_stored")
-    outcome = F.expr("""case
-        when id_track is null and is_stored then 'deleted'
-        when in_catalog and is_stored is null then 'inserted'
-        when in_catalog and id_track is distinct from old_id_track then 'corrected'
-    end""")
-    judged = with_post_url(wanted, url_prefix).join(before, "id_tweet", "left")
-    changes = materialize(judged.withColumn("outcome", outcome).dropna(subset="outcome"))
-    flagged = changes.withColumn("is_deleted", F.col("outcome") == "deleted")
+    wanted = lookup_join(reviewed.join(pending, "id_tweet"), details, "id_track", "left")
+    is_deleted = F.col("outcome") == "deleted"
+    applicable = wanted.where(is_deleted | F.col("in_catalog"))
+    # Knowing their true size, Spark need not shuffle the stored plays to join a few changes.
+    changes = materialize_table(with_post_url(applicable, url_prefix))
+    flagged = changes.withColumn("is_deleted", is_deleted)
     plays.upsert(flagged, materialized=True, deleted="is_deleted")
     return changes.select("id_tweet", "outcome", "old_id_track")

@@ -147,5 +147,7 @@ def apply_match_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
     reviews = read_table(spark, data_dir, "match_reviews")
     changes = corrections.apply_reviews(reviews, data_dir, table)
     before = F.when(F.isnull("outcome"), F.col("id_track")).otherwise(F.col("old_id_track"))
-    after = scan_plays(spark, table).join(changes, "id_tweet", "full")
+    # Only deleted plays lack a stored row. A full join would always shuffle the whole table.
+    stored = scan_plays(spark, table).join(changes, "id_tweet", "left")
+    after = stored.unionByName(changes.where("outcome = 'deleted'"), allowMissingColumns=True)
     return after.withColumn("old_id_track", before).fillna("kept", ["outcome"])
